@@ -1,0 +1,62 @@
+"""Finding the keys that hold a large share of all rows."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillstream.operators.ranking import top_per_group
+
+_FEWEST_SIGHTINGS = 100
+
+
+def plan_shards(sample: DataFrame, key: str, sample_rows: int, partitions: int) -> dict[int, int]:
+    """For each key that would fill more than one of ``partitions``, how many shards it needs.
+
+    Fewer than ``partitions`` keys can be that large. The plan steers only where rows are processed,
+    never the result, so a sample of about ``sample_rows`` rows is enough to make it.
+    """
+    fair_share = sample_rows / partitions
+    sizes = sample.where(F.col(key).isNotNull()).groupBy(key).count()
+    hot = sizes.where(F.col("count") > max(fair_share, _FEWEST_SIGHTINGS))
+    return {value: math.ceil(rows / fair_share) for value, rows in hot.collect()}
+
+
+def update_summary(summary: DataFrame | None, keys: DataFrame, counters: int) -> DataFrame:
+    """Add rows of ``key_kind`` and non-null ``key_value`` to a Misra-Gries summary.
+
+    Per kind the summary keeps at most ``counters`` keys, and one row with a null key for the exact
+    total. A key's true count lies between ``counter`` and ``counter + undercount``, and
+    ``undercount`` never exceeds ``total / (counters + 1)``, in whatever batches the rows come
+    (Agarwal et al., "Mergeable Summaries", 2012).
+    """
+    counts = keys.selectExpr(
+        "key_kind", "explode(array(key_value, NULL)) AS key_value", "1L AS counter", "0L AS undercount"
+    )
+    if summary is not None:
+        counts = counts.unionByName(summary)
+    merged = counts.groupBy("key_kind", "key_value").agg(
+        F.sum("counter").alias("counter"), F.max("undercount").alias("undercount")
+    )
+    is_total = F.col("key_value").isNull()
+    first_dropped = counters + 2
+    leaders = top_per_group(merged, ["key_kind"], [F.desc("counter"), "key_value"], first_dropped, "place")
+    kind = Window.partitionBy("key_kind")
+    cut = F.max(F.when(F.col("place") == first_dropped, F.col("counter")).otherwise(0)).over(kind)
+    return leaders.select(
+        "key_kind",
+        "key_value",
+        F.when(is_total, F.col("counter")).otherwise(F.col("counter") - cut).alias("counter"),
+        (F.max("undercount").over(kind) + cut).alias("undercount"),
+    ).where("counter > 0")
+
+
+def frequent_keys(summary: DataFrame, percent: float) -> DataFrame:
+    """Every key that may hold ``percent`` of its kind's ``total``, with an upper bound as ``estimate``."""
+    total = F.max(F.when(F.col("key_value").isNull(), F.col("counter"))).over(Window.partitionBy("key_kind"))
+    bounded = summary.select(
+        "key_kind", "key_value", F.expr("counter + undercount").alias("estimate"), total.alias("total")
+    )
+    return bounded.where(F.col("key_value").isNotNull() & (F.col("estimate") * 100 >= F.col("total") * percent))
