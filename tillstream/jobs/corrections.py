@@ -78,8 +78,7 @@ def keep_history(purchases: DataFrame, journal: Table, history: KeyedTable) -> J
         with cached(frame.distinct()) as arrived:
             journal.append(arrived, batch)
             affected = journal.read().join(arrived.select("transactionid").distinct(), "transactionid", "semi")
-            with cached(to_versions(affected, "transactionid", ENQUEUE_ORDER, _VALUES)) as versions:
-                history.merge(versions, batch)
+            history.merge(to_versions(affected, "transactionid", ENQUEUE_ORDER, _VALUES), batch)
 
     return for_each_batch(_identified(purchases), apply)
 

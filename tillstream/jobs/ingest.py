@@ -16,9 +16,13 @@ from tillstream.streaming.sinks import append_to
 from tillstream.tables.table import Table, Version
 from tillstream.workspace import materialize
 
+# Columns whose values hardly repeat. Parquet would build a dictionary for each, only to discard it.
+_UNIQUE_VALUED = ("sequencenumber", "huboffset", "deliveredtime", "enqueuedtime", "enqueuedtime_utc", "body", "json")
+
 
 def raw_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, folder, partition_by="datecolumn")
+    options = {f"parquet.enable.dictionary#{column}": "false" for column in _UNIQUE_VALUED}
+    return Table(spark, folder, partition_by="datecolumn", write_options=options)
 
 
 def raw_rows(hub: DataFrame, schema: StructType = PAYLOADS[TRANSACTION], zone: str = STORE_ZONE) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tillstream.messages import ENQUEUE_ORDER, readable
 from tillstream.operators.ranking import latest_per_key
 from tillstream.streaming.runner import Job
 from tillstream.streaming.sinks import cached, for_each_batch, merge_into
-from tillstream.tables.keyed import Accumulate, KeyedTable
+from tillstream.tables.keyed import Accumulate, KeyedTable, UpdateOrInsert
 from tillstream.tables.table import Batch, Table
 
 # The names under which the two tables are published.
@@ -20,7 +22,7 @@ LAST_TRANSACTIONS = "customer_last_transaction"
 
 
 def transaction_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, ["transactionid"])
+    return KeyedTable(spark, folder, ["transactionid"], UpdateOrInsert())
 
 
 def customer_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -45,8 +47,8 @@ def last_purchases(purchases: DataFrame) -> DataFrame:
 
 def transaction_changes(purchases: DataFrame) -> DataFrame:
     """Each transaction id's last message, and every row that has no id."""
-    latest = latest_per_key(readable(purchases, "transactionid"), ["transactionid"], ENQUEUE_ORDER)
-    changes = latest.unionByName(purchases.where("transactionid IS NULL"))
+    on_its_own = F.when(F.col("transactionid").isNull(), F.monotonically_increasing_id())
+    changes = latest_per_key(purchases.withColumn("row_no", on_its_own), ["transactionid", "row_no"], ENQUEUE_ORDER)
     return changes.selectExpr("transactionid", "customerid", "itemid", "enqueuedtime AS transactiontime")
 
 
@@ -59,11 +61,12 @@ def upsert(purchases: DataFrame, customers: KeyedTable | None = None, transactio
     """
 
     def apply(frame: DataFrame, batch: Batch) -> None:
-        with cached(frame):
+        with cached(frame) if customers and transactions else nullcontext():
             if customers:
                 customers.merge(last_purchases(frame), batch)
             if transactions:
-                transactions.merge(transaction_changes(frame), batch)
+                with cached(transaction_changes(frame)) as changes:
+                    transactions.merge(changes, batch)
 
     return for_each_batch(purchases.select("transactionid", "customerid", "itemid", *ENQUEUE_ORDER), apply)
 

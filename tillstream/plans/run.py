@@ -82,7 +82,7 @@ class Run:
             return self.replay(entity, DELIVERY_ORDER, messages=self.archive.hub(entity))
         options = {"maxBytesPerTrigger": str(self.bytes_per_trigger)}
         source = HubSource(entity, self.archive.path(f"{entity}_hub"), max_events_per_trigger=None, options=options)
-        return source.open(self.spark)
+        return self.archive.on_all_cores(source.open(self.spark), entity)
 
     def replay(
         self, entity: str, order: Sequence[str] = ENQUEUE_ORDER, *, last: bool = False, messages: DataFrame | None = None

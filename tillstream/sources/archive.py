@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from tillstream.messages import ENVELOPE, ITEMVIEW, TRANSACTION, decode_purchases, decode_views, record
+from tillstream.files import Files
+from tillstream.messages import ENVELOPE, ITEMVIEW, MESSAGE_KEY, TRANSACTION, decode_purchases, decode_views, record
+from tillstream.session import total_cores
 from tillstream.sources.hub import stream_pattern
 from tillstream.sources.samples import schemas_of_samples
 
+_WORTH_A_TASK_BYTES = 384 << 10
+_SPLIT_BYTES = 4 << 20
 _TERRITORY_LIST = record(state=StringType(), territory=StringType())
 
 TABLES = {
@@ -54,10 +58,20 @@ class Archive:
         return purchases.unionByName(views)
 
     def purchases(self) -> DataFrame:
-        return decode_purchases(self.hub(TRANSACTION))
+        return decode_purchases(self.on_all_cores(self.hub(TRANSACTION), TRANSACTION))
 
     def views(self) -> DataFrame:
-        return decode_views(self.hub(ITEMVIEW))
+        return decode_views(self.on_all_cores(self.hub(ITEMVIEW), ITEMVIEW))
+
+    def on_all_cores(self, envelopes: DataFrame, entity: str) -> DataFrame:
+        """Spread out the rows of a hub that is too small for Spark to split. A large one is left as it is.
+
+        Bodies compress so well that even a few megabytes of them are a lot to parse for one task.
+        """
+        cores, path = total_cores(self.spark), self.path(f"{entity}_hub")
+        _, size = Files(self.spark, path).usage(path)
+        tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+        return envelopes.repartition(tasks, *MESSAGE_KEY) if tasks > 2 * (size // _SPLIT_BYTES + 1) else envelopes
 
     @cached_property
     def payload_schemas(self) -> dict[str, StructType]:

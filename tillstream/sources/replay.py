@@ -20,7 +20,7 @@ from tillstream.functions.clock import utc_date
 from tillstream.session import total_cores
 from tillstream.sources.hub import EARLIEST, HubSource
 from tillstream.streaming.event_time import END_OF_STREAM
-from tillstream.workspace import new_folder
+from tillstream.workspace import QUICK_PARQUET, new_folder
 
 # Without a cap of its own, a trigger takes at most this many messages per core. That bounds the
 # state which a batch adds to a partition, however large the archive is.
@@ -28,7 +28,7 @@ EVENTS_PER_CORE = 200_000
 # Even a small archive arrives in several batches, as it would from a hub.
 MIN_BATCHES = 3
 
-_SMALLEST_WORTHWHILE_FILE = 4_000
+_SMALLEST_WORTHWHILE_FILE = 10_000
 # Sort ranges come from a sample, so files are planned a little below their limit.
 _FILL = 0.9
 
@@ -63,8 +63,10 @@ class Replay(_Inbox):
         super().__init__(spark, entity)
         cores = total_cores(spark)
         cap = max_events_per_trigger or cores * EVENTS_PER_CORE
-        self._batch_rows = max(1, math.ceil(min(cap * _FILL, expected_rows / MIN_BATCHES)))
-        self._files_per_trigger = max(1, min(cores, self._batch_rows // _SMALLEST_WORTHWHILE_FILE))
+        self._full_batch = cap * _FILL
+        self._usual_batch = max(1, expected_rows / MIN_BATCHES)
+        worthwhile_files = round(min(self._full_batch, self._usual_batch) / _SMALLEST_WORTHWHILE_FILE)
+        self._files_per_trigger = max(1, min(cores, worthwhile_files))
         self._events_per_file = cap // self._files_per_trigger
         self._deliveries = 0
         self._clock_seconds = int(time.time())
@@ -85,7 +87,8 @@ class Replay(_Inbox):
 
         The ``last`` delivery ends with the end-of-stream mark, which closes every open window.
         """
-        batches = max(1, math.ceil((messages.count() if rows is None else rows) / self._batch_rows))
+        rows = messages.count() if rows is None else rows
+        batches = max(1, round(rows / self._usual_batch), math.ceil(rows / self._full_batch))
         if last:
             end = F.lit(END_OF_STREAM)
             mark = messages.sparkSession.range(1, numPartitions=1).select(
@@ -99,7 +102,7 @@ class Replay(_Inbox):
             .repartitionByRange(batches * self._files_per_trigger, *order, "row_no")
             .sortWithinPartitions(*order)
             .drop("row_no")
-            .write.option("maxRecordsPerFile", self._events_per_file)
+            .write.options(maxRecordsPerFile=self._events_per_file, **QUICK_PARQUET)
             .parquet(draft)
         )
         for name in sorted(self._files.names(draft), key=_writing_order):
@@ -119,7 +122,7 @@ class DailyReplay(_Inbox):
         """Deliver the next day at every step. An empty archive gives one empty delivery."""
         waiting = f"{self._folder}/waiting"
         dated = messages.withColumn("day", utc_date("deliveredtime"))
-        dated.write.partitionBy("day").parquet(waiting)
+        dated.write.options(**QUICK_PARQUET).partitionBy("day").parquet(waiting)
         days = self._files.names(waiting)
         for number, day in enumerate(days):
             self._files.publish(f"{waiting}/{day}", f"{self._inbox}/delivery-{number}")

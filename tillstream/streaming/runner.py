@@ -92,4 +92,6 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         settings["spark.sql.streaming.checkpointFileManagerClass"] = (
             f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         )
+        # Hadoop already keeps a checksum beside every such file.
+        settings["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
     return settings

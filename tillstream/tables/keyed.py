@@ -22,10 +22,20 @@ class MergeRule(Protocol):
 
 @dataclass(frozen=True)
 class Overwrite:
-    """When matched, update all columns of every stored row with the key; otherwise insert.
+    """Keep one row per key, with the values that were merged last."""
 
-    A null key matches nothing, so such rows are always inserted. They bypass the joins, where they
-    would all meet in one task.
+    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], commits: Sequence[int]) -> str:
+        key = ", ".join(keys)
+        newest = ", ".join(f"max_by({name}, {COMMIT_NO}) AS {name}" for name in values)
+        return f"SELECT {key}, {newest} FROM {rows} GROUP BY {key}"
+
+
+@dataclass(frozen=True)
+class UpdateOrInsert:
+    """SQL's MERGE, for a table whose key nothing has enforced.
+
+    A change updates all columns of every stored row with its key, and is inserted if there is none.
+    A null key matches nothing. Such rows bypass the joins, where they would all meet in one task.
     """
 
     def query(self, rows: str, keys: Sequence[str], values: Sequence[str], commits: Sequence[int]) -> str:
@@ -33,7 +43,7 @@ class Overwrite:
         has_key = " AND ".join(f"{name} IS NOT NULL" for name in keys)
         changes = f"SELECT * FROM {rows} WHERE {COMMIT_NO} > {commits[0]} AND {has_key}"
         if len(commits) > 2:
-            changes = KeepLatest([COMMIT_NO]).query(f"({changes})", keys, values, commits[1:])
+            changes = Overwrite().query(f"({changes})", keys, values, commits[1:])
         updates = ", ".join(f"IF(changes.{keys[0]} IS NULL, stored.{v}, changes.{v}) AS {v}" for v in values)
         return f"""
             WITH stored AS (SELECT * FROM {rows} WHERE {COMMIT_NO} = {commits[0]} AND {has_key}),

@@ -76,12 +76,14 @@ class Table:
         folder: str,
         partition_by: str | None = None,
         keep_replaced: timedelta = timedelta(hours=6),
+        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.partition_by = partition_by
         self._files = Files(spark, folder)
         self.folder = self._files.absolute(folder)
         self._keep_replaced = keep_replaced
+        self._write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", **(write_options or {})}
         self._newest = Version()
         self._listeners: list[Callable[[Batch | None], None]] = []
         self._own_parts: set[Part] = set()
@@ -181,8 +183,7 @@ class Table:
         self._retire(old, new if kind == _REWRITTEN else ())
 
     def _write(self, rows: DataFrame, draft: str, kind: str) -> list[Part]:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(f"{draft}/{kind}", partitionBy=self.partition_by)
+        rows.write.options(**self._write_options).parquet(f"{draft}/{kind}", partitionBy=self.partition_by)
         partitions = {kind: None}
         if self.partition_by:
             partitions = {f"{kind}/{name}": name.split("=")[1] for name in self._files.names(f"{draft}/{kind}")}

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import runs_on_one_machine
 
+# Working files are read once or twice, which does not repay building dictionaries.
+QUICK_PARQUET = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -29,7 +32,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new folder and return them as read from there."""
-    rows.write.parquet(folder)
+    rows.write.options(**QUICK_PARQUET).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
