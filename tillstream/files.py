@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -31,6 +33,10 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The absolute paths that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._system.globStatus(self._path(pattern))]
+
     def usage(self, path: str) -> tuple[int, int]:
         """The number of files under a path and their bytes."""
         summary = self._system.getContentSummary(self._path(path))
@@ -77,5 +83,14 @@ class Files:
             return False
         return True
 
+    def remember(self, folder: str, first_value: Callable[[], str]) -> str:
+        """The text kept in ``folder``. The first caller works it out, and later ones get the same."""
+        if not self.exists(folder):
+            draft = f"{folder}.draft-{uuid.uuid4().hex}"
+            self.write_text(f"{draft}/value", first_value())
+            self.publish(draft, folder)
+        return self.read_text(f"{folder}/value")
+
     def remove(self, path: str) -> None:
+        """Delete a file or folder that the caller has made itself."""
         self._system.delete(self._path(path), True)

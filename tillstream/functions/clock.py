@@ -1,4 +1,7 @@
-"""Time arithmetic on instants. None of it depends on the session's time zone."""
+"""Time arithmetic on instants. None of it depends on the session's time zone.
+
+A ``time`` is the name of a timestamp column, or a SQL expression for one.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 STORE_ZONE = "America/New_York"
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -20,33 +24,30 @@ def micros(span: timedelta) -> int:
 
 def duration(span: timedelta) -> str:
     """A span in the form that watermarks and time windows take."""
-    if span.microseconds:
-        return f"{micros(span)} microseconds"
-    return f"{span // timedelta(seconds=1)} seconds"
+    return f"{micros(span)} microseconds" if span.microseconds else f"{span // SECOND} seconds"
 
 
-def slot_start(epoch_micros: Column, width: timedelta) -> Column:
-    """The start, in epoch microseconds, of the fixed-width slot that holds an instant."""
-    return epoch_micros - F.pmod(epoch_micros, F.lit(micros(width)))
+def slot_start(time: str, width: timedelta) -> Column:
+    """The start, in epoch microseconds, of the fixed-width slot that holds a time."""
+    return F.expr(_slot_start(time, width))
 
 
-def utc_hour(time: Column | str) -> Column:
-    return F.timestamp_micros(slot_start(F.unix_micros(time), HOUR))
+def utc_hour(time: str) -> Column:
+    return F.expr(f"timestamp_micros({_slot_start(time, HOUR)})")
 
 
-def utc_date(time: Column | str) -> Column:
-    return F.date_from_unix_date((slot_start(F.unix_micros(time), DAY) / micros(DAY)).cast("int"))
+def utc_date(time: str) -> Column:
+    return F.expr(f"date_from_unix_date(int({_slot_start(time, DAY)} DIV {micros(DAY)}))")
 
 
-def hour_of_day(time: Column | str) -> Column:
+def hour_of_day(time: str) -> Column:
     """The hour from 0 to 23 that the instant shows in UTC."""
-    return (F.pmod(F.unix_micros(time), F.lit(micros(DAY))) / micros(HOUR)).cast("int")
+    return F.expr(f"int(pmod(unix_micros({time}), {micros(DAY)}) DIV {micros(HOUR)})")
 
 
-def wall_clock(time: Column | str, zone: str = STORE_ZONE) -> Column:
-    """The instant that, read as UTC, shows what clocks in ``zone`` showed at ``time``."""
-    return F.from_utc_timestamp(time, zone)
+def local_date(time: str, zone: str = STORE_ZONE) -> Column:
+    return utc_date(f"from_utc_timestamp({time}, '{zone}')")
 
 
-def local_date(time: Column | str, zone: str = STORE_ZONE) -> Column:
-    return utc_date(wall_clock(time, zone))
+def _slot_start(time: str, width: timedelta) -> str:
+    return f"(unix_micros({time}) - pmod(unix_micros({time}), {micros(width)}))"

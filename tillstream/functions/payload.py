@@ -7,6 +7,8 @@ makes all of them null, and the row itself always stays.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -14,39 +16,41 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def body_text(body: str = "body") -> Column:
+def body_text() -> Column:
     """The body as text, with U+FFFD in place of bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.col(body).cast("string"))
+    return F.expr("make_valid_utf8(string(body))")
 
 
-def with_document(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
-    """Add the parsed ``text`` as the struct ``data``, null unless the text is one JSON object."""
+def with_document(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """Add the parsed column ``text`` as the struct ``data``, null unless the text is one JSON object."""
+    frame = StructType([StructField("document", schema), StructField("complete", BooleanType())])
     # As a generator's output the document is parsed once. As a plain column it would be parsed
     # again by every filter that the optimizer pushes towards the source.
-    parsed = rows.withColumn("data", F.explode(F.array(_parse_framed(text, schema))))
+    parsed = rows.withColumn("data", F.explode(F.array(F.from_json(_framed(text), frame, _STRICT))))
     return parsed.withColumn("data", F.expr("IF(data.complete, data.document, NULL)"))
 
 
-def decode(messages: DataFrame, entity: str, schema: StructType) -> DataFrame:
-    """Add the fields of the body's ``entity`` object as columns, for a table or a stream."""
-    parsed = with_document(messages, F.col("body").cast("string"), schema)
-    return parsed.select(*messages.columns, f"data.`{entity}`.*")
+def decode(messages: DataFrame, entity: str, schema: StructType, fields: Sequence[str] = ()) -> DataFrame:
+    """Add the fields of the body's ``entity`` object as columns, for a table or a stream.
 
-
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one well-formed JSON object."""
-    frame = F.from_json(_framed(text), "complete BOOLEAN", _STRICT)
-    return text.rlike(r"^[ \t\r\n]*\{") & frame["complete"].isNotNull()
+    Spark does not prune the nested fields of a parsed document, so a job that needs only some
+    ``fields`` saves time by naming them.
+    """
+    members = schema[entity].dataType
+    wanted = StructType([members[name] for name in fields]) if fields else members
+    parsed = with_document(messages, "body", StructType([StructField(entity, wanted)]))
+    return parsed.selectExpr("* EXCEPT (data)", f"data.`{entity}`.*")
 
 
-def _parse_framed(text: Column, schema: StructType) -> Column:
-    frame = StructType([StructField("document", schema), StructField("complete", BooleanType())])
-    return F.from_json(_framed(text), frame, _STRICT)
+def is_json_object(text: str) -> Column:
+    """Whether the column ``text`` holds exactly one well-formed JSON object."""
+    frame = F.from_json(_framed(text), "complete BOOLEAN", _STRICT)
+    return F.col(text).cast("string").rlike(r"^[ \t\r\n]*\{") & frame["complete"].isNotNull()
 
 
-def _framed(text: Column) -> Column:
+def _framed(text: str) -> Column:
     """The text inside an object whose last member is reached only if nothing trails the text.
 
     Left to itself, ``from_json`` stops reading after the first value.
     """
-    return F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    return F.expr(f"""concat('{{"document":', string(`{text}`), ',"complete":true}}')""")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import duration, micros
@@ -18,6 +18,9 @@ BURST_WINDOW = timedelta(minutes=5)
 BURST_TRANSACTIONS = 5
 LAPSE_AFTER = timedelta(hours=72)
 
+# The least lateness that leaves room for a purchase at the very end of a pause.
+_ONE_TICK = timedelta(milliseconds=1)
+
 
 def alert_on_bursts(
     purchases: DataFrame, alerts: Table, window: timedelta = BURST_WINDOW, threshold: int = BURST_TRANSACTIONS
@@ -26,52 +29,61 @@ def alert_on_bursts(
 
     The watermarked stream is judged slot by slot, so an alert comes at most one window late.
     """
-    known = readable(purchases, "customerid", "transactionid").select("customerid", "transactionid", "enqueuedtime")
-    return append_to(closed_slots(known, window, window), alerts, lambda slots: _bursts(slots, window, threshold))
 
+    def bursts(slots: DataFrame) -> DataFrame:
+        counted = _distinct_in_window(_entries_and_exits(slots, window), window)
+        # The first half of a slot is there only to be looked back on.
+        raised = counted.where(f"instant >= slot + {micros(window)} AND transactions >= {threshold}")
+        return raised.selectExpr(
+            "customerid",
+            "timestamp_micros(instant) AS alert_time",
+            "transactions",
+            "timestamp_micros(earliest) AS first_time",
+        )
 
-def _bursts(slots: DataFrame, window: timedelta, threshold: int) -> DataFrame:
-    """Count distinct ids in a sliding window as a running sum: 1 when an id enters it, -1 when it leaves."""
-    reach = micros(window)
-    instant = F.col("instant")
-    of_id = Window.partitionBy("customerid", "slot").orderBy("transactionid", "instant")
+    known = readable(purchases, "customerid", "transactionid").select("customerid", "transactionid", "enqueuedtime")
+    return append_to(closed_slots(known, window, window), alerts, bursts)
 
-    def resent(offset: int):
-        same_id = F.lead("transactionid", offset).over(of_id) == F.col("transactionid")
-        return same_id & (F.abs(F.lead(instant, offset).over(of_id) - instant) <= reach)
 
-    marked = slots.withColumns(
-        {"enters": F.when(resent(-1), 0).otherwise(1), "leaves": F.when(resent(1), 0).otherwise(1)}
-    )
-    by_instant = Window.partitionBy("customerid", "slot").orderBy("instant")
-    too_old = by_instant.rangeBetween(Window.unboundedPreceding, -reach - 1)
-    entered, left = F.sum("enters").over(by_instant), F.coalesce(F.sum("leaves").over(too_old), F.lit(0))
-    # The window's first purchase is the successor of the last one that is too old for it.
-    first = F.coalesce(F.max("successor").over(too_old), F.min(instant).over(by_instant))
-    counted = marked.withColumn("successor", F.lead(instant).over(by_instant)).withColumns(
-        {"transactions": entered - left, "first": first}
+def _entries_and_exits(slots: DataFrame, window: timedelta) -> DataFrame:
+    """Per customer and instant, how many ids enter the sliding window and how many will leave it with that instant.
+
+    An id that is sent again within the window does neither in between. One row per instant is all
+    that the busiest customer leaves for the next step.
+    """
+    of_id = "OVER (PARTITION BY customerid, slot, transactionid ORDER BY instant)"
+    marked = slots.selectExpr(
+        "*",
+        f"coalesce(instant - lag(instant) {of_id} > {micros(window)}, true) AS enters",
+        f"coalesce(lead(instant) {of_id} - instant > {micros(window)}, true) AS leaves",
     )
-    last_of_its_time = ~F.col("successor").eqNullSafe(instant)
-    sees_whole_window = instant >= F.col("slot") + reach
-    return counted.where(last_of_its_time & sees_whole_window & (F.col("transactions") >= threshold)).select(
-        "customerid",
-        F.timestamp_micros(instant).alias("alert_time"),
-        "transactions",
-        F.timestamp_micros("first").alias("first_time"),
+    instants = marked.groupBy("customerid", "slot", "instant")
+    return instants.agg(F.expr("count_if(enters) AS entries"), F.expr("count_if(leaves) AS exits"))
+
+
+def _distinct_in_window(instants: DataFrame, window: timedelta) -> DataFrame:
+    """Add the ``transactions`` in the window that ends at each instant, and its ``earliest`` instant."""
+    so_far = "PARTITION BY customerid, slot ORDER BY instant"
+    too_old = f"{so_far} RANGE BETWEEN UNBOUNDED PRECEDING AND {micros(window) + 1} PRECEDING"
+    return instants.selectExpr("*", f"lead(instant) OVER ({so_far}) AS successor").selectExpr(
+        "*",
+        f"sum(entries) OVER ({so_far}) - coalesce(sum(exits) OVER ({too_old}), 0) AS transactions",
+        f"coalesce(max(successor) OVER ({too_old}), min(instant) OVER ({so_far})) AS earliest",
     )
 
 
-def lapsed_customers(purchases: DataFrame, last_transactions: DataFrame, after: timedelta = LAPSE_AFTER) -> DataFrame:
+def lapsed_customers(
+    purchases: DataFrame, last_transactions: DataFrame, after: timedelta = LAPSE_AFTER, lateness: timedelta = _ONE_TICK
+) -> DataFrame:
     """One row each time that more than ``after`` has passed since a customer's purchase without another.
 
     A lapse is the end of a session of purchases, so it is emitted as other customers' purchases move
-    the clock. ``last_transactions`` is a stream that brings the stored times in its first batch. It
-    has no watermark: a stored time that is wrongly far ahead must not move the clock.
+    the clock. ``purchases`` has no watermark yet. ``last_transactions`` is a stream that brings the
+    stored times in its first batch. It gets no watermark: a stored time that is wrongly far ahead must
+    not move the clock.
     """
-    bought = readable(purchases, "customerid").select("customerid", "enqueuedtime")
-    # One tick of lateness leaves room for a purchase at the very end of the pause.
-    clocked = with_watermark(bought, timedelta(milliseconds=1))
+    bought = with_watermark(readable(purchases, "customerid").select("customerid", "enqueuedtime"), lateness)
     stored = readable(last_transactions, "customerid").selectExpr("customerid", "last_transaction AS enqueuedtime")
-    sessions = clocked.unionByName(stored).groupBy("customerid", F.session_window("enqueuedtime", duration(after)))
+    sessions = bought.unionByName(stored).groupBy("customerid", F.session_window("enqueuedtime", duration(after)))
     lapses = sessions.agg(F.max("enqueuedtime").alias("last_purchase"))
     return lapses.selectExpr("customerid", "last_purchase", "session_window.end AS lapsed_at")

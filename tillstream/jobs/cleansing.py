@@ -11,8 +11,9 @@ from tillstream.functions.clock import duration
 from tillstream.functions.payload import is_json_object, with_document
 from tillstream.messages import ENQUEUE_ORDER, MESSAGE_KEY, PAYLOADS, TRANSACTION
 from tillstream.streaming.runner import Job
-from tillstream.streaming.sinks import cached, for_each_batch
+from tillstream.streaming.sinks import append_batch, for_each_batch
 from tillstream.tables.table import Batch, Table
+from tillstream.workspace import cached
 
 ACCEPTED = "accepted"
 RETRY_PAUSE = timedelta(minutes=10)
@@ -29,26 +30,24 @@ _REASON_IF_UNREADABLE = {
 
 def validate(hub: DataFrame) -> DataFrame:
     """Add the decoded fields and an ``outcome``: the first thing wrong with the row, or ``accepted``."""
-    text = F.col("body").cast("string")
-    outcome = F.when(F.col("body").isNull() | (F.length("body") == 0), "empty_body").when(
-        F.col("data.transaction").isNull(),
-        F.when(is_json_object(text), "no_transaction").otherwise("malformed_json"),
-    )
+    no_payload = F.when(is_json_object("body"), "no_transaction").otherwise("malformed_json")
+    outcome = F.when(F.expr("body IS NULL OR length(body) = 0"), "empty_body")
+    outcome = outcome.when(F.isnull("data.transaction"), no_payload)
     for field, reason in _REASON_IF_UNREADABLE.items():
-        outcome = outcome.when(F.col(f"data.transaction.{field}").isNull(), reason)
-    parsed = with_document(hub, text, PAYLOADS[TRANSACTION])
+        outcome = outcome.when(F.isnull(f"data.transaction.{field}"), reason)
+    parsed = with_document(hub, "body", PAYLOADS[TRANSACTION])
     return parsed.select(*hub.columns, "data.transaction.*", outcome.otherwise(ACCEPTED).alias("outcome"))
 
 
 def quarantine(hub: DataFrame, accepted: Table, set_aside: Table) -> Job:
     """Append complete purchases, decoded, to one table and all other rows, with their body, to another."""
+    is_accepted = F.col("outcome") == ACCEPTED
 
     def apply(frame: DataFrame, batch: Batch) -> None:
         with cached(frame):
-            accepted.append(frame.where(is_accepted).drop("body", "outcome"), batch)
-            set_aside.append(frame.where(~is_accepted), batch)
+            append_batch(accepted, frame.where(is_accepted).drop("body", "outcome"), batch)
+            append_batch(set_aside, frame.where(~is_accepted), batch)
 
-    is_accepted = F.col("outcome") == ACCEPTED
     checked = validate(hub.select(*ENQUEUE_ORDER, "publisher", "body"))
     return for_each_batch(checked.withColumn("body", F.when(~is_accepted, F.col("body"))), apply)
 

@@ -8,15 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.messages import ENQUEUE_ORDER, readable
+from tillstream.messages import ENQUEUE_ORDER, TRANSACTION_VALUES, readable
 from tillstream.operators.ranking import latest_per_key
 from tillstream.operators.versions import to_versions
 from tillstream.streaming.runner import Job
-from tillstream.streaming.sinks import cached, for_each_batch, merge_into
+from tillstream.streaming.sinks import append_batch, for_each_batch, merge_into
 from tillstream.tables.keyed import Accumulate, KeepLatest, KeyedTable
 from tillstream.tables.table import Batch, Table
+from tillstream.workspace import cached
 
-_VALUES = ("customerid", "itemid", "state", "totalsaleamount")
+# What one entry, with a sign of 1 or -1, adds to each column of its state's ledger row.
 _LEDGER = {
     "transactions": "sign",
     "amounts": "IF(amount IS NULL, 0, sign)",
@@ -76,15 +77,15 @@ def keep_history(purchases: DataFrame, journal: Table, history: KeyedTable) -> J
 
     def apply(frame: DataFrame, batch: Batch) -> None:
         with cached(frame.distinct()) as arrived:
-            journal.append(arrived, batch)
+            append_batch(journal, arrived, batch)
             affected = journal.read().join(arrived.select("transactionid").distinct(), "transactionid", "semi")
-            history.merge(to_versions(affected, "transactionid", ENQUEUE_ORDER, _VALUES), batch)
+            history.merge(to_versions(affected, "transactionid", ENQUEUE_ORDER, TRANSACTION_VALUES), batch)
 
     return for_each_batch(_identified(purchases), apply)
 
 
 def _identified(purchases: DataFrame) -> DataFrame:
-    return readable(purchases, "transactionid").select("transactionid", *_VALUES, *ENQUEUE_ORDER)
+    return readable(purchases, "transactionid").select("transactionid", *TRANSACTION_VALUES, *ENQUEUE_ORDER)
 
 
 def _last_messages(purchases: DataFrame) -> DataFrame:
@@ -93,8 +94,9 @@ def _last_messages(purchases: DataFrame) -> DataFrame:
 
 def _bookings(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """By how much the arrived messages change each state's ledger row."""
-    version = F.struct(*ENQUEUE_ORDER, "state", "totalsaleamount")
-    new, old = (rows.select("transactionid", version.alias(name)) for name, rows in [("new", arrived), ("old", stored)])
+    version = f"struct({', '.join(ENQUEUE_ORDER)}, state, totalsaleamount)"
+    new = arrived.selectExpr("transactionid", f"{version} AS new")
+    old = stored.selectExpr("transactionid", f"{version} AS old")
     effective = new.join(old, "transactionid", "left").where("old IS NULL OR new > old")
     entries = effective.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)").where("version IS NOT NULL")
     entries = entries.selectExpr(

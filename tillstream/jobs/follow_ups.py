@@ -9,15 +9,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import slot_start, utc_date
-from tillstream.messages import MESSAGE_KEY, each_message_once, readable
-from tillstream.operators.intervals import join_following, settle_unmatched, slots_in_reach, total_between
+from tillstream.messages import IDS, MESSAGE_KEY, each_message_once, readable
+from tillstream.operators.intervals import join_following, settle_unmatched, slot_width, slots_in_reach, total_ahead
 from tillstream.operators.lookup import join_lookup
 from tillstream.sources.territories import named_territories
-from tillstream.streaming.event_time import closed_slots, with_watermark
+from tillstream.streaming.event_time import closed_slots, restore_copies, with_watermark
 from tillstream.streaming.runner import Job
 from tillstream.streaming.sinks import append_to, merge_into
 from tillstream.tables.keyed import Accumulate, KeyedTable
@@ -26,7 +26,6 @@ from tillstream.tables.table import Table
 FOLLOW_UP_WINDOW = timedelta(seconds=30)
 REMINDER_DELAY = timedelta(minutes=30)
 
-_IDS = ("customerid", "itemid")
 _MATCH = ("territory", "customerid", "transaction_item", "view_item", "view_time", "trans_time")
 
 
@@ -45,7 +44,7 @@ def match_views(
     see ``join_following``.
     """
     bought = purchases.selectExpr("customerid", "itemid AS transaction_item", "enqueuedtime AS trans_time", *keep)
-    viewed = readable(views, *_IDS).selectExpr("customerid", "itemid AS view_item", "enqueuedtime AS view_time")
+    viewed = readable(views, *IDS).selectExpr("customerid", "itemid AS view_item", "enqueuedtime AS view_time")
     return join_following(
         bought,
         viewed,
@@ -58,22 +57,20 @@ def match_views(
     )
 
 
-def match_views_by_territory(
+def record_matches(
     purchases: DataFrame,
     views: DataFrame,
     territories: DataFrame,
+    matches: Table,
     how: str = "inner",
     window: timedelta = FOLLOW_UP_WINDOW,
     hot_customers: Mapping[int, int] | None = None,
-) -> DataFrame:
-    """The matches once for every row that lists the purchase's state. Unlisted states give nothing."""
-    matches = match_views(purchases, views, how, ["state"], window, hot_customers)
-    listed = join_lookup(matches, territories.select("state", "territory"), "state").drop("state")
-    return listed.select(*_MATCH, *listed.drop(*_MATCH).columns)
-
-
-def append_matches(matches: DataFrame, table: Table) -> Job:
-    return append_to(matches, table, lambda frame: settle_unmatched(frame, "view_time"))
+) -> Job:
+    """Append each match once for every row that lists the purchase's state. Unlisted states give nothing."""
+    matched = match_views(purchases, views, how, ["state"], window, hot_customers)
+    listed = join_lookup(matched, territories.select("state", "territory"), "state")
+    job = append_to(listed, matches, lambda frame: settle_unmatched(frame, "view_time").selectExpr(*_MATCH))
+    return job.without_idle_batches() if how == "inner" else job
 
 
 def record_verdicts(
@@ -84,14 +81,15 @@ def record_verdicts(
     Only messages with both ids move the clocks here, so a view hub that sends nothing but heartbeats
     counts as stalled. The slower clock rules: purchases wait instead of being called unmatched.
     """
-    bought, viewed = (with_watermark(readable(rows, *_IDS)) for rows in (purchases, views))
-    return append_matches(match_views(bought, viewed, "left", MESSAGE_KEY, hot_customers=hot_customers), verdicts)
+    bought, viewed = (with_watermark(readable(rows, *IDS)) for rows in (purchases, views))
+    matched = match_views(bought, viewed, "left", MESSAGE_KEY, hot_customers=hot_customers)
+    return append_to(matched, verdicts, lambda frame: settle_unmatched(frame, "view_time"))
 
 
 def purchase_status(purchases: DataFrame, emitted: DataFrame) -> DataFrame:
     """What the outer match has said of each purchase so far: ``matched``, ``unmatched`` or ``pending``."""
     verdicts = emitted.groupBy(*MESSAGE_KEY).agg(F.expr("IF(count(view_time) > 0, 'matched', 'unmatched') AS status"))
-    known = each_message_once(readable(purchases, *_IDS), "customerid", "enqueuedtime")
+    known = each_message_once(readable(purchases, *IDS), "customerid", "enqueuedtime")
     return known.join(verdicts, list(MESSAGE_KEY), "left").selectExpr(
         *MESSAGE_KEY, "customerid", "enqueuedtime AS trans_time", "coalesce(status, 'pending') AS status"
     )
@@ -105,11 +103,10 @@ def count_following_views(
     The counts are differences of running totals; no pair of purchase and view is ever formed.
     """
     reach = max(windows.values())
-    width = 4 * reach
-    events = _interleave(readable(purchases, *_IDS), readable(views, *_IDS), keep).distinct()
-    instant = F.unix_micros("enqueuedtime")
-    slots = F.when(F.col("is_view"), slots_in_reach(instant, reach, width)).otherwise(F.array(slot_start(instant, width)))
-    slotted = events.select("*", instant.alias("instant"), F.explode(slots).alias("slot"))
+    events = _interleave(readable(purchases, *IDS), readable(views, *IDS), [*MESSAGE_KEY, *keep], MESSAGE_KEY)
+    own_slot = F.array(slot_start("enqueuedtime", slot_width(reach)))
+    slots = F.when(F.col("is_view"), slots_in_reach("enqueuedtime", reach)).otherwise(own_slot)
+    slotted = events.distinct().select("*", F.expr("unix_micros(enqueuedtime) AS instant"), F.explode(slots).alias("slot"))
     counted = slotted.withColumns({name: _following_views(window) for name, window in windows.items()})
     return counted.where("NOT is_view").drop("is_view", "instant", "slot")
 
@@ -127,24 +124,21 @@ def track_follow_ups(
 ) -> Job:
     """Count per territory and UTC day the purchases, and those of them that a view followed.
 
-    Each purchase is judged once, when its slot has closed on both streams, however many views follow.
+    Each purchase message is judged once, matched or not, when its slot has closed on both streams.
     """
+    following, listed = _following_views(window), named_territories(territories)
 
     def daily_figures(slots: DataFrame) -> DataFrame:
-        followed = F.col("itemid").isNotNull() & (_following_views(window) > 0)
-        judged = slots.withColumn("followed", followed).where("NOT is_view")
-        per_state = judged.groupBy("state", utc_date(F.timestamp_micros("instant")).alias("sale_date")).agg(
-            F.count("*").alias("purchases"), F.count_if("followed").alias("followed")
-        )
-        listed = join_lookup(per_state, named_territories(territories), "state")
-        return listed.groupBy("territory", "sale_date").agg(*[F.sum(c).alias(c) for c in ("purchases", "followed")])
+        judged = slots.withColumns({"views": following, "sale_date": utc_date("timestamp_micros(instant)")})
+        days = join_lookup(judged.where("NOT is_view"), listed, "state").groupBy("territory", "sale_date")
+        return days.agg(F.expr("count(*) AS purchases"), F.expr("count_if(itemid IS NOT NULL AND views > 0) AS followed"))
 
-    events = _interleave(readable(purchases, "state"), readable(views, *_IDS), ["state"])
-    return merge_into(closed_slots(events, 4 * window, window, shared=F.col("is_view")), figures, daily_figures)
+    events = _interleave(readable(purchases, "state"), readable(views, *IDS), of_purchases=[*MESSAGE_KEY, "state"])
+    return merge_into(closed_slots(events, slot_width(window), window, shared="is_view"), figures, daily_figures)
 
 
 def follow_up_rates(figures: DataFrame) -> DataFrame:
-    return figures.withColumn("follow_rate", F.col("followed") / F.col("purchases"))
+    return figures.selectExpr("*", "followed / purchases AS follow_rate")
 
 
 def feed_reminders(purchases: DataFrame, views: DataFrame, feed: Table, delay: timedelta = REMINDER_DELAY) -> Job:
@@ -153,27 +147,27 @@ def feed_reminders(purchases: DataFrame, views: DataFrame, feed: Table, delay: t
     A view is judged when its slot has closed on both streams, at most twice ``delay`` after it. An
     outer join would instead pair every view of a hot item with every purchase that settles it.
     """
+    bought = total_ahead("int(NOT is_view)", [*IDS, "slot"], delay)
 
     def unsettled_views(slots: DataFrame) -> DataFrame:
-        by_instant = Window.partitionBy(*_IDS, "slot").orderBy("instant")
-        bought = total_between((~F.col("is_view")).cast("int"), by_instant, delay)
-        unsettled = slots.withColumn("bought", bought).where("is_view AND bought = 0")
-        rows = unsettled.withColumn("copy", F.expr("explode(sequence(1, copies))"))
-        return rows.select(*MESSAGE_KEY, *_IDS, F.timestamp_micros("instant").alias("view_time"))
+        unsettled = restore_copies(slots.withColumn("bought", bought).where("is_view AND bought = 0"))
+        return unsettled.selectExpr(*MESSAGE_KEY, *IDS, "timestamp_micros(instant) AS view_time")
 
-    events = _interleave(readable(purchases, *_IDS), readable(views, *_IDS))
-    return append_to(closed_slots(events, delay, delay, shared=~F.col("is_view")), feed, unsettled_views)
+    events = _interleave(readable(purchases, *IDS), readable(views, *IDS), of_views=MESSAGE_KEY)
+    return append_to(closed_slots(events, delay, delay, shared="NOT is_view"), feed, unsettled_views)
 
 
-def _interleave(purchases: DataFrame, views: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    common = [*MESSAGE_KEY, "enqueuedtime", *_IDS]
-    bought = purchases.select(*common, F.lit(False).alias("is_view"), *keep)
-    return bought.unionByName(views.select(*common, F.lit(True).alias("is_view")), allowMissingColumns=True)
+def _interleave(
+    purchases: DataFrame, views: DataFrame, of_purchases: Sequence[str] = (), of_views: Sequence[str] = ()
+) -> DataFrame:
+    """Both kinds of event in one frame, with their time, their ids and the further columns asked of each."""
+    bought = purchases.selectExpr("enqueuedtime", *IDS, "false AS is_view", *of_purchases)
+    viewed = views.selectExpr("enqueuedtime", *IDS, "true AS is_view", *of_views)
+    return bought.unionByName(viewed, allowMissingColumns=True)
 
 
 def _following_views(window: timedelta) -> Column:
     """The customer's views within the window, less those of the purchased item. One shuffle serves both."""
-    view = F.col("is_view").cast("int")
-    any_item = Window.partitionBy("customerid", "slot").orderBy("instant")
-    same_item = Window.partitionBy("customerid", "slot", "itemid").orderBy("instant")
-    return total_between(view, any_item, window) - total_between(view, same_item, window)
+    any_item = total_ahead("int(is_view)", ["customerid", "slot"], window)
+    same_item = total_ahead("int(is_view)", ["customerid", "slot", "itemid"], window)
+    return any_item - same_item

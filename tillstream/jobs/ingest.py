@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tillstream.functions.clock import STORE_ZONE, utc_date, wall_clock
+from tillstream.functions.clock import STORE_ZONE, utc_date
 from tillstream.functions.payload import body_text, decode, with_document
-from tillstream.messages import MESSAGE_KEY, PAYLOADS, TRANSACTION, record
+from tillstream.messages import IDS, MESSAGE_KEY, PAYLOADS, TRANSACTION, record
 from tillstream.streaming.runner import Job
 from tillstream.streaming.sinks import append_to
 from tillstream.tables.table import Table, Version
@@ -36,10 +36,10 @@ def raw_rows(hub: DataFrame, schema: StructType = PAYLOADS[TRANSACTION], zone: s
         *[name for name in hub.columns if name != "enqueuedtime"],
         F.col("enqueuedtime").alias("enqueuedtime_utc"),
         body_text().alias("json"),
-        wall_clock("enqueuedtime", zone).alias("enqueuedtime"),
+        F.from_utc_timestamp("enqueuedtime", zone).alias("enqueuedtime"),
         utc_date("enqueuedtime").alias("datecolumn"),
     )
-    return with_document(shaped, F.col("json"), schema)
+    return with_document(shaped, "json", schema)
 
 
 def ingest(hub: DataFrame, table: Table, schema: StructType = PAYLOADS[TRANSACTION], zone: str = STORE_ZONE) -> Job:
@@ -82,19 +82,21 @@ def widen(schema: StructType, entity: str, fields: Mapping[str, DataType]) -> St
 
 
 def reparse(table: Table, schema: StructType) -> None:
-    """Decode the raw table's stored text again with another schema. Only ``data`` changes."""
+    """Decode the raw table's stored text again with a wider schema. Only ``data`` changes.
+
+    An ingest may go on appending meanwhile; give it the wider schema first.
+    """
     version = table.version()
-    rows = with_document(table.read(version).drop("data"), F.col("json"), schema)
-    table.rewrite(version.parts, rows, based_on=version)
+    rows = with_document(table.read(version).drop("data"), "json", schema)
+    table.rewrite(version.parts, rows)
 
 
 def stamped_rows(hub: DataFrame, entity: str, schema: StructType) -> DataFrame:
     """Who touched which item, in the same columns for both hubs, stamped with the batch's wall-clock time."""
-    return decode(hub, entity, schema).select(
+    return decode(hub, entity, schema, IDS).select(
         F.lit(entity).alias("entity"),
         *MESSAGE_KEY,
         "enqueuedtime",
-        "customerid",
-        "itemid",
+        *IDS,
         F.current_timestamp().alias("processed_at"),
     )

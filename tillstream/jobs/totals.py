@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_date
+from tillstream.functions.sales import added_up, count_and_sales
+from tillstream.messages import SALE
 from tillstream.operators.lookup import join_lookup
 from tillstream.sources.territories import or_no_territory, parse_uploads
 from tillstream.streaming.runner import Job
-from tillstream.streaming.sinks import append_numbered, for_each_batch
+from tillstream.streaming.sinks import append_numbered, merge_into
 from tillstream.tables.keyed import Accumulate, KeyedTable
 from tillstream.tables.table import Table
 
@@ -19,16 +21,6 @@ from tillstream.tables.table import Table
 TOTAL_SALES = "total sales"
 
 
-def count_and_sales() -> list[Column]:
-    """The aggregates ``purchases`` and ``total_sales`` over purchases."""
-    return [F.count("*").alias("purchases"), F.sum("totalsaleamount").alias("total_sales")]
-
-
-def added_up() -> list[Column]:
-    """The same two aggregates over rows that already hold them."""
-    return [F.sum(name).alias(name) for name in ("purchases", "total_sales")]
-
-
 def by_state(purchases: DataFrame) -> DataFrame:
     """Total sales per state value. Purchases without a state form one group."""
     return purchases.groupBy("state").agg(F.sum("totalsaleamount").alias(TOTAL_SALES))
@@ -36,7 +28,7 @@ def by_state(purchases: DataFrame) -> DataFrame:
 
 def by_territory(purchases: DataFrame, territories: DataFrame, how: str = "inner") -> DataFrame:
     """Total sales per territory. A sale counts once for every row that lists its state."""
-    listed = join_lookup(purchases.select("state", "totalsaleamount", "sequencenumber"), territories, "state", how)
+    listed = join_lookup(purchases.select(*SALE), territories, "state", how)
     return listed.groupBy("territory").agg(F.sum("totalsaleamount").alias(TOTAL_SALES))
 
 
@@ -70,9 +62,8 @@ def by_list_in_force(purchases: DataFrame, uploads: DataFrame) -> DataFrame:
     # The lists are kept by hand, so their upload times make one short array that every row can search.
     timeline = uploads.agg(F.sort_array(F.collect_list(F.struct("uploadedtime", "filename")))).scalar()
     in_force = "try_element_at(filter(timeline, upload -> upload.uploadedtime <= enqueuedtime), -1).filename"
-    dated = purchases.withColumn("timeline", timeline).selectExpr(
-        "state", "totalsaleamount", "enqueuedtime", "explode(array(timeline)) AS timeline"
-    )
+    # A grouping key cannot hold a subquery, and the generator keeps the optimizer from moving it there.
+    dated = purchases.withColumn("timeline", timeline).withColumn("timeline", F.expr("explode(array(timeline))"))
     per_state = dated.groupBy(F.expr(in_force).alias("filename"), "state").agg(*count_and_sales())
     listed = per_state.join(parse_uploads(uploads), ["filename", "state"], "left")
     return listed.groupBy("filename", or_no_territory().alias("territory")).agg(*added_up())
@@ -88,7 +79,5 @@ def credit_by_list_in_force(purchases: DataFrame, read_uploads: Callable[[], Dat
     Every batch reads the uploads afresh and adds to the stored totals, so a new list needs no restart
     and never moves a sale that is already credited.
     """
-    return for_each_batch(
-        purchases.select("enqueuedtime", "state", "totalsaleamount"),
-        lambda frame, batch: credited.merge(by_list_in_force(frame, read_uploads()), batch),
-    )
+    sales = purchases.select("enqueuedtime", *SALE)
+    return merge_into(sales, credited, lambda frame: by_list_in_force(frame, read_uploads()))

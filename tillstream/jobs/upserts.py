@@ -8,25 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_date
-from tillstream.jobs.totals import count_and_sales
-from tillstream.messages import ENQUEUE_ORDER, readable
+from tillstream.functions.sales import count_and_sales
+from tillstream.messages import ENQUEUE_ORDER, IDS, readable
 from tillstream.operators.ranking import latest_per_key
 from tillstream.streaming.runner import Job
-from tillstream.streaming.sinks import cached, for_each_batch, merge_into
-from tillstream.tables.keyed import Accumulate, KeyedTable, UpdateOrInsert
+from tillstream.streaming.sinks import append_batch, for_each_batch, merge_into
+from tillstream.tables.keyed import Accumulate, KeyedTable, Overwrite, UpdateOrInsert
 from tillstream.tables.table import Batch, Table
+from tillstream.workspace import cached
 
 # The names under which the two tables are published.
 TRANSACTIONS = "transaction_batch"
 LAST_TRANSACTIONS = "customer_last_transaction"
 
+_MOVEMENT = """
+    CASE WHEN previous_time IS NULL THEN 'insert'
+         WHEN last_transaction > previous_time THEN 'forward'
+         WHEN last_transaction = previous_time THEN 'same'
+         ELSE 'backward' END AS movement
+"""
+
 
 def transaction_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, ["transactionid"], UpdateOrInsert())
 
 
-def customer_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, ["customerid"])
+def customer_table(spark: SparkSession, folder: str, forward_only: bool = False) -> KeyedTable:
+    """Each customer's last purchase time. Unless it is ``forward_only``, a late batch moves a time back."""
+    rule = Accumulate({"last_transaction": "max"}) if forward_only else Overwrite()
+    return KeyedTable(spark, folder, ["customerid"], rule)
 
 
 def customer_totals_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -42,52 +52,45 @@ def publish(customers: KeyedTable, transactions: KeyedTable, database: str, loca
 
 def last_purchases(purchases: DataFrame) -> DataFrame:
     """Each known customer's latest purchase time."""
-    return readable(purchases, "customerid").groupBy("customerid").agg(F.max("enqueuedtime").alias("last_transaction"))
+    return readable(purchases, "customerid").groupBy("customerid").agg(F.expr("max(enqueuedtime) AS last_transaction"))
 
 
 def transaction_changes(purchases: DataFrame) -> DataFrame:
     """Each transaction id's last message, and every row that has no id."""
-    on_its_own = F.when(F.col("transactionid").isNull(), F.monotonically_increasing_id())
-    changes = latest_per_key(purchases.withColumn("row_no", on_its_own), ["transactionid", "row_no"], ENQUEUE_ORDER)
-    return changes.selectExpr("transactionid", "customerid", "itemid", "enqueuedtime AS transactiontime")
+    last_messages = latest_per_key(readable(purchases, "transactionid"), ["transactionid"], ENQUEUE_ORDER)
+    changes = last_messages.unionByName(purchases.where("transactionid IS NULL"))
+    return changes.selectExpr("transactionid", *IDS, "enqueuedtime AS transactiontime")
 
 
 def upsert(purchases: DataFrame, customers: KeyedTable | None = None, transactions: KeyedTable | None = None) -> Job:
     """Merge every batch into the customer table and then into the transaction table, or into one of them.
 
-    A batch overwrites what is stored, so a late one can move a customer's time backwards. The two
-    merges are not atomic together: after a crash between them the batch comes again, and the table
-    that already has it skips it.
+    The two merges are not atomic together: after a crash between them the batch comes again, and the
+    table that already has it skips it.
     """
 
     def apply(frame: DataFrame, batch: Batch) -> None:
-        with cached(frame) if customers and transactions else nullcontext():
+        with cached(frame) if transactions else nullcontext():
             if customers:
                 customers.merge(last_purchases(frame), batch)
             if transactions:
-                with cached(transaction_changes(frame)) as changes:
-                    transactions.merge(changes, batch)
+                transactions.merge(transaction_changes(frame), batch)
 
-    return for_each_batch(purchases.select("transactionid", "customerid", "itemid", *ENQUEUE_ORDER), apply)
+    needed = ["transactionid", *IDS, *ENQUEUE_ORDER] if transactions else ["customerid", "enqueuedtime"]
+    return for_each_batch(purchases.select(needed), apply)
 
 
 def upsert_with_log(purchases: DataFrame, customers: KeyedTable, log: Table) -> Job:
     """Merge every batch into the customer table and log which way each customer's time moved."""
-    movement = F.expr(
-        """CASE WHEN previous_time IS NULL THEN 'insert'
-                WHEN last_transaction > previous_time THEN 'forward'
-                WHEN last_transaction = previous_time THEN 'same'
-                ELSE 'backward' END"""
-    )
-    logged = ["batch_date", "customerid", "previous_time", "last_transaction", movement.alias("movement")]
-    latest = [F.max("enqueuedtime").alias("last_transaction"), utc_date(F.max("deliveredtime")).alias("batch_date")]
+    latest = [F.max("enqueuedtime").alias("last_transaction"), F.max(utc_date("deliveredtime")).alias("batch_date")]
 
     def apply(frame: DataFrame, batch: Batch) -> None:
         with cached(frame.groupBy("customerid").agg(*latest)) as changes:
-            stored = customers.lookup(changes.select("customerid"))
-            previous = stored.withColumnRenamed("last_transaction", "previous_time")
+            stored = customers.lookup(changes.select("customerid")).toDF("customerid", "previous_time")
+            moves = changes.join(stored, "customerid", "left")
             # The log goes first: it needs the times that the merge is about to overwrite.
-            log.append(changes.join(previous, "customerid", "left").select(logged), batch)
+            entries = moves.selectExpr("batch_date", "customerid", "previous_time", "last_transaction", _MOVEMENT)
+            append_batch(log, entries, batch)
             customers.merge(changes, batch)
 
     known = readable(purchases, "customerid")
@@ -96,13 +99,10 @@ def upsert_with_log(purchases: DataFrame, customers: KeyedTable, log: Table) ->
 
 def add_customer_totals(purchases: DataFrame, totals: KeyedTable) -> Job:
     """Add every batch's purchases to each customer's stored totals."""
-
-    def figures(frame: DataFrame) -> DataFrame:
-        return frame.groupBy("customerid").agg(
-            *count_and_sales(),
-            F.min("enqueuedtime").alias("first_transaction"),
-            F.max("enqueuedtime").alias("last_transaction"),
-        )
-
-    known = readable(purchases, "customerid")
-    return merge_into(known.select("customerid", "enqueuedtime", "totalsaleamount"), totals, figures)
+    figures = [
+        *count_and_sales(),
+        F.min("enqueuedtime").alias("first_transaction"),
+        F.max("enqueuedtime").alias("last_transaction"),
+    ]
+    known = readable(purchases, "customerid").select("customerid", "enqueuedtime", "totalsaleamount")
+    return merge_into(known, totals, lambda frame: frame.groupBy("customerid").agg(*figures))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR, duration
-from tillstream.jobs.totals import count_and_sales
+from tillstream.functions.sales import count_and_sales
 from tillstream.messages import readable
 from tillstream.operators.ranking import top_per_group
 from tillstream.streaming.runner import Job
@@ -37,7 +37,7 @@ def rank_trending_items(
     """
 
     def ranking(closed: DataFrame) -> DataFrame:
-        leaders = top_per_group(closed, ["window_start"], [F.desc("views"), "itemid"], top, "item_rank")
+        leaders = top_per_group(closed, ["window_start"], "views DESC, itemid", top, "item_rank")
         return leaders.select("window_start", "item_rank", "itemid", "views")
 
     window = F.window("enqueuedtime", duration(span), duration(every))

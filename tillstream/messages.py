@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
@@ -43,6 +45,11 @@ MESSAGE_KEY = ("partitionid", "sequencenumber")
 ENQUEUE_ORDER = ("enqueuedtime", *MESSAGE_KEY)
 DELIVERY_ORDER = ("deliveredtime", *MESSAGE_KEY)
 
+# Groups of payload fields: who touched which item, what was sold where, and all that a correction can change.
+IDS = ("customerid", "itemid")
+SALE = ("state", "totalsaleamount")
+TRANSACTION_VALUES = (*IDS, *SALE)
+
 # The payloads that jobs assume when they are given no sample document.
 PAYLOADS = {
     TRANSACTION: record(
@@ -58,12 +65,16 @@ PAYLOADS = {
 }
 
 
-def decode_purchases(hub: DataFrame, schema: StructType = PAYLOADS[TRANSACTION]) -> DataFrame:
-    return decode(hub, TRANSACTION, schema)
+def decode_purchases(
+    hub: DataFrame, fields: Sequence[str] = (), schema: StructType = PAYLOADS[TRANSACTION]
+) -> DataFrame:
+    """The purchase hub's rows with the named payload ``fields`` as columns, or with all of them."""
+    return decode(hub, TRANSACTION, schema, fields)
 
 
-def decode_views(hub: DataFrame, schema: StructType = PAYLOADS[ITEMVIEW]) -> DataFrame:
-    return decode(hub, ITEMVIEW, schema)
+def decode_views(hub: DataFrame, fields: Sequence[str] = (), schema: StructType = PAYLOADS[ITEMVIEW]) -> DataFrame:
+    """The view hub's rows with the named payload ``fields`` as columns, or with all of them."""
+    return decode(hub, ITEMVIEW, schema, fields)
 
 
 def readable(rows: DataFrame, *fields: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.jobs.follow_ups import FOLLOW_UP_WINDOW, count_following_views
 from tillstream.messages import MESSAGE_KEY, readable
-from tillstream.streaming.sinks import cached
+from tillstream.workspace import cached
 
 # Publishers are named like web-03 or till-07, and people browse far less at a till than in the app.
 _FEATURES = {"channel": "coalesce(split_part(publisher, '-', 1), '')", "item": "CAST(itemid AS STRING)"}

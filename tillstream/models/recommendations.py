@@ -41,7 +41,7 @@ def recommend(purchases: DataFrame, views: DataFrame, top: int = 10, neighbours:
     own = interests.select("customerid", "itemid", (F.col("events") * _OWN_WEIGHT).alias("score"), "bought")
     offers = own.unionByName(related.unionByName(_popular_offers(interests, top)), allowMissingColumns=True)
     scored = offers.groupBy("customerid", "itemid").agg(F.sum("score").alias("score"), F.max("bought").alias("bought"))
-    best = top_per_group(scored.where("bought IS NOT TRUE"), ["customerid"], [F.desc("score"), "itemid"], top, "item_rank")
+    best = top_per_group(scored.where("bought IS NOT TRUE"), ["customerid"], "score DESC, itemid", top, "item_rank")
     return best.select("customerid", "item_rank", "itemid", "score")
 
 
@@ -54,7 +54,7 @@ def _similar_items(events: DataFrame, neighbours: int) -> DataFrame:
     steps = events.select("itemid", F.lead("itemid").over(visit).alias("next")).where("itemid <> next")
     links = steps.selectExpr("stack(2, itemid, next, next, itemid) AS (itemid, neighbour)")
     counted = links.groupBy("itemid", "neighbour").count()
-    nearest = top_per_group(counted, ["itemid"], [F.desc("count"), "neighbour"], neighbours, "place")
+    nearest = top_per_group(counted, ["itemid"], "count DESC, neighbour", neighbours, "place")
     share = F.col("count") / F.sum("count").over(Window.partitionBy("itemid"))
     return nearest.select("itemid", "neighbour", share.alias("share"))
 

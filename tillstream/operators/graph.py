@@ -4,45 +4,48 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstream.files import Files
-from tillstream.workspace import materialize, new_folder, store
+from tillstream.workspace import cached, materialize, new_folder, store
+
+_RECEIVED_BY_SENDERS = "coalesce(sum(IF(out_weight IS NULL, 0, received)), 0)"
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``score``, ``in_links`` and ``out_links``; edges are distinct and have a ``weight``.
 
     A node passes its score along its edges in proportion to their weights, or to all nodes alike if
-    it has none.
+    it has none. The edges are shuffled once, and after that only scores move.
     """
     spark = edges.sparkSession
     folder = new_folder(spark, "page-rank")
-    edges = store(edges, f"{folder}/edges")
-    ends = edges.selectExpr("stack(2, source, 0, 1, weight, target, 1, 0, NULL) AS (node, incoming, outgoing, weight)")
+    edges = store(edges.select("source", "target", "weight"), f"{folder}/edges")
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
     nodes = ends.groupBy("node").agg(
-        F.sum("incoming").alias("in_links"), F.sum("outgoing").alias("out_links"), F.sum("weight").alias("out_weight")
+        F.expr("count_if(weight IS NULL) AS in_links"),
+        F.expr("count(weight) AS out_links"),
+        F.expr("sum(weight) AS out_weight"),
     )
-    nodes, (size, senders) = _store_and_measure(nodes, f"{folder}/nodes", F.count("*"), F.count("out_weight"))
-    size = max(size, 1)
+    nodes, (size, senders) = _store_and_measure(nodes, f"{folder}/nodes", "greatest(count(*), 1)", "count(out_weight)")
+    # A weightless loop keeps a node that nothing links to, and carries its total weight along.
+    loops = nodes.selectExpr("node AS source", "node AS target", "0 AS weight", "out_weight AS target_weight")
+    gathered = [F.expr("coalesce(sum(offer * weight), 0) AS received"), F.expr("max(target_weight) AS out_weight")]
 
     # A score is what the node received along edges plus `even`, the part that all nodes get alike.
-    scores, even, passed_on = nodes.withColumn("received", F.lit(0.0)), 1 / size, senders / size
-    for iteration in range(iterations):
-        per_weight = (F.col("received") + even) * damping / F.col("out_weight")
-        offers = scores.where("out_links > 0").select(F.col("node").alias("source"), per_weight.alias("offer"))
-        sent = edges.join(offers, "source").selectExpr("target AS node", "offer * weight AS received")
-        scores = (
-            sent.unionByName(nodes, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.expr("coalesce(sum(received), 0) AS received"), *[F.max(c).alias(c) for c in nodes.columns[1:]])
-        )
-        even = (1 - damping * passed_on) / size
-        with_senders = F.expr("coalesce(sum(IF(out_links > 0, received, 0)), 0)")
-        scores, (received,) = _store_and_measure(scores, f"{folder}/scores-{iteration}", with_senders)
-        passed_on = received + even * senders
-    return scores.select("node", (F.col("received") + even).alias("score"), "in_links", "out_links")
+    scores, even, passed_on = nodes.selectExpr("node", "0D AS received", "out_weight"), 1 / size, senders / size
+    with cached(edges.unionByName(loops, allowMissingColumns=True).repartition("source")) as links:
+        for iteration in range(iterations):
+            offers = scores.selectExpr("node AS source", f"(received + {even}D) * {damping}D / out_weight AS offer")
+            scores = links.join(offers, "source").groupBy(F.expr("target AS node")).agg(*gathered)
+            scores, (received,) = _store_and_measure(scores, f"{folder}/scores-{iteration}", _RECEIVED_BY_SENDERS)
+            even = (1 - damping * passed_on) / size
+            passed_on = received + even * senders
+    ranked = scores.selectExpr("node", f"received + {even}D AS score").join(nodes.drop("out_weight"), "node")
+    ranked = materialize(ranked, "page-ranks")
+    Files(spark, folder).remove(folder)
+    return ranked
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = edges.join(merges[-1].toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         edges = edges.where("source <> target").selectExpr("least(source, target)", "greatest(source, target)")
         edges = edges.toDF("source", "target").distinct()
-        edges, (left,) = _store_and_measure(edges, f"{folder}/edges-{step}", F.count("*"))
+        edges, (left,) = _store_and_measure(edges, f"{folder}/edges-{step}", "count(*)")
         if not left:
             break
 
@@ -77,9 +80,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _store_and_measure(rows: DataFrame, folder: str, *measures: Column) -> tuple[DataFrame, list]:
+def _store_and_measure(rows: DataFrame, folder: str, *measures: str) -> tuple[DataFrame, list]:
     """Store rows and take aggregates over them in the same pass."""
     observation = Observation()
-    named = [measure.alias(f"m{number}") for number, measure in enumerate(measures)]
+    named = [F.expr(f"{measure} AS m{number}") for number, measure in enumerate(measures)]
     stored = store(rows.observe(observation, *named), folder)
     return stored, [observation.get[f"m{number}"] for number in range(len(measures))]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.ranking import top_per_group
 
 _FEWEST_SIGHTINGS = 100
+_OF_KIND = "OVER (PARTITION BY key_kind)"
 
 
 def plan_shards(sample: DataFrame, key: str, sample_rows: int, partitions: int) -> dict[int, int]:
@@ -19,8 +20,8 @@ def plan_shards(sample: DataFrame, key: str, sample_rows: int, partitions: int)
     never the result, so a sample of about ``sample_rows`` rows is enough to make it.
     """
     fair_share = sample_rows / partitions
-    sizes = sample.where(F.col(key).isNotNull()).groupBy(key).count()
-    hot = sizes.where(F.col("count") > max(fair_share, _FEWEST_SIGHTINGS))
+    sizes = sample.where(f"{key} IS NOT NULL").groupBy(key).count()
+    hot = sizes.where(f"count > {max(fair_share, _FEWEST_SIGHTINGS)}")
     return {value: math.ceil(rows / fair_share) for value, rows in hot.collect()}
 
 
@@ -38,25 +39,26 @@ def update_summary(summary: DataFrame | None, keys: DataFrame, counters: int) ->
     if summary is not None:
         counts = counts.unionByName(summary)
     merged = counts.groupBy("key_kind", "key_value").agg(
-        F.sum("counter").alias("counter"), F.max("undercount").alias("undercount")
+        F.expr("sum(counter) AS counter"), F.expr("max(undercount) AS undercount")
     )
-    is_total = F.col("key_value").isNull()
+    # The total takes the first place, and the kept keys the next ones.
     first_dropped = counters + 2
-    leaders = top_per_group(merged, ["key_kind"], [F.desc("counter"), "key_value"], first_dropped, "place")
-    kind = Window.partitionBy("key_kind")
-    cut = F.max(F.when(F.col("place") == first_dropped, F.col("counter")).otherwise(0)).over(kind)
-    return leaders.select(
+    leaders = top_per_group(merged, ["key_kind"], "counter DESC, key_value", first_dropped, "place")
+    lowered = leaders.selectExpr("*", f"max(IF(place = {first_dropped}, counter, 0)) {_OF_KIND} AS cut").selectExpr(
         "key_kind",
         "key_value",
-        F.when(is_total, F.col("counter")).otherwise(F.col("counter") - cut).alias("counter"),
-        (F.max("undercount").over(kind) + cut).alias("undercount"),
-    ).where("counter > 0")
+        "IF(key_value IS NULL, counter, counter - cut) AS counter",
+        f"max(undercount) {_OF_KIND} + cut AS undercount",
+    )
+    return lowered.where("counter > 0")
 
 
 def frequent_keys(summary: DataFrame, percent: float) -> DataFrame:
     """Every key that may hold ``percent`` of its kind's ``total``, with an upper bound as ``estimate``."""
-    total = F.max(F.when(F.col("key_value").isNull(), F.col("counter"))).over(Window.partitionBy("key_kind"))
-    bounded = summary.select(
-        "key_kind", "key_value", F.expr("counter + undercount").alias("estimate"), total.alias("total")
+    bounded = summary.selectExpr(
+        "key_kind",
+        "key_value",
+        "counter + undercount AS estimate",
+        f"max(IF(key_value IS NULL, counter, NULL)) {_OF_KIND} AS total",
     )
-    return bounded.where(F.col("key_value").isNotNull() & (F.col("estimate") * 100 >= F.col("total") * percent))
+    return bounded.where(f"key_value IS NOT NULL AND estimate * 100 >= total * {percent}")

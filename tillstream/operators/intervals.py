@@ -7,33 +7,40 @@ joins exact, and a following row is copied to each slot that holds rows it could
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import micros, slot_start
+from tillstream.functions.clock import SECOND, duration, micros, slot_start
 
-# With slots this many time limits wide, one following row in eight is copied.
-_LIMITS_PER_SLOT = 8
+# With slots this many time limits wide, one following row in four is copied.
+_LIMITS_PER_SLOT = 4
 
 
-def slots_in_reach(instant: Column, reach: timedelta, width: timedelta) -> Column:
-    """The starts of the slots that hold any time from ``reach`` before an instant up to it."""
-    first, last = slot_start(instant - micros(reach), width), slot_start(instant, width)
+def slot_width(reach: timedelta) -> timedelta:
+    """A width of slots that suits looking ``reach`` ahead."""
+    return max(reach, SECOND) * _LIMITS_PER_SLOT
+
+
+def slots_in_reach(time: str, reach: timedelta) -> Column:
+    """The starts of the slots that hold any instant from ``reach`` before a time up to it."""
+    width = slot_width(reach)
+    first, last = slot_start(f"{time} - INTERVAL {duration(reach)}", width), slot_start(time, width)
     return F.sequence(first, last, F.lit(micros(width)))
 
 
-def total_between(value: Column, by_instant: WindowSpec, reach: timedelta) -> Column:
-    """The sum of ``value`` from the current row's instant to ``reach`` later, both ends included.
+def total_ahead(value: str, keys: Sequence[str], reach: timedelta) -> Column:
+    """The sum of ``value`` over the key's rows from this row's ``instant`` to ``reach`` later, both included.
 
     Spark recomputes a sliding frame for every row but extends a growing one. The difference of two
     growing frames so takes linear time however dense the rows are.
     """
-    upto_end = F.sum(value).over(by_instant.rangeBetween(Window.unboundedPreceding, micros(reach)))
-    before = F.sum(value).over(by_instant.rangeBetween(Window.unboundedPreceding, -1))
-    return upto_end - F.coalesce(before, F.lit(0))
+    growing = f"PARTITION BY {', '.join(keys)} ORDER BY instant RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    up_to_end = f"sum({value}) OVER ({growing} {micros(reach)} FOLLOWING)"
+    before = f"sum({value}) OVER ({growing} 1 PRECEDING)"
+    return F.expr(f"{up_to_end} - coalesce({before}, 0)")
 
 
 def join_following(
@@ -57,24 +64,22 @@ def join_following(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"An interval join is 'inner' or 'left', not {how!r}")
-    start, end = map(F.col, times)
-    width = max(within, timedelta(seconds=1)) * _LIMITS_PER_SLOT
-    left = leading.withColumn("slot", slot_start(F.unix_micros(start), width))
-    right = following.where(F.col(key).isNotNull())
-    right = right.withColumn("slot", F.explode(slots_in_reach(F.unix_micros(end), within, width)))
+    start, end = times
+    left = leading.withColumn("slot", slot_start(start, slot_width(within)))
+    right = following.where(f"{key} IS NOT NULL").withColumn("slot", F.explode(slots_in_reach(end, within)))
     keys = [key, "slot"]
     if hot_keys:
-        planned = F.create_map(*[F.lit(number) for pair in hot_keys.items() for number in pair])
-        shards = F.coalesce(F.try_element_at(planned, F.col(key)), F.lit(1)).cast("int")
-        left = left.withColumn("shards", shards).withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-        right = right.withColumn("shard", F.pmod(F.hash(*following.columns), shards))
+        planned = " ".join(f"WHEN {int(value)} THEN {int(count)}" for value, count in hot_keys.items())
+        shards = f"CASE {key} {planned} ELSE 1 END"
+        left = left.selectExpr("*", f"{shards} AS shards").selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+        right = right.selectExpr("*", f"pmod(hash(*, spark_partition_id()), {shards}) AS shard")
         keys.append("shard")
 
-    right = right.withColumnsRenamed({name: f"following_{name}" for name in keys})
-    terms = [F.col(name) == F.col(f"following_{name}") for name in keys]
-    terms += [end >= start, end <= start + F.lit(within)]
+    twins = {name: f"following_{name}" for name in keys}
+    terms = [F.expr(f"{name} = {twin}") for name, twin in twins.items()]
+    terms.append(F.expr(f"{end} >= {start} AND {end} <= {start} + INTERVAL {duration(within)}"))
     terms.append(F.expr(condition) if isinstance(condition, str) else condition)
-    joined = left.join(right, terms, how).drop("slot", *[f"following_{name}" for name in keys])
+    joined = left.join(right.withColumnsRenamed(twins), terms, how).drop("slot", *twins.values())
     return joined if how == "left" else joined.drop("shard", "shards")
 
 
@@ -85,7 +90,6 @@ def settle_unmatched(joined: DataFrame, following_time: str) -> DataFrame:
     """
     if "shard" not in joined.columns:
         return joined
-    same_row = Window.partitionBy(*joined.drop("shard").columns).orderBy("shard")
-    counted = joined.withColumn("agreeing", F.dense_rank().over(same_row))
-    settled = counted.where(F.col(following_time).isNotNull() | (F.col("agreeing") == F.col("shards")))
-    return settled.drop("shard", "shards", "agreeing")
+    same_row = ", ".join(f"`{name}`" for name in joined.columns if name != "shard")
+    counted = joined.selectExpr("*", f"dense_rank() OVER (PARTITION BY {same_row} ORDER BY shard) AS agreeing")
+    return counted.where(f"{following_time} IS NOT NULL OR agreeing = shards").drop("shard", "shards", "agreeing")

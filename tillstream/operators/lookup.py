@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillstream.files import Files
 
 BROADCAST_BYTES = 16 << 20
-SALTS = 64
+# The copies of a salted lookup table may add up to this many times the broadcast limit.
+MAX_SALTS = 64
 
 
 def join_lookup(
@@ -16,22 +17,30 @@ def join_lookup(
 ) -> DataFrame:
     """An inner or left join that stays balanced when one key dominates ``rows``.
 
-    ``lookup`` is broadcast if the files that it is read from are small enough. Otherwise each of its
-    rows is copied to ``SALTS`` tasks, over which the rows that look for it are spread.
+    The way is chosen by the size of the files that ``lookup`` is read from. A small table is
+    broadcast. A middling one, or one of unknown size, is copied to several tasks per key, over which
+    the rows that look for it are spread. One too large to copy is shuffled as it is, which leaves
+    hot keys to Spark's adaptive skew join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
-    if _files_fit(lookup, broadcast_bytes):
+    budget = broadcast_bytes * MAX_SALTS
+    size = _stored_bytes(lookup, up_to=budget)
+    if size is not None and size <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), on, how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = MAX_SALTS if size is None else budget // size
+    if salts < 2:
+        return rows.join(lookup, on, how)
+    salted = rows.withColumn("salt", F.expr(f"pmod(hash(*, spark_partition_id()), {salts})"))
+    copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return salted.join(copies, [on, "salt"], how).drop("salt")
 
 
-def _files_fit(table: DataFrame, limit: int) -> bool:
-    paths = table.inputFiles()
+def _stored_bytes(table: DataFrame, up_to: int) -> int | None:
+    """The size of a table's files, counted no further than just past ``up_to``. None if it has no files."""
+    paths, size = table.inputFiles(), 0
     for path in paths:
-        limit -= Files(table.sparkSession, path).size_of_uri(path)
-        if limit < 0:
-            return False
-    return bool(paths)
+        size += Files(table.sparkSession, path).size_of_uri(path)
+        if size > up_to:
+            break
+    return size if paths else None

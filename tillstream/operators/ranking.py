@@ -4,24 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
-) -> DataFrame:
-    """Each group's first ``count`` rows, numbered from 1 in the column ``rank``.
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
+    """Each group's first ``count`` rows by the SQL ``order``, numbered from 1 in the column ``rank``.
 
     Spark applies a filter on the row number before the shuffle too, so a large group sends only
     ``count`` rows from each task.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {rank}")
+    return numbered.where(f"{rank} <= {count}")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``. As an aggregate it shrinks a hot key before the shuffle."""
     values = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*values), F.struct(*order))
-    return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
+    latest = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import MINUTE, slot_start
+from tillstream.functions.clock import SECOND, slot_start
 
 
 def to_versions(messages: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -16,29 +16,28 @@ def to_versions(messages: DataFrame, key: str, order: Sequence[str], values: Seq
     ``order`` starts with the message's time. Versions are numbered from 1 in ``version_no`` and last
     from ``valid_from`` to ``valid_to``, which is null for the current one.
 
-    Runs are found within each minute of a key and then stitched together from one summary per
-    minute, so even a key that is sent without pause never lands in one task.
+    Runs are found within each second of a key and then stitched together from one summary per
+    second, so even a key that is sent without pause never lands in one task.
     """
-    slotted = messages.select(
-        key, *order, F.struct(*values).alias("content"), slot_start(F.unix_micros(order[0]), MINUTE).alias("slot")
-    )
-    in_slot = Window.partitionBy(key, "slot").orderBy(*order)
-    changes = slotted.withColumn("changed", ~F.col("content").eqNullSafe(F.lag("content").over(in_slot)))
-    runs = changes.where("changed").select(
+    time = order[0]
+    slotted = messages.withColumns({"content": F.struct(*values), "slot": slot_start(time, SECOND)})
+    in_slot = f"OVER (PARTITION BY {key}, slot ORDER BY {', '.join(order)})"
+    changes = slotted.selectExpr("*", f"content IS DISTINCT FROM lag(content) {in_slot} AS changed")
+    runs = changes.where("changed").selectExpr(
         key,
         "slot",
         "content",
-        F.row_number().over(in_slot).alias("run_no"),
-        F.col(order[0]).alias("valid_from"),
-        F.lead(order[0]).over(in_slot).alias("valid_to"),
+        f"row_number() {in_slot} AS run_no",
+        f"{time} AS valid_from",
+        f"lead({time}) {in_slot} AS valid_to",
     )
     stitched = runs.join(_seams(runs, key), [key, "slot"]).where("run_no > 1 OR NOT continues")
-    return stitched.select(
+    return stitched.selectExpr(
         key,
-        F.expr("CAST(numbered_before + run_no AS INT)").alias("version_no"),
+        "int(numbered_before + run_no) AS version_no",
         "content.*",
         "valid_from",
-        F.coalesce("valid_to", "next_opening").alias("valid_to"),
+        "coalesce(valid_to, next_opening) AS valid_to",
     )
 
 
@@ -49,18 +48,17 @@ def _seams(runs: DataFrame, key: str) -> DataFrame:
     is the offset of its run numbers, and ``next_opening`` is when a later slot first opens a version.
     """
     slots = runs.groupBy(key, "slot").agg(
-        F.count("*").alias("runs"),
-        F.min_by(F.struct("content", "valid_from", "valid_to"), "run_no").alias("first"),
-        F.max_by("content", "run_no").alias("last"),
+        F.expr("count(*) AS runs"),
+        F.expr("min_by(struct(content, valid_from, valid_to), run_no) AS first_run"),
+        F.expr("max_by(content, run_no) AS last_content"),
     )
-    by_slot = Window.partitionBy(key).orderBy("slot")
-    later = Window.partitionBy(key).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
-    seams = slots.withColumn("continues", F.col("first.content").eqNullSafe(F.lag("last").over(by_slot)))
-    opened = F.col("runs") - F.col("continues").cast("int")
-    return seams.select(
+    by_slot = f"OVER (PARTITION BY {key} ORDER BY slot)"
+    later = f"OVER (PARTITION BY {key} ORDER BY slot DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    seams = slots.selectExpr("*", f"first_run.content <=> lag(last_content) {by_slot} AS continues")
+    return seams.selectExpr(
         key,
         "slot",
         "continues",
-        (F.sum(opened).over(by_slot) - F.col("runs")).alias("numbered_before"),
-        F.min(F.expr("IF(continues, first.valid_to, first.valid_from)")).over(later).alias("next_opening"),
+        f"sum(runs - int(continues)) {by_slot} - runs AS numbered_before",
+        f"min(IF(continues, first_run.valid_to, first_run.valid_from)) {later} AS next_opening",
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.messages import IDS, SALE
 from tillstream.reports import customers, items, sales
 from tillstream.sources.archive import Archive
 
@@ -11,24 +12,25 @@ from tillstream.sources.archive import Archive
 def territory_state_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per state within territory, with territory subtotals and a grand total."""
     archive = Archive(spark, folder)
-    return sales.territory_rollup(archive.purchases(), archive.table("territories_with_gaps"))
+    return sales.territory_rollup(archive.purchases(*SALE), archive.table("territories_with_gaps"))
 
 
 def top_items_by_territory(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most purchased items of each territory."""
     archive = Archive(spark, folder)
-    return sales.top_items(archive.purchases(), archive.table("territories"))
+    return sales.top_items(archive.purchases(*IDS, *SALE), archive.table("territories"))
 
 
 def approx_sale_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the median and the upper percentiles of the sale amount in each state."""
-    return sales.amount_quantiles(Archive(spark, folder).purchases())
+    return sales.amount_quantiles(Archive(spark, folder).purchases(*SALE))
 
 
 def new_and_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's buyers and sales, split into new and returning customers."""
     archive = Archive(spark, folder)
-    return customers.new_and_returning(archive.purchases(), archive.table("stored_last_transactions"))
+    purchases = archive.purchases("customerid", "totalsaleamount")
+    return customers.new_and_returning(purchases, archive.table("stored_last_transactions"))
 
 
 def follow_up_window_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +55,7 @@ def cross_sell_item_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs and triples of items that customers often buy on the same day."""
-    return items.bought_together(Archive(spark, folder).purchases())
+    return items.bought_together(Archive(spark, folder).purchases(*IDS))
 
 
 def item_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,4 +70,4 @@ def item_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def _purchases_and_views(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     archive = Archive(spark, folder)
-    return archive.purchases(), archive.views()
+    return archive.purchases(*IDS), archive.views(*IDS)

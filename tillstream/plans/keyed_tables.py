@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 from typing import Any
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.jobs import corrections, upserts
 from tillstream.jobs.upserts import LAST_TRANSACTIONS, TRANSACTIONS
-from tillstream.messages import DELIVERY_ORDER, ENQUEUE_ORDER, TRANSACTION, decode_purchases, readable
+from tillstream.messages import DELIVERY_ORDER, ENQUEUE_ORDER, IDS, TRANSACTION, decode_purchases, readable
 from tillstream.plans.run import RUSH_PEAK, Run
 from tillstream.session import side_by_side
 from tillstream.streaming.faults import CrashDrill
@@ -20,6 +22,7 @@ from tillstream.tables.keyed import KeyedTable
 
 DATABASE = "test"
 
+_MERGED_FIELDS = ("transactionid", *IDS)
 _LAST_BOUGHT = """
     SELECT customers.customerid, last_transaction, transactionid, itemid
     FROM IDENTIFIER(:customers) AS customers
@@ -49,8 +52,7 @@ def transaction_upsert(spark: SparkSession, folder: str, **settings: Any) -> Dat
 def two_table_upsert(spark: SparkSession, folder: str, database: str = DATABASE, **settings: Any) -> DataFrame:
     """Merge each batch into both keyed tables, and read them back by their SQL names."""
     with Run(spark, folder, **settings) as run:
-        purchases, customers, transactions = _prepare(run, _purchases, _stored_customers, _stored_transactions)
-        upserts.publish(customers, transactions, database, run.folder("database"))
+        purchases, (customers, transactions) = _prepare(run, _purchases, partial(_published_tables, database=database))
         run.drain(upserts.upsert(purchases, customers, transactions))
     transaction_rows, customer_rows = (
         spark.table(f"{database}.{name}").select(F.lit(name).alias("table_name"), "*")
@@ -63,11 +65,11 @@ def two_table_upsert(spark: SparkSession, folder: str, database: str = DATABASE,
 def two_table_upsert_crash_recovery(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Drill: crash between a batch's two merges and again after both, then compare the tables by customer."""
     with Run(spark, folder, **settings) as run:
-        purchases, customers, transactions = _prepare(run, _ordered_hub, _stored_customers, _stored_transactions)
+        hub, customers, transactions = _prepare(run, _ordered_hub, _stored_customers, _stored_transactions)
         drill = CrashDrill()
-        drill.crash_after(customers, commits=1)
-        drill.crash_after(transactions, commits=2)
-        drill.drain(upserts.upsert(decode_purchases(purchases), customers, transactions), run.checkpoint())
+        drill.crash_after(customers)
+        drill.crash_after(transactions)
+        drill.drain(upserts.upsert(decode_purchases(hub, _MERGED_FIELDS), customers, transactions), run.checkpoint())
     both = transactions.read().unionByName(readable(customers.read(), "customerid"), allowMissingColumns=True)
     return both.groupBy("customerid").agg(
         F.max("last_transaction").alias("last_transaction"),
@@ -84,8 +86,9 @@ def transaction_upsert_lost_checkpoint(
     Rows without an id cannot be recognised and are inserted again, so only the others are returned.
     """
     with Run(spark, folder, **settings) as run:
-        hub, messages, transactions = run.empty_hub(TRANSACTION), run.messages(TRANSACTION), _stored_transactions(run)
-        job = upserts.upsert(decode_purchases(hub.source().open(spark)), transactions=transactions)
+        hub, messages, transactions = run.empty_hubs([TRANSACTION]), run.messages(TRANSACTION), _stored_transactions(run)
+        purchases = decode_purchases(hub.source(TRANSACTION).open(spark), _MERGED_FIELDS)
+        job = upserts.upsert(purchases, transactions=transactions)
         early = F.col("enqueuedtime") < F.lit(lost_at)
         hub.deliver(messages.where(early), ENQUEUE_ORDER)
         run.drain(job, "lost")
@@ -98,7 +101,7 @@ def last_transaction_batch_log(spark: SparkSession, folder: str, work_dir: str |
     """Log what each day's batch does to the customer table, showing where late messages move a time back."""
     with Run(spark, folder, work_dir) as run:
         hub, log = run.daily_hub(TRANSACTION), run.table("log")
-        purchases = decode_purchases(hub.source().open(spark))
+        purchases = decode_purchases(hub.source.open(spark), ["customerid"])
         run.drain_by_day(upserts.upsert_with_log(purchases, _stored_customers(run), log), hub)
     return log.read()
 
@@ -107,9 +110,9 @@ def customer_totals_upsert(spark: SparkSession, folder: str, **settings: Any) ->
     """Add each batch to a table of customer totals. The job crashes once, and the replay must add nothing."""
     with Run(spark, folder, **settings) as run:
         totals = upserts.customer_totals_table(spark, run.folder("totals"))
-        purchases = decode_purchases(run.replay(TRANSACTION, DELIVERY_ORDER))
+        purchases = decode_purchases(run.replay(TRANSACTION, DELIVERY_ORDER), ["customerid", "totalsaleamount"])
         drill = CrashDrill()
-        drill.crash_after(totals, commits=2)
+        drill.crash_after(totals)
         drill.drain(upserts.add_customer_totals(purchases, totals), run.checkpoint())
     return totals.read()
 
@@ -128,7 +131,7 @@ def keyed_tables_sql_read(
 ) -> DataFrame:
     """Publish both stored tables in a database and look up by SQL what each customer last bought."""
     with Run(spark, folder, work_dir) as run:
-        upserts.publish(*_prepare(run, _stored_customers, _stored_transactions), database, run.folder("database"))
+        _published_tables(run, database)
     names = {"customers": f"{database}.{LAST_TRANSACTIONS}", "transactions": f"{database}.{TRANSACTIONS}"}
     return spark.sql(_LAST_BOUGHT, args=names)
 
@@ -140,36 +143,44 @@ def keyed_tables_live_read(
 
     Each read gives a row with the table's size and checksum. ``version`` is the first commit that left
     exactly those rows, and ``whole_merge`` says that there is one: the read saw nothing half merged.
+    The pause between reads doubles, so a long run is read only logarithmically often.
     """
     with Run(spark, folder, **settings) as run:
-        purchases, customers, transactions = _prepare(run, _ordered_hub, _stored_customers, _stored_transactions)
-        upserts.publish(customers, transactions, database, run.folder("database"))
-        tables, reads = {LAST_TRANSACTIONS: customers, TRANSACTIONS: transactions}, run.table("reads")
-        job = upserts.upsert(decode_purchases(purchases), customers, transactions)
+        hub, published = _prepare(run, _ordered_hub, partial(_published_tables, database=database))
+        tables, reads, candidates = dict(zip((LAST_TRANSACTIONS, TRANSACTIONS), published)), run.table("reads"), set()
+        job = upserts.upsert(decode_purchases(hub, _MERGED_FIELDS), *published)
         with stopping([job.start(run.checkpoint(), until_drained=True)]) as (query,):
-            merging = True
-            while merging:
-                merging = not query.awaitTermination(pause_seconds)
-                read_no = reads.version().number + 2
-                figures = f"{read_no} AS read_no, {merging} AS while_merging, {', '.join(_FINGERPRINT)}"
-                selects = [f"SELECT '{name}' AS table_name, {figures} FROM {database}.{name}" for name in tables]
-                reads.append(spark.sql(" UNION ALL ".join(selects)))
-
-    committed = reduce(DataFrame.union, (_fingerprints(name, table) for name, table in tables.items()))
+            for read_no in itertools.count():
+                merging = not query.awaitTermination(pause_seconds * 2**read_no)
+                seen, versions = _read_by_name(tables, database)
+                reads.append(seen.selectExpr(f"{read_no} AS read_no", f"{merging} AS while_merging", "*"))
+                candidates |= versions
+                if not merging:
+                    break
+
+    committed = reduce(DataFrame.union, (_fingerprint_at(name, tables[name], number) for name, number in candidates))
     same_rows = ["table_name", "row_count", "checksum"]
     seen = reads.read().join(committed.groupBy(*same_rows).agg(F.min("version").alias("version")), same_rows, "left")
     return seen.selectExpr("read_no", "while_merging", *same_rows, "version", "version IS NOT NULL AS whole_merge")
 
 
-def _fingerprints(name: str, table: KeyedTable) -> DataFrame:
-    versions = (
-        table.read(table.version(number)).selectExpr(f"'{name}' AS table_name", f"{number} AS version", *_FINGERPRINT)
-        for number in range(table.version().number + 1)
-    )
-    return reduce(DataFrame.union, versions)
+def _read_by_name(tables: dict[str, KeyedTable], database: str) -> tuple[DataFrame, set[tuple[str, int]]]:
+    """The tables' fingerprints as SQL shows them now, and the versions that it can be showing."""
+    seen, versions = [], set()
+    for name, table in tables.items():
+        # A name is pointed at a commit just after that commit, so it may still be one behind.
+        oldest = max(0, table.version().number - 1)
+        seen.append(table.spark.sql(f"SELECT '{name}' AS table_name, {', '.join(_FINGERPRINT)} FROM {database}.{name}"))
+        versions |= {(name, number) for number in range(oldest, table.version().number + 1)}
+    return reduce(DataFrame.union, seen), versions
+
 
+def _fingerprint_at(name: str, table: KeyedTable, number: int) -> DataFrame:
+    rows = table.read(table.version(number))
+    return rows.selectExpr(f"'{name}' AS table_name", f"{number} AS version", *_FINGERPRINT)
 
-def _prepare(run: Run, *inputs) -> list[Any]:
+
+def _prepare(run: Run, *inputs: Callable[[Run], Any]) -> list[Any]:
     return side_by_side(run.spark, *(partial(prepare, run) for prepare in inputs))
 
 
@@ -178,7 +189,8 @@ def _ordered_hub(run: Run) -> DataFrame:
 
 
 def _purchases(run: Run) -> DataFrame:
-    return decode_purchases(*_prepare(run, _ordered_hub, lambda run: run.sample_schema(TRANSACTION)))
+    hub, schema = side_by_side(run.spark, partial(_ordered_hub, run), partial(run.sample_schema, TRANSACTION))
+    return decode_purchases(hub, _MERGED_FIELDS, schema)
 
 
 def _stored_customers(run: Run) -> KeyedTable:
@@ -191,3 +203,9 @@ def _stored_transactions(run: Run) -> KeyedTable:
     table = upserts.transaction_table(run.spark, run.folder(TRANSACTIONS))
     table.create(run.archive.table("stored_transactions"))
     return table
+
+
+def _published_tables(run: Run, database: str) -> list[KeyedTable]:
+    tables = _prepare(run, _stored_customers, _stored_transactions)
+    upserts.publish(*tables, database, run.folder("database"))
+    return tables

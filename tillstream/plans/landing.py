@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tillstream.jobs import cleansing, corrections, ingest
-from tillstream.messages import DELIVERY_ORDER, ENQUEUE_ORDER, ITEMVIEW, MESSAGE_KEY, TRANSACTION, decode_purchases
-from tillstream.plans.run import RUSH_PEAK, Run
+from tillstream.messages import MESSAGE_KEY, TRANSACTION, TRANSACTION_VALUES, decode_purchases
+from tillstream.plans.run import BOTH_HUBS, RUSH_PEAK, Run
 from tillstream.reports import sales
 from tillstream.sources.archive import Archive
 from tillstream.sources.hub import DEFAULT_EVENTS_PER_TRIGGER, LATEST
@@ -36,7 +36,8 @@ def bronze_ingest(spark: SparkSession, folder: str, **settings: Any) -> DataFram
         table = ingest.raw_table(spark, run.folder("raw"))
         run.drain(ingest.ingest(run.stream(TRANSACTION), table, run.sample_schema(TRANSACTION)))
     envelope = ["sequencenumber", "partitionid", "huboffset", "publisher", "partitionkey"]
-    return table.read().select(*envelope, "json", "enqueuedtime", "datecolumn", *_fields("transactionid", "customerid", "itemid", "state", "totalsaleamount"))
+    payload = _fields("transactionid", *TRANSACTION_VALUES)
+    return table.read().select(*envelope, "json", "enqueuedtime", "datecolumn", *payload)
 
 
 def bronze_ingest_two_tables(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
@@ -49,8 +50,9 @@ def bronze_ingest_two_tables(spark: SparkSession, folder: str, **settings: Any)
             ingest.ingest(hub, table, schema).start(run.checkpoint(name), until_drained=True)
             for name, table in tables.items()
         )
-    landed = reduce(DataFrame.union, (table.read().withColumn("table_name", F.lit(name)) for name, table in tables.items()))
-    return landed.groupBy("table_name", "datecolumn").agg(
+    landed = [table.read().withColumn("table_name", F.lit(name)) for name, table in tables.items()]
+    dates = reduce(DataFrame.union, landed).groupBy("table_name", "datecolumn")
+    return dates.agg(
         F.count("*").alias("row_count"),
         F.count("data.transaction.transactionid").alias("decoded_rows"),
         F.min("enqueuedtime").alias("first_local_time"),
@@ -58,17 +60,19 @@ def bronze_ingest_two_tables(spark: SparkSession, folder: str, **settings: Any)
     )
 
 
-def bronze_ingest_restart(spark: SparkSession, folder: str, stop_at: datetime = RUSH_PEAK, **settings: Any) -> DataFrame:
+def bronze_ingest_restart(
+    spark: SparkSession, folder: str, stop_at: datetime = RUSH_PEAK, **settings: Any
+) -> DataFrame:
     """Drill: stop the raw ingest, resume it, and crash it once. Every row must land exactly once."""
     with Run(spark, folder, **settings) as run:
-        hub, messages = run.empty_hub(TRANSACTION), run.archive.hub(TRANSACTION)
-        table, stream = ingest.raw_table(spark, run.folder("raw")), hub.source().open(spark)
+        hub, messages = run.empty_hubs([TRANSACTION]), run.archive.hubs(TRANSACTION)
+        table, stream = ingest.raw_table(spark, run.folder("raw")), hub.source(TRANSACTION).open(spark)
         early = F.col("deliveredtime") < F.lit(stop_at)
 
-        hub.deliver(messages.where(early), DELIVERY_ORDER)
+        hub.deliver(messages.where(early))
         run.drain(ingest.ingest(stream.withColumn("run_no", F.lit(1)), table))
 
-        hub.deliver(messages.where(~early), DELIVERY_ORDER)
+        hub.deliver(messages.where(~early))
         drill = CrashDrill()
         drill.crash_after(table)
         drill.drain(ingest.ingest(stream.withColumn("run_no", F.lit(2)), table), run.checkpoint())
@@ -87,12 +91,12 @@ def ingest_from_stream_end(
     The restart has the same settings, yet continues from the checkpoint and not from the hub's new end.
     """
     with Run(spark, folder, **settings) as run:
-        hub, messages = run.empty_hub(TRANSACTION), run.archive.hub(TRANSACTION)
-        table = ingest.raw_table(spark, run.folder("raw"))
+        hub, messages = run.empty_hubs([TRANSACTION]), run.archive.hubs(TRANSACTION)
+        table, source = ingest.raw_table(spark, run.folder("raw")), hub.source(TRANSACTION, start=LATEST)
         started, stopped = (F.col("enqueuedtime") >= F.lit(time) for time in (first_start, stop_at))
         for entering in (~started, started & ~stopped, stopped):
-            hub.deliver(messages.where(entering), ENQUEUE_ORDER)
-            run.drain(ingest.ingest(hub.source(start=LATEST).open(spark, run.checkpoint()), table))
+            hub.deliver(messages.where(entering))
+            run.drain(ingest.ingest(source.open(spark, run.checkpoint()), table))
     return table.read().select(*MESSAGE_KEY, "datecolumn", *_fields("transactionid", "totalsaleamount"))
 
 
@@ -107,7 +111,7 @@ def rate_capped_catch_up(
     cap = max_events_per_trigger or max(DEFAULT_EVENTS_PER_TRIGGER, eighth)
     with Run(spark, folder, max_events_per_trigger=cap, **settings) as run:
         landed = run.table("landed")
-        purchases = decode_purchases(run.replay(TRANSACTION, MESSAGE_KEY))
+        purchases = decode_purchases(run.replay(TRANSACTION, MESSAGE_KEY), ["transactionid"])
         run.drain(append_numbered(purchases.select(*MESSAGE_KEY, "transactionid"), landed))
     return landed.read().groupBy(*MESSAGE_KEY, "transactionid").agg(F.min("batch_no").alias("batch_no"))
 
@@ -126,7 +130,7 @@ def bronze_compaction(spark: SparkSession, folder: str, **settings: Any) -> Data
     with Run(spark, folder, **settings) as run:
         table = ingest.raw_table(spark, run.folder("raw"))
         # Partition by partition, as a catch-up reads it, every batch leaves files in every date.
-        run.drain(ingest.ingest(run.replay(TRANSACTION, MESSAGE_KEY, messages=run.archive.hub(TRANSACTION)), table))
+        run.drain(ingest.ingest(run.replay(TRANSACTION, MESSAGE_KEY, messages=run.archive.hubs(TRANSACTION)), table))
     before = table.version()
     compact(table)
     dates = table.read().groupBy("datecolumn")
@@ -157,10 +161,7 @@ def daily_territory_sales_layers(spark: SparkSession, folder: str, **settings: A
 def decode_streams_with_processing_time(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Lift customer and item out of both hubs' messages and stamp each row with its processing time."""
     with Run(spark, folder, **settings) as run:
-        purchases, views = (
-            ingest.stamped_rows(run.stream(entity), entity, run.sample_schema(entity))
-            for entity in (TRANSACTION, ITEMVIEW)
-        )
+        purchases, views = (ingest.stamped_rows(run.stream(name), name, run.sample_schema(name)) for name in BOTH_HUBS)
         return run.drain_to_files(purchases.unionByName(views), "decoded")
 
 

@@ -12,8 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.jobs import follow_ups
-from tillstream.messages import DELIVERY_ORDER, ENQUEUE_ORDER, ITEMVIEW, TRANSACTION, decode_purchases, decode_views
-from tillstream.plans.run import RUSH_PEAK, Run
+from tillstream.messages import (
+    DELIVERY_ORDER,
+    ENQUEUE_ORDER,
+    IDS,
+    ITEMVIEW,
+    TRANSACTION,
+    decode_purchases,
+    decode_views,
+)
+from tillstream.plans.run import BOTH_HUBS, RUSH_PEAK, Run
 from tillstream.session import side_by_side
 from tillstream.streaming.event_time import with_watermark
 from tillstream.streaming.progress import ProgressLog
@@ -21,26 +29,32 @@ from tillstream.streaming.runner import Job, finish
 
 logger = logging.getLogger(__name__)
 
+_JOIN_OF_KIND = {"inner": "inner", "outer": "left"}
+# Spark drops a late row by the watermark of two batches before, so fewer than this would never drop any.
+_BATCHES_TO_SHOW_LATENESS = 4
+
 
 def views_after_purchase(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Each purchase with the other items that its customer viewed in the next 30 seconds, by territory."""
     with Run(spark, folder, **settings) as run:
-        run.drain(*_match_jobs(run, run.replay_both, ["inner"]))
+        (job,) = _match_jobs(run, run.replay_together, ["inner"])
+        run.drain(job)
     return run.table("inner").read()
 
 
 def views_after_purchase_outer(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
-    """The same matches, and one row without a view for each purchase that nothing followed."""
+    """Each purchase with the views that followed it, or once without a view if none did."""
     with Run(spark, folder, **settings) as run:
-        run.drain(*_match_jobs(run, partial(run.replay_both, last=True), ["outer"]))
+        (job,) = _match_jobs(run, partial(run.replay_together, last=True), ["outer"])
+        run.drain(job)
     return run.table("outer").read()
 
 
 def both_joins_fan_out(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Run the inner and the outer match at once from the same two sources, and count what each emits."""
-    kinds = ("inner", "outer")
+    kinds = list(_JOIN_OF_KIND)
     with Run(spark, folder, **settings) as run:
-        jobs = _match_jobs(run, partial(run.replay_both, last=True), kinds)
+        jobs = _match_jobs(run, partial(run.replay_together, last=True), kinds)
         finish(job.start(run.checkpoint(kind), until_drained=True) for kind, job in zip(kinds, jobs))
     emitted = reduce(DataFrame.union, (run.table(kind).read().withColumn("join_kind", F.lit(kind)) for kind in kinds))
     return emitted.groupBy("join_kind", "territory").agg(
@@ -54,7 +68,8 @@ def views_after_purchase_late_drop(spark: SparkSession, folder: str, **settings:
     How many were given up is logged, and recorded per batch in the run's ``progress`` folder.
     """
     with Run(spark, folder, **settings) as run, ProgressLog(spark, run.folder("progress")) as progress:
-        (job,) = _match_jobs(run, partial(run.replay_both, DELIVERY_ORDER), ["inner"])
+        as_delivered = partial(run.replay_together, order=DELIVERY_ORDER, min_batches=_BATCHES_TO_SHOW_LATENESS)
+        (job,) = _match_jobs(run, as_delivered, ["inner"])
         query = job.drain(run.checkpoint())
     dropped = progress.read().where(F.col("job") == query.id).agg(F.sum("late_rows")).first()[0]
     logger.warning("The purchase-to-view match dropped %s rows as late", dropped)
@@ -66,20 +81,16 @@ def views_after_purchase_restart(
 ) -> DataFrame:
     """Drill: stop the outer match while purchases still wait for views, and resume it."""
     with Run(spark, folder, **settings) as run:
-        hubs = [run.empty_hub(entity) for entity in (TRANSACTION, ITEMVIEW)]
-
-        def deliver(after_stop: bool) -> list[DataFrame]:
-            wanted = (F.col("enqueuedtime") >= F.lit(stop_at)) == after_stop
-            steps = [
-                partial(hub.deliver, run.messages(hub.entity).where(wanted), ENQUEUE_ORDER, last=after_stop)
-                for hub in hubs
-            ]
-            side_by_side(spark, *steps)
-            return [hub.source().open(spark) for hub in hubs]
-
-        (job,) = _match_jobs(run, partial(deliver, after_stop=False), ["outer"])
-        run.drain(job)
-        deliver(after_stop=True)
+        hubs, messages = run.empty_hubs(BOTH_HUBS), run.messages(*BOTH_HUBS)
+        early = F.col("enqueuedtime") < F.lit(stop_at)
+
+        def open_until_stop() -> list[DataFrame]:
+            hubs.deliver(messages.where(early), ENQUEUE_ORDER)
+            return [hubs.source(entity).open(spark) for entity in BOTH_HUBS]
+
+        (job,) = _match_jobs(run, open_until_stop, ["outer"])
+        run.drain(job.without_idle_batches())
+        hubs.deliver(messages.where(~early), ENQUEUE_ORDER, last=True)
         run.drain(job)
     return run.table("outer").read()
 
@@ -87,8 +98,9 @@ def views_after_purchase_restart(
 def follow_up_rate_by_territory(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """The share of purchases that a view of another item followed, per territory and UTC day."""
     with Run(spark, folder, **settings) as run:
+        purchases, views = run.purchases_and_views(*IDS, "state")
         figures = follow_ups.follow_up_table(spark, run.folder("figures"))
-        run.drain(follow_ups.track_follow_ups(*run.purchases_and_views(), run.archive.table("territories"), figures))
+        run.drain(follow_ups.track_follow_ups(purchases, views, run.archive.table("territories"), figures))
     return follow_ups.follow_up_rates(figures.read())
 
 
@@ -96,7 +108,7 @@ def views_without_purchase(spark: SparkSession, folder: str, **settings: Any) ->
     """The views that no purchase of the item followed within 30 minutes, as a feed for reminders."""
     with Run(spark, folder, **settings) as run:
         feed = run.table("reminders")
-        run.drain(follow_ups.feed_reminders(*run.purchases_and_views(), feed))
+        run.drain(follow_ups.feed_reminders(*run.purchases_and_views(*IDS), feed))
     return feed.read()
 
 
@@ -109,7 +121,7 @@ def _match_jobs(run: Run, open_hubs: Callable[[], Sequence[DataFrame]], kinds: S
         run.hot_customers,
         lambda: run.archive.payload_schemas,
     )
-    purchases = decode_purchases(with_watermark(purchase_hub), schemas[TRANSACTION])
-    views = decode_views(with_watermark(view_hub), schemas[ITEMVIEW])
-    match = partial(follow_ups.match_views_by_territory, purchases, views, territories, hot_customers=hot_customers)
-    return [follow_ups.append_matches(match("left" if kind == "outer" else kind), run.table(kind)) for kind in kinds]
+    purchases = decode_purchases(with_watermark(purchase_hub), [*IDS, "state"], schemas[TRANSACTION])
+    views = decode_views(with_watermark(view_hub), IDS, schemas[ITEMVIEW])
+    record = partial(follow_ups.record_matches, purchases, views, territories, hot_customers=hot_customers)
+    return [record(run.table(kind), _JOIN_OF_KIND[kind]) for kind in kinds]

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.messages import MESSAGE_KEY, TRANSACTION, decode_purchases
+from tillstream.messages import IDS, MESSAGE_KEY, TRANSACTION, decode_purchases
 from tillstream.models import demand, follow_up, recommendations, segments
 from tillstream.models.outliers import UsualAmounts
 from tillstream.plans.run import Run
@@ -23,10 +23,10 @@ def follow_up_view_model(
 ) -> DataFrame:
     """Score each later purchase's chance of being followed by a view, beside what really happened."""
     with Run(spark, folder, **settings) as run:
-        labelled = follow_up.label_purchases(run.archive.purchases(), run.archive.views())
+        labelled = follow_up.label_purchases(run.archive.purchases(*IDS), run.archive.views())
         labelled = store(labelled, run.folder("labels"))
         follow_up.train(labelled.where(_before(training_end)), run.folder("model"))
-        later = decode_purchases(run.stream(TRANSACTION).where(~_before(training_end)))
+        later = decode_purchases(run.stream(TRANSACTION).where(~_before(training_end)), IDS)
         scores = run.drain_to_files(follow_up.score(later, run.folder("model")), "scores")
     return labelled.select(*MESSAGE_KEY, "followed").join(_once_per_message(scores), list(MESSAGE_KEY))
 
@@ -35,9 +35,10 @@ def sale_amount_outliers(
     spark: SparkSession, folder: str, training_end: datetime = TRAINING_END, **settings: Any
 ) -> DataFrame:
     """Learn each item's usual sale amount and flag later streamed purchases far above it."""
+    fields = ("itemid", "totalsaleamount")
     with Run(spark, folder, **settings) as run:
-        UsualAmounts.train(run.archive.purchases().where(_before(training_end)), run.folder("model"))
-        later = decode_purchases(run.stream(TRANSACTION).where(~_before(training_end)))
+        UsualAmounts.train(run.archive.purchases(*fields).where(_before(training_end)), run.folder("model"))
+        later = decode_purchases(run.stream(TRANSACTION).where(~_before(training_end)), fields)
         scores = run.drain_to_files(UsualAmounts.load(spark, run.folder("model")).score(later), "scores")
     return _once_per_message(scores)
 
@@ -47,7 +48,8 @@ def item_recommendations(
 ) -> DataFrame:
     """The ten items to offer each customer next, learned from earlier views and purchases."""
     with Run(spark, folder, work_dir) as run:
-        purchases, views = (rows.where(_before(training_end)) for rows in (run.archive.purchases(), run.archive.views()))
+        purchases = run.archive.purchases(*IDS).where(_before(training_end))
+        views = run.archive.views(*IDS).where(_before(training_end))
         offers = run.table("recommendations")
         offers.replace(recommendations.recommend(purchases, views))
     return offers.read()
@@ -56,7 +58,8 @@ def item_recommendations(
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Five segments of customers by how much they view, buy and spend."""
     archive = Archive(spark, folder)
-    return segments.segment_customers(segments.customer_activity(archive.purchases(), archive.views()))
+    purchases, views = archive.purchases("customerid", "totalsaleamount"), archive.views("customerid")
+    return segments.segment_customers(segments.customer_activity(purchases, views))
 
 
 def territory_demand_forecast(
@@ -64,7 +67,7 @@ def territory_demand_forecast(
 ) -> DataFrame:
     """Each territory's forecast and actual number of purchases for every hour of the next two days."""
     archive = Archive(spark, folder)
-    actual = materialize(demand.hourly_demand(archive.purchases(), archive.table("territories")), "hourly-demand")
+    actual = materialize(demand.hourly_demand(archive.purchases("state"), archive.table("territories")), "demand")
     forecast = demand.forecast_demand(actual, training_end, hours)
     compared = forecast.join(actual, ["territory", "hour_start"], "left").fillna({"actual": 0})
     return compared.select("territory", "hour_start", "actual", "forecast")

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstream.messages import DELIVERY_ORDER, ENQUEUE_ORDER, ITEMVIEW, TRANSACTION, decode_purchases, decode_views
+from tillstream.messages import ENQUEUE_ORDER, ITEMVIEW, TRANSACTION, decode_purchases, decode_views
 from tillstream.operators.hot_keys import plan_shards
-from tillstream.session import side_by_side, total_cores
+from tillstream.session import total_cores
 from tillstream.sources.archive import Archive
 from tillstream.sources.hub import HubSource
-from tillstream.sources.replay import DailyReplay, Replay
+from tillstream.sources.replay import MIN_BATCHES, DailyReplay, Inboxes, Replay
 from tillstream.sources.territories import read_territory_file, write_territory_file
 from tillstream.streaming.event_time import with_watermark
 from tillstream.streaming.runner import Job, state_partitions, stopping
@@ -23,10 +22,11 @@ from tillstream.streaming.sinks import to_files
 from tillstream.tables.table import Table
 from tillstream.workspace import new_folder
 
+BOTH_HUBS = (TRANSACTION, ITEMVIEW)
 # Where the restart drills interrupt a job unless told otherwise: the peak of the November sales rush.
 RUSH_PEAK = datetime(2024, 11, 2, tzinfo=UTC)
 
-_BYTES_PER_CORE = 64 << 20
+_BYTES_PER_CORE = 128 << 20
 _SAMPLE_ROWS_PER_PARTITION = 1000
 
 
@@ -46,7 +46,7 @@ class Run:
         self.bytes_per_trigger = total_cores(spark) * _BYTES_PER_CORE
         self._work_dir = work_dir or new_folder(spark, "run")
         self._cap = max_events_per_trigger
-        self._replays: list[Replay | DailyReplay] = []
+        self._replays: list[Inboxes] = []
 
     def __enter__(self) -> Self:
         return self
@@ -72,44 +72,49 @@ class Run:
         write_territory_file(self.archive.table(name), self.folder(name))
         return read_territory_file(self.spark, self.folder(name))
 
-    def messages(self, entity: str) -> DataFrame:
-        """A hub's archived rows, without the envelope columns that only the raw table keeps."""
-        return self.archive.hub(entity).select("enqueuedtime", *DELIVERY_ORDER, "body")
+    def messages(self, *entities: str) -> DataFrame:
+        """The archived rows of hubs, without the envelope columns that only the raw table keeps."""
+        return self.archive.hubs(*entities).selectExpr("entity", *ENQUEUE_ORDER, "deliveredtime", "body")
 
     def stream(self, entity: str) -> DataFrame:
         """A hub for a job that takes any order. It is read in place, unless a cap needs smaller files."""
         if self._cap:
-            return self.replay(entity, DELIVERY_ORDER, messages=self.archive.hub(entity))
+            return self.replay(entity, order=(), messages=self.archive.hubs(entity))
         options = {"maxBytesPerTrigger": str(self.bytes_per_trigger)}
         source = HubSource(entity, self.archive.path(f"{entity}_hub"), max_events_per_trigger=None, options=options)
         return self.archive.on_all_cores(source.open(self.spark), entity)
 
-    def replay(
-        self, entity: str, order: Sequence[str] = ENQUEUE_ORDER, *, last: bool = False, messages: DataFrame | None = None
-    ) -> DataFrame:
-        """A hub, or ``messages`` from it, in the given order. With ``last``, its end closes every window."""
+    def replay(self, entity: str, order: Sequence[str] = ENQUEUE_ORDER, **how: object) -> DataFrame:
+        """One hub in the given order; see ``replay_together``."""
+        return self.replay_together([entity], order, **how)[0]
+
+    def replay_together(
+        self,
+        entities: Sequence[str] = BOTH_HUBS,
+        order: Sequence[str] = ENQUEUE_ORDER,
+        *,
+        last: bool = False,
+        messages: DataFrame | None = None,
+        min_batches: int = MIN_BATCHES,
+    ) -> list[DataFrame]:
+        """Hubs, or ``messages`` from them, in step and in the given order. With ``last``, every window closes."""
         if messages is None:
-            messages = self.messages(entity)
+            messages = self.messages(*entities)
         rows = messages.count()
-        replay = self.empty_hub(entity, rows)
-        replay.deliver(messages, order, last=last, rows=rows)
-        return replay.source().open(self.spark)
+        hubs = self.empty_hubs(entities, rows, min_batches)
+        hubs.deliver(messages, order, last=last, rows=rows)
+        return [hubs.source(entity).open(self.spark) for entity in entities]
 
-    def replay_both(self, order: Sequence[str] = ENQUEUE_ORDER, *, last: bool = False) -> list[DataFrame]:
-        """The purchase hub and the view hub."""
-        hubs = (partial(self.replay, entity, order, last=last) for entity in (TRANSACTION, ITEMVIEW))
-        return side_by_side(self.spark, *hubs)
-
-    def purchases_and_views(self) -> tuple[DataFrame, DataFrame]:
+    def purchases_and_views(self, *purchase_fields: str) -> tuple[DataFrame, DataFrame]:
         """Both hubs to their end in the hub's own order, watermarked and decoded."""
-        purchase_hub, view_hub = map(with_watermark, self.replay_both(last=True))
-        return decode_purchases(purchase_hub), decode_views(view_hub)
+        purchase_hub, view_hub = map(with_watermark, self.replay_together(last=True))
+        return decode_purchases(purchase_hub, purchase_fields), decode_views(view_hub)
 
-    def empty_hub(self, entity: str, expected_rows: int | None = None) -> Replay:
-        """A hub that the caller fills in stages."""
+    def empty_hubs(self, entities: Sequence[str], expected_rows: int | None = None, min_batches: int = 1) -> Replay:
+        """Hubs that the caller fills in stages."""
         if expected_rows is None:
-            expected_rows = self.archive.hub(entity).count()
-        replay = Replay(self.spark, entity, expected_rows, self._cap)
+            expected_rows = self.archive.hubs(*entities).count()
+        replay = Replay(self.spark, entities, expected_rows, self._cap, min_batches)
         self._replays.append(replay)
         return replay
 
@@ -123,7 +128,7 @@ class Run:
         hub, partitions = self.archive.hub(ITEMVIEW), state_partitions(self.spark)
         rows = hub.count()
         sample_rows = min(rows, partitions * _SAMPLE_ROWS_PER_PARTITION)
-        sample = decode_views(hub.select("body").sample(sample_rows / max(rows, 1), seed=0))
+        sample = decode_views(hub.select("body").sample(sample_rows / max(rows, 1), seed=0), ["customerid"])
         return plan_shards(sample, "customerid", sample_rows, partitions)
 
     def drain(self, job: Job, name: str = "job") -> None:
@@ -132,7 +137,7 @@ class Run:
     def drain_by_day(self, job: Job, hub: DailyReplay) -> None:
         """Run a job that reads ``hub``, giving it one batch per UTC day of delivery."""
         with stopping([job.start(self.checkpoint())]) as (query,):
-            for _ in hub.deliveries(self.messages(hub.entity)):
+            for _ in hub.deliveries(self.messages(*hub.entities).drop("entity")):
                 query.processAllAvailable()
 
     def drain_to_files(self, rows: DataFrame, name: str) -> DataFrame:

@@ -9,39 +9,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.jobs import corrections, sketches, totals
-from tillstream.messages import DELIVERY_ORDER, ITEMVIEW, TRANSACTION, decode_purchases, decode_views
+from tillstream.messages import DELIVERY_ORDER, ITEMVIEW, SALE, TRANSACTION, decode_purchases, decode_views
 from tillstream.plans.run import RUSH_PEAK, Run
+from tillstream.session import side_by_side
 from tillstream.streaming.sinks import publish_to
 
 
 def sales_by_state(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Keep a running total of sales per state, and return the last one published."""
     with Run(spark, folder, **settings) as run:
-        return _last_published(run, totals.by_state(_purchases(run)))
+        return _last_published(run, totals.by_state(_sales(run)))
 
 
 def sales_by_territory(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Keep a running total of sales per territory. Sales of unlisted states are dropped."""
     with Run(spark, folder, **settings) as run:
-        return _last_published(run, totals.by_territory(_purchases(run), run.territory_file("territories")))
+        return _last_published(run, totals.by_territory(*_sales_and_list(run, "territories")))
 
 
 def sales_by_territory_with_default(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Keep territory totals against an incomplete list, showing unlisted sales as 'No Territory'."""
     with Run(spark, folder, **settings) as run:
-        territories = run.territory_file("territories_with_gaps")
-        return _last_published(run, totals.by_territory_with_default(_purchases(run), territories))
+        return _last_published(run, totals.by_territory_with_default(*_sales_and_list(run, "territories_with_gaps")))
 
 
-def sales_by_state_restart(spark: SparkSession, folder: str, stop_at: datetime = RUSH_PEAK, **settings: Any) -> DataFrame:
+def sales_by_state_restart(
+    spark: SparkSession, folder: str, stop_at: datetime = RUSH_PEAK, **settings: Any
+) -> DataFrame:
     """Drill: stop the state totals and resume them, returning the totals at the stop and at the end."""
     with Run(spark, folder, **settings) as run:
-        hub, messages = run.empty_hub(TRANSACTION), run.messages(TRANSACTION)
-        running = totals.by_state(decode_purchases(hub.source().open(spark)))
+        hub, messages = run.empty_hubs([TRANSACTION]), run.messages(TRANSACTION)
+        running = totals.by_state(decode_purchases(hub.source(TRANSACTION).open(spark), SALE))
         early = F.col("deliveredtime") < F.lit(stop_at)
-        hub.deliver(messages.where(early), DELIVERY_ORDER)
+        hub.deliver(messages.where(early))
         at_stop = _last_published(run, running).toDF("state_at_stop", "sales_at_stop")
-        hub.deliver(messages.where(~early), DELIVERY_ORDER)
+        hub.deliver(messages.where(~early))
         at_end = _last_published(run, running)
     both = at_end.join(at_stop, F.expr("state <=> state_at_stop"), "left")
     return both.select("state", "sales_at_stop", "total_sales")
@@ -51,7 +53,7 @@ def sales_by_state_snapshots(spark: SparkSession, folder: str, work_dir: str | N
     """The whole table of running state totals as it stood after each day's batch."""
     with Run(spark, folder, work_dir) as run:
         hub, snapshots = run.daily_hub(TRANSACTION), run.table("snapshots")
-        run.drain_by_day(totals.keep_state_snapshots(decode_purchases(hub.source().open(spark)), snapshots), hub)
+        run.drain_by_day(totals.keep_state_snapshots(decode_purchases(hub.source.open(spark), SALE), snapshots), hub)
     return totals.dated_snapshots(snapshots.read())
 
 
@@ -59,7 +61,7 @@ def sales_by_territory_refreshed_list(spark: SparkSession, folder: str, **settin
     """Keep territory totals while new lists are uploaded, crediting each sale by the list of its time."""
     with Run(spark, folder, **settings) as run:
         credited = totals.credited_sales_table(spark, run.folder("credited"))
-        purchases = decode_purchases(run.stream(TRANSACTION))
+        purchases = decode_purchases(run.stream(TRANSACTION), SALE)
         run.drain(totals.credit_by_list_in_force(purchases, lambda: run.archive.table("territory_files"), credited))
     return credited.read()
 
@@ -77,7 +79,7 @@ def corrected_sales_by_state(spark: SparkSession, folder: str, **settings: Any)
 def approx_customers_by_territory(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Estimate distinct buyers per territory, daily and overall, without remembering every customer."""
     with Run(spark, folder, **settings) as run:
-        purchases, estimates = decode_purchases(run.stream(TRANSACTION)), run.table("buyers")
+        purchases, estimates = decode_purchases(run.stream(TRANSACTION), ["customerid", "state"]), run.table("buyers")
         run.drain(sketches.estimate_buyers(purchases, run.archive.table("territories"), estimates))
     return estimates.read()
 
@@ -90,8 +92,12 @@ def approx_hot_keys(spark: SparkSession, folder: str, **settings: Any) -> DataFr
     return sketches.hot_keys(summary.read())
 
 
-def _purchases(run: Run) -> DataFrame:
-    return decode_purchases(run.stream(TRANSACTION), run.sample_schema(TRANSACTION))
+def _sales(run: Run) -> DataFrame:
+    return decode_purchases(run.stream(TRANSACTION), SALE, run.sample_schema(TRANSACTION))
+
+
+def _sales_and_list(run: Run, territories: str) -> list[DataFrame]:
+    return side_by_side(run.spark, lambda: _sales(run), lambda: run.territory_file(territories))
 
 
 def _last_published(run: Run, running: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import alerts, windows
-from tillstream.messages import ITEMVIEW, TRANSACTION, decode_purchases, decode_views
+from tillstream.messages import ITEMVIEW, SALE, TRANSACTION, decode_purchases, decode_views
 from tillstream.plans.run import Run
 from tillstream.streaming.event_time import with_watermark
 
@@ -15,34 +15,36 @@ from tillstream.streaming.event_time import with_watermark
 def hourly_sales_by_state(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Append each hour's sales per state to a table once that hour has closed."""
     with Run(spark, folder, **settings) as run:
-        purchases = decode_purchases(with_watermark(run.replay(TRANSACTION, last=True)))
+        purchases = decode_purchases(with_watermark(run.replay(TRANSACTION, last=True)), SALE)
         return run.drain_to_files(windows.hourly_sales(purchases), "hours")
 
 
 def trending_items_sliding(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Report every 15 minutes the five most viewed items of the past hour."""
     with Run(spark, folder, **settings) as run:
-        views, rankings = decode_views(with_watermark(run.replay(ITEMVIEW, last=True))), run.table("rankings")
-        run.drain(windows.rank_trending_items(views, rankings))
+        hub, rankings = with_watermark(run.replay(ITEMVIEW, last=True)), run.table("rankings")
+        run.drain(windows.rank_trending_items(decode_views(hub, ["itemid"]), rankings))
     return rankings.read()
 
 
 def customer_sessions(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Group each customer's views and purchases into sessions that end after half an hour's pause."""
     with Run(spark, folder, **settings) as run:
-        return run.drain_to_files(windows.shopping_sessions(*run.purchases_and_views()), "sessions")
+        purchases, views = run.purchases_and_views("customerid", "totalsaleamount")
+        return run.drain_to_files(windows.shopping_sessions(purchases, views), "sessions")
 
 
 def purchase_burst_alerts(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Raise an alert when a customer makes five or more different transactions within five minutes."""
     with Run(spark, folder, **settings) as run:
-        purchases, raised = decode_purchases(with_watermark(run.replay(TRANSACTION, last=True))), run.table("alerts")
-        run.drain(alerts.alert_on_bursts(purchases, raised))
+        hub, raised = with_watermark(run.replay(TRANSACTION, last=True)), run.table("alerts")
+        run.drain(alerts.alert_on_bursts(decode_purchases(hub, ["customerid", "transactionid"]), raised))
     return raised.read()
 
 
 def lapsed_customer_alerts(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Raise an alert when 72 hours pass after a customer's purchase, stored or streamed, without another."""
     with Run(spark, folder, **settings) as run:
-        purchases, stored = decode_purchases(run.replay(TRANSACTION)), run.archive.stream("stored_last_transactions")
+        purchases = decode_purchases(run.replay(TRANSACTION), ["customerid"])
+        stored = run.archive.stream("stored_last_transactions")
         return run.drain_to_files(alerts.lapsed_customers(purchases, stored), "alerts")

@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import local_date, micros, slot_start
+from tillstream.functions.sales import added_up, count_and_sales
 from tillstream.jobs.follow_ups import count_following_views
-from tillstream.jobs.totals import added_up, count_and_sales
-from tillstream.messages import ENQUEUE_ORDER, MESSAGE_KEY, each_message_once, readable
+from tillstream.messages import IDS, MESSAGE_KEY, each_message_once, readable
 from tillstream.operators.running import running_totals
 from tillstream.workspace import materialize
 
 SWEEP_SECONDS = (5, 15, 30, 60, 300, 1800)
 ATTRIBUTION_WINDOW = timedelta(hours=24)
 
-_IDS = ("customerid", "itemid")
 _ATTRIBUTION_SLOT = timedelta(minutes=15)
 
 
@@ -50,10 +49,10 @@ def window_sweep(purchases: DataFrame, views: DataFrame, seconds: Sequence[int]
 
 def item_conversion(purchases: DataFrame, views: DataFrame) -> DataFrame:
     """For each item, the share of its viewers who bought it at or after their first view."""
-    bought = purchases.select(*_IDS, F.col("enqueuedtime").alias("bought"))
-    viewed = views.select(*_IDS, F.col("enqueuedtime").alias("viewed"))
-    events = readable(bought.unionByName(viewed, allowMissingColumns=True), *_IDS)
-    customers = events.groupBy(*_IDS).agg(F.min("viewed").alias("viewed"), F.max("bought").alias("bought"))
+    bought = purchases.select(*IDS, F.col("enqueuedtime").alias("bought"))
+    viewed = views.select(*IDS, F.col("enqueuedtime").alias("viewed"))
+    events = readable(bought.unionByName(viewed, allowMissingColumns=True), *IDS)
+    customers = events.groupBy(*IDS).agg(F.min("viewed").alias("viewed"), F.max("bought").alias("bought"))
     items = customers.groupBy("itemid").agg(
         F.count("viewed").alias("viewers"),
         F.count("bought").alias("buyers"),
@@ -68,28 +67,28 @@ def attribute_purchases(purchases: DataFrame, views: DataFrame, window: timedelt
     Purchases are not joined to their views. Each reads the running count of views twice, where its
     window opens and where it closes, and the second reading also brings the latest view.
     """
-    readings = readable(purchases, *_IDS).selectExpr(
+    readings = readable(purchases, *IDS).selectExpr(
         *MESSAGE_KEY,
-        *_IDS,
+        *IDS,
         # Views of the same instant come between the two turns, which includes both ends of the window.
         f"stack(2, -1, unix_micros(enqueuedtime) - {micros(window)}L, 1, unix_micros(enqueuedtime)) AS (turn, instant)",
     )
-    viewed = readable(views, *_IDS).selectExpr(
-        *MESSAGE_KEY, *_IDS, "0 AS turn", "unix_micros(enqueuedtime) AS instant", "publisher"
+    viewed = readable(views, *IDS).selectExpr(
+        *MESSAGE_KEY, *IDS, "0 AS turn", "unix_micros(enqueuedtime) AS instant", "publisher"
     )
     events = materialize(readings.unionByName(viewed, allowMissingColumns=True).distinct(), "attribution-events")
     is_view = F.col("turn") == 0
-    view = F.struct("instant", *ENQUEUE_ORDER[1:], "publisher")
+    view = F.struct("instant", *MESSAGE_KEY, "publisher")
     running = running_totals(
         events.withColumns({"views": is_view.cast("long"), "latest": F.when(is_view, view)}).drop("publisher"),
-        keys=_IDS,
-        slot=slot_start(F.col("instant"), _ATTRIBUTION_SLOT),
+        keys=IDS,
+        slot=slot_start("timestamp_micros(instant)", _ATTRIBUTION_SLOT),
         order=["instant", "turn"],
         aggregates={"views": F.sum, "latest": F.max},
     )
     credited = (
         running.where(~is_view)
-        .groupBy(*MESSAGE_KEY, *_IDS)
+        .groupBy(*MESSAGE_KEY, *IDS)
         .agg(
             F.timestamp_micros(F.max("instant")).alias("trans_time"),
             F.sum(F.col("turn") * F.col("views")).alias("prior_views"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
 
@@ -33,7 +33,7 @@ def schema_drift(hubs: Mapping[str, DataFrame], samples: DataFrame) -> DataFrame
 
 
 def _drift(entity: str, hub: DataFrame, samples: DataFrame) -> DataFrame:
-    messages = each_message_once(_with_shape(hub, F.col("body").cast("string"), entity), "enqueuedtime", "shape")
+    messages = each_message_once(_with_shape(hub, "body", entity), "enqueuedtime", "shape")
     # Messages come in few shapes, so they are counted by shape before the members are taken apart.
     shapes = messages.groupBy("shape").agg(
         F.count("*").alias("messages"), F.min("enqueuedtime").alias("first"), F.max("enqueuedtime").alias("last")
@@ -43,13 +43,13 @@ def _drift(entity: str, hub: DataFrame, samples: DataFrame) -> DataFrame:
         .groupBy("field_name", "json_type")
         .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )
-    sample = _with_shape(samples.where(F.col("entity") == entity), F.col("sampletext"), entity)
+    sample = _with_shape(samples.where(F.col("entity") == entity), "sampletext", entity)
     known = sample.selectExpr(f"inline({_LAST_OF_EACH_NAME})", "true AS in_sample")
     compared = seen.join(known, ["field_name", "json_type"], "left").fillna({"in_sample": False})
     return compared.select(F.lit(entity).alias("entity"), "*")
 
 
-def _with_shape(rows: DataFrame, text: Column, entity: str) -> DataFrame:
+def _with_shape(rows: DataFrame, text: str, entity: str) -> DataFrame:
     """Add ``shape``, the names and types of the entity's members in the order of the text."""
     parsed = with_document(rows, text, record(**{entity: MapType(StringType(), VariantType())}))
     return parsed.withColumn("members", F.col("data")[entity]).withColumn("shape", F.expr(_MEMBERS))

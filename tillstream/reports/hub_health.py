@@ -57,7 +57,7 @@ def late_messages(hubs: DataFrame, allowance: timedelta = ALLOWED_LATENESS) -> D
     arrivals = running_totals(
         messages.withColumn("frontier", F.unix_micros("enqueuedtime")),
         keys=["entity"],
-        slot=slot_start(F.unix_micros("deliveredtime"), _DELIVERY_SLOT),
+        slot=slot_start("deliveredtime", _DELIVERY_SLOT),
         order=["deliveredtime", "enqueuedtime"],
         aggregates={"frontier": F.max},
     )

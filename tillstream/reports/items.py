@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_date
 from tillstream.jobs.follow_ups import match_views
-from tillstream.messages import each_message_once, readable
+from tillstream.messages import IDS, each_message_once, readable
 from tillstream.operators.graph import connected_components, page_rank
 from tillstream.operators.itemsets import frequent_itemsets
 from tillstream.operators.ranking import top_per_group
 from tillstream.session import side_by_side
 from tillstream.workspace import materialize
 
-_IDS = ("customerid", "itemid")
-
 
 def cross_sell_pairs(purchases: DataFrame, views: DataFrame, top: int = 5) -> DataFrame:
     """For each purchased item, the other items that most customers look at right afterwards."""
@@ -25,8 +23,7 @@ def cross_sell_pairs(purchases: DataFrame, views: DataFrame, top: int = 5) -> Da
     )
     links = materialize(links, "cross-sell-links")
     totals = links.groupBy("transaction_item").agg(F.sum("pairs").alias("all_pairs"))
-    order = [F.desc("customers"), F.desc("pairs"), "view_item"]
-    leaders = top_per_group(links, ["transaction_item"], order, top, "pair_rank")
+    leaders = top_per_group(links, ["transaction_item"], "customers DESC, pairs DESC, view_item", top, "pair_rank")
     return leaders.join(totals, "transaction_item").selectExpr(
         "transaction_item", "pair_rank", "view_item", "customers", "pairs", "pairs / all_pairs AS pair_share"
     )
@@ -62,7 +59,7 @@ def group_items(purchases: DataFrame, views: DataFrame, min_customers: int = 2)
 def bought_together(purchases: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs and triples of items that are in many baskets. A basket is one customer's UTC day."""
     basket = F.struct("customerid", utc_date("enqueuedtime").alias("day"))
-    members = readable(purchases, *_IDS).select(basket.alias("basket"), F.col("itemid").alias("item"))
+    members = readable(purchases, *IDS).select(basket.alias("basket"), F.col("itemid").alias("item"))
     members = materialize(members.distinct(), "baskets")
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     return frequent_itemsets(members, min_baskets).select(
@@ -73,4 +70,4 @@ def bought_together(purchases: DataFrame, min_baskets: int = 5) -> DataFrame:
 
 
 def _messages(rows: DataFrame) -> DataFrame:
-    return each_message_once(readable(rows, *_IDS), *_IDS, "enqueuedtime").select(*_IDS, "enqueuedtime")
+    return each_message_once(readable(rows, *IDS), *IDS, "enqueuedtime").select(*IDS, "enqueuedtime")

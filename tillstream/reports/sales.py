@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import hour_of_day, local_date, utc_date
-from tillstream.jobs.totals import added_up, count_and_sales
+from tillstream.functions.sales import added_up, count_and_sales
 from tillstream.messages import each_message_once, readable
 from tillstream.operators.lookup import join_lookup
 from tillstream.operators.ranking import top_per_group
@@ -49,8 +49,9 @@ def top_items(purchases: DataFrame, territories: DataFrame, top: int = 10) -> Da
     """Each territory's most purchased items."""
     messages = each_message_once(readable(purchases, "itemid"), "state", "itemid", "customerid", "totalsaleamount")
     listed = join_lookup(messages, named_territories(territories), "state")
-    items = listed.groupBy("territory", "itemid").agg(*count_and_sales(), F.count_distinct("customerid").alias("buyers"))
-    leaders = top_per_group(items, ["territory"], [F.desc("purchases"), "itemid"], top, "item_rank")
+    buyers = F.count_distinct("customerid").alias("buyers")
+    items = listed.groupBy("territory", "itemid").agg(*count_and_sales(), buyers)
+    leaders = top_per_group(items, ["territory"], "purchases DESC, itemid", top, "item_rank")
     return leaders.select("territory", "item_rank", "itemid", "purchases", "buyers", "total_sales")
 
 

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.messages import ENQUEUE_ORDER, each_message_once, readable
-
-_VALUES = ("customerid", "itemid", "state", "totalsaleamount")
+from tillstream.messages import ENQUEUE_ORDER, TRANSACTION_VALUES, each_message_once, readable
 
 
 def resent_transactions(purchases: DataFrame) -> DataFrame:
     """The ids sent more than once. One version means mere retries, and more mean corrections."""
-    messages = each_message_once(readable(purchases, "transactionid"), "transactionid", "enqueuedtime", *_VALUES)
+    identified = readable(purchases, "transactionid")
+    messages = each_message_once(identified, "transactionid", "enqueuedtime", *TRANSACTION_VALUES)
+    # Decimals let the last amount cancel exactly against the sum. What they cannot hold is kept beside them.
     exact = F.coalesce(F.col("totalsaleamount").try_cast("decimal(24, 6)"), F.lit(0))
     amounts = messages.withColumn("exact", exact).withColumn("other", F.expr("coalesce(totalsaleamount - exact, 0)"))
     ids = amounts.groupBy("transactionid").agg(
         F.count("*").alias("messages"),
-        F.count_distinct(F.struct(*_VALUES)).alias("versions"),
+        F.count_distinct(F.struct(*TRANSACTION_VALUES)).alias("versions"),
         F.min("enqueuedtime").alias("first_time"),
         F.max(F.struct(*ENQUEUE_ORDER, "totalsaleamount", "exact", "other")).alias("last"),
         F.sum("exact").alias("exact"),

@@ -10,20 +10,29 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording each expression's Python call site would slow down the planning of every batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Several jobs in one application repeat more plans than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     name: str = "tillstream", master: str | None = None, settings: Mapping[str, Any] | None = None
 ) -> SparkSession:
     """Return a session in UTC. Leave ``master`` unset under ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def total_cores(spark: SparkSession) -> int:
@@ -50,8 +59,9 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as part of the query plan. Unlike a list, an Arrow table needs no Python workers."""
-    schema = StructType.fromDDL(ddl)
-    columns = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
-    return spark.createDataFrame(pa.table(columns), schema)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,10 @@ from tillstream.session import total_cores
 from tillstream.sources.hub import stream_pattern
 from tillstream.sources.samples import schemas_of_samples
 
+# Bodies compress so well that this much Parquet is already worth a task of its own.
 _WORTH_A_TASK_BYTES = 384 << 10
-_SPLIT_BYTES = 4 << 20
+# Spark cuts no file into pieces smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 _TERRITORY_LIST = record(state=StringType(), territory=StringType())
 
 TABLES = {
@@ -52,26 +54,25 @@ class Archive:
     def hub(self, entity: str) -> DataFrame:
         return self.table(f"{entity}_hub")
 
-    def both_hubs(self) -> DataFrame:
-        """The envelopes of both hubs, told apart by ``entity``."""
-        purchases, views = (self.hub(name).withColumn("entity", F.lit(name)) for name in (TRANSACTION, ITEMVIEW))
-        return purchases.unionByName(views)
+    def hubs(self, *entities: str) -> DataFrame:
+        """The envelopes of the named hubs, or of both, told apart by ``entity``."""
+        named = (self.hub(name).withColumn("entity", F.lit(name)) for name in entities or (TRANSACTION, ITEMVIEW))
+        return reduce(DataFrame.union, named)
 
-    def purchases(self) -> DataFrame:
-        return decode_purchases(self.on_all_cores(self.hub(TRANSACTION), TRANSACTION))
+    def purchases(self, *fields: str) -> DataFrame:
+        """The purchase hub with the named payload fields decoded, or with all of them."""
+        return decode_purchases(self.on_all_cores(self.hub(TRANSACTION), TRANSACTION), fields)
 
-    def views(self) -> DataFrame:
-        return decode_views(self.on_all_cores(self.hub(ITEMVIEW), ITEMVIEW))
+    def views(self, *fields: str) -> DataFrame:
+        return decode_views(self.on_all_cores(self.hub(ITEMVIEW), ITEMVIEW), fields)
 
     def on_all_cores(self, envelopes: DataFrame, entity: str) -> DataFrame:
-        """Spread out the rows of a hub that is too small for Spark to split. A large one is left as it is.
-
-        Bodies compress so well that even a few megabytes of them are a lot to parse for one task.
-        """
-        cores, path = total_cores(self.spark), self.path(f"{entity}_hub")
+        """Spread out the rows of a hub that is too small for Spark to split. A large one is left as it is."""
+        path = self.path(f"{entity}_hub")
         _, size = Files(self.spark, path).usage(path)
-        tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-        return envelopes.repartition(tasks, *MESSAGE_KEY) if tasks > 2 * (size // _SPLIT_BYTES + 1) else envelopes
+        wanted = min(total_cores(self.spark), size // _WORTH_A_TASK_BYTES)
+        splits = size // _SMALLEST_SPLIT_BYTES + 1
+        return envelopes.repartition(wanted, *MESSAGE_KEY) if wanted > 2 * splits else envelopes
 
     @cached_property
     def payload_schemas(self) -> dict[str, StructType]:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.files import Files
-from tillstream.messages import ENVELOPE
+from tillstream.messages import ENVELOPE, PAYLOADS
+from tillstream.sources.samples import schema_of_sample_file
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -31,15 +32,18 @@ class HubSource:
     ``format`` is ``kafka`` or ``eventhubs`` (their connector must be on the class path), or a file
     format whose files at ``path`` hold envelopes. ``secrets`` maps connector options to the
     environment variables that hold their values, so that settings never contain credentials.
+    ``sample`` is a file with one typical body, from which the payload's schema is inferred.
 
-    ``start`` only matters to a new checkpoint; a restart continues where it stopped. A file is never
-    split between triggers, so for files the cap holds down to the size of one file.
-    ``events_per_file`` is the most that a file holds, and is measured if it is not given.
+    ``start`` only matters to a new checkpoint; a restart continues where it stopped. Files arrive in
+    the order of their modification times. One is never split between triggers, so for files the cap
+    holds down to the size of one file. ``events_per_file`` is the most that a file holds, and is
+    measured if it is not given.
     """
 
     entity: str
     path: str | None = None
     format: str = "parquet"
+    sample: str | None = None
     start: str = EARLIEST
     max_events_per_trigger: int | None = DEFAULT_EVENTS_PER_TRIGGER
     events_per_file: int | None = None
@@ -62,16 +66,19 @@ class HubSource:
         reader = spark.readStream.format(self.format).schema(ENVELOPE).options(**self._file_options())
         if self.max_events_per_trigger:
             events_per_file = self.events_per_file or self._fullest_file(spark)
-            reader = reader.option(
-                "maxFilesPerTrigger", max(1, self.max_events_per_trigger // events_per_file)
-            )
+            reader = reader.option("maxFilesPerTrigger", max(1, self.max_events_per_trigger // events_per_file))
         envelopes = reader.load(stream_pattern(spark, self.path))
         if self.start == EARLIEST:
             return envelopes
         if checkpoint is None:
             raise ValueError("Starting at the end of a folder needs a checkpoint to remember it in")
-        backlog_end = self._backlog_end(spark, checkpoint)
-        return envelopes.where(F.unix_millis("_metadata.file_modification_time") > backlog_end)
+        saved = f"{checkpoint}/start-of-{self.entity}"
+        backlog_end = int(Files(spark, checkpoint).remember(saved, lambda: str(self._newest_file_millis(spark))))
+        # A condition on file metadata is applied to the listing, so the backlog is never opened.
+        return envelopes.where(f"unix_millis(_metadata.file_modification_time) > {backlog_end}")
+
+    def payload_schema(self, spark: SparkSession) -> StructType:
+        return schema_of_sample_file(spark, self.sample) if self.sample else PAYLOADS[self.entity]
 
     def connector_options(self) -> dict[str, str]:
         """These settings as a broker's connector names them, secrets filled in."""
@@ -94,17 +101,9 @@ class HubSource:
         most = rows.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
         return most or self.max_events_per_trigger
 
-    def _backlog_end(self, spark: SparkSession, checkpoint: str) -> int:
-        """When the newest file was written as of the job's first start, in epoch milliseconds."""
-        files = Files(spark, checkpoint)
-        saved = f"{checkpoint}/start-of-{self.entity}"
-        if not files.exists(saved):
-            backlog = spark.read.load(self.path, "binaryFile", recursiveFileLookup="true")
-            newest = backlog.agg(F.unix_millis(F.max("modificationTime"))).first()[0]
-            draft = f"{checkpoint}/_start-{uuid.uuid4().hex}"
-            files.write_text(f"{draft}/position", str(-1 if newest is None else newest))
-            files.publish(draft, saved)
-        return int(files.read_text(f"{saved}/position"))
+    def _newest_file_millis(self, spark: SparkSession) -> int:
+        listing = spark.read.load(self.path, "binaryFile", recursiveFileLookup="true")
+        return listing.selectExpr("coalesce(unix_millis(max(modificationTime)), -1)").first()[0]
 
 
 def stream_pattern(spark: SparkSession, path: str) -> str:
@@ -118,10 +117,7 @@ def stream_pattern(spark: SparkSession, path: str) -> str:
 
 def _properties(entries: Column) -> Column:
     return F.transform(
-        entries,
-        lambda entry: F.struct(
-            entry["key"].alias("propkey"), entry["value"].cast("string").alias("propvalue")
-        ),
+        entries, lambda entry: F.struct(entry["key"].alias("propkey"), entry["value"].cast("string").alias("propvalue"))
     )
 
 

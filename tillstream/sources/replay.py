@@ -1,8 +1,8 @@
-"""Playing archived messages back as a stream, in a chosen order.
+"""Playing archived messages back as streams, in a chosen order.
 
 An archive's files are in no particular order, and a job with a watermark or an overwriting merge
-needs one. A replay sorts the messages into a folder of files that Spark's file source reads a few
-at a time, oldest first.
+needs one. A replay sorts the messages into folders of files that Spark's file source reads a few at
+a time, oldest first.
 """
 
 from __future__ import annotations
@@ -24,114 +24,132 @@ from tillstream.workspace import QUICK_PARQUET, new_folder
 
 # Without a cap of its own, a trigger takes at most this many messages per core. That bounds the
 # state which a batch adds to a partition, however large the archive is.
-EVENTS_PER_CORE = 200_000
-# Even a small archive arrives in several batches, as it would from a hub.
-MIN_BATCHES = 3
+EVENTS_PER_CORE = 400_000
+# Even a small archive arrives in more than one batch, so that jobs carry state as they do on a live hub.
+MIN_BATCHES = 2
 
 _SMALLEST_WORTHWHILE_FILE = 10_000
-# Sort ranges come from a sample, so files are planned a little below their limit.
-_FILL = 0.9
+# Sort ranges come from a sample, so files are planned below their limit.
+_FILL = 0.85
 
 
-class _Inbox:
-    """A folder of the replay's own, which it removes when it is closed."""
+class Inboxes:
+    """One folder per hub inside a working folder of its own, which is removed on closing."""
 
-    def __init__(self, spark: SparkSession, entity: str):
-        self.entity = entity
-        self._folder = new_folder(spark, f"replay-{entity}")
-        self._inbox = f"{self._folder}/inbox"
+    def __init__(self, spark: SparkSession, entities: Sequence[str]):
+        self.entities = tuple(entities)
+        self._folder = new_folder(spark, "replay")
         self._files = Files(spark, self._folder)
-        self._files.make_folder(self._inbox)
+        for entity in entities:
+            self._files.make_folder(self._inbox(entity))
 
     def close(self) -> None:
         self._files.remove(self._folder)
 
+    def _inbox(self, entity: str) -> str:
+        return f"{self._folder}/{entity}"
+
 
-class Replay(_Inbox):
-    """A hub that about ``expected_rows`` messages will be delivered to.
+class Replay(Inboxes):
+    """Hubs to which about ``expected_rows`` messages in all will be delivered.
 
-    No trigger reads more than ``max_events_per_trigger`` of them.
+    No trigger reads more than ``max_events_per_trigger`` from a hub. Several hubs are cut into files
+    at the same points of the order, so that neither runs ahead and piles up in the state of a join.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        entity: str,
+        entities: Sequence[str],
         expected_rows: int,
         max_events_per_trigger: int | None = None,
+        min_batches: int = MIN_BATCHES,
     ):
-        super().__init__(spark, entity)
+        super().__init__(spark, entities)
         cores = total_cores(spark)
         cap = max_events_per_trigger or cores * EVENTS_PER_CORE
-        self._full_batch = cap * _FILL
-        self._usual_batch = max(1, expected_rows / MIN_BATCHES)
-        worthwhile_files = round(min(self._full_batch, self._usual_batch) / _SMALLEST_WORTHWHILE_FILE)
+        self._batch_rows = max(1, min(math.floor(cap * _FILL), math.ceil(expected_rows / min_batches)))
+        worthwhile_files = round(self._batch_rows / len(entities) / _SMALLEST_WORTHWHILE_FILE)
         self._files_per_trigger = max(1, min(cores, worthwhile_files))
         self._events_per_file = cap // self._files_per_trigger
         self._deliveries = 0
         self._clock_seconds = int(time.time())
 
-    def source(self, start: str = EARLIEST) -> HubSource:
+    def source(self, entity: str, start: str = EARLIEST) -> HubSource:
         return HubSource(
-            self.entity,
-            self._inbox,
+            entity,
+            self._inbox(entity),
             start=start,
             max_events_per_trigger=self._files_per_trigger * self._events_per_file,
             events_per_file=self._events_per_file,
         )
 
     def deliver(
-        self, messages: DataFrame, order: Sequence[str], *, last: bool = False, rows: int | None = None
+        self, messages: DataFrame, order: Sequence[str] = (), *, last: bool = False, rows: int | None = None
     ) -> None:
-        """Add messages behind those already delivered. ``rows`` is their number, if it is known.
+        """Add messages, each to the hub of its ``entity``, behind those already delivered.
 
-        The ``last`` delivery ends with the end-of-stream mark, which closes every open window.
+        Without an ``order`` they are only cut into files, which needs no shuffle. The ``last`` of
+        ordered deliveries ends with the end-of-stream mark, which closes every open window. ``rows``
+        is the number of messages, if it is known.
         """
-        rows = messages.count() if rows is None else rows
-        batches = max(1, round(rows / self._usual_batch), math.ceil(rows / self._full_batch))
-        if last:
-            end = F.lit(END_OF_STREAM)
-            mark = messages.sparkSession.range(1, numPartitions=1).select(
-                end.alias("enqueuedtime"), end.alias("deliveredtime")
-            )
-            messages = messages.unionByName(mark, allowMissingColumns=True)
+        if last and not order:
+            raise ValueError("Only an ordered delivery can end the stream")
+        rows_per_file = min(self._events_per_file, math.ceil(self._batch_rows / self._files_per_trigger))
+        if order:
+            rows = messages.count() if rows is None else rows
+            files = max(1, math.ceil(rows / self._batch_rows)) * self._files_per_trigger
+            messages = _in_ranges(self._with_end_marks(messages) if last else messages, order, files)
+            rows_per_file = self._events_per_file
         draft = f"{self._folder}/_draft-{self._deliveries}"
-        (
-            # The row number lets a message with very many copies span several sort ranges.
-            messages.withColumn("row_no", F.monotonically_increasing_id())
-            .repartitionByRange(batches * self._files_per_trigger, *order, "row_no")
-            .sortWithinPartitions(*order)
-            .drop("row_no")
-            .write.options(maxRecordsPerFile=self._events_per_file, **QUICK_PARQUET)
-            .parquet(draft)
-        )
-        for name in sorted(self._files.names(draft), key=_writing_order):
-            self._clock_seconds += 1
-            self._files.set_modified(f"{draft}/{name}", self._clock_seconds * 1000)
-        self._files.publish(draft, f"{self._inbox}/delivery-{self._deliveries}")
+        messages.write.options(maxRecordsPerFile=rows_per_file, **QUICK_PARQUET).parquet(draft, partitionBy="entity")
+        for entity in self.entities:
+            written = f"{draft}/entity={entity}"
+            if not self._files.exists(written):
+                messages.drop("entity").limit(0).write.parquet(written)
+            self._date_in_writing_order(written)
+            self._files.publish(written, f"{self._inbox(entity)}/delivery-{self._deliveries}")
         self._deliveries += 1
 
+    def _with_end_marks(self, messages: DataFrame) -> DataFrame:
+        end = F.lit(END_OF_STREAM)
+        marks = messages.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(self.entities))), end, end)
+        return messages.unionByName(marks.toDF("entity", "enqueuedtime", "deliveredtime"), allowMissingColumns=True)
+
+    def _date_in_writing_order(self, folder: str) -> None:
+        """The file source goes by modification time, and tasks finish their files in any order."""
+        for name in sorted(self._files.names(folder), key=_writing_order):
+            self._clock_seconds += 1
+            self._files.set_modified(f"{folder}/{name}", self._clock_seconds * 1000)
+
 
-class DailyReplay(_Inbox):
+class DailyReplay(Inboxes):
     """A hub that receives all messages of one UTC day of delivery at a time."""
 
-    def source(self) -> HubSource:
-        return HubSource(self.entity, self._inbox, max_events_per_trigger=None)
+    def __init__(self, spark: SparkSession, entity: str):
+        super().__init__(spark, [entity])
+        self.source = HubSource(entity, self._inbox(entity), max_events_per_trigger=None)
 
     def deliveries(self, messages: DataFrame) -> Iterator[None]:
         """Deliver the next day at every step. An empty archive gives one empty delivery."""
-        waiting = f"{self._folder}/waiting"
+        waiting = f"{self._folder}/_waiting"
         dated = messages.withColumn("day", utc_date("deliveredtime"))
-        dated.write.options(**QUICK_PARQUET).partitionBy("day").parquet(waiting)
+        dated.write.options(**QUICK_PARQUET).parquet(waiting, partitionBy="day")
         days = self._files.names(waiting)
         for number, day in enumerate(days):
-            self._files.publish(f"{waiting}/{day}", f"{self._inbox}/delivery-{number}")
+            self._files.publish(f"{waiting}/{day}", f"{self.source.path}/delivery-{number}")
             yield
         if not days:
-            messages.write.parquet(f"{self._inbox}/delivery-0")
+            messages.write.parquet(f"{self.source.path}/delivery-0")
             yield
 
 
+def _in_ranges(messages: DataFrame, order: Sequence[str], ranges: int) -> DataFrame:
+    """One sorted partition per range. The input partition's number lets a much copied message span several."""
+    tagged = messages.withColumn("origin", F.spark_partition_id())
+    return tagged.repartitionByRange(ranges, *order, "origin").drop("origin").sortWithinPartitions("entity", *order)
+
+
 def _writing_order(file_name: str) -> tuple[int, int]:
     """The task number and the file's number within the task, from Spark's name for it."""
     task, counter = re.fullmatch(r"part-(\d+)-.*[-.]c(\d+)\..*", file_name).groups()

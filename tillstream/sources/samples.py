@@ -21,11 +21,9 @@ def schemas_of_samples(samples: DataFrame) -> dict[str, StructType]:
 
     There is one sample per stream, and a schema has to be known before a query can be planned.
     """
-    texts = dict(samples.where(is_json_object(F.col("sampletext"))).select("entity", "sampletext").collect())
-    if not texts:
-        return {}
-    inferred = samples.sparkSession.sql("VALUES (0)").select(*map(F.schema_of_json, texts.values())).first()
-    return {entity: StructType.fromDDL(ddl) for entity, ddl in zip(texts, inferred)}
+    texts = dict(samples.where(is_json_object("sampletext")).select("entity", "sampletext").collect())
+    parsed = samples.select([F.from_json("sampletext", F.schema_of_json(text)) for text in texts.values()])
+    return {entity: field.dataType for entity, field in zip(texts, parsed.schema)}
 
 
 def leaf_fields(schema: StructType, prefix: str = "") -> Iterator[tuple[str, str]]:

@@ -9,15 +9,7 @@ from tillstream.messages import readable
 
 NO_TERRITORY = "No Territory"
 
-_PIPE_FILE = {
-    "sep": "|",
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-# One field with the pipe that ends it. Double quotes protect pipes and are doubled inside.
-_FIELD = r'("(?:[^"]|"")*+"|[^|]*)\|'
+_PIPE_DELIMITED = {"sep": "|", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_territory_file(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -26,33 +18,36 @@ def read_territory_file(spark: SparkSession, path: str, infer_types: bool = Fals
     Values are text unless ``infer_types`` is set, because inference turns a code like 01 into 1.
     An empty field is null, and a quoted empty one is the empty string.
     """
-    reader = spark.read.options(**_PIPE_FILE, multiLine="true", nullValue="\x00")
+    reader = spark.read.options(**_PIPE_DELIMITED, header="true", multiLine="true", nullValue="\x00")
     return reader.csv(path, inferSchema=infer_types)
 
 
 def write_territory_file(territories: DataFrame, path: str) -> None:
-    territories.write.options(**_PIPE_FILE).csv(path)
+    territories.write.options(**_PIPE_DELIMITED, header="true").csv(path)
+
+
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The lists in a drop folder, one row of ``filename``, ``uploadedtime`` and ``filetext`` per file."""
+    return spark.read.load(folder, "binaryFile").selectExpr(
+        "_metadata.file_name AS filename", "modificationTime AS uploadedtime", "string(content) AS filetext"
+    )
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """Turn uploaded lists, one ``filetext`` per row, into rows of filename, state and territory.
 
-    Each file's header says where its two columns stand. Blank lines are skipped, empty or missing
-    fields are null, surplus ones are ignored, and nothing is trimmed.
+    Each file's header says which of its two columns comes first. Blank lines are skipped, empty or
+    missing fields are null, surplus ones are ignored, and nothing is trimmed.
     """
     files = uploads.select("filename", F.split("filetext", r"\r?\n").alias("lines"))
-    lines = files.select(
-        "filename",
-        _fields(F.col("lines")[0]).alias("header"),
-        F.posexplode("lines").alias("line_no", "line"),
+    lines = files.selectExpr("filename", "lines[0] AS header", "posexplode(lines) AS (line_no, line)")
+    records = lines.where("line_no > 0 AND trim(line) <> ''").withColumns(
+        {text: F.from_csv(text, "one STRING, two STRING", _PIPE_DELIMITED) for text in ("header", "line")}
     )
-    records = lines.where("line_no > 0 AND trim(line) <> ''").withColumn("fields", _fields(F.col("line")))
-    return records.select(
+    return records.selectExpr(
         "filename",
-        *[
-            F.get("fields", (F.array_position("header", name) - 1).cast("int")).alias(name)
-            for name in ("state", "territory")
-        ],
+        "IF(header.two = 'state', line.two, line.one) AS state",
+        "IF(header.one = 'territory', line.one, line.two) AS territory",
     )
 
 
@@ -61,15 +56,6 @@ def named_territories(territories: DataFrame) -> DataFrame:
     return readable(territories, "state", "territory").select("state", "territory").distinct()
 
 
-def or_no_territory(territory: Column | str = "territory") -> Column:
-    return F.coalesce(territory, F.lit(NO_TERRITORY))
-
-
-def _fields(line: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(_FIELD)), _unquoted)
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(field.rlike(r'(?s)^".*"\z'), inner).otherwise(field)
-    return F.when(value != "", value)
+def or_no_territory() -> Column:
+    """The ``territory`` column with the default label in place of null."""
+    return F.coalesce("territory", F.lit(NO_TERRITORY))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import duration
@@ -15,6 +15,8 @@ ALLOWED_LATENESS = timedelta(seconds=30)
 # watermark past every open window, which would otherwise wait for ever.
 END_OF_STREAM = datetime(9000, 1, 1, tzinfo=UTC)
 
+_COPIES_PER_STEP = 1 << 16
+
 
 def with_watermark(messages: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """Let ``enqueuedtime`` drive the stream's clock, and drop the end-of-stream mark behind it.
@@ -23,16 +25,14 @@ def with_watermark(messages: DataFrame, lateness: timedelta = ALLOWED_LATENESS)
     the job goes on to leave out.
     """
     clocked = messages.withWatermark("enqueuedtime", duration(lateness))
-    return clocked.where(F.col("enqueuedtime") < F.lit(END_OF_STREAM))
+    return clocked.where(f"enqueuedtime < TIMESTAMP_LTZ '{END_OF_STREAM.isoformat()}'")
 
 
-def closed_slots(
-    events: DataFrame, width: timedelta, overlap: timedelta, shared: Column | None = None
-) -> DataFrame:
+def closed_slots(events: DataFrame, width: timedelta, overlap: timedelta, shared: str = "true") -> DataFrame:
     """Keep events in state until their time slot has closed, then release the slot in one batch.
 
     A slot starts every ``width`` and runs ``overlap`` into the next. An event in the overlap is in
-    both slots if it is ``shared`` (by default all are), else only in the later one. The batch that
+    both slots if the SQL condition ``shared`` holds for it, else only in the later one. The batch that
     releases a slot so holds all that a window function needs to look ``overlap`` ahead or back.
 
     State is keyed by whole rows, which spreads it evenly however hot a customer is. Equal rows are
@@ -41,8 +41,14 @@ def closed_slots(
     """
     columns = [name for name in events.columns if name != "enqueuedtime"]
     spans = events.withColumn("span", F.window("enqueuedtime", duration(width + overlap), duration(width)))
-    if shared is not None:
-        spans = spans.where(shared | (F.col("enqueuedtime") < F.col("span.start") + F.lit(width)))
-    held = spans.groupBy("span", F.unix_micros("enqueuedtime").alias("instant"), *columns)
-    released = held.agg(F.count("*").alias("copies"))
-    return released.select(F.unix_micros("span.start").alias("slot"), "instant", *columns, "copies")
+    spans = spans.where(f"({shared}) OR enqueuedtime < span.start + INTERVAL {duration(width)}")
+    held = spans.groupBy("span", F.expr("unix_micros(enqueuedtime) AS instant"), *columns)
+    released = held.agg(F.expr("count(*) AS copies"))
+    return released.selectExpr("unix_micros(span.start) AS slot", "instant", *columns, "copies")
+
+
+def restore_copies(released: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times. Two steps keep the arrays small however many there are."""
+    steps = released.selectExpr("*", f"explode(sequence(copies, 1, -{_COPIES_PER_STEP})) AS remaining")
+    repeated = steps.selectExpr("*", f"explode(sequence(1, least(remaining, {_COPIES_PER_STEP}))) AS copy")
+    return repeated.drop("copies", "remaining", "copy")

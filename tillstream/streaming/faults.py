@@ -23,6 +23,8 @@ class CrashDrill:
 
         def count_down(batch: Batch | None) -> None:
             nonlocal commits
+            if batch is None:
+                return
             commits -= 1
             if commits == 0:
                 self.crashes += 1

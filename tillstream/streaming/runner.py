@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,6 +24,11 @@ class Job:
 
     spark: SparkSession
     writer: DataStreamWriter
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def without_idle_batches(self) -> Job:
+        """For a job that emits nothing when time alone passes: let the next real batch clear its state."""
+        return replace(self, settings={**self.settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
     def start(
         self, checkpoint: str, *, name: str | None = None, until_drained: bool = False, every: str = "0 seconds"
@@ -38,7 +43,7 @@ class Job:
         if name:
             writer = writer.queryName(name)
         # A query copies the session's settings as it starts, so the caller's session stays as it is.
-        with _starting, default_settings(self.spark, _stream_settings(self.spark, checkpoint)):
+        with _starting, default_settings(self.spark, {**_stream_settings(self.spark, checkpoint), **self.settings}):
             return writer.start()
 
     def drain(self, checkpoint: str) -> StreamingQuery:
@@ -70,8 +75,7 @@ def finish(queries: Iterable[StreamingQuery]) -> None:
 
 def state_partitions(spark: SparkSession) -> int:
     """The number of partitions that a new checkpoint fixes for good: the session's, or one per core."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    if chosen:
+    if chosen := spark.conf.get("spark.sql.shuffle.partitions", None):
         return int(chosen)
     # A cluster may still be waiting for most of its executors.
     return max(total_cores(spark), 1 if runs_on_one_machine(spark) else _FEWEST_CLUSTER_PARTITIONS)

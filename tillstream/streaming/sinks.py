@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillstream.streaming.runner import Job
+from tillstream.tables.compaction import compact
 from tillstream.tables.keyed import KeyedTable
 from tillstream.tables.table import Batch, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
+COMPACT_EVERY = 100
+
 
 def to_files(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), format: str = "parquet") -> Job:
     """Append to a folder with Spark's own file sink, or with the sink of another ``format``."""
@@ -33,9 +35,16 @@ def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, Batch], object],
     return Job(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(on_batch))
 
 
+def append_batch(table: Table, rows: DataFrame, batch: Batch, compact_every: int = COMPACT_EVERY) -> None:
+    """Append one batch. Every so many, combine the small files that a long-running job leaves."""
+    table.append(rows, batch)
+    if (batch.number + 1) % compact_every == 0:
+        compact(table)
+
+
 def append_to(rows: DataFrame, table: Table, finish: Transform = lambda frame: frame) -> Job:
     """Append every batch to a table, after ``finish`` has done what a stream cannot do itself."""
-    return _commit_each(rows, table, lambda frame, batch: table.append(finish(frame), batch), "append")
+    return _commit_each(rows, table, lambda frame, batch: append_batch(table, finish(frame), batch), "append")
 
 
 def publish_to(totals: DataFrame, table: Table, finish: Transform = lambda frame: frame) -> Job:
@@ -52,7 +61,7 @@ def append_numbered(rows: DataFrame, table: Table, mode: str = "append") -> Job:
     """Append every batch with its number in ``batch_no``; in ``complete`` mode, every full result."""
 
     def append(frame: DataFrame, batch: Batch) -> None:
-        table.append(frame.selectExpr("*", f"{batch.number}L AS batch_no"), batch)
+        append_batch(table, frame.selectExpr("*", f"{batch.number}L AS batch_no"), batch)
 
     return _commit_each(rows, table, append, mode)
 
@@ -62,16 +71,6 @@ def preview(rows: DataFrame, name: str, mode: str = "append") -> Job:
     return Job(rows.sparkSession, rows.writeStream.format("memory").queryName(name).outputMode(mode))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for the several actions in the block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _commit_each(rows: DataFrame, table: Table, commit: Callable[[DataFrame, Batch], None], mode: str) -> Job:
     def apply(frame: DataFrame, batch: Batch) -> None:
         if table.holds(batch):

@@ -7,36 +7,36 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tillstream.tables.table import COMMIT_NO, Part, Table
+from tillstream.tables.table import COMMIT_NO, Table
 
 TARGET_FILE_BYTES = 128 << 20
 
 
-def parts_by_partition(parts: list[Part]) -> dict[str | None, list[Part]]:
-    grouped = defaultdict(list)
-    for part in parts:
-        grouped[part.partition].append(part)
-    return grouped
-
-
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each partition that has more files than its size calls for.
+    """Rewrite each partition's small files into as few as their size calls for.
 
-    It is one commit, so an interrupted compaction changes nothing, and a stream may go on appending
-    meanwhile. Every new file gets a task of its own, however unequal the partitions are.
+    Files of half the target or more are left alone, so repeated compactions do not rewrite a large
+    partition again and again. It is one commit: an interrupted compaction changes nothing, and a stream
+    may go on appending meanwhile. Every new file gets a task of its own, however unequal the partitions.
     """
     version = table.version()
+    small = defaultdict(list)
+    for part in version.parts:
+        if part.size < part.files * target_file_bytes / 2:
+            small[part.partition].append(part)
+
     crowded, layout, tasks = [], [], 0
-    for partition, parts in parts_by_partition(version.parts).items():
+    for partition, parts in small.items():
         files = max(1, math.ceil(sum(part.size for part in parts) / target_file_bytes))
         if files < sum(part.files for part in parts):
             crowded += parts
-            layout += [F.lit(partition or ""), F.expr(f"named_struct('first', {tasks}, 'files', {files})")]
+            layout += [F.lit(partition or ""), F.expr(f"named_struct('first_task', {tasks}, 'files', {files})")]
             tasks += files
     if not crowded:
         return
+
     partition = F.col(table.partition_by).cast("string") if table.partition_by else F.lit("")
     place = F.create_map(*layout)[partition]
-    rows = table.scan(version, crowded).drop(COMMIT_NO).withColumn("row_no", F.monotonically_increasing_id())
-    task = place["first"] + F.pmod("row_no", place["files"])
-    table.rewrite(crowded, rows.repartitionById(tasks, task.cast("int")).drop("row_no"))
+    task = place["first_task"] + F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), place["files"])
+    rows = table.scan(version, crowded).withColumn("task", task)
+    table.rewrite(crowded, rows.repartitionById(tasks, "task").drop("task", COMMIT_NO))

@@ -83,11 +83,10 @@ class Accumulate:
 class KeyedTable(Table):
     """A table with a key and a rule for rows that share it.
 
-    Rewriting a large table for every small batch would not scale, and keys such as customer ids are
-    too scattered for a batch to touch only a few files. So a batch is merged only with the newest
-    parts: those below ``small_part_bytes`` and those that later parts have outgrown. Reading
-    finishes the merge. A small table is thus always one plain part, while a large one has
-    logarithmically many and rewrites each row logarithmically often.
+    Keys such as customer ids are too scattered for a batch to touch only a few files, and rewriting a
+    large table for every batch would not scale. So a merge writes just its changes, and reading
+    applies the rule. Beyond ``max_parts`` the newest parts are folded into one, together with any
+    older one that they have outgrown, so a row is rewritten only logarithmically often.
     """
 
     def __init__(
@@ -96,13 +95,13 @@ class KeyedTable(Table):
         folder: str,
         keys: Sequence[str],
         rule: MergeRule = Overwrite(),
-        small_part_bytes: int = 32 << 20,
+        max_parts: int = 8,
         **settings: Any,
     ):
         super().__init__(spark, folder, **settings)
         self.keys = list(keys)
         self._rule = rule
-        self._small_part_bytes = small_part_bytes
+        self._max_parts = max_parts
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.version()
@@ -115,17 +114,17 @@ class KeyedTable(Table):
 
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Merge rows into the table, all or nothing. No key may stand twice in ``changes``."""
+        if schema := self.version().schema:
+            changes = changes.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()})" for f in schema])
+        self.rewrite((), changes, batch)
         version = self.version()
-        if version.holds(batch):
-            return
-        if version.schema:
-            changes = changes.select([F.col(f.name).cast(f.dataType) for f in version.schema])
-        due = self._parts_to_rewrite(version.parts)
-        if due:
-            number = version.number + 1
-            rows = changes.withColumn(COMMIT_NO, F.lit(number)).unionByName(self.scan(version, due))
-            changes = self._merged(rows, [*_commits(due), number])
-        self.rewrite(due, changes, batch, based_on=version)
+        if len(version.parts) > self._max_parts:
+            self._fold(version, _outgrown(version.parts))
+
+    def consolidate(self) -> None:
+        """Fold the whole table into one plain Parquet folder, which reads without any merging."""
+        version = self.version()
+        self._fold(version, version.parts)
 
     def register(self, name: str, database_folder: str | None = None) -> None:
         """Make the table readable by SQL as ``database.table``, now and after each later merge."""
@@ -133,17 +132,16 @@ class KeyedTable(Table):
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]} {location}")
 
         def repoint(_: Batch | None = None) -> None:
+            # CREATE OR REPLACE would drop the view first, and a reader could find it missing.
             statement = "ALTER VIEW" if self.spark.catalog.tableExists(name) else "CREATE VIEW"
             self.spark.sql(f"{statement} {name} AS {self._view_text()}")
 
         repoint()
         self.after_commit(repoint)
 
-    def _parts_to_rewrite(self, parts: Sequence[Part]) -> Sequence[Part]:
-        for position, part in enumerate(parts):
-            if part.size <= max(self._small_part_bytes, sum(later.size for later in parts[position + 1 :])):
-                return parts[position:]
-        return []
+    def _fold(self, version: Version, parts: Sequence[Part]) -> None:
+        if len(parts) > 1:
+            self.rewrite(parts, self._merged(self.scan(version, parts), _commits(parts)), based_on=version)
 
     def _merged(self, rows: DataFrame, commits: Sequence[int]) -> DataFrame:
         columns = [name for name in rows.columns if name != COMMIT_NO]
@@ -165,5 +163,13 @@ class KeyedTable(Table):
         return f"SELECT {', '.join(columns)} FROM {rows}"
 
 
+def _outgrown(parts: Sequence[Part]) -> Sequence[Part]:
+    """The parts from the first one that is no larger than all later ones together."""
+    for position, part in enumerate(parts):
+        if part.size <= sum(later.size for later in parts[position + 1 :]):
+            return parts[position:]
+    return ()
+
+
 def _commits(parts: Sequence[Part]) -> list[int]:
     return [part.commit for part in parts]

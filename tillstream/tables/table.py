@@ -17,10 +17,10 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.files import Files
+from tillstream.session import literal_rows
 
 COMMIT_NO = "commit_no"
 _ADDED = "commit_kind=added"
@@ -67,7 +67,8 @@ class Table:
     """A table in ``folder``. Every write that names its ``batch`` takes effect only once.
 
     A part that this object rewrote and later replaced is removed after ``keep_replaced``, which
-    gives running queries time to finish. Appended rows and the parts of other runs are never removed.
+    gives running queries time to finish. Appended rows and the parts of other runs are never removed;
+    ``unused_paths`` lists them once they are replaced.
     """
 
     def __init__(
@@ -105,13 +106,13 @@ class Table:
         return self.version().number >= 0
 
     def holds(self, batch: Batch | None) -> bool:
-        return self.version().holds(batch)
+        return batch is not None and self.version().holds(batch)
 
     def path(self, part: Part) -> str:
         return f"{self._commit_folder(part.commit)}/{part.subfolder}"
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The table's rows as they are now; later commits do not change the result."""
+        """The table's rows as they are now, or at a ``version``. Later commits do not change the result."""
         return self.scan(version or self.version()).drop(COMMIT_NO)
 
     def scan(self, version: Version, parts: Sequence[Part] | None = None) -> DataFrame:
@@ -121,7 +122,7 @@ class Table:
         schema = StructType(list(version.schema)).add(COMMIT_NO, "long")
         paths = [self.path(part) for part in (version.parts if parts is None else parts)]
         if not paths:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+            return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).select(schema.names)
 
     def read_appends(self, **options: object) -> DataFrame:
@@ -130,12 +131,19 @@ class Table:
         reader = self.spark.readStream.schema(schema).options(basePath=self.folder, **options)
         return reader.parquet(f"{self.folder}/{COMMIT_NO}=*/{_ADDED}").select(schema.names)
 
+    def unused_paths(self) -> list[str]:
+        """The folders of replaced parts. They can go once no query or stream reads an earlier version."""
+        pattern = f"{self.folder}/{COMMIT_NO}=*/commit_kind=*" + (f"/{self.partition_by}=*" if self.partition_by else "")
+        stored = self._files.matching(pattern)
+        return sorted(set(stored) - {self.path(part) for part in self.version().parts})
+
     def create(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it exists."""
         if not self.exists():
             self._commit(rows, _ADDED, None, (), based_on=Version())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows. They may lack some of the table's fields or bring further ones, but not both."""
         self._commit(rows, _ADDED, batch, ())
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -165,15 +173,11 @@ class Table:
                 overtaken = based_on is not None and last.number != based_on.number
                 if overtaken or last.holds(batch) or not set(old) <= set(last.parts):
                     raise CommitConflict(f"{self.folder} was changed by another writer")
-                new = [replace(part, commit=last.number + 1) for part in written]
                 kept = sorted(set(last.parts) - set(old), key=lambda part: (part.commit, part.subfolder))
-                version = Version(
-                    last.number + 1,
-                    last.schema if kind == _ADDED and last.schema else rows.schema,
-                    kept + new,
-                    {**last.batches, batch.stream: batch.number} if batch else last.batches,
-                )
-                if self._publish(draft, version):
+                new = [replace(part, commit=last.number + 1) for part in written]
+                schema = _wider(last.schema, rows.schema) if kept else rows.schema
+                batches = {**last.batches, batch.stream: batch.number} if batch else last.batches
+                if self._publish(draft, Version(last.number + 1, schema, kept + new, batches)):
                     break
         except Exception:
             self._files.remove(draft)
@@ -218,3 +222,21 @@ class Table:
             else:
                 step //= 2
         return known
+
+
+def _wider(stored: StructType, offered: StructType) -> StructType:
+    """Of two schemas the one that has all fields of the other, so that it can read the files of both."""
+    if _leaves(offered) <= _leaves(stored):
+        return stored
+    if _leaves(stored) <= _leaves(offered):
+        return offered
+    raise ValueError(f"Rows of {offered.simpleString()} do not fit a table of {stored.simpleString()}")
+
+
+def _leaves(schema: StructType) -> set[str]:
+    found = set()
+    for member in schema:
+        kind = member.dataType
+        below = _leaves(kind) if isinstance(kind, StructType) else {kind.simpleString()}
+        found |= {f"{member.name}:{leaf}" for leaf in below}
+    return found

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,3 +44,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     A written table survives lost executors, and its size on disk lets Spark choose joins well.
     """
     return store(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for the several actions in the block. A lost executor's share is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
