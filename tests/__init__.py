@@ -1 +1 @@
-"""Tests of the library."""
+"""Tests of the library. All messages that they build are made up."""

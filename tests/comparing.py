@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -52,3 +53,12 @@ def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def rows_of(frame: DataFrame) -> Counter:
+    """A frame's rows as a multiset of tuples, with times as UTC instants."""
+    return Counter(tuple(row.values()) for row in frame.toArrow().to_pylist())
+
+
+def bag(*rows: tuple) -> Counter:
+    return Counter(rows)

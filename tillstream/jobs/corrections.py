@@ -13,7 +13,8 @@ from tillstream.operators.ranking import latest_per_key
 from tillstream.operators.versions import to_versions
 from tillstream.streaming.runner import Job
 from tillstream.streaming.sinks import append_batch, for_each_batch, merge_into
-from tillstream.tables.keyed import Accumulate, KeepLatest, KeyedTable
+from tillstream.tables.keyed import KeyedTable
+from tillstream.tables.rules import Accumulate, KeepLatest
 from tillstream.tables.table import Batch, Table
 from tillstream.workspace import cached
 

@@ -16,11 +16,13 @@ from tillstream.functions.clock import slot_start, utc_date
 from tillstream.messages import IDS, MESSAGE_KEY, each_message_once, readable
 from tillstream.operators.intervals import join_following, settle_unmatched, slot_width, slots_in_reach, total_ahead
 from tillstream.operators.lookup import join_lookup
+from tillstream.operators.multisets import repeat_rows, row_changes
 from tillstream.sources.territories import named_territories
-from tillstream.streaming.event_time import closed_slots, restore_copies, with_watermark
+from tillstream.streaming.event_time import closed_slots, with_watermark
 from tillstream.streaming.runner import Job
 from tillstream.streaming.sinks import append_to, merge_into
-from tillstream.tables.keyed import Accumulate, KeyedTable
+from tillstream.tables.keyed import KeyedTable
+from tillstream.tables.rules import Accumulate
 from tillstream.tables.table import Table
 
 FOLLOW_UP_WINDOW = timedelta(seconds=30)
@@ -73,6 +75,18 @@ def record_matches(
     return job.without_idle_batches() if how == "inner" else job
 
 
+def recover_matches(
+    purchases: DataFrame, views: DataFrame, territories: DataFrame, matches: Table, window: timedelta = FOLLOW_UP_WINDOW
+) -> None:
+    """Append the inner matches among archived messages that the stream gave up as late. A second call adds none.
+
+    While the stream is running, pass only messages that it is already past.
+    """
+    matched = match_views(purchases, views, keep=["state"], window=window)
+    complete = join_lookup(matched, territories.select("state", "territory"), "state").select(*_MATCH)
+    matches.append(repeat_rows(row_changes(matches.read(), complete), "change"))
+
+
 def record_verdicts(
     purchases: DataFrame, views: DataFrame, verdicts: Table, hot_customers: Mapping[int, int] | None = None
 ) -> Job:
@@ -150,7 +164,7 @@ def feed_reminders(purchases: DataFrame, views: DataFrame, feed: Table, delay: t
     bought = total_ahead("int(NOT is_view)", [*IDS, "slot"], delay)
 
     def unsettled_views(slots: DataFrame) -> DataFrame:
-        unsettled = restore_copies(slots.withColumn("bought", bought).where("is_view AND bought = 0"))
+        unsettled = repeat_rows(slots.withColumn("bought", bought).where("is_view AND bought = 0"), "copies")
         return unsettled.selectExpr(*MESSAGE_KEY, *IDS, "timestamp_micros(instant) AS view_time")
 
     events = _interleave(readable(purchases, *IDS), readable(views, *IDS), of_views=MESSAGE_KEY)

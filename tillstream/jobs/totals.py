@@ -14,7 +14,8 @@ from tillstream.operators.lookup import join_lookup
 from tillstream.sources.territories import or_no_territory, parse_uploads
 from tillstream.streaming.runner import Job
 from tillstream.streaming.sinks import append_numbered, merge_into
-from tillstream.tables.keyed import Accumulate, KeyedTable
+from tillstream.tables.keyed import KeyedTable
+from tillstream.tables.rules import Accumulate
 from tillstream.tables.table import Table
 
 # The heading under which dashboards show the sum.

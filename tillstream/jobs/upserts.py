@@ -13,7 +13,8 @@ from tillstream.messages import ENQUEUE_ORDER, IDS, readable
 from tillstream.operators.ranking import latest_per_key
 from tillstream.streaming.runner import Job
 from tillstream.streaming.sinks import append_batch, for_each_batch, merge_into
-from tillstream.tables.keyed import Accumulate, KeyedTable, Overwrite, UpdateOrInsert
+from tillstream.tables.keyed import KeyedTable
+from tillstream.tables.rules import Accumulate, Overwrite, UpdateOrInsert
 from tillstream.tables.table import Batch, Table
 from tillstream.workspace import cached
 

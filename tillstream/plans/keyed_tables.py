@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tillstream.jobs import corrections, upserts
 from tillstream.jobs.upserts import LAST_TRANSACTIONS, TRANSACTIONS
 from tillstream.messages import DELIVERY_ORDER, ENQUEUE_ORDER, IDS, TRANSACTION, decode_purchases, readable
+from tillstream.operators.multisets import row_changes
 from tillstream.plans.run import RUSH_PEAK, Run
+from tillstream.reports.transactions import corrected_times
 from tillstream.session import side_by_side
 from tillstream.streaming.faults import CrashDrill
 from tillstream.streaming.runner import stopping
@@ -41,6 +43,16 @@ def customer_last_transaction_upsert(spark: SparkSession, folder: str, **setting
     return readable(customers.read(), "customerid")
 
 
+def customer_last_transaction_forward_only(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
+    """Keep each customer's last purchase time in true order of arrival, never letting a late batch move it back."""
+    with Run(spark, folder, **settings) as run:
+        hub, customers = _prepare(
+            run, lambda run: run.replay(TRANSACTION, DELIVERY_ORDER), partial(_stored_customers, forward_only=True)
+        )
+        run.drain(upserts.upsert(decode_purchases(hub, ["customerid"]), customers=customers))
+    return readable(customers.read(), "customerid")
+
+
 def transaction_upsert(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Keep the table of transactions up to date, so that a resent id replaces its earlier values."""
     with Run(spark, folder, **settings) as run:
@@ -49,6 +61,18 @@ def transaction_upsert(spark: SparkSession, folder: str, **settings: Any) -> Dat
     return transactions.read()
 
 
+def transaction_change_feed(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
+    """The rows that merging the stream adds to the transaction table or takes from it, for copies kept elsewhere.
+
+    ``change`` is the number of copies added, and negative for the old values of an updated row.
+    """
+    with Run(spark, folder, **settings) as run:
+        purchases, transactions = _prepare(run, _purchases, _stored_transactions)
+        before = transactions.version()
+        run.drain(upserts.upsert(purchases, transactions=transactions))
+    return row_changes(transactions.read(before), transactions.read())
+
+
 def two_table_upsert(spark: SparkSession, folder: str, database: str = DATABASE, **settings: Any) -> DataFrame:
     """Merge each batch into both keyed tables, and read them back by their SQL names."""
     with Run(spark, folder, **settings) as run:
@@ -126,6 +150,17 @@ def transaction_history_upsert(spark: SparkSession, folder: str, **settings: Any
     return history.read()
 
 
+def keyed_tables_repair(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Merge into the customer table the times on which it disagrees with the transaction table.
+
+    A customer without any stored transaction keeps their time.
+    """
+    with Run(spark, folder, work_dir) as run:
+        customers = _stored_customers(run)
+        customers.merge(corrected_times(run.archive.table("stored_transactions"), customers.read()))
+    return readable(customers.read(), "customerid")
+
+
 def keyed_tables_sql_read(
     spark: SparkSession, folder: str, database: str = DATABASE, work_dir: str | None = None
 ) -> DataFrame:
@@ -193,8 +228,8 @@ def _purchases(run: Run) -> DataFrame:
     return decode_purchases(hub, _MERGED_FIELDS, schema)
 
 
-def _stored_customers(run: Run) -> KeyedTable:
-    table = upserts.customer_table(run.spark, run.folder(LAST_TRANSACTIONS))
+def _stored_customers(run: Run, forward_only: bool = False) -> KeyedTable:
+    table = upserts.customer_table(run.spark, run.folder(LAST_TRANSACTIONS), forward_only)
     table.create(run.archive.table("stored_last_transactions"))
     return table
 

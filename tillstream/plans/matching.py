@@ -31,7 +31,7 @@ logger = logging.getLogger(__name__)
 
 _JOIN_OF_KIND = {"inner": "inner", "outer": "left"}
 # Spark drops a late row by the watermark of two batches before, so fewer than this would never drop any.
-_BATCHES_TO_SHOW_LATENESS = 4
+_BATCHES_TO_SHOW_LATENESS = 3
 
 
 def views_after_purchase(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
@@ -68,14 +68,21 @@ def views_after_purchase_late_drop(spark: SparkSession, folder: str, **settings:
     How many were given up is logged, and recorded per batch in the run's ``progress`` folder.
     """
     with Run(spark, folder, **settings) as run, ProgressLog(spark, run.folder("progress")) as progress:
-        as_delivered = partial(run.replay_together, order=DELIVERY_ORDER, min_batches=_BATCHES_TO_SHOW_LATENESS)
-        (job,) = _match_jobs(run, as_delivered, ["inner"])
-        query = job.drain(run.checkpoint())
+        query = _match_as_delivered(run).drain(run.checkpoint())
     dropped = progress.read().where(F.col("job") == query.id).agg(F.sum("late_rows")).first()[0]
     logger.warning("The purchase-to-view match dropped %s rows as late", dropped)
     return run.table("inner").read()
 
 
+def views_after_purchase_late_repair(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
+    """Match in true order of arrival, then append from the archive the matches that lateness cost."""
+    with Run(spark, folder, **settings) as run:
+        run.drain(_match_as_delivered(run))
+    archive, matches = run.archive, run.table("inner")
+    follow_ups.recover_matches(archive.purchases(*IDS, "state"), archive.views(), archive.table("territories"), matches)
+    return matches.read()
+
+
 def views_after_purchase_restart(
     spark: SparkSession, folder: str, stop_at: datetime = RUSH_PEAK, **settings: Any
 ) -> DataFrame:
@@ -112,6 +119,11 @@ def views_without_purchase(spark: SparkSession, folder: str, **settings: Any) ->
     return feed.read()
 
 
+def _match_as_delivered(run: Run) -> Job:
+    as_delivered = partial(run.replay_together, order=DELIVERY_ORDER, min_batches=_BATCHES_TO_SHOW_LATENESS)
+    return _match_jobs(run, as_delivered, ["inner"])[0]
+
+
 def _match_jobs(run: Run, open_hubs: Callable[[], Sequence[DataFrame]], kinds: Sequence[str]) -> list[Job]:
     """One job per kind of match, ``inner`` or ``outer``, each writing to the run's table of that name."""
     (purchase_hub, view_hub), territories, hot_customers, schemas = side_by_side(

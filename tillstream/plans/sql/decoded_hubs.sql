@@ -69,6 +69,30 @@ merged_customers AS (
     FULL JOIN (SELECT customerid, max(enqueuedtime) AS streamed FROM purchase_rows GROUP BY ALL) USING (customerid)
     WHERE customerid IS NOT NULL
 ),
+validated_rows AS (
+    SELECT *,
+           CASE WHEN body IS NULL OR octet_length(body) = 0 THEN 'empty_body'
+                WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'malformed_json'
+                WHEN payload IS NULL THEN 'no_transaction'
+                WHEN transactionid IS NULL THEN 'bad_transactionid'
+                WHEN customerid IS NULL THEN 'bad_customerid'
+                WHEN itemid IS NULL THEN 'bad_itemid'
+                WHEN state IS NULL THEN 'bad_state'
+                WHEN totalsaleamount IS NULL THEN 'bad_amount'
+                ELSE 'accepted' END AS outcome
+    FROM purchase_rows
+),
+frontiers AS (
+    SELECT entity, deliveredtime,
+           max(max(enqueuedtime)) OVER (
+               PARTITION BY entity ORDER BY deliveredtime ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
+    FROM envelopes
+    GROUP BY entity, deliveredtime
+),
+arrivals AS (
+    SELECT *, greatest(epoch_us(frontier) - epoch_us(enqueuedtime), 0) AS lateness
+    FROM hub_messages JOIN frontiers USING (entity, deliveredtime)
+),
 named_territories AS (SELECT DISTINCT state, territory FROM territories WHERE territory IS NOT NULL),
 upload_lines AS (
     SELECT filename, nullif(fields.quoted_state || fields.state, '') AS state,

@@ -1,15 +1,5 @@
-WITH frontiers AS (
-    SELECT entity, deliveredtime,
-           max(max(enqueuedtime)) OVER (
-               PARTITION BY entity ORDER BY deliveredtime ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
-    FROM hub_messages
-    GROUP BY entity, deliveredtime
-)
 SELECT entity, partitionid, utc_date AS enqueued_date, count(*) AS messages,
        count(*) FILTER (lateness > 0) AS out_of_order, count(*) FILTER (lateness > 30000000) AS late,
        max(lateness) // 1000 AS max_lateness_ms
-FROM (
-    SELECT *, greatest(epoch_us(frontier) - epoch_us(enqueuedtime), 0) AS lateness
-    FROM hub_messages JOIN frontiers USING (entity, deliveredtime)
-)
+FROM arrivals
 GROUP BY ALL

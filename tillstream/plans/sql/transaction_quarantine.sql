@@ -1,11 +1 @@
-SELECT partitionid, sequencenumber, transactionid,
-       CASE WHEN body IS NULL OR octet_length(body) = 0 THEN 'empty_body'
-            WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'malformed_json'
-            WHEN payload IS NULL THEN 'no_transaction'
-            WHEN transactionid IS NULL THEN 'bad_transactionid'
-            WHEN customerid IS NULL THEN 'bad_customerid'
-            WHEN itemid IS NULL THEN 'bad_itemid'
-            WHEN state IS NULL THEN 'bad_state'
-            WHEN totalsaleamount IS NULL THEN 'bad_amount'
-            ELSE 'accepted' END AS outcome
-FROM purchase_rows
+SELECT partitionid, sequencenumber, transactionid, outcome FROM validated_rows

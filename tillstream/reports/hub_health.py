@@ -5,17 +5,20 @@ Each report takes the envelopes of any number of hubs, told apart by ``entity``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import micros, slot_start, utc_date, utc_hour
+from tillstream.functions.clock import SECOND, micros, slot_start, utc_date, utc_hour
 from tillstream.messages import MESSAGE_KEY, each_message_once
 from tillstream.operators.gaps import find_gaps
 from tillstream.operators.running import running_totals
 from tillstream.streaming.event_time import ALLOWED_LATENESS
 
+SWEEP_SECONDS = (0, 5, 30, 300, 3600, 14400)
+
 _DELIVERY_SLOT = timedelta(seconds=15)
 
 
@@ -51,7 +54,26 @@ def partition_lag(hubs: DataFrame) -> DataFrame:
 
 
 def late_messages(hubs: DataFrame, allowance: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """How far messages trail the newest one that their hub delivered before them, per partition and day."""
+    """How many messages are out of order or later than the allowance, per partition and day."""
+    days = _with_lateness(hubs).groupBy("entity", "partitionid", utc_date("enqueuedtime").alias("enqueued_date"))
+    return days.agg(
+        F.expr("count(*) AS messages"),
+        F.expr("count_if(lateness > 0) AS out_of_order"),
+        F.expr(f"count_if(lateness > {micros(allowance)}) AS late"),
+        F.expr("max(lateness) DIV 1000 AS max_lateness_ms"),
+    )
+
+
+def allowance_sweep(hubs: DataFrame, seconds: Sequence[int] = SWEEP_SECONDS) -> DataFrame:
+    """For each hub and each allowance, how many messages a watermark of that delay could give up."""
+    late = ", ".join(f"{allowed}, count_if(lateness > {micros(allowed * SECOND)})" for allowed in seconds)
+    totals = _with_lateness(hubs).groupBy("entity").agg(F.expr("count(*) AS messages"), F.expr(f"map({late}) AS late"))
+    per_allowance = totals.selectExpr("entity", "explode(late) AS (allowance_seconds, late)", "messages")
+    return per_allowance.selectExpr("*", "late / messages AS late_share")
+
+
+def _with_lateness(hubs: DataFrame) -> DataFrame:
+    """Each message with the microseconds by which it trails the newest that its hub delivered before it."""
     messages = each_message_once(hubs, "entity", "enqueuedtime", "deliveredtime")
     # Messages delivered at one instant are taken oldest first, so they cannot make each other late.
     arrivals = running_totals(
@@ -61,10 +83,4 @@ def late_messages(hubs: DataFrame, allowance: timedelta = ALLOWED_LATENESS) -> D
         order=["deliveredtime", "enqueuedtime"],
         aggregates={"frontier": F.max},
     )
-    lateness = F.col("frontier") - F.unix_micros("enqueuedtime")
-    return arrivals.groupBy("entity", "partitionid", utc_date("enqueuedtime").alias("enqueued_date")).agg(
-        F.count("*").alias("messages"),
-        F.count_if(lateness > 0).alias("out_of_order"),
-        F.count_if(lateness > micros(allowance)).alias("late"),
-        F.floor(F.max(lateness) / 1000).alias("max_lateness_ms"),
-    )
+    return arrivals.selectExpr("*", "frontier - unix_micros(enqueuedtime) AS lateness")

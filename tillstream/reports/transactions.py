@@ -45,3 +45,20 @@ def disagreements(transactions: DataFrame, last_transactions: DataFrame) -> Data
         """CASE WHEN recorded_time IS NULL THEN 'missing' WHEN expected_time IS NULL THEN 'orphan'
                 WHEN recorded_time < expected_time THEN 'behind' ELSE 'ahead' END AS finding""",
     )
+
+
+def corrected_times(transactions: DataFrame, last_transactions: DataFrame) -> DataFrame:
+    """The rows to merge into the customer table so that it agrees with the stored transactions."""
+    wrong = readable(disagreements(transactions, last_transactions), "expected_time")
+    return wrong.selectExpr("customerid", "expected_time AS last_transaction")
+
+
+def faults_by_publisher(validated: DataFrame) -> DataFrame:
+    """Per sender and ``outcome`` of validation: the messages, their share of the sender's, and when they came."""
+    messages = each_message_once(validated, "publisher", "outcome", "enqueuedtime")
+    outcomes = messages.groupBy("publisher", "outcome").agg(
+        F.count("*").alias("messages"),
+        F.min("enqueuedtime").alias("first_seen"),
+        F.max("enqueuedtime").alias("last_seen"),
+    )
+    return outcomes.selectExpr("*", "messages / sum(messages) OVER (PARTITION BY publisher) AS share")

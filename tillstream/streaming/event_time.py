@@ -15,8 +15,6 @@ ALLOWED_LATENESS = timedelta(seconds=30)
 # watermark past every open window, which would otherwise wait for ever.
 END_OF_STREAM = datetime(9000, 1, 1, tzinfo=UTC)
 
-_COPIES_PER_STEP = 1 << 16
-
 
 def with_watermark(messages: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """Let ``enqueuedtime`` drive the stream's clock, and drop the end-of-stream mark behind it.
@@ -45,10 +43,3 @@ def closed_slots(events: DataFrame, width: timedelta, overlap: timedelta, shared
     held = spans.groupBy("span", F.expr("unix_micros(enqueuedtime) AS instant"), *columns)
     released = held.agg(F.expr("count(*) AS copies"))
     return released.selectExpr("unix_micros(span.start) AS slot", "instant", *columns, "copies")
-
-
-def restore_copies(released: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times. Two steps keep the arrays small however many there are."""
-    steps = released.selectExpr("*", f"explode(sequence(copies, 1, -{_COPIES_PER_STEP})) AS remaining")
-    repeated = steps.selectExpr("*", f"explode(sequence(1, least(remaining, {_COPIES_PER_STEP}))) AS copy")
-    return repeated.drop("copies", "remaining", "copy")

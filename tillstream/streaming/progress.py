@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from tillstream.files import Files
+from tillstream.operators.ranking import latest_per_key
 
 BATCH_RECORD = (
     "job STRING, batch_no BIGINT, started_at TIMESTAMP, duration_ms BIGINT, input_rows BIGINT, "
-    "state_rows BIGINT, state_bytes BIGINT, late_rows BIGINT"
+    "state_rows BIGINT, state_bytes BIGINT, late_rows BIGINT, backlog_rows BIGINT"
 )
 _LAST_EVENTS_SECONDS = 60
 
@@ -41,11 +43,12 @@ class ProgressLog(StreamingQueryListener):
         # Events arrive in order but late: a query's end shows that all its batches are recorded.
         active = {query.runId for query in self._session.streams.active}
         with self._changed:
-            self._changed.wait_for(lambda: self._running <= active, _LAST_EVENTS_SECONDS)
+            ended = self._running - active
+            self._changed.wait_for(lambda: ended.isdisjoint(self._running), _LAST_EVENTS_SECONDS)
         self._session.streams.removeListener(self)
 
     def read(self) -> DataFrame:
-        return self._session.read.schema(BATCH_RECORD).json(self._folder)
+        return read_progress(self._session, self._folder)
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         with self._changed:
@@ -64,6 +67,7 @@ class ProgressLog(StreamingQueryListener):
             "state_rows": sum(state.numRowsTotal for state in progress.stateOperators),
             "state_bytes": sum(state.memoryUsedBytes for state in progress.stateOperators),
             "late_rows": sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+            "backlog_rows": offsets_behind(json.loads(progress.json)["sources"]),
         }
         self._files.write_text(f"{self._folder}/{uuid.uuid4().hex}.json", json.dumps(record))
 
@@ -73,33 +77,54 @@ class ProgressLog(StreamingQueryListener):
             self._changed.notify_all()
 
 
+def read_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """The batches that a ``ProgressLog`` has recorded."""
+    return spark.read.schema(BATCH_RECORD).json(folder).where("job IS NOT NULL")
+
+
+def offsets_behind(sources: Sequence[Mapping[str, Any]]) -> int | None:
+    """The messages that a batch left unread, if all its sources report offsets by topic and partition."""
+    behind = 0
+    for source in sources:
+        latest, read = source.get("latestOffset"), source.get("endOffset")
+        if not all(isinstance(ends, dict) and all(isinstance(e, dict) for e in ends.values()) for ends in (latest, read)):
+            return None
+        behind += sum(sum(topic.values()) for topic in latest.values())
+        behind -= sum(sum(topic.values()) for topic in read.values())
+    return behind
+
+
 def progress_report(
     batches: DataFrame,
-    offered: DataFrame,
+    offered: DataFrame | None = None,
     stalled_after: timedelta = timedelta(minutes=5),
     behind_after: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
     """Each recorded batch with its throughput, the backlog that it left and the job's ``status``.
 
-    ``offered`` gives for each ``job`` the number of ``messages`` that its sources have had. A job
-    with a backlog has ``stalled`` if no further batch finished within ``stalled_after``, is ``behind``
-    if at this speed it needs longer than ``behind_after``, and is otherwise ``catching_up``. One
-    without is ``caught_up``.
+    File sources report no backlog. For them ``offered`` gives the number of ``messages`` that each
+    ``job`` has had to read, and only those jobs are reported.
+
+    A job without a backlog is ``caught_up``. Any other has ``stalled`` if no further batch finished
+    within ``stalled_after``, is ``behind`` if at this speed it needs longer than ``behind_after``, and
+    is otherwise ``running``.
     """
     by_batch = Window.partitionBy("job").orderBy("batch_no")
+    if offered is not None:
+        unread = F.greatest(F.col("messages") - F.sum("input_rows").over(by_batch), F.lit(0))
+        batches = batches.join(offered, "job").withColumn("backlog_rows", unread).drop("messages")
     finished_ms = F.unix_millis("started_at") + F.col("duration_ms")
     next_finish_ms = F.coalesce(F.lead(finished_ms).over(by_batch), F.unix_millis(F.current_timestamp()))
-    measured = batches.join(offered, "job").withColumns(
-        {
-            "rows_per_second": F.col("input_rows") * 1000 / F.greatest("duration_ms", F.lit(1)),
-            "backlog_rows": F.greatest(F.col("messages") - F.sum("input_rows").over(by_batch), F.lit(0)),
-            "silent_seconds": (next_finish_ms - finished_ms) / 1000,
-        }
-    )
+    speed = F.expr("input_rows * 1000 / greatest(duration_ms, 1)")
     status = (
         F.when(F.col("backlog_rows") == 0, "caught_up")
-        .when(F.col("silent_seconds") > stalled_after.total_seconds(), "stalled")
-        .when(F.col("backlog_rows") > F.col("rows_per_second") * behind_after.total_seconds(), "behind")
-        .otherwise("catching_up")
+        .when((next_finish_ms - finished_ms) / 1000 > stalled_after.total_seconds(), "stalled")
+        .when(F.col("backlog_rows") > speed * behind_after.total_seconds(), "behind")
+        .otherwise("running")
     )
-    return measured.withColumn("status", status).drop("messages", "silent_seconds")
+    return batches.withColumns({"rows_per_second": speed, "status": status})
+
+
+def latest_status(report: DataFrame) -> DataFrame:
+    """Each job's row of a progress report for its last batch."""
+    return latest_per_key(report, ["job"], ["started_at", "batch_no"]).orderBy("job")

@@ -1,4 +1,4 @@
-"""Combining the small files that a streaming job leaves in an append-only table."""
+"""Combining the small files that a streaming job leaves in a table."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from tillstream.tables.keyed import KeyedTable
 from tillstream.tables.table import COMMIT_NO, Table
 
 TARGET_FILE_BYTES = 128 << 20
@@ -19,6 +20,9 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     partition again and again. It is one commit: an interrupted compaction changes nothing, and a stream
     may go on appending meanwhile. Every new file gets a task of its own, however unequal the partitions.
     """
+    if isinstance(table, KeyedTable):
+        table.consolidate()
+        return
     version = table.version()
     small = defaultdict(list)
     for part in version.parts:

@@ -2,84 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any, Protocol
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillstream.tables.rules import MergeRule, Overwrite
 from tillstream.tables.table import COMMIT_NO, Batch, Part, Table, Version
 
 
-class MergeRule(Protocol):
-    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], commits: Sequence[int]) -> str:
-        """SQL that merges the relation ``rows``, whose ``commit_no`` takes the rising ``commits``.
-
-        Rules are SQL so that a catalog view can state the same merge as a DataFrame.
-        """
-
-
-@dataclass(frozen=True)
-class Overwrite:
-    """Keep one row per key, with the values that were merged last."""
-
-    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], commits: Sequence[int]) -> str:
-        key = ", ".join(keys)
-        newest = ", ".join(f"max_by({name}, {COMMIT_NO}) AS {name}" for name in values)
-        return f"SELECT {key}, {newest} FROM {rows} GROUP BY {key}"
-
-
-@dataclass(frozen=True)
-class UpdateOrInsert:
-    """SQL's MERGE, for a table whose key nothing has enforced.
-
-    A change updates all columns of every stored row with its key, and is inserted if there is none.
-    A null key matches nothing. Such rows bypass the joins, where they would all meet in one task.
-    """
-
-    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], commits: Sequence[int]) -> str:
-        key, columns = ", ".join(keys), ", ".join([*keys, *values])
-        has_key = " AND ".join(f"{name} IS NOT NULL" for name in keys)
-        changes = f"SELECT * FROM {rows} WHERE {COMMIT_NO} > {commits[0]} AND {has_key}"
-        if len(commits) > 2:
-            changes = Overwrite().query(f"({changes})", keys, values, commits[1:])
-        updates = ", ".join(f"IF(changes.{keys[0]} IS NULL, stored.{v}, changes.{v}) AS {v}" for v in values)
-        return f"""
-            WITH stored AS (SELECT * FROM {rows} WHERE {COMMIT_NO} = {commits[0]} AND {has_key}),
-                 changes AS ({changes})
-            SELECT {key}, {updates} FROM stored LEFT JOIN changes USING ({key})
-            UNION ALL
-            SELECT {columns} FROM changes ANTI JOIN (SELECT DISTINCT {key} FROM stored) USING ({key})
-            UNION ALL
-            SELECT {columns} FROM {rows} WHERE NOT ({has_key})
-        """
-
-
-@dataclass(frozen=True)
-class KeepLatest:
-    """Keep each key's greatest row by ``order``, so that a late row never replaces a newer one."""
-
-    order: Sequence[str]
-
-    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], commits: Sequence[int]) -> str:
-        key = ", ".join(keys)
-        latest = f"max_by(struct({', '.join(values)}), struct({', '.join(self.order)}))"
-        return f"SELECT {key}, latest.* FROM (SELECT {key}, {latest} AS latest FROM {rows} GROUP BY {key})"
-
-
-@dataclass(frozen=True)
-class Accumulate:
-    """Combine stored and new values column by column, with ``sum``, ``min`` or ``max``."""
-
-    functions: Mapping[str, str]
-
-    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], commits: Sequence[int]) -> str:
-        key = ", ".join(keys)
-        combined = ", ".join(f"{self.functions[name]}({name}) AS {name}" for name in values)
-        return f"SELECT {key}, {combined} FROM {rows} GROUP BY {key}"
-
-
 class KeyedTable(Table):
     """A table with a key and a rule for rows that share it.
 
@@ -103,14 +34,18 @@ class KeyedTable(Table):
         self._rule = rule
         self._max_parts = max_parts
 
+    def layout(self) -> dict[str, Any]:
+        return {"keys": self.keys, "rule": self._rule.to_json()}
+
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.version()
-        return self._merged(self.scan(version), _commits(version.parts))
+        return self._merged(self.scan(version), version.parts)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, whose columns are all part of the key."""
         version = self.version()
-        return self._merged(self.scan(version).join(wanted, wanted.columns, "semi"), _commits(version.parts))
+        stored = self.scan(version)
+        return self._merged(stored.join(wanted, wanted.columns, "semi").select(stored.columns), version.parts)
 
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Merge rows into the table, all or nothing. No key may stand twice in ``changes``."""
@@ -141,35 +76,41 @@ class KeyedTable(Table):
 
     def _fold(self, version: Version, parts: Sequence[Part]) -> None:
         if len(parts) > 1:
-            self.rewrite(parts, self._merged(self.scan(version, parts), _commits(parts)), based_on=version)
+            self.rewrite(parts, self._merged(self.scan(version, parts), parts), based_on=version)
 
-    def _merged(self, rows: DataFrame, commits: Sequence[int]) -> DataFrame:
+    def _merged(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
         columns = [name for name in rows.columns if name != COMMIT_NO]
-        if len(commits) < 2:
+        if len(parts) < 2:
             return rows.select(columns)
-        return rows.sparkSession.sql(self._merge_text("{rows}", columns, commits), rows=rows)
+        return rows.sparkSession.sql(self._merge_text("{rows}", columns, parts), rows=rows)
 
     def _view_text(self) -> str:
         version = self.version()
         rows = " UNION ALL ".join(
             f"SELECT *, {part.commit} AS {COMMIT_NO} FROM parquet.`{self.path(part)}`" for part in version.parts
         )
-        return self._merge_text(f"({rows})", version.schema.names, _commits(version.parts))
+        return self._merge_text(f"({rows})", version.schema.names, version.parts)
 
-    def _merge_text(self, rows: str, columns: Sequence[str], commits: Sequence[int]) -> str:
-        if len(commits) > 1:
+    def _merge_text(self, rows: str, columns: Sequence[str], parts: Sequence[Part]) -> str:
+        if len(parts) > 1:
             values = [name for name in columns if name not in self.keys]
-            rows = f"({self._rule.query(rows, self.keys, values, commits)})"
+            rows = f"({self._rule.query(rows, self.keys, values, [part.commit for part in parts])})"
         return f"SELECT {', '.join(columns)} FROM {rows}"
 
 
+def open_table(spark: SparkSession, folder: str) -> Table:
+    """The table in a folder, keyed or not, laid out the way its writer left it."""
+    version = Table(spark, folder).version()
+    if version.schema is None:
+        raise FileNotFoundError(f"There is no table in {folder}")
+    if "keys" in version.layout:
+        return KeyedTable(spark, folder, version.layout["keys"], MergeRule.from_json(version.layout["rule"]))
+    return Table(spark, folder, **version.layout)
+
+
 def _outgrown(parts: Sequence[Part]) -> Sequence[Part]:
     """The parts from the first one that is no larger than all later ones together."""
     for position, part in enumerate(parts):
         if part.size <= sum(later.size for later in parts[position + 1 :]):
             return parts[position:]
     return ()
-
-
-def _commits(parts: Sequence[Part]) -> list[int]:
-    return [part.commit for part in parts]

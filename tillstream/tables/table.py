@@ -15,6 +15,7 @@ from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -58,6 +59,7 @@ class Version:
     schema: StructType | None = None
     parts: Sequence[Part] = ()
     batches: Mapping[str, int] = field(default_factory=dict)
+    layout: Mapping[str, Any] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
@@ -90,6 +92,10 @@ class Table:
         self._own_parts: set[Part] = set()
         self._replaced: deque[tuple[float, Part]] = deque()
 
+    def layout(self) -> dict[str, Any]:
+        """What a reader has to know besides the schema. It is stored with every commit and never changes."""
+        return {"partition_by": self.partition_by}
+
     def version(self, number: int | None = None) -> Version:
         """The newest version, or an earlier one."""
         known = self._newest
@@ -100,7 +106,7 @@ class Table:
             return known
         saved = json.loads(self._files.read_text(f"{self._commit_folder(number)}/_version.json"))
         parts = [Part(**part) for part in saved["parts"]]
-        return Version(number, StructType.fromJson(saved["schema"]), parts, saved["batches"])
+        return Version(number, StructType.fromJson(saved["schema"]), parts, saved["batches"], saved["layout"])
 
     def exists(self) -> bool:
         return self.version().number >= 0
@@ -119,6 +125,7 @@ class Table:
         """The rows stored in a version, or in some of its parts, each with its ``commit_no``."""
         if version.schema is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.folder}")
+        self._checked_layout(version)
         schema = StructType(list(version.schema)).add(COMMIT_NO, "long")
         paths = [self.path(part) for part in (version.parts if parts is None else parts)]
         if not paths:
@@ -133,8 +140,8 @@ class Table:
 
     def unused_paths(self) -> list[str]:
         """The folders of replaced parts. They can go once no query or stream reads an earlier version."""
-        pattern = f"{self.folder}/{COMMIT_NO}=*/commit_kind=*" + (f"/{self.partition_by}=*" if self.partition_by else "")
-        stored = self._files.matching(pattern)
+        pattern = f"{self.folder}/{COMMIT_NO}=*/commit_kind=*"
+        stored = self._files.matching(f"{pattern}/{self.partition_by}=*" if self.partition_by else pattern)
         return sorted(set(stored) - {self.path(part) for part in self.version().parts})
 
     def create(self, rows: DataFrame) -> None:
@@ -163,7 +170,9 @@ class Table:
     def _commit(
         self, rows: DataFrame, kind: str, batch: Batch | None, old: Sequence[Part], based_on: Version | None = None
     ) -> None:
-        if self.holds(batch):
+        last = self.version()
+        layout = self._checked_layout(last)
+        if last.holds(batch):
             return
         draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
         try:
@@ -177,7 +186,7 @@ class Table:
                 new = [replace(part, commit=last.number + 1) for part in written]
                 schema = _wider(last.schema, rows.schema) if kept else rows.schema
                 batches = {**last.batches, batch.stream: batch.number} if batch else last.batches
-                if self._publish(draft, Version(last.number + 1, schema, kept + new, batches)):
+                if self._publish(draft, Version(last.number + 1, schema, kept + new, batches, layout)):
                     break
         except Exception:
             self._files.remove(draft)
@@ -186,6 +195,12 @@ class Table:
             listener(batch)
         self._retire(old, new if kind == _REWRITTEN else ())
 
+    def _checked_layout(self, version: Version) -> dict[str, Any]:
+        layout = json.loads(json.dumps(self.layout()))
+        if version.layout and version.layout != layout:
+            raise ValueError(f"{self.folder} is laid out as {version.layout}, not as {layout}")
+        return layout
+
     def _write(self, rows: DataFrame, draft: str, kind: str) -> list[Part]:
         rows.write.options(**self._write_options).parquet(f"{draft}/{kind}", partitionBy=self.partition_by)
         partitions = {kind: None}
@@ -194,8 +209,7 @@ class Table:
         return [Part(-1, sub, value, *self._files.usage(f"{draft}/{sub}")) for sub, value in partitions.items()]
 
     def _publish(self, draft: str, version: Version) -> bool:
-        parts = [asdict(part) for part in version.parts]
-        saved = {"schema": version.schema.jsonValue(), "parts": parts, "batches": version.batches}
+        saved = {**asdict(version), "schema": version.schema.jsonValue()}
         self._files.write_text(f"{draft}/_version.json", json.dumps(saved))
         if self._files.publish(draft, self._commit_folder(version.number)):
             self._newest = version
