@@ -2,7 +2,7 @@
 
 A body is meant to be one JSON document whose fields sit in an object named after the hub's entity.
 A field that is missing or of the wrong kind becomes null while the others stand, a malformed body
-makes all of them null, and the row itself always stays.
+makes all of them null, and the row itself always stays. A field given twice counts by its last value.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StructField, StructType, VariantType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"
 
 
 def body_text() -> Column:
@@ -23,11 +23,13 @@ def body_text() -> Column:
 
 def with_document(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add the parsed column ``text`` as the struct ``data``, null unless the text is one JSON object."""
-    frame = StructType([StructField("document", schema), StructField("complete", BooleanType())])
+    # The parser skips a mistyped value, which would leave an earlier one of the same name standing.
+    # The few documents that have one are parsed again, more slowly, with their numbers as variants.
+    exact = f"transform(array({_parsed(text, _loosened(schema))}), again -> {_tightened('again.document', schema)})[0]"
+    document = f"CASE WHEN once.complete IS NULL THEN NULL WHEN once.flawed IS NULL THEN once.document ELSE {exact} END"
     # As a generator's output the document is parsed once. As a plain column it would be parsed
     # again by every filter that the optimizer pushes towards the source.
-    parsed = rows.withColumn("data", F.explode(F.array(F.from_json(_framed(text), frame, _STRICT))))
-    return parsed.withColumn("data", F.expr("IF(data.complete, data.document, NULL)"))
+    return rows.selectExpr("*", f"explode(transform(array({_parsed(text, schema)}), once -> {document})) AS data")
 
 
 def decode(messages: DataFrame, entity: str, schema: StructType, fields: Sequence[str] = ()) -> DataFrame:
@@ -44,13 +46,38 @@ def decode(messages: DataFrame, entity: str, schema: StructType, fields: Sequenc
 
 def is_json_object(text: str) -> Column:
     """Whether the column ``text`` holds exactly one well-formed JSON object."""
-    frame = F.from_json(_framed(text), "complete BOOLEAN", _STRICT)
-    return F.col(text).cast("string").rlike(r"^[ \t\r\n]*\{") & frame["complete"].isNotNull()
+    opens_object = rf"string({text}) RLIKE r'^[ \t\r\n]*\{{'"
+    return F.expr(f"{opens_object} AND from_json({_framed(text)}, 'complete BOOLEAN', {_STRICT}).complete IS NOT NULL")
 
 
-def _framed(text: str) -> Column:
+def _parsed(text: str, schema: DataType) -> str:
+    frame = StructType().add("document", schema).add("complete", "boolean").add("flawed", "string")
+    literal = frame.json().replace("\\", "\\\\").replace("'", "\\'")
+    return f"from_json({_framed(text)}, '{literal}', {_STRICT})"
+
+
+def _framed(text: str) -> str:
     """The text inside an object whose last member is reached only if nothing trails the text.
 
     Left to itself, ``from_json`` stops reading after the first value.
     """
-    return F.expr(f"""concat('{{"document":', string(`{text}`), ',"complete":true}}')""")
+    return f"""concat('{{"document":', string({text}), ',"complete":true}}')"""
+
+
+def _loosened(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(member.name, _loosened(member.dataType)) for member in kind])
+    return VariantType() if isinstance(kind, LongType | DoubleType) else kind
+
+
+def _tightened(value: str, kind: DataType) -> str:
+    """SQL that gives a loosely parsed value its real type, with null for whatever is no such number."""
+    if isinstance(kind, StructType):
+        names = ["`" + member.name.replace("`", "``") + "`" for member in kind]
+        members = (f"{_tightened(f'{value}.{name}', member.dataType)} AS {name}" for name, member in zip(names, kind))
+        return f"IF({value} IS NULL, NULL, struct({', '.join(members)}))"
+    if isinstance(kind, LongType):
+        return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS BIGINT), NULL)"
+    if isinstance(kind, DoubleType):
+        return f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS DOUBLE))"
+    return value

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.messages import ENQUEUE_ORDER, TRANSACTION_VALUES, readable
+from tillstream.operators.lookup import per_key
 from tillstream.operators.ranking import latest_per_key
 from tillstream.operators.versions import to_versions
 from tillstream.streaming.runner import Job
@@ -79,7 +80,7 @@ def keep_history(purchases: DataFrame, journal: Table, history: KeyedTable) -> J
     def apply(frame: DataFrame, batch: Batch) -> None:
         with cached(frame.distinct()) as arrived:
             append_batch(journal, arrived, batch)
-            affected = journal.read().join(arrived.select("transactionid").distinct(), "transactionid", "semi")
+            affected = journal.read().join(per_key(arrived, ["transactionid"]), "transactionid", "semi")
             history.merge(to_versions(affected, "transactionid", ENQUEUE_ORDER, TRANSACTION_VALUES), batch)
 
     return for_each_batch(_identified(purchases), apply)

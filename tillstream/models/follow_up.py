@@ -2,52 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstream.jobs.follow_ups import FOLLOW_UP_WINDOW, count_following_views
-from tillstream.messages import MESSAGE_KEY, readable
-from tillstream.workspace import cached
+from tillstream.messages import IDS, MESSAGE_KEY, readable
 
 # Publishers are named like web-03 or till-07, and people browse far less at a till than in the app.
-_FEATURES = {"channel": "coalesce(split_part(publisher, '-', 1), '')", "item": "CAST(itemid AS STRING)"}
-# Hashing keeps the model this size however many items there are, and gives unseen values a place.
-_HASHED_FEATURES = 1 << 17
-# A Gaussian prior of this precision keeps rarely sold items near the average.
+_FEATURES = {
+    "channel": "coalesce(split_part(publisher, '-', 1), '')",
+    "item": "string(itemid)",
+    "customer": "string(customerid)",
+}
+# Hashing keeps the model within this size however many ids there are, and gives unseen ones a place.
+_MOST_WEIGHTS = 1 << 18
+_WEIGHTS_PER_VALUE = 4
+# A Gaussian prior of this precision keeps rare items and customers near the average.
 _PRIOR_PRECISION = 6.0
 
 
 def label_purchases(purchases: DataFrame, views: DataFrame) -> DataFrame:
     """Each purchase message with both ids, and whether a view ``followed`` it."""
     counted = count_following_views(purchases, views, {"views": FOLLOW_UP_WINDOW}, keep=["publisher"])
-    return counted.withColumn("followed", F.col("views") > 0).drop("views")
+    return counted.selectExpr("* EXCEPT (views)", "views > 0 AS followed")
 
 
 def train(labelled: DataFrame, folder: str) -> None:
-    """Fit a logistic regression on channel and item, and save it in a new folder."""
+    """Fit a logistic regression on channel, item and customer, and save it in a new folder."""
+    variety = " + ".join(f"approx_count_distinct({value})" for value in _FEATURES.values())
+    purchases, values = labelled.selectExpr("count(*)", variety).first()
     # One imaginary purchase of each outcome keeps the model defined when all real ones agree.
     prior = labelled.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS followed")
-    examples = _with_features(labelled).unionByName(prior, allowMissingColumns=True)
-    cells = examples.groupBy(*_FEATURES, F.col("followed").cast("double").alias("label")).count()
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
-    with cached(cells):
-        size = cells.agg(F.sum("count")).first()[0]
-        regression = LogisticRegression(
-            weightCol="count", regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=30, tol=1e-4
-        )
-        PipelineModel([hasher, regression.fit(hasher.transform(cells))]).save(folder)
+    examples = labelled.unionByName(prior, allowMissingColumns=True).selectExpr("*", "double(followed) AS label")
+    weights = min(_MOST_WEIGHTS, _WEIGHTS_PER_VALUE * (values + 1))
+    regression = LogisticRegression(
+        regParam=_PRIOR_PRECISION / (purchases + 2), standardization=False, maxIter=20, tol=1e-3
+    )
+    regression.fit(_with_features(examples, weights)).save(folder)
 
 
 def score(purchases: DataFrame, folder: str) -> DataFrame:
     """The saved model's ``probability`` for each purchase with both ids, in a table or a stream."""
-    rows = _with_features(readable(purchases, "customerid", "itemid"))
-    scored = PipelineModel.load(folder).transform(rows)
+    model = LogisticRegressionModel.load(folder)
+    scored = model.transform(_with_features(readable(purchases, *IDS), model.numFeatures))
     return scored.select(*MESSAGE_KEY, vector_to_array("probability")[1].alias("probability"))
 
 
-def _with_features(purchases: DataFrame) -> DataFrame:
-    return purchases.withColumns({name: F.expr(expression) for name, expression in _FEATURES.items()})
+def _with_features(purchases: DataFrame, weights: int) -> DataFrame:
+    named = purchases.selectExpr("*", *[f"{value} AS {name}" for name, value in _FEATURES.items()])
+    return FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=weights).transform(named)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.lookup import per_key
 from tillstream.workspace import materialize
 
 LARGE_BASKET = 32
@@ -17,10 +18,9 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, large_basket: int =
     ``members`` holds distinct rows of ``basket`` and ``item``. Only frequent items are paired and
     only frequent pairs are extended, each from its rarer item, which has the fewer partners.
     """
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    members = members.join(frequencies.where(F.col("frequency") >= min_baskets), "item")
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(members.join(sizes, "basket"), "basket-members")
+    frequencies = _frequent(members, ["item"], min_baskets).withColumnRenamed("baskets", "frequency")
+    sizes = per_key(members, ["basket"], "count(*) AS size").where("size > 1")
+    members = materialize(members.join(sizes, "basket").join(frequencies, "item"), "basket-members")
 
     sightings = materialize(_pair_sightings(members, min_baskets, large_basket), "basket-pairs")
     pairs = _frequent(sightings, ["rarer", "other"], min_baskets)
@@ -60,5 +60,4 @@ def _pairs_within_baskets(members: DataFrame) -> DataFrame:
 
 
 def _frequent(sightings: DataFrame, items: list[str], min_baskets: int) -> DataFrame:
-    counted = sightings.groupBy(*items).agg(F.count("*").alias("baskets"))
-    return counted.where(F.col("baskets") >= min_baskets)
+    return per_key(sightings, items, "count(*) AS baskets").where(f"baskets >= {min_baskets}")

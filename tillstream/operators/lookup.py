@@ -1,7 +1,9 @@
-"""Joining many rows, or a stream, to a stored lookup table."""
+"""Joining many rows, or a stream, to a table with few rows per key."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,16 @@ def join_lookup(
     return salted.join(copies, [on, "salt"], how).drop("salt")
 
 
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """One row per key with the SQL ``aggregates``, for joining back to rows among which a key is hot.
+
+    Spark splits a hot key only in a join that shuffles both its sides, and a plain aggregate by the
+    join's key needs no shuffle. Grouping by the key's hash as well makes it need one.
+    """
+    groups = rows.groupBy(*keys, F.hash(*keys).alias("key_hash"))
+    return groups.agg(F.lit(0).alias("nothing"), *map(F.expr, aggregates)).drop("key_hash", "nothing")
+
+
 def _stored_bytes(table: DataFrame, up_to: int) -> int | None:
     """The size of a table's files, counted no further than just past ``up_to``. None if it has no files."""
     paths, size = table.inputFiles(), 0

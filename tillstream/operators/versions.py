@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import SECOND, slot_start
+from tillstream.functions.clock import MINUTE, slot_start
 
 
 def to_versions(messages: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -16,11 +16,13 @@ def to_versions(messages: DataFrame, key: str, order: Sequence[str], values: Seq
     ``order`` starts with the message's time. Versions are numbered from 1 in ``version_no`` and last
     from ``valid_from`` to ``valid_to``, which is null for the current one.
 
-    Runs are found within each second of a key and then stitched together from one summary per
-    second, so even a key that is sent without pause never lands in one task.
+    Runs are found within each minute of a key and then stitched together from one summary per
+    minute, so even a key that is sent without pause never lands in one task.
     """
     time = order[0]
-    slotted = messages.withColumns({"content": F.struct(*values), "slot": slot_start(time, SECOND)})
+    slotted = messages.withColumns({"content": F.struct(*values), "slot": slot_start(time, MINUTE)})
+    # Rows that come partitioned by key alone would satisfy the windows, and so would stay in one task.
+    slotted = slotted.select(key, "slot", *order, "content").repartition(key, "slot")
     in_slot = f"OVER (PARTITION BY {key}, slot ORDER BY {', '.join(order)})"
     changes = slotted.selectExpr("*", f"content IS DISTINCT FROM lag(content) {in_slot} AS changed")
     runs = changes.where("changed").selectExpr(

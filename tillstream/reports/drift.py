@@ -12,18 +12,20 @@ from pyspark.sql.types import MapType, StringType, VariantType
 from tillstream.functions.payload import with_document
 from tillstream.messages import each_message_once, record
 
-# A JSON value's first character tells its type.
+# The first three letters of a variant's type tell its JSON type.
 _MEMBERS = """
-    transform(map_entries(members), member -> named_struct(
-        'field_name', member.key,
-        'json_type', CASE left(to_json(member.value), 1)
-            WHEN '"' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
-            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
-            ELSE 'number' END))
+    zip_with(shape.names, shape.types, (name, type) -> named_struct(
+        'field_name', name,
+        'json_type', CASE type WHEN 'STR' THEN 'string' WHEN 'OBJ' THEN 'object' WHEN 'ARR' THEN 'array'
+                               WHEN 'BOO' THEN 'boolean' WHEN 'VOI' THEN 'null' ELSE 'number' END))
+"""
+_SHAPE = """
+    named_struct('names', map_keys(members),
+                 'types', transform(map_values(members), value -> left(schema_of_variant(value), 3)))
 """
 _LAST_OF_EACH_NAME = """
-    filter(shape, (member, place) ->
-        size(shape) - array_position(reverse(shape.field_name), member.field_name) = place)
+    filter(members, (member, place) ->
+        size(members) - array_position(reverse(members.field_name), member.field_name) = place)
 """
 
 
@@ -39,12 +41,12 @@ def _drift(entity: str, hub: DataFrame, samples: DataFrame) -> DataFrame:
         F.count("*").alias("messages"), F.min("enqueuedtime").alias("first"), F.max("enqueuedtime").alias("last")
     )
     seen = (
-        shapes.selectExpr("*", f"inline({_LAST_OF_EACH_NAME})")
+        _one_row_per_member(shapes)
         .groupBy("field_name", "json_type")
         .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )
     sample = _with_shape(samples.where(F.col("entity") == entity), "sampletext", entity)
-    known = sample.selectExpr(f"inline({_LAST_OF_EACH_NAME})", "true AS in_sample")
+    known = _one_row_per_member(sample).selectExpr("field_name", "json_type", "true AS in_sample")
     compared = seen.join(known, ["field_name", "json_type"], "left").fillna({"in_sample": False})
     return compared.select(F.lit(entity).alias("entity"), "*")
 
@@ -52,4 +54,8 @@ def _drift(entity: str, hub: DataFrame, samples: DataFrame) -> DataFrame:
 def _with_shape(rows: DataFrame, text: str, entity: str) -> DataFrame:
     """Add ``shape``, the names and types of the entity's members in the order of the text."""
     parsed = with_document(rows, text, record(**{entity: MapType(StringType(), VariantType())}))
-    return parsed.withColumn("members", F.col("data")[entity]).withColumn("shape", F.expr(_MEMBERS))
+    return parsed.withColumn("members", F.col("data")[entity]).withColumn("shape", F.expr(_SHAPE))
+
+
+def _one_row_per_member(shaped: DataFrame) -> DataFrame:
+    return shaped.withColumn("members", F.expr(_MEMBERS)).selectExpr("*", f"inline({_LAST_OF_EACH_NAME})")

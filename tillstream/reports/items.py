@@ -10,6 +10,7 @@ from tillstream.jobs.follow_ups import match_views
 from tillstream.messages import IDS, each_message_once, readable
 from tillstream.operators.graph import connected_components, page_rank
 from tillstream.operators.itemsets import frequent_itemsets
+from tillstream.operators.lookup import per_key
 from tillstream.operators.ranking import top_per_group
 from tillstream.session import side_by_side
 from tillstream.workspace import materialize
@@ -48,7 +49,7 @@ def group_items(purchases: DataFrame, views: DataFrame, min_customers: int = 2)
     links = match_views(purchases, views).groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
     links = links.agg(F.count_distinct("customerid").alias("customers"))
     components = connected_components(links.where(F.col("customers") >= min_customers))
-    families = components.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    families = per_key(components, ["component"], "min(node) AS least", "count(*) AS size")
     linked = components.join(families, "component").withColumnRenamed("node", "itemid")
     items = purchases.select("itemid").union(views.select("itemid")).distinct()
     return items.join(linked, "itemid", "left").selectExpr(

@@ -26,7 +26,9 @@ _DEFAULTS = {
 def build_session(
     name: str = "tillstream", master: str | None = None, settings: Mapping[str, Any] | None = None
 ) -> SparkSession:
-    """Return a session in UTC. Leave ``master`` unset under ``spark-submit``."""
+    """The active session as it is, or else a new one in UTC. Leave ``master`` unset under ``spark-submit``."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -14,6 +14,11 @@ from tillstream.files import Files
 from tillstream.session import default_settings, runs_on_one_machine, total_cores
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+# State on local disk can outgrow an executor's heap, and only its changes are uploaded.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _FEWEST_CLUSTER_PARTITIONS = 200
 _starting = threading.Lock()
 
@@ -88,9 +93,7 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     if not runs_on_one_machine(spark):
-        # State on local disk can outgrow an executor's heap, and only its changes are uploaded.
-        settings["spark.sql.streaming.stateStore.providerClass"] = f"{_STREAMING}.state.RocksDBStateStoreProvider"
-        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+        settings |= CLUSTER_SETTINGS
     if Files(spark, checkpoint).absolute(checkpoint).startswith("file:"):
         # On a mounted file system the default manager starts several processes for each rename.
         settings["spark.sql.streaming.checkpointFileManagerClass"] = (

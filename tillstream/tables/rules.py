@@ -34,8 +34,7 @@ class Overwrite(MergeRule):
 
     def query(self, rows: str, keys: Sequence[str], values: Sequence[str], commits: Sequence[int]) -> str:
         key = ", ".join(keys)
-        newest = ", ".join(f"max_by({name}, {COMMIT_NO}) AS {name}" for name in values)
-        return f"SELECT {key}, {newest} FROM {rows} GROUP BY {key}"
+        return f"SELECT {key}, {_newest(values)} FROM {rows} GROUP BY {key}"
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,8 @@ class UpdateOrInsert(MergeRule):
         has_key = " AND ".join(f"{name} IS NOT NULL" for name in keys)
         changes = f"SELECT * FROM {rows} WHERE {COMMIT_NO} > {commits[0]} AND {has_key}"
         if len(commits) > 2:
-            changes = Overwrite().query(f"({changes})", keys, values, commits[1:])
+            # With the hash in the grouping the join shuffles both sides, and so can split a much stored key.
+            changes = f"SELECT {key}, {_newest(values)} FROM ({changes}) GROUP BY {key}, hash({key})"
         updates = ", ".join(f"IF(changes.{keys[0]} IS NULL, stored.{v}, changes.{v}) AS {v}" for v in values)
         return f"""
             WITH stored AS (SELECT * FROM {rows} WHERE {COMMIT_NO} = {commits[0]} AND {has_key}),
@@ -86,3 +86,7 @@ class Accumulate(MergeRule):
         key = ", ".join(keys)
         combined = ", ".join(f"{self.functions[name]}({name}) AS {name}" for name in values)
         return f"SELECT {key}, {combined} FROM {rows} GROUP BY {key}"
+
+
+def _newest(values: Sequence[str]) -> str:
+    return ", ".join(f"max_by({name}, {COMMIT_NO}) AS {name}" for name in values)
