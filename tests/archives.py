@@ -25,7 +25,7 @@ _SPELLS = [
     datetime(2024, 11, 4, 23, 55, tzinfo=UTC),
     datetime(2024, 11, 6, 12, 0, tzinfo=UTC),
 ]
-_BROKEN_BODIES = [None, b"", b"  ", b"ping", b"[1]", b"7", b'{"transaction":{"itemid":1', b'{"transaction":null}', b"{}"]
+_BROKEN = [None, b"", b"  ", b"ping", b"[1]", b"7", b'{"transaction":{"itemid":1', b'{"transaction":null}', b"{}"]
 _STATES = ["CA", "CA", "CA", "NY", "NY", "MO", "NV", "ca", "CA ", "", "ZZ", "Ñ|\"", None]
 _TERRITORIES = [
     ("CA", "West"),
@@ -39,7 +39,7 @@ _TERRITORIES = [
     ("", "Blank"),
     ("Ñ|\"", "Señal"),
 ]
-_TERRITORIES_WITH_GAPS = [("CA", "West"), ("CA", None), ("ny", "East"), ("MO", "No Territory"), ("NV", None), (None, "X")]
+_WITH_GAPS = [("CA", "West"), ("CA", None), ("ny", "East"), ("MO", "No Territory"), ("NV", None), (None, "X")]
 _UPLOADS = [
     ("a.txt", _SPELLS[0] + timedelta(minutes=5), 'state|territory\nCA|West\n\n   \nNY|"East|North"|x\nNV|\nMO'),
     ("b.txt", _SPELLS[3], "state|territory\r\nCA|Lost to the tie\r\n"),
@@ -63,7 +63,7 @@ def write_awkward_archive(folder: Path, seed: int = 0, purchases: int = 500, vie
         "stored_transactions": stored + stored[:5],
         "stored_last_transactions": [(customer, chance.choice(stored_times)) for customer in customers],
         "territories": _TERRITORIES,
-        "territories_with_gaps": _TERRITORIES_WITH_GAPS,
+        "territories_with_gaps": _WITH_GAPS,
         "territory_files": _UPLOADS,
         "message_samples": [(entity, json.dumps({entity: fields}, indent=2)) for entity, fields in _SAMPLES.items()],
     }
@@ -80,7 +80,7 @@ def _id(chance: random.Random, variety: int) -> int | None:
 
 def _body(chance: random.Random, entity: str) -> bytes | None:
     if chance.random() < 0.06:
-        return chance.choice(_BROKEN_BODIES)
+        return chance.choice(_BROKEN)
     fields = {"customerid": _id(chance, 40), "itemid": _id(chance, 12)}
     if entity == "transaction":
         amount = chance.choice([12.5, 12.5, 3, 0, -4.25, 1250.0, None])

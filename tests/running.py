@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -10,17 +9,15 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from tillstream.plans.catalog import QUERIES
+from tillstream.plans.catalog import QUERIES, settings_of
 
 # Cuts the awkward archive into several batches, some of them in the middle of a tie.
 SMALL_CAP = 300
 
 
 def run_query(spark: SparkSession, name: str, folder: str, cap: int | None = None) -> pa.Table:
-    parameters = inspect.signature(QUERIES[name]).parameters
-    settings = {"max_events_per_trigger": cap} if "settings" in parameters else {}
-    if "database" in parameters:
-        settings["database"] = f"shop_{uuid.uuid4().hex}"
+    offered = {"max_events_per_trigger": cap, "database": f"shop_{uuid.uuid4().hex}"}
+    settings = {key: value for key, value in offered.items() if key in settings_of(QUERIES[name])}
     return QUERIES[name](spark, folder, **settings).toArrow()
 
 

@@ -43,7 +43,7 @@ def test_every_kind_of_job_runs_from_a_settings_file(spark, archives, purchase_h
         tables += [path for name, path in settings.items() if name not in (*given, "model")]
         sections.append(job_section(kind, kind, tmp_path, **settings))
         if kind in training:
-            main(["query", training[kind], archives["awkward"], "--work-dir", str(tmp_path / kind)])
+            main(["query", training[kind], archives["awkward"], "--set", f"work_dir={tmp_path / kind}"])
     (tmp_path / "store.toml").write_text("\n".join(sections))
 
     main(["run", str(tmp_path / "store.toml"), "--until-drained"])
@@ -79,7 +79,7 @@ def test_a_query_is_listed_and_stores_its_result(spark, data_dir, tmp_path, caps
     main([*query, "--output", str(tmp_path / "result")])
     assert "finding" in spark.read.parquet(str(tmp_path / "result")).columns
     with pytest.raises(SystemExit):
-        main([*query, "--max-events-per-trigger", "5"])
+        main([*query, "--set", "max_events_per_trigger=5"])
 
 
 def test_the_example_settings_are_valid():

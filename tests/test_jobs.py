@@ -168,7 +168,7 @@ def test_both_tables_take_each_batch_once_despite_crashes(
     assert rows_of(transactions.read()) == bag((1, 1, 2, at(50)), (2, 1, None, at(20)), *[(None, 1, 1, at(9))] * 2)
 
 
-def test_a_correction_is_booked_once_even_if_the_job_crashes_between_its_tables(spark, purchase_hub, tmp_path, checkpoint):
+def test_a_correction_is_booked_once_despite_a_crash_between_the_tables(spark, purchase_hub, tmp_path, checkpoint):
     current = corrections.current_transactions_table(spark, str(tmp_path / "current"))
     ledger = corrections.state_ledger_table(spark, str(tmp_path / "ledger"))
     purchase_hub.send(purchase(10, id=1, amount=1e15), purchase(10, id=2, amount=0.1), purchase(10, id=3, state="TX"))

@@ -53,7 +53,8 @@ def test_interval_join_finds_exactly_the_pairs_in_reach(spark, chance, how, hot_
 @pytest.mark.parametrize(("broadcast_bytes", "way"), [(1 << 20, "broadcast"), (400, "salt"), (1, None)])
 def test_lookup_join_gives_the_same_rows_whichever_way_it_goes(spark, chance, how, broadcast_bytes, way):
     rows = literal_rows(spark, [(chance.choice([0, 0, 1, 2, None]), n % 9) for n in range(200)], "k BIGINT, n BIGINT")
-    lookup = materialize(literal_rows(spark, [(0, "a"), (0, "a"), (1, None), (None, "z")], "k BIGINT, v STRING"), "test")
+    entries = [(0, "a"), (0, "a"), (1, None), (None, "z")]
+    lookup = materialize(literal_rows(spark, entries, "k BIGINT, v STRING"), "test")
     joined = join_lookup(rows, lookup, "k", how, broadcast_bytes)
     assert rows_of(joined) == rows_of(rows.join(lookup, "k", how))
     plan = joined._jdf.queryExecution().analyzed().toString()

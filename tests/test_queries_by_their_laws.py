@@ -208,7 +208,9 @@ def test_sale_amount_outliers(rows, truth):
     columns = (*KEY, "itemid", "totalsaleamount")
     assert multiset(rows, *columns) == multiset(truth(f"{sales} AND NOT {TRAINING}"), *columns)
     assert all(0 < row["usual_amount"] < math.inf and row["flagged"] is not None for row in rows)
-    medians = truth(f"SELECT itemid, median(totalsaleamount) AS usual {sales} AND {TRAINING} GROUP BY 1 HAVING count(*) > 9")
+    medians = truth(
+        f"SELECT itemid, median(totalsaleamount) AS usual {sales} AND {TRAINING} GROUP BY 1 HAVING count(*) >= 10"
+    )
     known = pd.DataFrame(rows).merge(pd.DataFrame(medians))
     ratio = known.totalsaleamount / known.usual
     gross, ordinary = known.flagged[ratio > 30], known.flagged[ratio <= 3]

@@ -53,7 +53,8 @@ def test_envelope_audits_never_read_bodies(spark, archives, report):
 
 
 def test_rankings_are_cut_before_the_shuffle(spark, archives):
-    assert re.search("WindowGroupLimit .* Partial", plan_of(analytics.top_items_by_territory(spark, archives["typical"])))
+    plan = plan_of(analytics.top_items_by_territory(spark, archives["typical"]))
+    assert re.search("WindowGroupLimit .* Partial", plan)
 
 
 def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark):

@@ -56,7 +56,8 @@ def test_broker_settings_become_connector_options(monkeypatch):
     assert json.loads(options["eventhubs.startingPosition"])["offset"] == "@latest"
 
     options = HubSource(TRANSACTION, format="kafka", max_events_per_trigger=5).connector_options()
-    assert options.items() >= {"subscribe": TRANSACTION, "startingOffsets": "earliest", "maxOffsetsPerTrigger": "5"}.items()
+    expected = {"subscribe": TRANSACTION, "startingOffsets": "earliest", "maxOffsetsPerTrigger": "5"}
+    assert options.items() >= expected.items()
 
 
 @pytest.mark.parametrize("settings", [{}, {"path": "p", "start": "now"}, {"path": "p", "max_events_per_trigger": 0}])
@@ -126,7 +127,8 @@ def test_schemas_come_from_multi_line_samples(spark, tmp_path):
 
 
 def test_an_uploaded_list_reads_like_the_same_file(spark, tmp_path):
-    (tmp_path / "list.txt").write_bytes('territory|state\r\n"A|B"|01\r\n\r\n Süd, Ost |02|surplus\r\n|03\r\nalone'.encode())
+    text = 'territory|state\r\n"A|B"|01\r\n\r\n Süd, Ost |02|surplus\r\n|03\r\nalone'
+    (tmp_path / "list.txt").write_bytes(text.encode())
     expected = bag(("01", "A|B"), ("02", " Süd, Ost "), ("03", None), (None, "alone"))
     assert rows_of(read_territory_file(spark, str(tmp_path)).select("state", "territory")) == expected
     uploads = read_uploads(spark, str(tmp_path))

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import tomllib
 from collections.abc import Sequence
 from pathlib import Path
 
 from tillstream.deploy.kinds import KINDS
 from tillstream.deploy.settings import Deployment, SettingsError
-from tillstream.plans.catalog import QUERIES
+from tillstream.plans.catalog import QUERIES, settings_of
 from tillstream.session import build_session
 from tillstream.streaming.progress import latest_status, progress_report, read_progress
 from tillstream.tables.compaction import compact
 from tillstream.tables.keyed import open_table
 
-_RUN_SETTINGS = ("work_dir", "max_events_per_trigger")
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -44,11 +43,9 @@ def _run(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run one query over an archive folder, and show or store its result."""
     query = QUERIES[options.name]
-    settings = {name: value for name in _RUN_SETTINGS if (value := getattr(options, name)) is not None}
-    try:
-        inspect.signature(query).bind_partial(**settings)
-    except TypeError as error:
-        raise SettingsError(f"{options.name} {error}") from error
+    settings = dict(options.settings)
+    if unknown := set(settings) - set(known := settings_of(query)):
+        raise SettingsError(f"{options.name} has no setting {', '.join(unknown)}; it has: {', '.join(known) or 'none'}")
     result = query(build_session(), options.archive, **settings)
     if options.output:
         result.write.parquet(options.output)
@@ -73,6 +70,15 @@ def _status(options: argparse.Namespace) -> None:
     latest_status(progress_report(read_progress(build_session(), options.progress))).show(1000, truncate=False)
 
 
+def _setting(text: str) -> tuple[str, object]:
+    """A name and its value, which is read as in TOML, or else taken as text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, tomllib.loads(f"value = {value}")["value"]
+    except tomllib.TOMLDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstream", description="Retail event streams on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -94,8 +100,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("archive", help="the folder of Parquet tables")
     query.add_argument("--output", help="a new folder for the result as Parquet")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    query.add_argument("--work-dir", help="a new folder for the tables and checkpoints of the query's jobs")
-    query.add_argument("--max-events-per-trigger", type=int, help="the cap on messages per batch")
+    query.add_argument(
+        "--set",
+        dest="settings",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="such as work_dir=/new/folder, max_events_per_trigger=500 or training_end=2025-01-31T00:00:00Z",
+    )
 
     show = add(_show)
     show.add_argument("table", help="the table's folder")

@@ -136,21 +136,24 @@ def match_views(
         inputs.table(table),
         how="left" if keep_unmatched else "inner",
         window=timedelta(seconds=window_seconds),
-        hot_customers={int(customer): shards for customer, shards in (hot_customers or {}).items()},
+        hot_customers=_by_id(hot_customers),
     )
 
 
 @kind
-def follow_up_rates(inputs: Inputs, table: str, territories: str) -> Job:
+def follow_up_rates(
+    inputs: Inputs, table: str, territories: str, hot_customers: Mapping[str, int] | None = None
+) -> Job:
     """Count purchases, and those that a view followed, per territory and day."""
     listed, figures = read_territory_file(inputs.spark, territories), follow_ups.follow_up_table(inputs.spark, table)
-    return follow_ups.track_follow_ups(*inputs.both_watermarked(), listed, figures)
+    return follow_ups.track_follow_ups(*inputs.both_watermarked(), listed, figures, hot_customers=_by_id(hot_customers))
 
 
 @kind
-def reminders(inputs: Inputs, table: str) -> Job:
+def reminders(inputs: Inputs, table: str, hot_customers: Mapping[str, int] | None = None) -> Job:
     """Append the views that no purchase of the item followed."""
-    return follow_ups.feed_reminders(*inputs.both_watermarked(), inputs.table(table))
+    purchases, views = inputs.both_watermarked()
+    return follow_ups.feed_reminders(purchases, views, inputs.table(table), hot_customers=_by_id(hot_customers))
 
 
 @kind
@@ -249,3 +252,8 @@ def flag_outliers(inputs: Inputs, table: str, model: str) -> Job:
     """Append each purchase with its item's usual amount by a saved model, flagging those far above it."""
     purchases = inputs.decoded(TRANSACTION, "itemid", "totalsaleamount")
     return append_to(UsualAmounts.load(inputs.spark, model).score(purchases), inputs.table(table))
+
+
+def _by_id(shards: Mapping[str, int] | None) -> dict[int, int]:
+    """The keys of a TOML table are always text."""
+    return {int(customer): count for customer, count in (shards or {}).items()}

@@ -19,9 +19,11 @@ from tillstream.streaming.event_time import ALLOWED_LATENESS
 from tillstream.streaming.progress import ProgressLog
 from tillstream.streaming.runner import finish
 
+_OF_EVERY_JOB = ("kind", "checkpoint", "every", "lateness_seconds")
+
 
 class SettingsError(ValueError):
-    pass
+    """A mistake in what the user has set."""
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class JobSettings:
     @classmethod
     def from_section(cls, section: Mapping[str, Any]) -> JobSettings:
         options = dict(section)
-        common = {key: options.pop(key) for key in ("kind", "checkpoint", "every", "lateness_seconds") if key in options}
+        common = {key: options.pop(key) for key in _OF_EVERY_JOB if key in options}
         job = cls(**common, options=options)
         if job.kind not in KINDS:
             raise ValueError(f"unknown kind '{job.kind}'; choose from {', '.join(KINDS)}")

@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_MOST_THREADS = 16
+_PATHS_PER_THREAD = 500
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    """The files that a frame reads, in order and as paths instead of escaped URIs."""
+    return sorted(map(unquote, rows.inputFiles()))
 
 
 class Files:
@@ -42,10 +51,6 @@ class Files:
         summary = self._system.getContentSummary(self._path(path))
         return summary.getFileCount(), summary.getLength()
 
-    def size_of_uri(self, uri: str) -> int:
-        """The bytes of a file named the way ``DataFrame.inputFiles`` names it."""
-        return self._system.getFileStatus(self._path(unquote(uri))).getLen()
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -64,10 +69,12 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        target = self._path(path)
-        self._system.setTimes(target, epoch_millis, -1)
-        if self._system.getFileStatus(target).getModificationTime() != epoch_millis:
+    def set_modified(self, epoch_millis: Mapping[str, int]) -> None:
+        """Give each path its modification time. Object stores ignore the request, which is an error here."""
+        with ThreadPoolExecutor(min(_MOST_THREADS, 1 + len(epoch_millis) // _PATHS_PER_THREAD)) as pool:
+            list(pool.map(lambda path: self._system.setTimes(self._path(path), epoch_millis[path], -1), epoch_millis))
+        path = min(epoch_millis)
+        if self._system.getFileStatus(self._path(path)).getModificationTime() != epoch_millis[path]:
             raise OSError(f"The file system does not keep modification times: {path}")
 
     def publish(self, draft: str, target: str) -> bool:

@@ -1,7 +1,8 @@
 """What customers look at right after buying, and what they look at without buying.
 
 A view *follows* a purchase if the same customer views another item from 0 to 30 seconds later.
-Streams given to these jobs must carry a watermark.
+Streams given to these jobs must carry a watermark. All of them split a customer's rows by time, and
+``hot_customers`` maps shared accounts to the number of shards over which their views are spread besides.
 """
 
 from __future__ import annotations
@@ -9,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import slot_start, utc_date
 from tillstream.messages import IDS, MESSAGE_KEY, each_message_once, readable
+from tillstream.operators.hot_keys import with_shards
 from tillstream.operators.intervals import join_following, settle_unmatched, slot_width, slots_in_reach, total_ahead
 from tillstream.operators.lookup import join_lookup
 from tillstream.operators.multisets import repeat_rows, row_changes
@@ -42,8 +44,7 @@ def match_views(
     """One row per purchase and following view, with the purchase's columns in ``keep``.
 
     With ``how="left"`` a purchase that nothing follows gets one row without a view, on streams only
-    once both are past its window. ``hot_customers`` spreads shared accounts over several tasks each;
-    see ``join_following``.
+    once both are past its window. With ``hot_customers`` those rows still need ``settle_unmatched``.
     """
     bought = purchases.selectExpr("customerid", "itemid AS transaction_item", "enqueuedtime AS trans_time", *keep)
     viewed = readable(views, *IDS).selectExpr("customerid", "itemid AS view_item", "enqueuedtime AS view_time")
@@ -110,19 +111,19 @@ def purchase_status(purchases: DataFrame, emitted: DataFrame) -> DataFrame:
 
 
 def count_following_views(
-    purchases: DataFrame, views: DataFrame, windows: Mapping[str, timedelta], keep: Sequence[str] = ()
+    purchases: DataFrame,
+    views: DataFrame,
+    windows: Mapping[str, timedelta],
+    keep: Sequence[str] = (),
+    hot_customers: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """Each purchase message with both ids, and in one column per window how many views follow it.
-
-    The counts are differences of running totals; no pair of purchase and view is ever formed.
-    """
+    """Each purchase message with both ids, and in one column per window how many views follow it."""
     reach = max(windows.values())
     events = _interleave(readable(purchases, *IDS), readable(views, *IDS), [*MESSAGE_KEY, *keep], MESSAGE_KEY)
     own_slot = F.array(slot_start("enqueuedtime", slot_width(reach)))
     slots = F.when(F.col("is_view"), slots_in_reach("enqueuedtime", reach)).otherwise(own_slot)
-    slotted = events.distinct().select("*", F.expr("unix_micros(enqueuedtime) AS instant"), F.explode(slots).alias("slot"))
-    counted = slotted.withColumns({name: _following_views(window) for name, window in windows.items()})
-    return counted.where("NOT is_view").drop("is_view", "instant", "slot")
+    slotted = events.distinct().withColumns({"instant": F.unix_micros("enqueuedtime"), "slot": F.explode(slots)})
+    return _with_view_counts(slotted, windows, hot_customers).drop("instant")
 
 
 def follow_up_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -135,17 +136,18 @@ def track_follow_ups(
     territories: DataFrame,
     figures: KeyedTable,
     window: timedelta = FOLLOW_UP_WINDOW,
+    hot_customers: Mapping[int, int] | None = None,
 ) -> Job:
     """Count per territory and UTC day the purchases, and those of them that a view followed.
 
     Each purchase message is judged once, matched or not, when its slot has closed on both streams.
     """
-    following, listed = _following_views(window), named_territories(territories)
+    listed = named_territories(territories)
+    counts = [F.expr("count(*) AS purchases"), F.expr("count_if(itemid IS NOT NULL AND views > 0) AS followed")]
 
     def daily_figures(slots: DataFrame) -> DataFrame:
-        judged = slots.withColumns({"views": following, "sale_date": utc_date("timestamp_micros(instant)")})
-        days = join_lookup(judged.where("NOT is_view"), listed, "state").groupBy("territory", "sale_date")
-        return days.agg(F.expr("count(*) AS purchases"), F.expr("count_if(itemid IS NOT NULL AND views > 0) AS followed"))
+        judged = join_lookup(_with_view_counts(slots, {"views": window}, hot_customers), listed, "state")
+        return judged.groupBy("territory", utc_date("timestamp_micros(instant)").alias("sale_date")).agg(*counts)
 
     events = _interleave(readable(purchases, "state"), readable(views, *IDS), of_purchases=[*MESSAGE_KEY, "state"])
     return merge_into(closed_slots(events, slot_width(window), window, shared="is_view"), figures, daily_figures)
@@ -155,16 +157,23 @@ def follow_up_rates(figures: DataFrame) -> DataFrame:
     return figures.selectExpr("*", "followed / purchases AS follow_rate")
 
 
-def feed_reminders(purchases: DataFrame, views: DataFrame, feed: Table, delay: timedelta = REMINDER_DELAY) -> Job:
+def feed_reminders(
+    purchases: DataFrame,
+    views: DataFrame,
+    feed: Table,
+    delay: timedelta = REMINDER_DELAY,
+    hot_customers: Mapping[int, int] | None = None,
+) -> Job:
     """Append every view whose customer did not buy that item within ``delay``.
 
     A view is judged when its slot has closed on both streams, at most twice ``delay`` after it. An
     outer join would instead pair every view of a hot item with every purchase that settles it.
     """
-    bought = total_ahead("int(NOT is_view)", [*IDS, "slot"], delay)
+    bought = total_ahead("int(NOT is_view)", [*IDS, "slot", "shard"], delay)
 
     def unsettled_views(slots: DataFrame) -> DataFrame:
-        unsettled = repeat_rows(slots.withColumn("bought", bought).where("is_view AND bought = 0"), "copies")
+        judged = with_shards(slots, "customerid", hot_customers, copied="NOT is_view").withColumn("bought", bought)
+        unsettled = repeat_rows(judged.where("is_view AND bought = 0"), "copies")
         return unsettled.selectExpr(*MESSAGE_KEY, *IDS, "timestamp_micros(instant) AS view_time")
 
     events = _interleave(readable(purchases, *IDS), readable(views, *IDS), of_views=MESSAGE_KEY)
@@ -180,8 +189,22 @@ def _interleave(
     return bought.unionByName(viewed, allowMissingColumns=True)
 
 
-def _following_views(window: timedelta) -> Column:
-    """The customer's views within the window, less those of the purchased item. One shuffle serves both."""
-    any_item = total_ahead("int(is_view)", ["customerid", "slot"], window)
-    same_item = total_ahead("int(is_view)", ["customerid", "slot", "itemid"], window)
-    return any_item - same_item
+def _with_view_counts(
+    slotted: DataFrame, windows: Mapping[str, timedelta], hot_customers: Mapping[int, int] | None
+) -> DataFrame:
+    """The purchases among slotted events, each with the number of views that follow it within each window.
+
+    That is all of the customer's views less those of the purchased item. Both are differences of running
+    totals over one shuffle; no pair of purchase and view is ever formed.
+    """
+    group, view = ["customerid", "slot", "shard"], "int(is_view)"
+    following = {
+        name: total_ahead(view, group, window) - total_ahead(view, [*group, "itemid"], window)
+        for name, window in windows.items()
+    }
+    sharded = with_shards(slotted, "customerid", hot_customers, copied="NOT is_view")
+    purchase = slotted.drop("is_view", "slot").columns
+    counted = sharded.withColumns(following).where("NOT is_view").select(*purchase, *windows)
+    if not hot_customers:
+        return counted
+    return counted.groupBy(purchase).agg(*[F.sum(name).alias(name) for name in windows])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import utc_hour
-from tillstream.messages import readable
+from tillstream.functions.clock import slot_start
+from tillstream.messages import IDS, readable
 from tillstream.operators.lookup import join_lookup
 from tillstream.operators.ranking import top_per_group
 from tillstream.operators.running import running_totals
@@ -17,7 +19,9 @@ NEIGHBOURS = 10
 # The weights of a customer's own views and of plain popularity, beside 1 for the neighbours.
 _OWN_WEIGHT = 0.2
 _POPULAR_WEIGHT = 0.5
+# Items with equally many buyers are ranked in this many separate groups.
 _RANKING_SPLITS = 256
+_VISIT = timedelta(minutes=10)
 
 
 def recommend(purchases: DataFrame, views: DataFrame, top: int = 10, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -29,15 +33,16 @@ def recommend(purchases: DataFrame, views: DataFrame, top: int = 10, neighbours:
     events = purchases.selectExpr("customerid", "itemid", "enqueuedtime", "true AS bought").union(
         views.selectExpr("customerid", "itemid", "enqueuedtime", "false")
     )
-    events = materialize(readable(events, "customerid", "itemid").distinct(), "interactions")
-    interests = events.groupBy("customerid", "itemid").agg(F.count("*").alias("events"), F.max("bought").alias("bought"))
+    events = materialize(readable(events, *IDS).distinct(), "interactions")
+    interests = events.groupBy(*IDS).agg(F.count("*").alias("events"), F.max("bought").alias("bought"))
     interests, similar = side_by_side(
         events.sparkSession,
         lambda: materialize(interests, "interests"),
         lambda: materialize(_similar_items(events, neighbours), "similar-items"),
     )
 
-    related = interests.join(similar, "itemid").selectExpr("customerid", "neighbour AS itemid", "events * share AS score")
+    related = interests.join(similar, "itemid")
+    related = related.selectExpr("customerid", "neighbour AS itemid", "events * share AS score")
     own = interests.select("customerid", "itemid", (F.col("events") * _OWN_WEIGHT).alias("score"), "bought")
     offers = own.unionByName(related.unionByName(_popular_offers(interests, top)), allowMissingColumns=True)
     scored = offers.groupBy("customerid", "itemid").agg(F.sum("score").alias("score"), F.max("bought").alias("bought"))
@@ -48,9 +53,9 @@ def recommend(purchases: DataFrame, views: DataFrame, top: int = 10, neighbours:
 def _similar_items(events: DataFrame, neighbours: int) -> DataFrame:
     """Each item's nearest neighbours: those that customers most often turn to just before or after it.
 
-    Only consecutive events of one customer and hour are paired, so the work is linear in the events.
+    Only consecutive events of one customer's visit are paired, so the work is linear in the events.
     """
-    visit = Window.partitionBy("customerid", utc_hour("enqueuedtime")).orderBy("enqueuedtime", "itemid")
+    visit = Window.partitionBy("customerid", slot_start("enqueuedtime", _VISIT)).orderBy("enqueuedtime", "itemid")
     steps = events.select("itemid", F.lead("itemid").over(visit).alias("next")).where("itemid <> next")
     links = steps.selectExpr("stack(2, itemid, next, next, itemid) AS (itemid, neighbour)")
     counted = links.groupBy("itemid", "neighbour").count()

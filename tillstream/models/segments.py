@@ -30,8 +30,8 @@ def segment_customers(activity: DataFrame, segments: int = 5, seed: int = 0) ->
     """
     activity = materialize(activity, "customer-activity")
     logs = [F.log1p(name) for name in _FIGURES]
-    moments = [F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs]
-    axes = [(log - mean) / spread for log, (mean, spread, varies) in zip(logs, activity.agg(*moments).first()) if varies]
+    moments = activity.agg(*[F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs]).first()
+    axes = [(log - mean) / spread for log, (mean, spread, varies) in zip(logs, moments) if varies]
     if not axes:
         return activity.withColumn("segment", F.lit(0))
     points = activity.withColumn("features", array_to_vector(F.array(*axes)))

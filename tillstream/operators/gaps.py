@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BLOCK_BITS = 14
+_BLOCK_BITS = 16
 
 
 def find_gaps(

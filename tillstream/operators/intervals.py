@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import SECOND, duration, micros, slot_start
+from tillstream.operators.hot_keys import with_shards
 
 # With slots this many time limits wide, one following row in four is copied.
 _LIMITS_PER_SLOT = 4
@@ -69,10 +70,8 @@ def join_following(
     right = following.where(f"{key} IS NOT NULL").withColumn("slot", F.explode(slots_in_reach(end, within)))
     keys = [key, "slot"]
     if hot_keys:
-        planned = " ".join(f"WHEN {int(value)} THEN {int(count)}" for value, count in hot_keys.items())
-        shards = f"CASE {key} {planned} ELSE 1 END"
-        left = left.selectExpr("*", f"{shards} AS shards").selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        right = right.selectExpr("*", f"pmod(hash(*, spark_partition_id()), {shards}) AS shard")
+        left = with_shards(left, key, hot_keys, copied="true")
+        right = with_shards(right, key, hot_keys, copied="false").drop("shards")
         keys.append("shard")
 
     twins = {name: f"following_{name}" for name in keys}

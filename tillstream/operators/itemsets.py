@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillstream.operators.lookup import per_key
+from tillstream.operators.ranking import top_per_group
 from tillstream.workspace import materialize
 
 LARGE_BASKET = 32
@@ -37,24 +37,22 @@ def _pair_sightings(members: DataFrame, min_baskets: int, large_basket: int) ->
     A frequent pair still meets in some basket when each item is held out of its ``min_baskets - 1``
     largest ones. So pairs are formed without those, and are then looked up in the few held out.
     """
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    large = members.where(F.col("size") > large_basket)
-    large = large.withColumn("held_out", F.row_number().over(largest_first) < min_baskets)
-    remaining = members.where(F.col("size") <= large_basket).unionByName(large.where("NOT held_out").drop("held_out"))
-    met = _pairs_within_baskets(remaining)
+    small, large = members.where(f"size <= {large_basket}"), members.where(f"size > {large_basket}")
+    held_out = top_per_group(large, ["item"], "size DESC, basket", min_baskets - 1, "place").select("item", "basket")
+    met = _pairs_within_baskets(small.unionByName(large.join(held_out, ["item", "basket"], "anti")))
 
     candidates = met.select("rarer", "other").distinct()
     ends = candidates.selectExpr("*", "stack(2, rarer, other, other, rarer) AS (item, partner)")
-    to_check = ends.join(large.where("held_out").select("item", "basket"), "item")
+    to_check = ends.join(held_out, "item")
     found = to_check.join(members.selectExpr("basket", "item AS partner"), ["basket", "partner"], "semi")
     return met.unionByName(found.select(met.columns).distinct())
 
 
 def _pairs_within_baskets(members: DataFrame) -> DataFrame:
-    blocks = F.ceil(F.col("size") / _ITEMS_PER_TASK)
-    rank = F.struct("frequency", "item")
-    rarer = members.select("basket", F.pmod(F.xxhash64("item"), blocks).alias("block"), rank.alias("rarer"))
-    other = members.select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), rank.alias("other"))
+    """Pair each member with the more frequent ones of its basket. A big basket is shared out among tasks."""
+    blocks, rank = f"ceil(size / {_ITEMS_PER_TASK})", "struct(frequency, item)"
+    rarer = members.selectExpr("basket", f"pmod(xxhash64(item), {blocks}) AS block", f"{rank} AS rarer")
+    other = members.selectExpr("basket", f"explode(sequence(0, {blocks} - 1)) AS block", f"{rank} AS other")
     ordered = rarer.join(other, ["basket", "block"]).where("rarer < other")
     return ordered.selectExpr("basket", "rarer.item AS rarer", "other.item AS other")
 

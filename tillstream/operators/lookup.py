@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.files import Files
+from tillstream.files import Files, input_paths
 
 BROADCAST_BYTES = 16 << 20
 # The copies of a salted lookup table may add up to this many times the broadcast limit.
@@ -50,9 +50,9 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame
 
 def _stored_bytes(table: DataFrame, up_to: int) -> int | None:
     """The size of a table's files, counted no further than just past ``up_to``. None if it has no files."""
-    paths, size = table.inputFiles(), 0
+    paths, size = input_paths(table), 0
     for path in paths:
-        size += Files(table.sparkSession, path).size_of_uri(path)
+        size += Files(table.sparkSession, path).usage(path)[1]
         if size > up_to:
             break
     return size if paths else None

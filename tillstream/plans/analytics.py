@@ -34,8 +34,9 @@ def new_and_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_up_window_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """How matches grow with the length of the purchase-to-view window, to judge its setting."""
-    return customers.window_sweep(*_purchases_and_views(spark, folder))
+    """How matches grow with the length of the purchase-to-view window, to choose its setting."""
+    hot_customers = Archive(spark, folder).hot_customers()
+    return customers.window_sweep(*_purchases_and_views(spark, folder), hot_customers=hot_customers)
 
 
 def purchase_view_attribution(spark: SparkSession, folder: str) -> DataFrame:

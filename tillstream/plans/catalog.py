@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillstream.plans import analytics, audits, keyed_tables, landing, matching, predictions, running_totals, windowing
+from tillstream.plans.run import Run
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
@@ -15,3 +16,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def settings_of(query: Callable[..., object]) -> list[str]:
+    """What a query takes besides the session and the folder. Its ``**settings`` are those of ``Run``."""
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    named = [parameter.name for parameter in parameters if parameter.kind is not parameter.VAR_KEYWORD]
+    return named if len(named) == len(parameters) else named + settings_of(Run)

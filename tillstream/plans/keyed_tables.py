@@ -15,7 +15,7 @@ from tillstream.jobs import corrections, upserts
 from tillstream.jobs.upserts import LAST_TRANSACTIONS, TRANSACTIONS
 from tillstream.messages import DELIVERY_ORDER, ENQUEUE_ORDER, IDS, TRANSACTION, decode_purchases, readable
 from tillstream.operators.multisets import row_changes
-from tillstream.plans.run import RUSH_PEAK, Run
+from tillstream.plans.run import CATCH_UP_BATCHES, RUSH_PEAK, Run
 from tillstream.reports.transactions import corrected_times
 from tillstream.session import side_by_side
 from tillstream.streaming.faults import CrashDrill
@@ -110,10 +110,10 @@ def transaction_upsert_lost_checkpoint(
     Rows without an id cannot be recognised and are inserted again, so only the others are returned.
     """
     with Run(spark, folder, **settings) as run:
-        hub, messages, transactions = run.empty_hubs([TRANSACTION]), run.messages(TRANSACTION), _stored_transactions(run)
+        hub, transactions = _prepare(run, lambda run: run.empty_hubs([TRANSACTION]), _stored_transactions)
         purchases = decode_purchases(hub.source(TRANSACTION).open(spark), _MERGED_FIELDS)
         job = upserts.upsert(purchases, transactions=transactions)
-        early = F.col("enqueuedtime") < F.lit(lost_at)
+        messages, early = run.messages(TRANSACTION), F.col("enqueuedtime") < F.lit(lost_at)
         hub.deliver(messages.where(early), ENQUEUE_ORDER)
         run.drain(job, "lost")
         hub.deliver(messages.where(~early), ENQUEUE_ORDER)
@@ -145,7 +145,7 @@ def transaction_history_upsert(spark: SparkSession, folder: str, **settings: Any
     """Keep every version of each transaction with its period of validity, in true order of arrival."""
     with Run(spark, folder, **settings) as run:
         history = corrections.history_table(spark, run.folder("history"))
-        purchases = decode_purchases(run.replay(TRANSACTION, DELIVERY_ORDER))
+        purchases = decode_purchases(run.replay(TRANSACTION, DELIVERY_ORDER, max_batches=CATCH_UP_BATCHES))
         run.drain(corrections.keep_history(purchases, run.table("journal"), history))
     return history.read()
 

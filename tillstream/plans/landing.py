@@ -150,10 +150,12 @@ def local_hour_sales_from_bronze(spark: SparkSession, folder: str, **settings: A
 def daily_territory_sales_layers(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Carry purchases through the raw table and a table of current transactions to daily territory sales."""
     with Run(spark, folder, **settings) as run:
-        appends = _landed(run).read_appends(maxBytesPerTrigger=run.bytes_per_trigger)
+        raw, daily = _landed(run), run.table("daily")
+        appends = raw.read_appends(maxBytesPerTrigger=run.bytes_per_trigger)
         current = corrections.current_transactions_table(spark, run.folder("current"))
         run.drain(corrections.keep_current(ingest.landed_purchases(appends), current), "current")
-        daily = run.table("daily")
+        # A raw table without rows has no files, and so gives no batch that would have created this one.
+        current.create(ingest.landed_purchases(raw.read().limit(0)))
         daily.replace(sales.daily_territory_sales(current.read(), run.archive.table("territories_with_gaps")))
     return daily.read()
 

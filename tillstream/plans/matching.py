@@ -65,7 +65,8 @@ def both_joins_fan_out(spark: SparkSession, folder: str, **settings: Any) -> Dat
 def views_after_purchase_late_drop(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Match in true order of arrival, giving up messages that come too late.
 
-    How many were given up is logged, and recorded per batch in the run's ``progress`` folder.
+    How many were given up is logged, and recorded per batch in the run's ``progress`` folder. A view
+    near the edge of a time slot enters the join twice, and so can count twice.
     """
     with Run(spark, folder, **settings) as run, ProgressLog(spark, run.folder("progress")) as progress:
         query = _match_as_delivered(run).drain(run.checkpoint())
@@ -105,17 +106,18 @@ def views_after_purchase_restart(
 def follow_up_rate_by_territory(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """The share of purchases that a view of another item followed, per territory and UTC day."""
     with Run(spark, folder, **settings) as run:
-        purchases, views = run.purchases_and_views(*IDS, "state")
-        figures = follow_ups.follow_up_table(spark, run.folder("figures"))
-        run.drain(follow_ups.track_follow_ups(purchases, views, run.archive.table("territories"), figures))
+        streams, hot = side_by_side(spark, partial(run.purchases_and_views, *IDS, "state"), run.archive.hot_customers)
+        territories, figures = run.archive.table("territories"), follow_ups.follow_up_table(spark, run.folder("rates"))
+        run.drain(follow_ups.track_follow_ups(*streams, territories, figures, hot_customers=hot))
     return follow_ups.follow_up_rates(figures.read())
 
 
 def views_without_purchase(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """The views that no purchase of the item followed within 30 minutes, as a feed for reminders."""
     with Run(spark, folder, **settings) as run:
+        streams, hot = side_by_side(spark, partial(run.purchases_and_views, *IDS), run.archive.hot_customers)
         feed = run.table("reminders")
-        run.drain(follow_ups.feed_reminders(*run.purchases_and_views(*IDS), feed))
+        run.drain(follow_ups.feed_reminders(*streams, feed, hot_customers=hot))
     return feed.read()
 
 
@@ -130,7 +132,7 @@ def _match_jobs(run: Run, open_hubs: Callable[[], Sequence[DataFrame]], kinds: S
         run.spark,
         open_hubs,
         partial(run.territory_file, "territories"),
-        run.hot_customers,
+        run.archive.hot_customers,
         lambda: run.archive.payload_schemas,
     )
     purchases = decode_purchases(with_watermark(purchase_hub), [*IDS, "state"], schemas[TRANSACTION])

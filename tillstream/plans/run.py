@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack, closing
 from datetime import UTC, datetime
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstream.messages import ENQUEUE_ORDER, ITEMVIEW, TRANSACTION, decode_purchases, decode_views
-from tillstream.operators.hot_keys import plan_shards
 from tillstream.session import total_cores
 from tillstream.sources.archive import Archive
 from tillstream.sources.hub import HubSource
-from tillstream.sources.replay import MIN_BATCHES, DailyReplay, Inboxes, Replay
+from tillstream.sources.replay import DailyReplay, Replay
 from tillstream.sources.territories import read_territory_file, write_territory_file
 from tillstream.streaming.event_time import with_watermark
-from tillstream.streaming.runner import Job, state_partitions, stopping
+from tillstream.streaming.runner import Job, stopping
 from tillstream.streaming.sinks import to_files
 from tillstream.tables.table import Table
 from tillstream.workspace import new_folder
@@ -25,9 +25,10 @@ from tillstream.workspace import new_folder
 BOTH_HUBS = (TRANSACTION, ITEMVIEW)
 # Where the restart drills interrupt a job unless told otherwise: the peak of the November sales rush.
 RUSH_PEAK = datetime(2024, 11, 2, tzinfo=UTC)
+# A job that searches its own tables in every batch catches up in this many, or its work would grow quadratically.
+CATCH_UP_BATCHES = 8
 
 _BYTES_PER_CORE = 128 << 20
-_SAMPLE_ROWS_PER_PARTITION = 1000
 
 
 class Run:
@@ -46,14 +47,13 @@ class Run:
         self.bytes_per_trigger = total_cores(spark) * _BYTES_PER_CORE
         self._work_dir = work_dir or new_folder(spark, "run")
         self._cap = max_events_per_trigger
-        self._replays: list[Inboxes] = []
+        self._replays = ExitStack()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        for replay in self._replays:
-            replay.close()
+        self._replays.close()
 
     def folder(self, name: str) -> str:
         return f"{self._work_dir}/{name}"
@@ -76,15 +76,19 @@ class Run:
         """The archived rows of hubs, without the envelope columns that only the raw table keeps."""
         return self.archive.hubs(*entities).selectExpr("entity", *ENQUEUE_ORDER, "deliveredtime", "body")
 
-    def stream(self, entity: str) -> DataFrame:
-        """A hub for a job that takes any order. It is read in place, unless a cap needs smaller files."""
-        if self._cap:
+    def stream(self, entity: str, several_batches: bool = False) -> DataFrame:
+        """A hub for a job that takes any order.
+
+        It is read in place, unless it has to be cut into smaller files: for a cap, or because it would
+        fit into one batch and ``several_batches`` are asked for.
+        """
+        if self._cap or (several_batches and self.archive.hub_bytes(entity) <= self.bytes_per_trigger):
             return self.replay(entity, order=(), messages=self.archive.hubs(entity))
         options = {"maxBytesPerTrigger": str(self.bytes_per_trigger)}
         source = HubSource(entity, self.archive.path(f"{entity}_hub"), max_events_per_trigger=None, options=options)
         return self.archive.on_all_cores(source.open(self.spark), entity)
 
-    def replay(self, entity: str, order: Sequence[str] = ENQUEUE_ORDER, **how: object) -> DataFrame:
+    def replay(self, entity: str, order: Sequence[str] = ENQUEUE_ORDER, **how: Any) -> DataFrame:
         """One hub in the given order; see ``replay_together``."""
         return self.replay_together([entity], order, **how)[0]
 
@@ -95,13 +99,16 @@ class Run:
         *,
         last: bool = False,
         messages: DataFrame | None = None,
-        min_batches: int = MIN_BATCHES,
+        **batches: int,
     ) -> list[DataFrame]:
-        """Hubs, or ``messages`` from them, in step and in the given order. With ``last``, every window closes."""
+        """Hubs, or ``messages`` from them, in step and in the given order.
+
+        With ``last``, their end closes every window. ``batches`` are the bounds that ``Replay`` takes.
+        """
         if messages is None:
             messages = self.messages(*entities)
         rows = messages.count()
-        hubs = self.empty_hubs(entities, rows, min_batches)
+        hubs = self._replays.enter_context(closing(Replay(self.spark, entities, rows, self._cap, **batches)))
         hubs.deliver(messages, order, last=last, rows=rows)
         return [hubs.source(entity).open(self.spark) for entity in entities]
 
@@ -110,26 +117,13 @@ class Run:
         purchase_hub, view_hub = map(with_watermark, self.replay_together(last=True))
         return decode_purchases(purchase_hub, purchase_fields), decode_views(view_hub)
 
-    def empty_hubs(self, entities: Sequence[str], expected_rows: int | None = None, min_batches: int = 1) -> Replay:
-        """Hubs that the caller fills in stages."""
-        if expected_rows is None:
-            expected_rows = self.archive.hubs(*entities).count()
-        replay = Replay(self.spark, entities, expected_rows, self._cap, min_batches)
-        self._replays.append(replay)
-        return replay
+    def empty_hubs(self, entities: Sequence[str]) -> Replay:
+        """Hubs that the caller fills in stages, each of which makes at least one batch."""
+        hubs = Replay(self.spark, entities, self.archive.hubs(*entities).count(), self._cap, min_batches=1)
+        return self._replays.enter_context(closing(hubs))
 
     def daily_hub(self, entity: str) -> DailyReplay:
-        replay = DailyReplay(self.spark, entity)
-        self._replays.append(replay)
-        return replay
-
-    def hot_customers(self) -> dict[int, int]:
-        """The customers whose views would overload one task of a join, with the shards they need."""
-        hub, partitions = self.archive.hub(ITEMVIEW), state_partitions(self.spark)
-        rows = hub.count()
-        sample_rows = min(rows, partitions * _SAMPLE_ROWS_PER_PARTITION)
-        sample = decode_views(hub.select("body").sample(sample_rows / max(rows, 1), seed=0), ["customerid"])
-        return plan_shards(sample, "customerid", sample_rows, partitions)
+        return self._replays.enter_context(closing(DailyReplay(self.spark, entity)))
 
     def drain(self, job: Job, name: str = "job") -> None:
         job.drain(self.checkpoint(name))

@@ -9,7 +9,8 @@ documents AS (
     FROM envelopes
 ),
 payloads AS (
-    SELECT *, CASE WHEN json_type(document, '$.' || entity) = 'OBJECT' THEN json_extract(document, '$.' || entity) END AS payload
+    SELECT *, CASE WHEN json_type(document, '$.' || entity) = 'OBJECT'
+                   THEN json_extract(document, '$.' || entity) END AS payload
     FROM documents
 ),
 hub_rows AS (

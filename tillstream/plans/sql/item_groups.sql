@@ -1,7 +1,8 @@
 WITH RECURSIVE links AS (
     SELECT item, neighbour
     FROM (
-        SELECT customerid, unnest([transaction_item, view_item]) AS item, unnest([view_item, transaction_item]) AS neighbour
+        SELECT customerid, unnest([transaction_item, view_item]) AS item,
+               unnest([view_item, transaction_item]) AS neighbour
         FROM follow_ups
         WHERE view_item IS NOT NULL
     )
@@ -12,7 +13,8 @@ WITH RECURSIVE links AS (
 reached(itemid, origin) AS (
     SELECT DISTINCT itemid, itemid
     FROM hub_rows
-    WHERE customerid IS NOT NULL AND itemid IS NOT NULL AND itemid NOT IN (SELECT item FROM links WHERE neighbour < item)
+    WHERE customerid IS NOT NULL AND itemid IS NOT NULL
+      AND itemid NOT IN (SELECT item FROM links WHERE neighbour < item)
     UNION
     SELECT neighbour, origin FROM reached JOIN links ON item = itemid WHERE neighbour > origin
 )

@@ -30,4 +30,5 @@ def match_load(purchases: DataFrame, views: DataFrame, span: timedelta = MINUTE)
         F.expr("max(messages) / sum(messages) AS top_share"),
     )
     peak = F.min_by(F.struct(*spans.columns), F.expr("struct(-(purchases + views), peak_start)"))
-    return spans.groupBy(utc_hour("peak_start").alias("hour_start")).agg(peak.alias("peak")).select("hour_start", "peak.*")
+    hours = spans.groupBy(utc_hour("peak_start").alias("hour_start"))
+    return hours.agg(peak.alias("peak")).select("hour_start", "peak.*")

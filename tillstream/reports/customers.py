@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import local_date, micros, slot_start
+from tillstream.functions.clock import MINUTE, local_date, micros, slot_start
 from tillstream.functions.sales import added_up, count_and_sales
 from tillstream.jobs.follow_ups import count_following_views
 from tillstream.messages import IDS, MESSAGE_KEY, each_message_once, readable
@@ -18,8 +18,6 @@ from tillstream.workspace import materialize
 SWEEP_SECONDS = (5, 15, 30, 60, 300, 1800)
 ATTRIBUTION_WINDOW = timedelta(hours=24)
 
-_ATTRIBUTION_SLOT = timedelta(minutes=15)
-
 
 def new_and_returning(purchases: DataFrame, last_transactions: DataFrame) -> DataFrame:
     """Each store day's buyers and sales. A customer is new on their first day, unless already stored."""
@@ -32,19 +30,21 @@ def new_and_returning(purchases: DataFrame, last_transactions: DataFrame) -> Dat
     return kinds.agg(F.count("*").alias("customers"), *added_up())
 
 
-def window_sweep(purchases: DataFrame, views: DataFrame, seconds: Sequence[int] = SWEEP_SECONDS) -> DataFrame:
+def window_sweep(
+    purchases: DataFrame,
+    views: DataFrame,
+    seconds: Sequence[int] = SWEEP_SECONDS,
+    hot_customers: Mapping[int, int] | None = None,
+) -> DataFrame:
     """How many purchases are followed, and by how many views, for several lengths of the window."""
-    counted = count_following_views(purchases, views, {f"within_{s}": timedelta(seconds=s) for s in seconds})
-    figures = [
-        F.struct(
-            F.lit(length).alias("window_seconds"),
-            F.count("*").alias("purchases"),
-            F.count_if(F.col(f"within_{length}") > 0).alias("followed_purchases"),
-            F.coalesce(F.sum(f"within_{length}"), F.lit(0)).alias("pairs"),
-        )
-        for length in seconds
-    ]
-    return counted.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    windows = {f"within_{length}": timedelta(seconds=length) for length in seconds}
+    counted = count_following_views(purchases, views, windows, hot_customers=hot_customers)
+    figures = ", ".join(
+        f"""struct({length} AS window_seconds, count(*) AS purchases,
+                   count_if({name} > 0) AS followed_purchases, coalesce(sum({name}), 0) AS pairs)"""
+        for length, name in zip(seconds, windows, strict=True)
+    )
+    return counted.selectExpr(f"array({figures}) AS figures").select(F.inline("figures"))
 
 
 def item_conversion(purchases: DataFrame, views: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def attribute_purchases(purchases: DataFrame, views: DataFrame, window: timedelt
     running = running_totals(
         events.withColumns({"views": is_view.cast("long"), "latest": F.when(is_view, view)}).drop("publisher"),
         keys=IDS,
-        slot=slot_start("timestamp_micros(instant)", _ATTRIBUTION_SLOT),
+        slot=slot_start("timestamp_micros(instant)", MINUTE),
         order=["instant", "turn"],
         aggregates={"views": F.sum, "latest": F.max},
     )

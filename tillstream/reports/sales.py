@@ -13,6 +13,7 @@ from tillstream.functions.sales import added_up, count_and_sales
 from tillstream.messages import each_message_once, readable
 from tillstream.operators.lookup import join_lookup
 from tillstream.operators.ranking import top_per_group
+from tillstream.session import literal_rows
 from tillstream.sources.territories import named_territories, or_no_territory
 
 # A quantile is then off by at most a thousandth of the group's rows.
@@ -24,7 +25,10 @@ def territory_rollup(purchases: DataFrame, territories: DataFrame) -> DataFrame:
     per_state = purchases.groupBy("state").agg(*count_and_sales())
     listed = join_lookup(per_state, territories, "state", "left").withColumn("territory", or_no_territory())
     grain = F.expr("CASE grouping_id() WHEN 0 THEN 'state' WHEN 1 THEN 'territory' ELSE 'all' END")
-    rolled_up = listed.rollup("territory", "state").agg(grain.alias("grain"), *added_up())
+    # Spark's rollup of no rows has no grand total, so a row of no purchases makes sure of one.
+    nothing = literal_rows(purchases.sparkSession, [(0,)], "purchases BIGINT")
+    groups = listed.unionByName(nothing, allowMissingColumns=True).rollup("territory", "state")
+    rolled_up = groups.agg(grain.alias("grain"), *added_up()).where("purchases > 0 OR grain = 'all'")
     return rolled_up.select("grain", "territory", "state", "purchases", "total_sales")
 
 

@@ -21,6 +21,7 @@ _DEFAULTS = {
     # Several jobs in one application repeat more plans than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_FEWEST_CLUSTER_PARTITIONS = 200
 
 
 def build_session(
@@ -41,6 +42,14 @@ def total_cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session has chosen, or else one per core."""
+    if chosen := spark.conf.get("spark.sql.shuffle.partitions", None):
+        return int(chosen)
+    # A cluster may still be waiting for most of its executors.
+    return max(total_cores(spark), 1 if runs_on_one_machine(spark) else _FEWEST_CLUSTER_PARTITIONS)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has not chosen itself."""

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from tillstream.files import Files
+from tillstream.files import Files, input_paths
 from tillstream.messages import ENVELOPE, ITEMVIEW, MESSAGE_KEY, TRANSACTION, decode_purchases, decode_views, record
-from tillstream.session import total_cores
+from tillstream.operators.hot_keys import plan_shards
+from tillstream.session import shuffle_partitions, total_cores
 from tillstream.sources.hub import stream_pattern
 from tillstream.sources.samples import schemas_of_samples
 
@@ -18,6 +20,8 @@ from tillstream.sources.samples import schemas_of_samples
 _WORTH_A_TASK_BYTES = 384 << 10
 # Spark cuts no file into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_SAMPLE_FILES = 200
+_SAMPLE_ROWS_PER_PARTITION = 1000
 _TERRITORY_LIST = record(state=StringType(), territory=StringType())
 
 TABLES = {
@@ -54,6 +58,9 @@ class Archive:
     def hub(self, entity: str) -> DataFrame:
         return self.table(f"{entity}_hub")
 
+    def hub_bytes(self, entity: str) -> int:
+        return Files(self.spark, self.folder).usage(self.path(f"{entity}_hub"))[1]
+
     def hubs(self, *entities: str) -> DataFrame:
         """The envelopes of the named hubs, or of both, told apart by ``entity``."""
         named = (self.hub(name).withColumn("entity", F.lit(name)) for name in entities or (TRANSACTION, ITEMVIEW))
@@ -68,12 +75,25 @@ class Archive:
 
     def on_all_cores(self, envelopes: DataFrame, entity: str) -> DataFrame:
         """Spread out the rows of a hub that is too small for Spark to split. A large one is left as it is."""
-        path = self.path(f"{entity}_hub")
-        _, size = Files(self.spark, path).usage(path)
+        size = self.hub_bytes(entity)
         wanted = min(total_cores(self.spark), size // _WORTH_A_TASK_BYTES)
         splits = size // _SMALLEST_SPLIT_BYTES + 1
         return envelopes.repartition(wanted, *MESSAGE_KEY) if wanted > 2 * splits else envelopes
 
+    def hot_customers(self) -> dict[int, int]:
+        """The customers whose views would overload one task, with the shards that each needs.
+
+        Shards never change a result, so some rows of some files are enough to plan them.
+        """
+        paths, partitions = input_paths(self.hub(ITEMVIEW)), shuffle_partitions(self.spark)
+        if not paths:
+            return {}
+        some = self.spark.read.schema("body BINARY").parquet(*paths[:: math.ceil(len(paths) / _SAMPLE_FILES)])
+        rows = some.count()
+        sample_rows = min(rows, partitions * _SAMPLE_ROWS_PER_PARTITION)
+        sample = decode_views(some.sample(sample_rows / max(rows, 1), seed=0), ["customerid"])
+        return plan_shards(sample, "customerid", sample_rows, partitions)
+
     @cached_property
     def payload_schemas(self) -> dict[str, StructType]:
         """Each hub's payload schema according to its sample document."""

@@ -7,6 +7,7 @@ a time, oldest first.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 import time
@@ -17,14 +18,15 @@ from pyspark.sql import functions as F
 
 from tillstream.files import Files
 from tillstream.functions.clock import utc_date
-from tillstream.session import total_cores
+from tillstream.session import runs_on_one_machine, total_cores
 from tillstream.sources.hub import EARLIEST, HubSource
 from tillstream.streaming.event_time import END_OF_STREAM
 from tillstream.workspace import QUICK_PARQUET, new_folder
 
 # Without a cap of its own, a trigger takes at most this many messages per core. That bounds the
-# state which a batch adds to a partition, however large the archive is.
-EVENTS_PER_CORE = 400_000
+# state which a batch adds to a partition: on the heap of one machine, or on the disks of a cluster.
+_EVENTS_PER_LOCAL_CORE = 400_000
+_EVENTS_PER_CLUSTER_CORE = 5_000_000
 # Even a small archive arrives in more than one batch, so that jobs carry state as they do on a live hub.
 MIN_BATCHES = 2
 
@@ -33,7 +35,7 @@ _SMALLEST_WORTHWHILE_FILE = 10_000
 _FILL = 0.85
 
 
-class Inboxes:
+class _Inboxes:
     """One folder per hub inside a working folder of its own, which is removed on closing."""
 
     def __init__(self, spark: SparkSession, entities: Sequence[str]):
@@ -50,11 +52,14 @@ class Inboxes:
         return f"{self._folder}/{entity}"
 
 
-class Replay(Inboxes):
+class Replay(_Inboxes):
     """Hubs to which about ``expected_rows`` messages in all will be delivered.
 
-    No trigger reads more than ``max_events_per_trigger`` from a hub. Several hubs are cut into files
-    at the same points of the order, so that neither runs ahead and piles up in the state of a join.
+    No trigger reads more than ``max_events_per_trigger`` from a hub. Without that cap, ``max_batches``
+    makes batches larger for a job that keeps no state but reads its own tables in every batch.
+
+    Several hubs are cut into files at the same points of the order, so that neither runs ahead and
+    piles up in the state of a join.
     """
 
     def __init__(
@@ -64,16 +69,20 @@ class Replay(Inboxes):
         expected_rows: int,
         max_events_per_trigger: int | None = None,
         min_batches: int = MIN_BATCHES,
+        max_batches: float = math.inf,
     ):
         super().__init__(spark, entities)
         cores = total_cores(spark)
-        cap = max_events_per_trigger or cores * EVENTS_PER_CORE
+        per_core = _EVENTS_PER_LOCAL_CORE if runs_on_one_machine(spark) else _EVENTS_PER_CLUSTER_CORE
+        # Enough files to a trigger for every core, and more if that is what it takes to keep the batches few.
+        most_files = max(cores, math.ceil(expected_rows / (max_batches * per_core * _FILL)))
+        cap = max_events_per_trigger or most_files * per_core
         self._batch_rows = max(1, min(math.floor(cap * _FILL), math.ceil(expected_rows / min_batches)))
         worthwhile_files = round(self._batch_rows / len(entities) / _SMALLEST_WORTHWHILE_FILE)
-        self._files_per_trigger = max(1, min(cores, worthwhile_files))
+        self._files_per_trigger = max(1, min(most_files, worthwhile_files))
         self._events_per_file = cap // self._files_per_trigger
         self._deliveries = 0
-        self._clock_seconds = int(time.time())
+        self._clock_seconds = itertools.count(int(time.time()))
 
     def source(self, entity: str, start: str = EARLIEST) -> HubSource:
         return HubSource(
@@ -118,12 +127,11 @@ class Replay(Inboxes):
 
     def _date_in_writing_order(self, folder: str) -> None:
         """The file source goes by modification time, and tasks finish their files in any order."""
-        for name in sorted(self._files.names(folder), key=_writing_order):
-            self._clock_seconds += 1
-            self._files.set_modified(f"{folder}/{name}", self._clock_seconds * 1000)
+        names = sorted(self._files.names(folder), key=_writing_order)
+        self._files.set_modified({f"{folder}/{name}": next(self._clock_seconds) * 1000 for name in names})
 
 
-class DailyReplay(Inboxes):
+class DailyReplay(_Inboxes):
     """A hub that receives all messages of one UTC day of delivery at a time."""
 
     def __init__(self, spark: SparkSession, entity: str):

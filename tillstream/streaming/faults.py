@@ -9,7 +9,7 @@ from tillstream.tables.table import Batch, Table
 
 
 class RehearsedCrash(RuntimeError):
-    pass
+    """The failure that a drill causes on purpose."""
 
 
 class CrashDrill:

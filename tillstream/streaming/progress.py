@@ -84,14 +84,14 @@ def read_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 def offsets_behind(sources: Sequence[Mapping[str, Any]]) -> int | None:
     """The messages that a batch left unread, if all its sources report offsets by topic and partition."""
-    behind = 0
-    for source in sources:
-        latest, read = source.get("latestOffset"), source.get("endOffset")
-        if not all(isinstance(ends, dict) and all(isinstance(e, dict) for e in ends.values()) for ends in (latest, read)):
-            return None
-        behind += sum(sum(topic.values()) for topic in latest.values())
-        behind -= sum(sum(topic.values()) for topic in read.values())
-    return behind
+    latest, read = ([_offset_total(source.get(end)) for source in sources] for end in ("latestOffset", "endOffset"))
+    return None if None in latest + read else sum(latest) - sum(read)
+
+
+def _offset_total(offsets: object) -> int | None:
+    if isinstance(offsets, dict) and all(isinstance(topic, dict) for topic in offsets.values()):
+        return sum(sum(topic.values()) for topic in offsets.values())
+    return None
 
 
 def progress_report(

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.files import Files
-from tillstream.session import default_settings, runs_on_one_machine, total_cores
+from tillstream.session import default_settings, runs_on_one_machine, shuffle_partitions
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # State on local disk can outgrow an executor's heap, and only its changes are uploaded.
@@ -19,7 +19,6 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_FEWEST_CLUSTER_PARTITIONS = 200
 _starting = threading.Lock()
 
 
@@ -78,17 +77,12 @@ def finish(queries: Iterable[StreamingQuery]) -> None:
             running = [query for query in running if not query.awaitTermination(1)]
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a new checkpoint fixes for good: the session's, or one per core."""
-    if chosen := spark.conf.get("spark.sql.shuffle.partitions", None):
-        return int(chosen)
-    # A cluster may still be waiting for most of its executors.
-    return max(total_cores(spark), 1 if runs_on_one_machine(spark) else _FEWEST_CLUSTER_PARTITIONS)
-
-
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     settings = {
-        "spark.sql.shuffle.partitions": str(state_partitions(spark)),
+        # A new checkpoint fixes this number for good.
+        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+        # Lets a small batch that is cached for two tables shrink to few partitions, and so to few files.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Collapses a hot key's rows into a few sessions before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }

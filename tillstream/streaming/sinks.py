@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
 from tillstream.streaming.runner import Job
 from tillstream.tables.compaction import compact
 from tillstream.tables.keyed import KeyedTable
-from tillstream.tables.table import Batch, Table
+from tillstream.tables.table import Batch, CommitConflict, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -39,7 +40,9 @@ def append_batch(table: Table, rows: DataFrame, batch: Batch, compact_every: int
     """Append one batch. Every so many, combine the small files that a long-running job leaves."""
     table.append(rows, batch)
     if (batch.number + 1) % compact_every == 0:
-        compact(table)
+        # A conflict means that someone else has just compacted it.
+        with suppress(CommitConflict):
+            compact(table)
 
 
 def append_to(rows: DataFrame, table: Table, finish: Transform = lambda frame: frame) -> Job:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.tables.rules import MergeRule, Overwrite
-from tillstream.tables.table import COMMIT_NO, Batch, Part, Table, Version
+from tillstream.tables.table import COMMIT_NO, Batch, CommitConflict, Part, Table, Version
 
 
 class KeyedTable(Table):
@@ -54,7 +55,9 @@ class KeyedTable(Table):
         self.rewrite((), changes, batch)
         version = self.version()
         if len(version.parts) > self._max_parts:
-            self._fold(version, _outgrown(version.parts))
+            # If another writer gets in first, a later merge folds instead.
+            with suppress(CommitConflict):
+                self._fold(version, _outgrown(version.parts))
 
     def consolidate(self) -> None:
         """Fold the whole table into one plain Parquet folder, which reads without any merging."""
@@ -89,7 +92,7 @@ class KeyedTable(Table):
         rows = " UNION ALL ".join(
             f"SELECT *, {part.commit} AS {COMMIT_NO} FROM parquet.`{self.path(part)}`" for part in version.parts
         )
-        return self._merge_text(f"({rows})", version.schema.names, version.parts)
+        return f"WITH parts AS ({rows}) {self._merge_text('parts', version.schema.names, version.parts)}"
 
     def _merge_text(self, rows: str, columns: Sequence[str], parts: Sequence[Part]) -> str:
         if len(parts) > 1:
