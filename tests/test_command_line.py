@@ -108,6 +108,6 @@ def test_the_match_refuses_other_shards_on_the_same_checkpoint(spark, purchase_h
     (tmp_path / "list.txt").write_text("state|territory\n")
     text = f"[streams]\ntransaction.path = '{purchase_hub.folder}'\nitemview.path = '{view_hub.folder}'\n"
     text += job_section("match", "match_views", tmp_path, table=tmp_path / "t", territories=tmp_path / "list.txt")
-    Deployment.from_toml(text + "hot_customers = {1 = 4}").run(spark, until_drained=True)
+    Deployment.from_toml(text + "hot_viewers = {1 = 4}").run(spark, until_drained=True)
     with pytest.raises(ValueError, match="new checkpoint"):
-        Deployment.from_toml(text + "hot_customers = {1 = 8}").run(spark, until_drained=True)
+        Deployment.from_toml(text + "hot_viewers = {1 = 8}").run(spark, until_drained=True)

@@ -13,6 +13,7 @@ from tests.comparing import bag, rows_of
 from tests.feeding import at, message, purchase, view, write_parquet
 from tillstream.jobs import alerts, cleansing, corrections, follow_ups, ingest, totals, upserts, windows
 from tillstream.messages import PAYLOADS, TRANSACTION, decode_purchases, decode_views
+from tillstream.operators.shards import NO_HOT_KEYS, HotKeys
 from tillstream.session import literal_rows
 from tillstream.sources.archive import TABLES, Archive
 from tillstream.streaming.event_time import with_watermark
@@ -49,7 +50,9 @@ def state_rows(query) -> int:
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
-@pytest.mark.parametrize(("hot_customers", "settings"), [(None, {}), ({1: 3, 2: 2}, CLUSTER_SETTINGS)])
+@pytest.mark.parametrize(
+    ("hot_customers", "settings"), [(NO_HOT_KEYS, {}), (HotKeys({1: 2, 3: 2}, {1: 3, 2: 2}), CLUSTER_SETTINGS)]
+)
 def test_the_outer_match_waits_for_both_streams_and_then_forgets(
     purchase_hub, view_hub, purchases, views, territories, table, checkpoint, hot_customers, settings
 ):
@@ -95,8 +98,8 @@ def test_late_messages_are_counted_and_their_matches_recovered(
     for customer, seconds in enumerate((0, 300, 310, 16)):
         purchase_hub.send(purchase(seconds + 40, customer))
         view_hub.send(view(seconds + 41, customer))
-    with ProgressLog(spark, str(tmp_path / "progress")) as progress:
-        follow_ups.record_matches(purchases, views, territories, table).drain(checkpoint)
+    progress = ProgressLog(spark, str(tmp_path / "progress"))
+    progress.record(follow_ups.record_matches(purchases, views, territories, table).drain(checkpoint, progress))
     assert rows_of(table.read().select("customerid")) == bag((0,), (1,), (2,))
     assert sum(row.late_rows for row in progress.read().collect()) == 2
 
@@ -132,6 +135,15 @@ def test_totals_are_published_whole_after_every_batch_and_survive_a_crash(purcha
     ]
 
 
+def test_item_days_are_updated_by_changed_rows_alone(spark, purchase_hub, purchases, tmp_path, checkpoint):
+    days = totals.item_days_table(spark, str(tmp_path / "days"))
+    purchase_hub.send(purchase(1, item=1), purchase(2, item=2))
+    purchase_hub.send(purchase(3, item=2))
+    totals.keep_item_days(purchases, days).drain(checkpoint)
+    assert rows_of(days.read().select("itemid", "purchases")) == bag((1, 1), (2, 2))
+    assert days.scan(days.version()).where("commit_no = 1").count() == 1
+
+
 def test_a_preview_can_be_queried_by_name(spark, purchase_hub, territories, checkpoint):
     purchase_hub.send(purchase(0, state="CA"), purchase(0, state="ZZ"))
     running = totals.by_territory_with_default(decode_purchases(purchase_hub.open()), territories)

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from tests.comparing import bag, rows_of
 from tests.feeding import at
+from tillstream.operators.frequent import frequent_keys, update_summary
 from tillstream.operators.gaps import find_gaps
 from tillstream.operators.graph import connected_components, page_rank
-from tillstream.operators.hot_keys import frequent_keys, plan_shards, update_summary
 from tillstream.operators.intervals import join_following, settle_unmatched
 from tillstream.operators.itemsets import frequent_itemsets
 from tillstream.operators.lookup import join_lookup
 from tillstream.operators.multisets import repeat_rows, row_changes
 from tillstream.operators.running import running_totals
+from tillstream.operators.shards import NO_HOT_KEYS, HotKeys, plan_shards
 from tillstream.operators.versions import to_versions
 from tillstream.session import literal_rows
 from tillstream.workspace import materialize
@@ -31,7 +32,7 @@ def chance():
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("hot_keys", [None, {0: 3, 2: 2}])
+@pytest.mark.parametrize("hot_keys", [NO_HOT_KEYS, HotKeys(leading={0: 3}), HotKeys({0: 2, 1: 2}, {0: 3, 2: 2})])
 def test_interval_join_finds_exactly_the_pairs_in_reach(spark, chance, how, hot_keys):
     def events():
         rows = [(chance.choice([0, 0, 1, 2, None]), at(chance.randrange(-80, 80) * 10)) for _ in range(120)]
@@ -68,7 +69,8 @@ def test_running_totals_carry_over_from_slot_to_slot(spark, chance):
         so_far = [value for other, _, value in rows[: place + 1] if other == key and value is not None]
         expected.append((key, place, sum(so_far) if so_far else None, max(so_far, default=None)))
     frame = literal_rows(spark, rows, "k BIGINT, place BIGINT, total BIGINT").withColumn("most", F.col("total"))
-    running = running_totals(frame, ["k"], F.expr("place DIV 7"), ["place"], {"total": F.sum, "most": F.max})
+    slot = F.expr("IF(k <=> 1, NULL, place DIV 7)")
+    running = running_totals(frame, ["k"], slot, ["place"], {"total": F.sum, "most": F.max})
     assert rows_of(running) == bag(*expected)
 
 
@@ -138,9 +140,16 @@ def test_summary_stays_small_and_within_its_bound(spark, chance):
         assert row.total == exact.total() and 0 <= row.estimate - exact[key] <= exact.total() / (counters + 1)
 
 
-def test_only_keys_that_overfill_a_partition_get_shards(spark):
-    sample = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS k")
-    assert plan_shards(sample, "k", 3000, partitions=10) == {-1: 4}
+def test_a_key_that_overfills_a_partition_is_spread_on_the_side_that_does_so(spark):
+    sizes = {-1: (1, 899), -2: (500, 0), -3: (450, 450), -4: (40, 40), None: (0, 600)}
+    rows = [row for key, (lead, follow) in sizes.items() for row in [(key, 1, 0)] * lead + [(key, 0, 1)] * follow]
+    sample = literal_rows(spark, rows, "k BIGINT, leading INT, following INT")
+    at_once = sample.withColumn("slot", F.lit(0))
+    assert plan_shards(at_once, "k", 3000, partitions=30) == HotKeys({-2: 20, -3: 6}, {-1: 36, -3: 6})
+
+    over_time = sample.coalesce(1).withColumn("slot", F.monotonically_increasing_id() % 10)
+    assert plan_shards(over_time, "k", 3000, partitions=30) == NO_HOT_KEYS
+    assert plan_shards(over_time, "k", 3000, partitions=30, batch_rows=300).on_either_side() == [-3, -2, -1]
 
 
 def test_row_changes_count_copies_and_treat_nulls_as_equal(spark):

@@ -8,9 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.comparing import assert_matches_sql
 from tillstream.operators.lookup import per_key
-from tillstream.plans import analytics, audits
+from tillstream.operators.shards import HotKeys
+from tillstream.plans import analytics, audits, matching, sql
 from tillstream.session import default_settings
+from tillstream.sources.archive import Archive
 from tillstream.workspace import materialize, shared_root
 
 LAZY_REPORTS = [
@@ -70,6 +73,25 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        matching.views_after_purchase_outer,
+        matching.follow_up_rate_by_territory,
+        matching.views_without_purchase,
+        analytics.follow_up_window_sweep,
+        analytics.purchase_view_attribution,
+    ],
+)
+def test_shards_never_change_a_result(spark, archives, monkeypatch, query):
+    monkeypatch.setattr(Archive, "hot_customers", lambda *_: HotKeys({0: 2, 5: 3}, {0: 3, 1 << 40: 2}))
+    assert_matches_sql(query(spark, archives["awkward"]), archives["awkward"], sql.statement(query.__name__))
+
+
+def test_an_archive_finds_its_hot_customer(spark, archives):
+    assert Archive(spark, archives["awkward"]).hot_customers().on_either_side() == [0]
+
+
 def test_working_tables_go_to_the_sessions_shared_folder(spark):
     (path,) = materialize(spark.range(1).coalesce(1), "test").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

@@ -19,6 +19,7 @@ from tillstream.jobs import alerts, cleansing, corrections, follow_ups, ingest,
 from tillstream.messages import IDS, ITEMVIEW, SALE, TRANSACTION
 from tillstream.models import follow_up
 from tillstream.models.outliers import UsualAmounts
+from tillstream.operators.shards import HotKeys
 from tillstream.session import literal_rows
 from tillstream.sources.archive import TABLES
 from tillstream.sources.hub import HubSource, stream_pattern
@@ -28,6 +29,9 @@ from tillstream.streaming.runner import Job
 from tillstream.streaming.sinks import append_to, publish_to, to_files
 from tillstream.tables.table import Table
 
+# Numbers of shards by customer id, which as the key of a TOML table is text.
+Shards = Mapping[str, int]
+
 KINDS: dict[str, Callable[..., Job]] = {}
 
 
@@ -99,6 +103,13 @@ def territory_totals(inputs: Inputs, table: str, territories: str, keep_unlisted
     return publish_to(total(inputs.decoded(TRANSACTION, *SALE), listed), inputs.table(table))
 
 
+@kind
+def item_days(inputs: Inputs, table: str) -> Job:
+    """Keep every item's sales of the day current."""
+    purchases = inputs.decoded(TRANSACTION, "itemid", "totalsaleamount", watermarked=True)
+    return totals.keep_item_days(purchases, totals.item_days_table(inputs.spark, table))
+
+
 @kind
 def credited_totals(inputs: Inputs, table: str, uploads: str) -> Job:
     """Credit each sale by the territory list that was newest in the ``uploads`` folder at its time."""
@@ -123,37 +134,40 @@ def match_views(
     territories: str,
     keep_unmatched: bool = False,
     window_seconds: float = follow_ups.FOLLOW_UP_WINDOW.total_seconds(),
-    hot_customers: Mapping[str, int] | None = None,
+    hot_buyers: Shards | None = None,
+    hot_viewers: Shards | None = None,
 ) -> Job:
-    """Match purchases with the views that follow them. ``hot_customers`` maps ids to numbers of shards."""
-    # Both settings shape the keys of the join's state, so a restart with others would miss matches.
-    layout = json.dumps([float(window_seconds), dict(hot_customers or {})], sort_keys=True)
+    """Match purchases with the views that follow them."""
+    # These settings shape the keys of the join's state, so a restart with others would miss matches.
+    layout = json.dumps([float(window_seconds), hot_buyers or {}, hot_viewers or {}], sort_keys=True)
     if Files(inputs.spark, inputs.checkpoint).remember(f"{inputs.checkpoint}/join-layout", lambda: layout) != layout:
-        raise ValueError("Changing window_seconds or hot_customers needs a new checkpoint")
+        raise ValueError("Changing window_seconds, hot_buyers or hot_viewers needs a new checkpoint")
     return follow_ups.record_matches(
         *inputs.both_watermarked(),
         read_territory_file(inputs.spark, territories),
         inputs.table(table),
         how="left" if keep_unmatched else "inner",
         window=timedelta(seconds=window_seconds),
-        hot_customers=_by_id(hot_customers),
+        hot_customers=_hot_customers(hot_buyers, hot_viewers),
     )
 
 
 @kind
-def follow_up_rates(
-    inputs: Inputs, table: str, territories: str, hot_customers: Mapping[str, int] | None = None
-) -> Job:
+def follow_up_rates(inputs: Inputs, table: str, territories: str, hot_viewers: Shards | None = None) -> Job:
     """Count purchases, and those that a view followed, per territory and day."""
-    listed, figures = read_territory_file(inputs.spark, territories), follow_ups.follow_up_table(inputs.spark, table)
-    return follow_ups.track_follow_ups(*inputs.both_watermarked(), listed, figures, hot_customers=_by_id(hot_customers))
+    return follow_ups.track_follow_ups(
+        *inputs.both_watermarked(),
+        read_territory_file(inputs.spark, territories),
+        follow_ups.follow_up_table(inputs.spark, table),
+        hot_customers=_hot_customers(None, hot_viewers),
+    )
 
 
 @kind
-def reminders(inputs: Inputs, table: str, hot_customers: Mapping[str, int] | None = None) -> Job:
+def reminders(inputs: Inputs, table: str, hot_viewers: Shards | None = None) -> Job:
     """Append the views that no purchase of the item followed."""
-    purchases, views = inputs.both_watermarked()
-    return follow_ups.feed_reminders(purchases, views, inputs.table(table), hot_customers=_by_id(hot_customers))
+    hot_customers = _hot_customers(None, hot_viewers)
+    return follow_ups.feed_reminders(*inputs.both_watermarked(), inputs.table(table), hot_customers=hot_customers)
 
 
 @kind
@@ -254,6 +268,5 @@ def flag_outliers(inputs: Inputs, table: str, model: str) -> Job:
     return append_to(UsualAmounts.load(inputs.spark, model).score(purchases), inputs.table(table))
 
 
-def _by_id(shards: Mapping[str, int] | None) -> dict[int, int]:
-    """The keys of a TOML table are always text."""
-    return {int(customer): count for customer, count in (shards or {}).items()}
+def _hot_customers(buyers: Shards | None, viewers: Shards | None) -> HotKeys:
+    return HotKeys(*({int(customer): count for customer, count in (side or {}).items()} for side in (buyers, viewers)))

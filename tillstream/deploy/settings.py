@@ -5,7 +5,6 @@ from __future__ import annotations
 import inspect
 import tomllib
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import Any
@@ -85,5 +84,5 @@ class Deployment:
         """Run the named jobs, or all, side by side. If one fails, stop the others and raise its error."""
         if unknown := set(names) - set(self.jobs):
             raise SettingsError(f"No such job: {', '.join(sorted(unknown))}")
-        with ProgressLog(spark, self.progress) if self.progress else nullcontext():
-            finish(self.start(spark, name, until_drained) for name in names or self.jobs)
+        progress = ProgressLog(spark, self.progress) if self.progress else None
+        finish((self.start(spark, name, until_drained) for name in names or self.jobs), progress)

@@ -2,7 +2,7 @@
 
 A view *follows* a purchase if the same customer views another item from 0 to 30 seconds later.
 Streams given to these jobs must carry a watermark. All of them split a customer's rows by time, and
-``hot_customers`` maps shared accounts to the number of shards over which their views are spread besides.
+``hot_customers`` splits shared accounts further; purchases are its leading side and views the following.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import slot_start, utc_date
 from tillstream.messages import IDS, MESSAGE_KEY, each_message_once, readable
-from tillstream.operators.hot_keys import with_shards
 from tillstream.operators.intervals import join_following, settle_unmatched, slot_width, slots_in_reach, total_ahead
 from tillstream.operators.lookup import join_lookup
 from tillstream.operators.multisets import repeat_rows, row_changes
+from tillstream.operators.shards import NO_HOT_KEYS, HotKeys, with_shards
 from tillstream.sources.territories import named_territories
 from tillstream.streaming.event_time import closed_slots, with_watermark
 from tillstream.streaming.runner import Job
@@ -29,6 +29,9 @@ from tillstream.tables.table import Table
 
 FOLLOW_UP_WINDOW = timedelta(seconds=30)
 REMINDER_DELAY = timedelta(minutes=30)
+# The stretch of a customer's rows that one task holds with these defaults.
+FOLLOW_UP_SLOT = slot_width(FOLLOW_UP_WINDOW)
+REMINDER_SLOT = REMINDER_DELAY
 
 _MATCH = ("territory", "customerid", "transaction_item", "view_item", "view_time", "trans_time")
 
@@ -39,7 +42,7 @@ def match_views(
     how: str = "inner",
     keep: Sequence[str] = (),
     window: timedelta = FOLLOW_UP_WINDOW,
-    hot_customers: Mapping[int, int] | None = None,
+    hot_customers: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """One row per purchase and following view, with the purchase's columns in ``keep``.
 
@@ -67,7 +70,7 @@ def record_matches(
     matches: Table,
     how: str = "inner",
     window: timedelta = FOLLOW_UP_WINDOW,
-    hot_customers: Mapping[int, int] | None = None,
+    hot_customers: HotKeys = NO_HOT_KEYS,
 ) -> Job:
     """Append each match once for every row that lists the purchase's state. Unlisted states give nothing."""
     matched = match_views(purchases, views, how, ["state"], window, hot_customers)
@@ -89,7 +92,7 @@ def recover_matches(
 
 
 def record_verdicts(
-    purchases: DataFrame, views: DataFrame, verdicts: Table, hot_customers: Mapping[int, int] | None = None
+    purchases: DataFrame, views: DataFrame, verdicts: Table, hot_customers: HotKeys = NO_HOT_KEYS
 ) -> Job:
     """Append the outer match's rows with the purchase's message key. The streams have no watermark yet.
 
@@ -115,7 +118,7 @@ def count_following_views(
     views: DataFrame,
     windows: Mapping[str, timedelta],
     keep: Sequence[str] = (),
-    hot_customers: Mapping[int, int] | None = None,
+    hot_customers: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """Each purchase message with both ids, and in one column per window how many views follow it."""
     reach = max(windows.values())
@@ -136,7 +139,7 @@ def track_follow_ups(
     territories: DataFrame,
     figures: KeyedTable,
     window: timedelta = FOLLOW_UP_WINDOW,
-    hot_customers: Mapping[int, int] | None = None,
+    hot_customers: HotKeys = NO_HOT_KEYS,
 ) -> Job:
     """Count per territory and UTC day the purchases, and those of them that a view followed.
 
@@ -162,7 +165,7 @@ def feed_reminders(
     views: DataFrame,
     feed: Table,
     delay: timedelta = REMINDER_DELAY,
-    hot_customers: Mapping[int, int] | None = None,
+    hot_customers: HotKeys = NO_HOT_KEYS,
 ) -> Job:
     """Append every view whose customer did not buy that item within ``delay``.
 
@@ -172,8 +175,8 @@ def feed_reminders(
     bought = total_ahead("int(NOT is_view)", [*IDS, "slot", "shard"], delay)
 
     def unsettled_views(slots: DataFrame) -> DataFrame:
-        judged = with_shards(slots, "customerid", hot_customers, copied="NOT is_view").withColumn("bought", bought)
-        unsettled = repeat_rows(judged.where("is_view AND bought = 0"), "copies")
+        sharded = with_shards(slots, "customerid", hot_customers.following, copied="NOT is_view")
+        unsettled = repeat_rows(sharded.withColumn("bought", bought).where("is_view AND bought = 0"), "copies")
         return unsettled.selectExpr(*MESSAGE_KEY, *IDS, "timestamp_micros(instant) AS view_time")
 
     events = _interleave(readable(purchases, *IDS), readable(views, *IDS), of_views=MESSAGE_KEY)
@@ -189,9 +192,7 @@ def _interleave(
     return bought.unionByName(viewed, allowMissingColumns=True)
 
 
-def _with_view_counts(
-    slotted: DataFrame, windows: Mapping[str, timedelta], hot_customers: Mapping[int, int] | None
-) -> DataFrame:
+def _with_view_counts(slotted: DataFrame, windows: Mapping[str, timedelta], hot_customers: HotKeys) -> DataFrame:
     """The purchases among slotted events, each with the number of views that follow it within each window.
 
     That is all of the customer's views less those of the purchased item. Both are differences of running
@@ -202,9 +203,9 @@ def _with_view_counts(
         name: total_ahead(view, group, window) - total_ahead(view, [*group, "itemid"], window)
         for name, window in windows.items()
     }
-    sharded = with_shards(slotted, "customerid", hot_customers, copied="NOT is_view")
+    sharded = with_shards(slotted, "customerid", hot_customers.following, copied="NOT is_view")
     purchase = slotted.drop("is_view", "slot").columns
     counted = sharded.withColumns(following).where("NOT is_view").select(*purchase, *windows)
-    if not hot_customers:
+    if not hot_customers.following:
         return counted
     return counted.groupBy(purchase).agg(*[F.sum(name).alias(name) for name in windows])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_date
 from tillstream.messages import readable
-from tillstream.operators.hot_keys import frequent_keys, update_summary
+from tillstream.operators.frequent import frequent_keys, update_summary
 from tillstream.operators.lookup import join_lookup
 from tillstream.sources.territories import named_territories
 from tillstream.streaming.runner import Job

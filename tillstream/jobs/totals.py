@@ -7,13 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import utc_date
+from tillstream.functions.clock import DAY, duration, utc_date
 from tillstream.functions.sales import added_up, count_and_sales
-from tillstream.messages import SALE
+from tillstream.messages import SALE, readable
 from tillstream.operators.lookup import join_lookup
 from tillstream.sources.territories import or_no_territory, parse_uploads
 from tillstream.streaming.runner import Job
-from tillstream.streaming.sinks import append_numbered, merge_into
+from tillstream.streaming.sinks import append_numbered, merge_into, update_in
 from tillstream.tables.keyed import KeyedTable
 from tillstream.tables.rules import Accumulate
 from tillstream.tables.table import Table
@@ -41,6 +41,21 @@ def by_territory_with_default(purchases: DataFrame, territories: DataFrame) -> D
     return by_territory(purchases, territories, "left").withColumn("territory", or_no_territory())
 
 
+def item_days_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, folder, ["sale_date", "itemid"])
+
+
+def keep_item_days(purchases: DataFrame, days: KeyedTable) -> Job:
+    """Keep each item's figures per UTC day current while the day is still open.
+
+    A batch writes only the items that it sold, and the watermarked stream forgets a day once it is over.
+    """
+    groups = readable(purchases, "itemid").groupBy(F.window("enqueuedtime", duration(DAY)), "itemid")
+    running = groups.agg(*count_and_sales())
+    dated = running.select(utc_date("window.start").alias("sale_date"), "itemid", "purchases", "total_sales")
+    return update_in(dated, days).without_idle_batches()
+
+
 def keep_state_snapshots(purchases: DataFrame, snapshots: Table) -> Job:
     """Store the whole table of running state totals after every batch."""
     running = purchases.groupBy("state").agg(*count_and_sales(), F.max("deliveredtime").alias("last_delivery"))

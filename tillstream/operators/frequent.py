@@ -1,46 +1,15 @@
-"""Finding the keys that hold a large share of all rows, and splitting them."""
+"""Finding the keys that hold a large share of a stream, in a fixed number of counters."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.ranking import top_per_group
 
-_FEWEST_SIGHTINGS = 100
 _OF_KIND = "OVER (PARTITION BY key_kind)"
 
 
-def plan_shards(sample: DataFrame, key: str, sample_rows: int, partitions: int) -> dict[int, int]:
-    """For each key that would fill more than one of ``partitions``, how many shards it needs.
-
-    Fewer than ``partitions`` keys can be that large. The plan steers only where rows are processed,
-    never the result, so a sample of about ``sample_rows`` rows is enough to make it.
-    """
-    fair_share = sample_rows / partitions
-    sizes = sample.where(f"{key} IS NOT NULL").groupBy(key).count()
-    hot = sizes.where(f"count > {max(fair_share, _FEWEST_SIGHTINGS)}")
-    return {value: math.ceil(rows / fair_share) for value, rows in hot.collect()}
-
-
-def with_shards(rows: DataFrame, key: str, plan: Mapping[int, int] | None, copied: str) -> DataFrame:
-    """Add each row's ``shard`` and its key's number of ``shards``, which is 1 unless the plan names the key.
-
-    Rows for which the SQL condition ``copied`` holds go to all shards of their key, and the others to one
-    each. So every copied row still meets every other row of its key exactly once.
-    """
-    if not plan:
-        return rows.selectExpr("*", "1 AS shards", "0 AS shard")
-    planned = " ".join(f"WHEN {int(value)} THEN {int(count)}" for value, count in plan.items())
-    # The input partition's number, which a retried task gets again, parts the copies of one message.
-    drawn = rows.selectExpr("*", f"CASE {key} {planned} ELSE 1 END AS shards", "hash(*, spark_partition_id()) AS lot")
-    own = f"IF({copied}, sequence(0, shards - 1), array(pmod(lot, shards)))"
-    return drawn.selectExpr("* EXCEPT (lot)", f"explode({own}) AS shard")
-
-
 def update_summary(summary: DataFrame | None, keys: DataFrame, counters: int) -> DataFrame:
     """Add rows of ``key_kind`` and non-null ``key_value`` to a Misra-Gries summary.
 

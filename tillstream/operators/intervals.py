@@ -7,17 +7,18 @@ joins exact, and a following row is copied to each slot that holds rows it could
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import SECOND, duration, micros, slot_start
-from tillstream.operators.hot_keys import with_shards
+from tillstream.operators.shards import NO_HOT_KEYS, HotKeys, shard_count, with_shards
 
 # With slots this many time limits wide, one following row in four is copied.
 _LIMITS_PER_SLOT = 4
+_SHARD_COLUMNS = ("own_shard", "shard", "shards")
 
 
 def slot_width(reach: timedelta) -> timedelta:
@@ -52,16 +53,14 @@ def join_following(
     within: timedelta,
     condition: Column | str = "true",
     how: str = "inner",
-    hot_keys: Mapping[int, int] | None = None,
+    hot_keys: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """Pair rows of equal ``key`` whose two ``times`` are 0 to ``within`` apart, both ends included.
 
     The sides may be tables or watermarked streams, and share no column name but ``key``.
 
-    A live stream has only one or two slots open, so ``hot_keys`` can split keys further: it gives the
-    number of shards over which a key's following rows are spread, and each shard gets all its leading
-    rows. It must not change for the life of a checkpoint. A left join with hot keys has to be passed
-    through ``settle_unmatched``.
+    A live stream has only one or two slots open, so ``hot_keys`` can split keys further. It must not
+    change for the life of a checkpoint, and a left join with it has to go through ``settle_unmatched``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"An interval join is 'inner' or 'left', not {how!r}")
@@ -69,9 +68,14 @@ def join_following(
     left = leading.withColumn("slot", slot_start(start, slot_width(within)))
     right = following.where(f"{key} IS NOT NULL").withColumn("slot", F.explode(slots_in_reach(end, within)))
     keys = [key, "slot"]
-    if hot_keys:
-        left = with_shards(left, key, hot_keys, copied="true")
-        right = with_shards(right, key, hot_keys, copied="false").drop("shards")
+    if hot_keys.leading:
+        left = with_shards(left, key, hot_keys.leading, copied="false", shard="own_shard")
+        right = with_shards(right, key, hot_keys.leading, copied="true", shard="own_shard")
+        keys.append("own_shard")
+    if hot_keys.following:
+        left = with_shards(left, key, hot_keys.following, copied="true")
+        left = left.selectExpr("*", f"{shard_count(key, hot_keys.following)} AS shards")
+        right = with_shards(right, key, hot_keys.following, copied="false")
         keys.append("shard")
 
     twins = {name: f"following_{name}" for name in keys}
@@ -79,16 +83,17 @@ def join_following(
     terms.append(F.expr(f"{end} >= {start} AND {end} <= {start} + INTERVAL {duration(within)}"))
     terms.append(F.expr(condition) if isinstance(condition, str) else condition)
     joined = left.join(right.withColumnsRenamed(twins), terms, how).drop("slot", *twins.values())
-    return joined if how == "left" else joined.drop("shard", "shards")
+    return joined if how == "left" and hot_keys.following else joined.drop(*_SHARD_COLUMNS)
 
 
 def settle_unmatched(joined: DataFrame, following_time: str) -> DataFrame:
-    """Finish a sharded left join: a leading row is unmatched only if all of its shards say so.
+    """Finish a sharded left join: a leading row is unmatched only if all shards that got a copy say so.
 
     A stream emits these verdicts in one and the same batch, so no further state is needed.
     """
     if "shard" not in joined.columns:
         return joined
-    same_row = ", ".join(f"`{name}`" for name in joined.columns if name != "shard")
-    counted = joined.selectExpr("*", f"dense_rank() OVER (PARTITION BY {same_row} ORDER BY shard) AS agreeing")
-    return counted.where(f"{following_time} IS NOT NULL OR agreeing = shards").drop("shard", "shards", "agreeing")
+    # Matches need no agreement and stay apart by shard.
+    group = ", ".join([*joined.drop("shard").columns, f"IF({following_time} IS NULL, 0, shard)"])
+    counted = joined.selectExpr("*", f"dense_rank() OVER (PARTITION BY {group} ORDER BY shard) AS agreeing")
+    return counted.where(f"{following_time} IS NOT NULL OR agreeing = shards").drop(*_SHARD_COLUMNS, "agreeing")

@@ -33,7 +33,7 @@ def join_lookup(
     salts = MAX_SALTS if size is None else budget // size
     if salts < 2:
         return rows.join(lookup, on, how)
-    salted = rows.withColumn("salt", F.expr(f"pmod(hash(*, spark_partition_id()), {salts})"))
+    salted = rows.withColumn("salt", F.expr(f"pmod(bigint(hash(*)) + spark_partition_id(), {salts})"))
     copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return salted.join(copies, [on, "salt"], how).drop("salt")
 

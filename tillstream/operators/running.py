@@ -19,10 +19,12 @@ def running_totals(
 
     Rows are ordered by ``slot`` and then by ``order``. A task sorts one slot of a key, opened by a
     single row that stands for all earlier slots; only one summary per slot meets the rest of its key.
+    A key that is small enough for one task may have null for all its slots, and then needs no summary.
     ``rows`` is read twice, so it should be cheap to read.
     """
     slotted = rows.withColumn("slot", slot)
-    summaries = slotted.groupBy(*keys, "slot").agg(*[total(name).alias(name) for name, total in aggregates.items()])
+    slots = slotted.where("slot IS NOT NULL").groupBy(*keys, "slot")
+    summaries = slots.agg(*[total(name).alias(name) for name, total in aggregates.items()])
     earlier = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.withColumns({name: total(name).over(earlier) for name, total in aggregates.items()})
     carried = carried.where(" OR ".join(f"{name} IS NOT NULL" for name in aggregates))

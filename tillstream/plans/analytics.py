@@ -35,13 +35,13 @@ def new_and_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def follow_up_window_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How matches grow with the length of the purchase-to-view window, to choose its setting."""
-    hot_customers = Archive(spark, folder).hot_customers()
+    hot_customers = Archive(spark, folder).hot_customers(customers.SWEEP_SLOT)
     return customers.window_sweep(*_purchases_and_views(spark, folder), hot_customers=hot_customers)
 
 
 def purchase_view_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each purchase with the customer's latest view of that item in the preceding 24 hours."""
-    return customers.attribute_purchases(*_purchases_and_views(spark, folder))
+    return customers.attribute_purchases(*_purchases_and_views(spark, folder), Archive(spark, folder).hot_customers())
 
 
 def item_conversion(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial, reduce
 from typing import Any
 
@@ -68,9 +68,10 @@ def views_after_purchase_late_drop(spark: SparkSession, folder: str, **settings:
     How many were given up is logged, and recorded per batch in the run's ``progress`` folder. A view
     near the edge of a time slot enters the join twice, and so can count twice.
     """
-    with Run(spark, folder, **settings) as run, ProgressLog(spark, run.folder("progress")) as progress:
-        query = _match_as_delivered(run).drain(run.checkpoint())
-    dropped = progress.read().where(F.col("job") == query.id).agg(F.sum("late_rows")).first()[0]
+    with Run(spark, folder, **settings) as run:
+        progress = ProgressLog(spark, run.folder("progress"))
+        _match_as_delivered(run).drain(run.checkpoint(), progress)
+    dropped = progress.read().agg(F.sum("late_rows")).first()[0]
     logger.warning("The purchase-to-view match dropped %s rows as late", dropped)
     return run.table("inner").read()
 
@@ -106,7 +107,7 @@ def views_after_purchase_restart(
 def follow_up_rate_by_territory(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """The share of purchases that a view of another item followed, per territory and UTC day."""
     with Run(spark, folder, **settings) as run:
-        streams, hot = side_by_side(spark, partial(run.purchases_and_views, *IDS, "state"), run.archive.hot_customers)
+        streams, hot = _streams_and_hot_customers(run, [*IDS, "state"], follow_ups.FOLLOW_UP_SLOT)
         territories, figures = run.archive.table("territories"), follow_ups.follow_up_table(spark, run.folder("rates"))
         run.drain(follow_ups.track_follow_ups(*streams, territories, figures, hot_customers=hot))
     return follow_ups.follow_up_rates(figures.read())
@@ -115,12 +116,16 @@ def follow_up_rate_by_territory(spark: SparkSession, folder: str, **settings: An
 def views_without_purchase(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """The views that no purchase of the item followed within 30 minutes, as a feed for reminders."""
     with Run(spark, folder, **settings) as run:
-        streams, hot = side_by_side(spark, partial(run.purchases_and_views, *IDS), run.archive.hot_customers)
+        streams, hot = _streams_and_hot_customers(run, IDS, follow_ups.REMINDER_SLOT)
         feed = run.table("reminders")
         run.drain(follow_ups.feed_reminders(*streams, feed, hot_customers=hot))
     return feed.read()
 
 
+def _streams_and_hot_customers(run: Run, fields: Sequence[str], slot: timedelta) -> list[Any]:
+    return side_by_side(run.spark, partial(run.purchases_and_views, *fields), partial(run.hot_customers, slot))
+
+
 def _match_as_delivered(run: Run) -> Job:
     as_delivered = partial(run.replay_together, order=DELIVERY_ORDER, min_batches=_BATCHES_TO_SHOW_LATENESS)
     return _match_jobs(run, as_delivered, ["inner"])[0]
@@ -132,7 +137,7 @@ def _match_jobs(run: Run, open_hubs: Callable[[], Sequence[DataFrame]], kinds: S
         run.spark,
         open_hubs,
         partial(run.territory_file, "territories"),
-        run.archive.hot_customers,
+        partial(run.hot_customers, follow_ups.FOLLOW_UP_SLOT),
         lambda: run.archive.payload_schemas,
     )
     purchases = decode_purchases(with_watermark(purchase_hub), [*IDS, "state"], schemas[TRANSACTION])

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import ExitStack, closing
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstream.messages import ENQUEUE_ORDER, ITEMVIEW, TRANSACTION, decode_purchases, decode_views
+from tillstream.operators.shards import HotKeys
 from tillstream.session import total_cores
 from tillstream.sources.archive import Archive
 from tillstream.sources.hub import HubSource
-from tillstream.sources.replay import DailyReplay, Replay
+from tillstream.sources.replay import DailyReplay, Replay, events_per_core
 from tillstream.sources.territories import read_territory_file, write_territory_file
 from tillstream.streaming.event_time import with_watermark
 from tillstream.streaming.runner import Job, stopping
@@ -125,6 +126,10 @@ class Run:
     def daily_hub(self, entity: str) -> DailyReplay:
         return self._replays.enter_context(closing(DailyReplay(self.spark, entity)))
 
+    def hot_customers(self, slot: timedelta) -> HotKeys:
+        """The customers of whom one ``slot`` would overload a task in a batch of the replayed hubs."""
+        return self.archive.hot_customers(slot, self._cap or total_cores(self.spark) * events_per_core(self.spark))
+
     def drain(self, job: Job, name: str = "job") -> None:
         job.drain(self.checkpoint(name))
 

@@ -12,6 +12,7 @@ from tillstream.jobs import corrections, sketches, totals
 from tillstream.messages import DELIVERY_ORDER, ITEMVIEW, SALE, TRANSACTION, decode_purchases, decode_views
 from tillstream.plans.run import CATCH_UP_BATCHES, RUSH_PEAK, Run
 from tillstream.session import side_by_side
+from tillstream.streaming.event_time import with_watermark
 from tillstream.streaming.sinks import publish_to
 
 
@@ -66,6 +67,14 @@ def sales_by_territory_refreshed_list(spark: SparkSession, folder: str, **settin
     return credited.read()
 
 
+def live_item_sales_by_day(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
+    """Keep every item's sales of the day current, writing after each batch only the items that changed."""
+    with Run(spark, folder, **settings) as run:
+        hub, days = with_watermark(run.replay(TRANSACTION)), totals.item_days_table(spark, run.folder("days"))
+        run.drain(totals.keep_item_days(decode_purchases(hub, ["itemid", "totalsaleamount"]), days))
+    return days.read()
+
+
 def corrected_sales_by_state(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Keep state totals in which each transaction counts once, withdrawing what a correction replaces."""
     with Run(spark, folder, **settings) as run:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -12,10 +12,13 @@ from tillstream.functions.clock import MINUTE, local_date, micros, slot_start
 from tillstream.functions.sales import added_up, count_and_sales
 from tillstream.jobs.follow_ups import count_following_views
 from tillstream.messages import IDS, MESSAGE_KEY, each_message_once, readable
+from tillstream.operators.intervals import slot_width
 from tillstream.operators.running import running_totals
+from tillstream.operators.shards import NO_HOT_KEYS, HotKeys
 from tillstream.workspace import materialize
 
 SWEEP_SECONDS = (5, 15, 30, 60, 300, 1800)
+SWEEP_SLOT = slot_width(timedelta(seconds=max(SWEEP_SECONDS)))
 ATTRIBUTION_WINDOW = timedelta(hours=24)
 
 
@@ -34,7 +37,7 @@ def window_sweep(
     purchases: DataFrame,
     views: DataFrame,
     seconds: Sequence[int] = SWEEP_SECONDS,
-    hot_customers: Mapping[int, int] | None = None,
+    hot_customers: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """How many purchases are followed, and by how many views, for several lengths of the window."""
     windows = {f"within_{length}": timedelta(seconds=length) for length in seconds}
@@ -61,11 +64,14 @@ def item_conversion(purchases: DataFrame, views: DataFrame) -> DataFrame:
     return items.withColumn("conversion_rate", F.try_divide("converted", "viewers"))
 
 
-def attribute_purchases(purchases: DataFrame, views: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
+def attribute_purchases(
+    purchases: DataFrame, views: DataFrame, hot_customers: HotKeys, window: timedelta = ATTRIBUTION_WINDOW
+) -> DataFrame:
     """Credit each purchase to the customer's latest view of that item within the ``window`` before it.
 
     Purchases are not joined to their views. Each reads the running count of views twice, where its
-    window opens and where it closes, and the second reading also brings the latest view.
+    window opens and where it closes, and the second reading also brings the latest view. The counts of
+    ``hot_customers`` are worked out minute by minute.
     """
     readings = readable(purchases, *IDS).selectExpr(
         *MESSAGE_KEY,
@@ -77,12 +83,12 @@ def attribute_purchases(purchases: DataFrame, views: DataFrame, window: timedelt
         *MESSAGE_KEY, *IDS, "0 AS turn", "unix_micros(enqueuedtime) AS instant", "publisher"
     )
     events = materialize(readings.unionByName(viewed, allowMissingColumns=True).distinct(), "attribution-events")
-    is_view = F.col("turn") == 0
+    is_view, is_hot = F.col("turn") == 0, F.col("customerid").isin(hot_customers.on_either_side())
     view = F.struct("instant", *MESSAGE_KEY, "publisher")
     running = running_totals(
         events.withColumns({"views": is_view.cast("long"), "latest": F.when(is_view, view)}).drop("publisher"),
         keys=IDS,
-        slot=slot_start("timestamp_micros(instant)", MINUTE),
+        slot=F.when(is_hot, slot_start("timestamp_micros(instant)", MINUTE)),
         order=["instant", "turn"],
         aggregates={"views": F.sum, "latest": F.max},
     )

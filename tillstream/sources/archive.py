@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from tillstream.files import Files, input_paths
-from tillstream.messages import ENVELOPE, ITEMVIEW, MESSAGE_KEY, TRANSACTION, decode_purchases, decode_views, record
-from tillstream.operators.hot_keys import plan_shards
-from tillstream.session import shuffle_partitions, total_cores
+from tillstream.functions.clock import slot_start
+from tillstream.functions.payload import decode
+from tillstream.messages import ENVELOPE, ITEMVIEW, MESSAGE_KEY, PAYLOADS, TRANSACTION, record
+from tillstream.operators.shards import HotKeys, plan_shards
+from tillstream.session import shuffle_partitions, side_by_side, total_cores
 from tillstream.sources.hub import stream_pattern
 from tillstream.sources.samples import schemas_of_samples
 
@@ -68,10 +71,10 @@ class Archive:
 
     def purchases(self, *fields: str) -> DataFrame:
         """The purchase hub with the named payload fields decoded, or with all of them."""
-        return decode_purchases(self.on_all_cores(self.hub(TRANSACTION), TRANSACTION), fields)
+        return decode(self.on_all_cores(self.hub(TRANSACTION), TRANSACTION), TRANSACTION, PAYLOADS[TRANSACTION], fields)
 
     def views(self, *fields: str) -> DataFrame:
-        return decode_views(self.on_all_cores(self.hub(ITEMVIEW), ITEMVIEW), fields)
+        return decode(self.on_all_cores(self.hub(ITEMVIEW), ITEMVIEW), ITEMVIEW, PAYLOADS[ITEMVIEW], fields)
 
     def on_all_cores(self, envelopes: DataFrame, entity: str) -> DataFrame:
         """Spread out the rows of a hub that is too small for Spark to split. A large one is left as it is."""
@@ -80,21 +83,29 @@ class Archive:
         splits = size // _SMALLEST_SPLIT_BYTES + 1
         return envelopes.repartition(wanted, *MESSAGE_KEY) if wanted > 2 * splits else envelopes
 
-    def hot_customers(self) -> dict[int, int]:
-        """The customers whose views would overload one task, with the shards that each needs.
-
-        Shards never change a result, so some rows of some files are enough to plan them.
-        """
-        paths, partitions = input_paths(self.hub(ITEMVIEW)), shuffle_partitions(self.spark)
-        if not paths:
-            return {}
-        some = self.spark.read.schema("body BINARY").parquet(*paths[:: math.ceil(len(paths) / _SAMPLE_FILES)])
-        rows = some.count()
-        sample_rows = min(rows, partitions * _SAMPLE_ROWS_PER_PARTITION)
-        sample = decode_views(some.sample(sample_rows / max(rows, 1), seed=0), ["customerid"])
-        return plan_shards(sample, "customerid", sample_rows, partitions)
+    def hot_customers(self, slot: timedelta | None = None, batch_rows: float = math.inf) -> HotKeys:
+        """The customers who would overload one task, even if their rows are split into slots of that width."""
+        (purchases, bought), (views, viewed) = side_by_side(
+            self.spark, lambda: self._customer_sample(TRANSACTION), lambda: self._customer_sample(ITEMVIEW)
+        )
+        sample = purchases.selectExpr("*", "weight AS leading", "0 AS following")
+        sample = sample.union(views.selectExpr("*", "0 AS leading", "weight AS following"))
+        sample = sample.withColumn("slot", slot_start("enqueuedtime", slot) if slot else F.lit(0))
+        return plan_shards(sample, "customerid", bought + viewed, shuffle_partitions(self.spark), batch_rows)
 
     @cached_property
     def payload_schemas(self) -> dict[str, StructType]:
         """Each hub's payload schema according to its sample document."""
         return schemas_of_samples(self.table("message_samples"))
+
+    def _customer_sample(self, entity: str) -> tuple[DataFrame, float]:
+        """Some rows of some files, each with the ``weight`` of those it stands for, and the sum of the weights."""
+        rows = self.hub(entity)
+        paths = input_paths(rows)
+        step = max(1, math.ceil(len(paths) / _SAMPLE_FILES))
+        if step > 1:
+            rows = self.spark.read.schema(ENVELOPE).parquet(*paths[::step])
+        size = rows.count()
+        share = min(1.0, shuffle_partitions(self.spark) * _SAMPLE_ROWS_PER_PARTITION / max(size, 1))
+        sample = rows.select("enqueuedtime", "body", F.lit(step / share).alias("weight")).sample(share, seed=0)
+        return decode(sample, entity, PAYLOADS[entity], ["customerid"]), size * step

@@ -35,6 +35,10 @@ _SMALLEST_WORTHWHILE_FILE = 10_000
 _FILL = 0.85
 
 
+def events_per_core(spark: SparkSession) -> int:
+    return _EVENTS_PER_LOCAL_CORE if runs_on_one_machine(spark) else _EVENTS_PER_CLUSTER_CORE
+
+
 class _Inboxes:
     """One folder per hub inside a working folder of its own, which is removed on closing."""
 
@@ -72,8 +76,7 @@ class Replay(_Inboxes):
         max_batches: float = math.inf,
     ):
         super().__init__(spark, entities)
-        cores = total_cores(spark)
-        per_core = _EVENTS_PER_LOCAL_CORE if runs_on_one_machine(spark) else _EVENTS_PER_CLUSTER_CORE
+        cores, per_core = total_cores(spark), events_per_core(spark)
         # Enough files to a trigger for every core, and more if that is what it takes to keep the batches few.
         most_files = max(cores, math.ceil(expected_rows / (max_batches * per_core * _FILL)))
         cap = max_events_per_trigger or most_files * per_core

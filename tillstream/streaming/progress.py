@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import json
-import threading
-import uuid
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from typing import Any, Self
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
-from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.files import Files
 from tillstream.operators.ranking import latest_per_key
@@ -21,60 +18,46 @@ BATCH_RECORD = (
     "job STRING, batch_no BIGINT, started_at TIMESTAMP, duration_ms BIGINT, input_rows BIGINT, "
     "state_rows BIGINT, state_bytes BIGINT, late_rows BIGINT, backlog_rows BIGINT"
 )
-_LAST_EVENTS_SECONDS = 60
 
 
-class ProgressLog(StreamingQueryListener):
-    """While open, records every batch of every streaming query of the session in ``folder``."""
+class ProgressLog:
+    """Keeps one record per batch in ``folder``, for the queries that it is shown."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._session = spark
+        self._spark = spark
         self._folder = folder
         self._files = Files(spark, folder)
-        self._running: set[str] = set()
-        self._changed = threading.Condition()
-
-    def __enter__(self) -> Self:
-        self._files.make_folder(self._folder)
-        self._session.streams.addListener(self)
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        # Events arrive in order but late: a query's end shows that all its batches are recorded.
-        active = {query.runId for query in self._session.streams.active}
-        with self._changed:
-            ended = self._running - active
-            self._changed.wait_for(lambda: ended.isdisjoint(self._running), _LAST_EVENTS_SECONDS)
-        self._session.streams.removeListener(self)
+        self._files.make_folder(folder)
+        self._last_recorded: dict[str, int] = {}
+
+    def record(self, query: StreamingQuery) -> None:
+        """Store the batches that a query has finished since the last call. Spark remembers its last hundred."""
+        known = self._last_recorded.get(query.runId, -1)
+        reports = [json.loads(progress.json) for progress in query.recentProgress]
+        # An idle trigger also reports progress, but adds no batch.
+        new = [report for report in reports if "addBatch" in report["durationMs"] and report["batchId"] > known]
+        if new:
+            lines = (json.dumps(_batch_record(report)) for report in new)
+            self._files.write_text(f"{self._folder}/{query.runId}-{new[0]['batchId']}.json", "\n".join(lines))
+            self._last_recorded[query.runId] = new[-1]["batchId"]
 
     def read(self) -> DataFrame:
-        return read_progress(self._session, self._folder)
-
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        with self._changed:
-            self._running.add(str(event.runId))
-
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        progress = event.progress
-        if "addBatch" not in progress.durationMs:
-            return
-        record = {
-            "job": progress.name or str(progress.id),
-            "batch_no": progress.batchId,
-            "started_at": progress.timestamp,
-            "duration_ms": progress.batchDuration,
-            "input_rows": progress.numInputRows,
-            "state_rows": sum(state.numRowsTotal for state in progress.stateOperators),
-            "state_bytes": sum(state.memoryUsedBytes for state in progress.stateOperators),
-            "late_rows": sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
-            "backlog_rows": offsets_behind(json.loads(progress.json)["sources"]),
-        }
-        self._files.write_text(f"{self._folder}/{uuid.uuid4().hex}.json", json.dumps(record))
-
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        with self._changed:
-            self._running.discard(str(event.runId))
-            self._changed.notify_all()
+        return read_progress(self._spark, self._folder)
+
+
+def _batch_record(report: Mapping[str, Any]) -> dict[str, Any]:
+    states = report["stateOperators"]
+    return {
+        "job": report["name"] or report["id"],
+        "batch_no": report["batchId"],
+        "started_at": report["timestamp"],
+        "duration_ms": report["durationMs"]["triggerExecution"],
+        "input_rows": report["numInputRows"],
+        "state_rows": sum(state["numRowsTotal"] for state in states),
+        "state_bytes": sum(state["memoryUsedBytes"] for state in states),
+        "late_rows": sum(state["numRowsDroppedByWatermark"] for state in states),
+        "backlog_rows": offsets_behind(report["sources"]),
+    }
 
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:

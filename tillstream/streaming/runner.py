@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.files import Files
 from tillstream.session import default_settings, runs_on_one_machine, shuffle_partitions
+from tillstream.streaming.progress import ProgressLog
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # State on local disk can outgrow an executor's heap, and only its changes are uploaded.
@@ -19,6 +21,7 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_RECORD_EVERY_SECONDS = 15
 _starting = threading.Lock()
 
 
@@ -50,10 +53,10 @@ class Job:
         with _starting, default_settings(self.spark, {**_stream_settings(self.spark, checkpoint), **self.settings}):
             return writer.start()
 
-    def drain(self, checkpoint: str) -> StreamingQuery:
+    def drain(self, checkpoint: str, progress: ProgressLog | None = None) -> StreamingQuery:
         """Process everything that the sources hold now and return the finished query."""
         query = self.start(checkpoint, until_drained=True)
-        finish([query])
+        finish([query], progress)
         return query
 
 
@@ -70,11 +73,21 @@ def stopping(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]
             query.stop()
 
 
-def finish(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for queries that run side by side. If one fails, stop the others and raise its error."""
-    with stopping(queries) as running:
+def finish(queries: Iterable[StreamingQuery], progress: ProgressLog | None = None) -> None:
+    """Wait for queries that run side by side, recording their ``progress`` meanwhile and at the end.
+
+    If one fails, stop the others and raise its error.
+    """
+    with stopping(queries) as started:
+        running = started
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            record_at = time.monotonic() + _RECORD_EVERY_SECONDS
+            try:
+                while running and time.monotonic() < record_at:
+                    running = [query for query in running if not query.awaitTermination(1 / len(running))]
+            finally:
+                for query in started if progress else ():
+                    progress.record(query)
 
 
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:

@@ -55,6 +55,11 @@ def publish_to(totals: DataFrame, table: Table, finish: Transform = lambda frame
     return _commit_each(totals, table, lambda frame, batch: table.replace(finish(frame), batch), "complete")
 
 
+def update_in(totals: DataFrame, table: KeyedTable) -> Job:
+    """Merge only the rows of an aggregate that a batch has changed, for results too large to publish whole."""
+    return _commit_each(totals, table, table.merge, "update")
+
+
 def merge_into(rows: DataFrame, table: KeyedTable, changes: Transform) -> Job:
     """Merge the ``changes`` that each batch makes into a keyed table."""
     return _commit_each(rows, table, lambda frame, batch: table.merge(changes(frame), batch), "append")
