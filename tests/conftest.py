@@ -13,7 +13,7 @@ from tillstream.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session whose time zone is far from UTC, so that nothing can come to depend on it."""
+    """A local session that retries a task once. Its time zone is far from UTC, so nothing can depend on that."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "8g",
@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", "local[*]", settings)
+    session = build_session("tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -51,6 +52,17 @@ def test_a_failed_write_leaves_no_trace(spark, folder, pairs, tmp_path):
     assert [path.name for path in tmp_path.glob("*/commit_no=*")] == ["commit_no=0"]
 
 
+def test_a_task_that_is_lost_halfway_adds_its_rows_once(spark, folder):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    table, rows = Table(spark, folder), spark.range(0, 50_000, 1, 2)
+    table.append(rows.mapInArrow(lost_on_first_attempt, rows.schema))
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_a_reader_keeps_the_version_it_started_with(spark, folder, pairs):
     table = Table(spark, folder)
     table.create(pairs((1, 1)))

@@ -80,7 +80,8 @@ def keep_history(purchases: DataFrame, journal: Table, history: KeyedTable) -> J
     def apply(frame: DataFrame, batch: Batch) -> None:
         with cached(frame.distinct()) as arrived:
             append_batch(journal, arrived, batch)
-            affected = journal.read().join(per_key(arrived, ["transactionid"]), "transactionid", "semi")
+            ids = per_key(arrived, ["transactionid"], "count(*) AS arrivals")
+            affected = journal.read().join(ids, "transactionid", "semi")
             history.merge(to_versions(affected, "transactionid", ENQUEUE_ORDER, TRANSACTION_VALUES), batch)
 
     return for_each_batch(_identified(purchases), apply)

@@ -1,26 +1,34 @@
-"""The chance, at purchase time, that the customer goes on to view another item."""
+"""The chance, at purchase time, that the customer goes on to view another item.
+
+The log-odds of that are a sum of effects, one for each factor of the purchase. Factors are fitted in
+turn, each to what the earlier ones leave unexplained, so training is one aggregation per factor.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.jobs.follow_ups import FOLLOW_UP_WINDOW, count_following_views
 from tillstream.messages import IDS, MESSAGE_KEY, readable
+from tillstream.operators.lookup import join_lookup
+from tillstream.workspace import store
 
 # Publishers are named like web-03 or till-07, and people browse far less at a till than in the app.
-_FEATURES = {
-    "channel": "coalesce(split_part(publisher, '-', 1), '')",
-    "item": "string(itemid)",
-    "customer": "string(customerid)",
+# Channels come last: they are few and large, so fitting them also sets the average right.
+_FACTORS = {
+    "overall": "0",
+    "customer": "customerid",
+    "item": "itemid",
+    "channel": "split_part(publisher, '-', 1)",
 }
-# Hashing keeps the model within this size however many ids there are, and gives unseen ones a place.
-_MOST_WEIGHTS = 1 << 18
-_WEIGHTS_PER_VALUE = 4
-# A Gaussian prior of this precision keeps rare items and customers near the average.
-_PRIOR_PRECISION = 6.0
+# Values are hashed to this many levels, which bounds the model however many customers there are.
+_LEVELS = 1 << 19
+# Every level starts with the weight of two dozen purchases that go as expected, so rare ones have little effect.
+_PRIOR_WEIGHT = 6
+_PROBABILITY = "1 / (1 + exp(-log_odds))"
 
 
 def label_purchases(purchases: DataFrame, views: DataFrame) -> DataFrame:
@@ -30,26 +38,43 @@ def label_purchases(purchases: DataFrame, views: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, folder: str) -> None:
-    """Fit a logistic regression on channel, item and customer, and save it in a new folder."""
-    variety = " + ".join(f"approx_count_distinct({value})" for value in _FEATURES.values())
-    purchases, values = labelled.selectExpr("count(*)", variety).first()
-    # One imaginary purchase of each outcome keeps the model defined when all real ones agree.
-    prior = labelled.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS followed")
-    examples = labelled.unionByName(prior, allowMissingColumns=True).selectExpr("*", "double(followed) AS label")
-    weights = min(_MOST_WEIGHTS, _WEIGHTS_PER_VALUE * (values + 1))
-    regression = LogisticRegression(
-        regParam=_PRIOR_PRECISION / (purchases + 2), standardization=False, maxIter=20, tol=1e-3
-    )
-    regression.fit(_with_features(examples, weights)).save(folder)
+    """Fit the effects to labelled purchases, and save one table per factor in a new folder.
+
+    A purchase weighs as much as its outcome is still uncertain. Those of a shared account, which some view
+    always follows, so say nothing about their item or channel.
+    """
+    observed = f"(hits + {_PRIOR_WEIGHT} * expected) / (weight + {_PRIOR_WEIGHT})"
+    for done, factor in enumerate(_FACTORS):
+        so_far = _with_log_odds(labelled, folder, list(_FACTORS)[:done]).selectExpr("*", f"{_PROBABILITY} AS chance")
+        levels = so_far.selectExpr("*", "chance * (1 - chance) + 1E-9 AS weight").groupBy(F.expr(_level(factor)))
+        levels = levels.agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(weight * int(followed)) AS hits"),
+            F.expr("sum(weight * chance) / sum(weight) AS expected"),
+        )
+        store(levels.selectExpr("level", f"{_logit(observed)} - {_logit('expected')} AS effect"), f"{folder}/{factor}")
 
 
 def score(purchases: DataFrame, folder: str) -> DataFrame:
     """The saved model's ``probability`` for each purchase with both ids, in a table or a stream."""
-    model = LogisticRegressionModel.load(folder)
-    scored = model.transform(_with_features(readable(purchases, *IDS), model.numFeatures))
-    return scored.select(*MESSAGE_KEY, vector_to_array("probability")[1].alias("probability"))
+    known = readable(purchases, *IDS).select(*MESSAGE_KEY, *IDS, "publisher")
+    return _with_log_odds(known, folder, _FACTORS).selectExpr(*MESSAGE_KEY, f"{_PROBABILITY} AS probability")
+
+
+def _with_log_odds(purchases: DataFrame, folder: str, factors: Iterable[str]) -> DataFrame:
+    """Add up the saved effects of the given factors. A level that training never saw has none."""
+    rows = purchases.selectExpr("*", "0D AS log_odds")
+    for factor in factors:
+        effects = rows.sparkSession.read.schema("level BIGINT, effect DOUBLE").parquet(f"{folder}/{factor}")
+        rows = join_lookup(rows.selectExpr("*", _level(factor)), effects, "level", "left")
+        rows = rows.selectExpr(*purchases.columns, "log_odds + coalesce(effect, 0) AS log_odds")
+    return rows
+
+
+def _level(factor: str) -> str:
+    return f"pmod(xxhash64({_FACTORS[factor]}), {_LEVELS}) AS level"
 
 
-def _with_features(purchases: DataFrame, weights: int) -> DataFrame:
-    named = purchases.selectExpr("*", *[f"{value} AS {name}" for name, value in _FEATURES.items()])
-    return FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=weights).transform(named)
+def _logit(probability: str) -> str:
+    """The log-odds of a probability, kept finite also when every purchase has gone the same way."""
+    return f"ln(({probability} + 1E-9) / (1 - {probability} + 1E-9))"

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstream.files import Files
+from tillstream.session import shuffle_partitions
 from tillstream.workspace import cached, materialize, new_folder, store
 
+_LINKS_PER_TASK = 250_000
 _RECEIVED_BY_SENDERS = "coalesce(sum(IF(out_weight IS NULL, 0, received)), 0)"
 
 
@@ -28,14 +31,17 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         F.expr("count(weight) AS out_links"),
         F.expr("sum(weight) AS out_weight"),
     )
-    nodes, (size, senders) = _store_and_measure(nodes, f"{folder}/nodes", "greatest(count(*), 1)", "count(out_weight)")
+    nodes, (size, senders, edge_count) = _store_and_measure(
+        nodes, f"{folder}/nodes", "greatest(count(*), 1)", "count(out_weight)", "coalesce(sum(out_links), 1)"
+    )
+    tasks = min(shuffle_partitions(spark), math.ceil(edge_count / _LINKS_PER_TASK))
     # A weightless loop keeps a node that nothing links to, and carries its total weight along.
     loops = nodes.selectExpr("node AS source", "node AS target", "0 AS weight", "out_weight AS target_weight")
     gathered = [F.expr("coalesce(sum(offer * weight), 0) AS received"), F.expr("max(target_weight) AS out_weight")]
 
     # A score is what the node received along edges plus `even`, the part that all nodes get alike.
     scores, even, passed_on = nodes.selectExpr("node", "0D AS received", "out_weight"), 1 / size, senders / size
-    with cached(edges.unionByName(loops, allowMissingColumns=True).repartition("source")) as links:
+    with cached(edges.unionByName(loops, allowMissingColumns=True).repartition(tasks, "source")) as links:
         for iteration in range(iterations):
             offers = scores.selectExpr("node AS source", f"(received + {even}D) * {damping}D / out_weight AS offer")
             scores = links.join(offers, "source").groupBy(F.expr("target AS node")).agg(*gathered)

@@ -44,8 +44,7 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame
     Spark splits a hot key only in a join that shuffles both its sides, and a plain aggregate by the
     join's key needs no shuffle. Grouping by the key's hash as well makes it need one.
     """
-    groups = rows.groupBy(*keys, F.hash(*keys).alias("key_hash"))
-    return groups.agg(F.lit(0).alias("nothing"), *map(F.expr, aggregates)).drop("key_hash", "nothing")
+    return rows.groupBy(*keys, F.hash(*keys).alias("key_hash")).agg(*map(F.expr, aggregates)).drop("key_hash")
 
 
 def _stored_bytes(table: DataFrame, up_to: int) -> int | None:

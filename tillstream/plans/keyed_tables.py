@@ -27,8 +27,8 @@ DATABASE = "test"
 _MERGED_FIELDS = ("transactionid", *IDS)
 _LAST_BOUGHT = """
     SELECT customers.customerid, last_transaction, transactionid, itemid
-    FROM IDENTIFIER(:customers) AS customers
-    LEFT JOIN IDENTIFIER(:transactions) AS transactions
+    FROM {customers} AS customers
+    LEFT JOIN {transactions} AS transactions
       ON transactions.customerid = customers.customerid AND transactiontime = last_transaction
 """
 # Two figures that together tell one state of a table from any other.
@@ -168,7 +168,7 @@ def keyed_tables_sql_read(
     with Run(spark, folder, work_dir) as run:
         _published_tables(run, database)
     names = {"customers": f"{database}.{LAST_TRANSACTIONS}", "transactions": f"{database}.{TRANSACTIONS}"}
-    return spark.sql(_LAST_BOUGHT, args=names)
+    return spark.sql(_LAST_BOUGHT.format(**names))
 
 
 def keyed_tables_live_read(

@@ -21,7 +21,7 @@ _DEFAULTS = {
     # Several jobs in one application repeat more plans than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-_FEWEST_CLUSTER_PARTITIONS = 200
+_FEWEST_CLUSTER_CORES = 200
 
 
 def build_session(
@@ -39,15 +39,13 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def total_cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+    """The cores to plan for. A cluster may still be waiting for most of its executors."""
+    return max(spark.sparkContext.defaultParallelism, 1 if runs_on_one_machine(spark) else _FEWEST_CLUSTER_CORES)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session has chosen, or else one per core."""
-    if chosen := spark.conf.get("spark.sql.shuffle.partitions", None):
-        return int(chosen)
-    # A cluster may still be waiting for most of its executors.
-    return max(total_cores(spark), 1 if runs_on_one_machine(spark) else _FEWEST_CLUSTER_PARTITIONS)
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or total_cores(spark))
 
 
 @contextmanager

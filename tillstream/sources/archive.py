@@ -71,10 +71,14 @@ class Archive:
 
     def purchases(self, *fields: str) -> DataFrame:
         """The purchase hub with the named payload fields decoded, or with all of them."""
-        return decode(self.on_all_cores(self.hub(TRANSACTION), TRANSACTION), TRANSACTION, PAYLOADS[TRANSACTION], fields)
+        return decode(self.hub_on_all_cores(TRANSACTION), TRANSACTION, PAYLOADS[TRANSACTION], fields)
 
     def views(self, *fields: str) -> DataFrame:
-        return decode(self.on_all_cores(self.hub(ITEMVIEW), ITEMVIEW), ITEMVIEW, PAYLOADS[ITEMVIEW], fields)
+        """The view hub with the named payload fields decoded, or with all of them."""
+        return decode(self.hub_on_all_cores(ITEMVIEW), ITEMVIEW, PAYLOADS[ITEMVIEW], fields)
+
+    def hub_on_all_cores(self, entity: str) -> DataFrame:
+        return self.on_all_cores(self.hub(entity), entity)
 
     def on_all_cores(self, envelopes: DataFrame, entity: str) -> DataFrame:
         """Spread out the rows of a hub that is too small for Spark to split. A large one is left as it is."""

@@ -23,7 +23,7 @@ from tillstream.sources.hub import EARLIEST, HubSource
 from tillstream.streaming.event_time import END_OF_STREAM
 from tillstream.workspace import QUICK_PARQUET, new_folder
 
-# Without a cap of its own, a trigger takes at most this many messages per core. That bounds the
+# Without a cap of its own, a trigger takes up to about this many messages per core. That bounds the
 # state which a batch adds to a partition: on the heap of one machine, or on the disks of a cluster.
 _EVENTS_PER_LOCAL_CORE = 400_000
 _EVENTS_PER_CLUSTER_CORE = 5_000_000
@@ -31,8 +31,9 @@ _EVENTS_PER_CLUSTER_CORE = 5_000_000
 MIN_BATCHES = 2
 
 _SMALLEST_WORTHWHILE_FILE = 10_000
-# Sort ranges come from a sample, so files are planned below their limit.
+# Sort ranges come from a sample, so batches are planned below their cap.
 _FILL = 0.85
+_UNLIMITED = 0
 
 
 def events_per_core(spark: SparkSession) -> int:
@@ -77,24 +78,20 @@ class Replay(_Inboxes):
     ):
         super().__init__(spark, entities)
         cores, per_core = total_cores(spark), events_per_core(spark)
-        # Enough files to a trigger for every core, and more if that is what it takes to keep the batches few.
-        most_files = max(cores, math.ceil(expected_rows / (max_batches * per_core * _FILL)))
-        cap = max_events_per_trigger or most_files * per_core
-        self._batch_rows = max(1, min(math.floor(cap * _FILL), math.ceil(expected_rows / min_batches)))
+        self._cap = max_events_per_trigger
+        largest_batch = self._cap * _FILL if self._cap else max(cores * per_core, expected_rows / max_batches)
+        self._batch_rows = max(1, math.ceil(min(largest_batch, expected_rows / min_batches)))
         worthwhile_files = round(self._batch_rows / len(entities) / _SMALLEST_WORTHWHILE_FILE)
-        self._files_per_trigger = max(1, min(most_files, worthwhile_files))
-        self._events_per_file = cap // self._files_per_trigger
+        self._files_per_trigger = max(min(cores, worthwhile_files), math.ceil(self._batch_rows / per_core))
         self._deliveries = 0
         self._clock_seconds = itertools.count(int(time.time()))
 
     def source(self, entity: str, start: str = EARLIEST) -> HubSource:
-        return HubSource(
-            entity,
-            self._inbox(entity),
-            start=start,
-            max_events_per_trigger=self._files_per_trigger * self._events_per_file,
-            events_per_file=self._events_per_file,
-        )
+        if self._cap:
+            limit = {"max_events_per_trigger": self._cap, "events_per_file": self._cap // self._files_per_trigger}
+        else:
+            limit = {"max_events_per_trigger": None, "options": {"maxFilesPerTrigger": str(self._files_per_trigger)}}
+        return HubSource(entity, self._inbox(entity), start=start, **limit)
 
     def deliver(
         self, messages: DataFrame, order: Sequence[str] = (), *, last: bool = False, rows: int | None = None
@@ -107,12 +104,14 @@ class Replay(_Inboxes):
         """
         if last and not order:
             raise ValueError("Only an ordered delivery can end the stream")
-        rows_per_file = min(self._events_per_file, math.ceil(self._batch_rows / self._files_per_trigger))
         if order:
             rows = messages.count() if rows is None else rows
             files = max(1, math.ceil(rows / self._batch_rows)) * self._files_per_trigger
             messages = _in_ranges(self._with_end_marks(messages) if last else messages, order, files)
-            rows_per_file = self._events_per_file
+            # Only a cap is worth splitting an overfull range, since that sets one hub back by a file.
+            rows_per_file = self._cap // self._files_per_trigger if self._cap else _UNLIMITED
+        else:
+            rows_per_file = math.ceil(self._batch_rows / self._files_per_trigger)
         draft = f"{self._folder}/_draft-{self._deliveries}"
         messages.write.options(maxRecordsPerFile=rows_per_file, **QUICK_PARQUET).parquet(draft, partitionBy="entity")
         for entity in self.entities:

@@ -86,8 +86,9 @@ def finish(queries: Iterable[StreamingQuery], progress: ProgressLog | None = Non
                 while running and time.monotonic() < record_at:
                     running = [query for query in running if not query.awaitTermination(1 / len(running))]
             finally:
-                for query in started if progress else ():
-                    progress.record(query)
+                if progress:
+                    for query in started:
+                        progress.record(query)
 
 
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
