@@ -72,6 +72,22 @@ def test_an_ingest_starts_at_the_end_resumes_and_is_compacted(spark, purchase_hu
     assert "2024-01-01" in capsys.readouterr().out
 
 
+def test_a_raw_table_is_backfilled_and_widened(spark, purchase_hub, tmp_path):
+    settings, raw, sample = tmp_path / "store.toml", str(tmp_path / "raw"), tmp_path / "sample.json"
+    stream = f"[streams.transaction]\npath = '{purchase_hub.folder}'\nsample = '{sample}'\n"
+    settings.write_text(stream + job_section("raw", "raw_ingest", tmp_path / "jobs", table=raw))
+    sample.write_text('{"transaction": {"transactionid": 1}}')
+    purchase_hub.send(purchase(0, id=1, item=5))
+    main(["run", str(settings), "--until-drained"])
+
+    purchase_hub.send(purchase(1, id=2, item=6))
+    main(["backfill", raw, str(purchase_hub.folder)])
+    assert rows_of(open_table(spark, raw).read().select("data.transaction.*")) == bag((1,), (2,))
+    sample.write_text('{"transaction": {"itemid": 1, "transactionid": 1}}')
+    main(["reparse", raw, str(sample)])
+    assert rows_of(open_table(spark, raw).read().select("data.transaction.*")) == bag((5, 1), (6, 2))
+
+
 def test_a_query_is_listed_and_stores_its_result(spark, data_dir, tmp_path, capsys):
     main(["list"])
     assert "keyed_tables_consistency: " in capsys.readouterr().out

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from tests.archives import write_awkward_archive
 from tests.comparing import assert_same_rows, duckdb_result
-from tests.running import run_queries
+from tests.running import run_queries, run_query
 from tillstream.plans import sql
 from tillstream.plans.catalog import QUERIES
 
@@ -24,5 +25,13 @@ def test_query_agrees_with_sql(results, archives, name, archive):
     assert_same_rows(results[name, archive].result(), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["daily_territory_sales_layers", "sales_by_state_snapshots", "transaction_upsert", "territory_state_rollup"]
+)
+def test_hubs_may_be_empty(spark, tmp_path, name):
+    write_awkward_archive(tmp_path, purchases=0, views=0)
+    assert_same_rows(run_query(spark, name, str(tmp_path)), duckdb_result(tmp_path, sql.statement(name)))
+
+
 def test_every_statement_belongs_to_a_query():
     assert set(sql.names()) <= set(QUERIES)

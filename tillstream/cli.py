@@ -10,8 +10,12 @@ from pathlib import Path
 
 from tillstream.deploy.kinds import KINDS
 from tillstream.deploy.settings import Deployment, SettingsError
+from tillstream.functions.clock import STORE_ZONE
+from tillstream.jobs import ingest
+from tillstream.messages import ENVELOPE
 from tillstream.plans.catalog import QUERIES, settings_of
 from tillstream.session import build_session
+from tillstream.sources.samples import schema_of_sample_file
 from tillstream.streaming.progress import latest_status, progress_report, read_progress
 from tillstream.tables.compaction import compact
 from tillstream.tables.keyed import open_table
@@ -65,6 +69,19 @@ def _compact(options: argparse.Namespace) -> None:
     print(*table.unused_paths(), sep="\n")
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    """Append to a raw table the archived messages that it lacks."""
+    spark = build_session()
+    archived = spark.read.schema(ENVELOPE).parquet(options.messages)
+    ingest.backfill(archived, ingest.raw_table(spark, options.table), options.zone)
+
+
+def _reparse(options: argparse.Namespace) -> None:
+    """Decode a raw table's stored text again by a sample document with more fields."""
+    spark = build_session()
+    ingest.reparse(ingest.raw_table(spark, options.table), schema_of_sample_file(spark, options.sample))
+
+
 def _status(options: argparse.Namespace) -> None:
     """Show each job's last batch from a progress folder."""
     latest_status(progress_report(read_progress(build_session(), options.progress))).show(1000, truncate=False)
@@ -114,6 +131,15 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table", help="the table's folder")
     show.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
+    backfill = add(_backfill)
+    backfill.add_argument("table", help="the raw table's folder")
+    backfill.add_argument("messages", help="Parquet files of envelopes that the table's ingest is already past")
+    backfill.add_argument("--zone", default=STORE_ZONE, help="the time zone of the table's wall clock")
+
+    reparse = add(_reparse)
+    reparse.add_argument("table", help="the raw table's folder")
+    reparse.add_argument("sample", help="a JSON file with one message body")
+
     add(_compact).add_argument("table", help="the table's folder")
     add(_status).add_argument("progress", help="the folder named by 'progress' in the settings")
     return parser

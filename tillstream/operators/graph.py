@@ -13,6 +13,8 @@ from tillstream.session import shuffle_partitions
 from tillstream.workspace import cached, materialize, new_folder, store
 
 _LINKS_PER_TASK = 250_000
+# Under one hash the large groups keep winning, and a new one breaks up any unlucky order.
+_PASSES_PER_HASH = 4
 _RECEIVED_BY_SENDERS = "coalesce(sum(IF(out_weight IS NULL, 0, received)), 0)"
 
 
@@ -65,15 +67,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     folder = new_folder(spark, "components")
     edges, merges = store(edges.select("source", "target"), f"{folder}/edges"), []
     for step in itertools.count():
-        ends = edges.selectExpr("explode(array(source, target)) AS node", "source", "target")
-        choices = ends.selectExpr("node", "explode(array(source, target)) AS choice")
-        merge = choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(step), "choice")).alias("component"))
-        merges.append(store(merge, f"{folder}/merge-{step}"))
-        for end in ("source", "target"):
-            edges = edges.join(merges[-1].toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
-        edges = edges.where("source <> target").selectExpr("least(source, target)", "greatest(source, target)")
-        edges = edges.toDF("source", "target").distinct()
-        edges, (left,) = _store_and_measure(edges, f"{folder}/edges-{step}", "count(*)")
+        merges.append(store(_least_neighbours(edges, seed=step // _PASSES_PER_HASH), f"{folder}/merge-{step}"))
+        edges, (left,) = _store_and_measure(_contracted(edges, merges[-1]), f"{folder}/edges-{step}", "count(*)")
         if not left:
             break
 
@@ -86,6 +81,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``component`` that it joins: itself or a neighbour, whichever has the least hash."""
+    lesser = f"IF(xxhash64({seed}, source) < xxhash64({seed}, target), source, target)"
+    choices = edges.selectExpr("explode(array(source, target)) AS node", f"{lesser} AS choice")
+    return choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component"))
+
+
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The distinct edges between the components that the nodes have joined."""
+    merged = edges.join(merge.toDF("source", "one"), "source").join(merge.toDF("target", "other"), "target")
+    between = merged.where("one <> other")
+    return between.selectExpr("least(one, other) AS source", "greatest(one, other) AS target").distinct()
+
+
 def _store_and_measure(rows: DataFrame, folder: str, *measures: str) -> tuple[DataFrame, list]:
     """Store rows and take aggregates over them in the same pass."""
     observation = Observation()

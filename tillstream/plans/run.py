@@ -83,8 +83,10 @@ class Run:
         It is read in place, unless it has to be cut into smaller files: for a cap, or because it would
         fit into one batch and ``several_batches`` are asked for.
         """
-        if self._cap or (several_batches and self.archive.hub_bytes(entity) <= self.bytes_per_trigger):
+        if self._cap:
             return self.replay(entity, order=(), messages=self.archive.hubs(entity))
+        if several_batches and self.archive.hub_bytes(entity) <= self.bytes_per_trigger:
+            return self.replay(entity, order=())
         options = {"maxBytesPerTrigger": str(self.bytes_per_trigger)}
         source = HubSource(entity, self.archive.path(f"{entity}_hub"), max_events_per_trigger=None, options=options)
         return self.archive.on_all_cores(source.open(self.spark), entity)

@@ -34,6 +34,8 @@ _SMALLEST_WORTHWHILE_FILE = 10_000
 # Sort ranges come from a sample, so batches are planned below their cap.
 _FILL = 0.85
 _UNLIMITED = 0
+# A day may land in a single file, which several tasks can share only if its row groups are small.
+_SPLITTABLE = {"parquet.block.size": str(4 << 20)}
 
 
 def events_per_core(spark: SparkSession) -> int:
@@ -144,7 +146,7 @@ class DailyReplay(_Inboxes):
         """Deliver the next day at every step. An empty archive gives one empty delivery."""
         waiting = f"{self._folder}/_waiting"
         dated = messages.withColumn("day", utc_date("deliveredtime"))
-        dated.write.options(**QUICK_PARQUET).parquet(waiting, partitionBy="day")
+        dated.write.options(**QUICK_PARQUET, **_SPLITTABLE).parquet(waiting, partitionBy="day")
         days = self._files.names(waiting)
         for number, day in enumerate(days):
             self._files.publish(f"{waiting}/{day}", f"{self.source.path}/delivery-{number}")
