@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", "local[*, 2]", settings)

@@ -81,8 +81,8 @@ def keep_history(purchases: DataFrame, journal: Table, history: KeyedTable) -> J
         with cached(frame.distinct()) as arrived:
             append_batch(journal, arrived, batch)
             ids = per_key(arrived, ["transactionid"], "count(*) AS arrivals")
-            affected = journal.read().join(ids, "transactionid", "semi")
-            history.merge(to_versions(affected, "transactionid", ENQUEUE_ORDER, TRANSACTION_VALUES), batch)
+            with cached(journal.read().join(ids, "transactionid", "semi")) as affected:
+                history.merge(to_versions(affected, "transactionid", ENQUEUE_ORDER, TRANSACTION_VALUES), batch)
 
     return for_each_batch(_identified(purchases), apply)
 

@@ -17,7 +17,7 @@ def to_versions(messages: DataFrame, key: str, order: Sequence[str], values: Seq
     from ``valid_from`` to ``valid_to``, which is null for the current one.
 
     Runs are found within each minute of a key and then stitched together from one summary per
-    minute, so even a key that is sent without pause never lands in one task.
+    minute, so even a key that is sent without pause never lands in one task. ``messages`` may be read twice.
     """
     time = order[0]
     slotted = messages.withColumns({"content": F.struct(*values), "slot": slot_start(time, MINUTE)})
