@@ -5,12 +5,12 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.files import Files
 from tillstream.session import shuffle_partitions
-from tillstream.workspace import cached, materialize, new_folder, store
+from tillstream.workspace import cached, materialize, new_folder, store, store_and_measure
 
 _LINKS_PER_TASK = 250_000
 # Under one hash the large groups keep winning, and a new one breaks up any unlucky order.
@@ -33,7 +33,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         F.expr("count(weight) AS out_links"),
         F.expr("sum(weight) AS out_weight"),
     )
-    nodes, (size, senders, edge_count) = _store_and_measure(
+    nodes, (size, senders, edge_count) = store_and_measure(
         nodes, f"{folder}/nodes", "greatest(count(*), 1)", "count(out_weight)", "coalesce(sum(out_links), 1)"
     )
     tasks = min(shuffle_partitions(spark), math.ceil(edge_count / _LINKS_PER_TASK))
@@ -47,7 +47,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         for iteration in range(iterations):
             offers = scores.selectExpr("node AS source", f"(received + {even}D) * {damping}D / out_weight AS offer")
             scores = links.join(offers, "source").groupBy(F.expr("target AS node")).agg(*gathered)
-            scores, (received,) = _store_and_measure(scores, f"{folder}/scores-{iteration}", _RECEIVED_BY_SENDERS)
+            scores, (received,) = store_and_measure(scores, f"{folder}/scores-{iteration}", _RECEIVED_BY_SENDERS)
             even = (1 - damping * passed_on) / size
             passed_on = received + even * senders
     ranked = scores.selectExpr("node", f"received + {even}D AS score").join(nodes.drop("out_weight"), "node")
@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, merges = store(edges.select("source", "target"), f"{folder}/edges"), []
     for step in itertools.count():
         merges.append(store(_least_neighbours(edges, seed=step // _PASSES_PER_HASH), f"{folder}/merge-{step}"))
-        edges, (left,) = _store_and_measure(_contracted(edges, merges[-1]), f"{folder}/edges-{step}", "count(*)")
+        edges, (left,) = store_and_measure(_contracted(edges, merges[-1]), f"{folder}/edges-{step}", "count(*)")
         if not left:
             break
 
@@ -93,11 +93,3 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     merged = edges.join(merge.toDF("source", "one"), "source").join(merge.toDF("target", "other"), "target")
     between = merged.where("one <> other")
     return between.selectExpr("least(one, other) AS source", "greatest(one, other) AS target").distinct()
-
-
-def _store_and_measure(rows: DataFrame, folder: str, *measures: str) -> tuple[DataFrame, list]:
-    """Store rows and take aggregates over them in the same pass."""
-    observation = Observation()
-    named = [F.expr(f"{measure} AS m{number}") for number, measure in enumerate(measures)]
-    stored = store(rows.observe(observation, *named), folder)
-    return stored, [observation.get[f"m{number}"] for number in range(len(measures))]

@@ -7,8 +7,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tillstream.files import Files
 from tillstream.session import runs_on_one_machine
 
 # Working files are read once or twice, which does not repay building dictionaries.
@@ -32,12 +34,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for working tables that nothing reads after the block, and which is removed then."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        Files(spark, folder).remove(folder)
+
+
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new folder and return them as read from there."""
     rows.write.options(**QUICK_PARQUET).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def store_and_measure(rows: DataFrame, folder: str, *measures: str) -> tuple[DataFrame, list]:
+    """Store rows and take SQL aggregates over them in the same pass."""
+    observation = Observation()
+    named = [F.expr(f"{measure} AS m{number}") for number, measure in enumerate(measures)]
+    stored = store(rows.observe(observation, *named), folder)
+    return stored, [observation.get[f"m{number}"] for number in range(len(measures))]
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and cut their lineage.
 
