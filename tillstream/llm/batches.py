@@ -57,6 +57,16 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(values)]))
 
 
+def chunks_by_key(
+    batches: Iterator[pa.RecordBatch], key: str, measured: str, size: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
+    """Chunks by the bytes of the ``measured`` column whose rows agree in ``key``, which has few values and no null."""
+    for batch in batches:
+        for value in pc.unique(batch[key]):
+            alike = batch.filter(pc.equal(batch[key], value))
+            yield from ((value, alike[rows]) for rows in chunks(alike[measured], size))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

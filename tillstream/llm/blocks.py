@@ -1,4 +1,4 @@
-"""Column expressions that several operators share."""
+"""Cutting an order into blocks, so that many tasks can each sort a part of it."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillstream.functions.arrays import count_below
 from tillstream.session import shuffle_partitions
 
 # Blocks reach partitions by their hash, so each partition needs several for the load to even out.
@@ -15,26 +16,6 @@ _BLOCKS_PER_PARTITION = 16
 _MOST_BLOCKS = 1 << 20
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Spark would compute it anew wherever a lambda names it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def search_steps(ascending: Column) -> Column:
-    """The falling powers of two with which ``count_below`` searches an array."""
-    highest = F.log2(F.greatest(F.size(ascending), F.lit(1))).cast("int")
-    return F.transform(F.sequence(highest, F.lit(0)), lambda power: F.pow(2, power).cast("int"))
-
-
-def count_below(ascending: Column, steps: Column, value: Column) -> Column:
-    """How many elements of a sorted array are less than ``value``, by binary search. None are less than null."""
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def block_count(spark: SparkSession) -> int:
     """Into how many blocks an ordered table is cut, so that a task sorts a few blocks and never the whole."""
     return min(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), _MOST_BLOCKS)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import chunk_udf, ranges, struct
-from tillstream.llm.columns import hash_block
+from tillstream.llm.blocks import hash_block
 from tillstream.llm.words import NOT_ALPHANUMERIC, Words, split_words, window_hashes
 from tillstream.operators.running import running_totals
 from tillstream.workspace import materialize

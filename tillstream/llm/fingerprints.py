@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.columns import count_below, let, search_steps
+from tillstream.functions.arrays import count_below, let, search_steps
 
 WORDS, CHARACTERS = r"\s+", ""
 # A k-mer is one 64-bit number: its hash in the upper half and its position in the text in the lower.

@@ -15,16 +15,17 @@ from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import chunk_udf, chunks, ship_library, struct
+from tillstream.llm.batches import chunk_udf, chunks_by_key, ship_library, struct
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 1000
 # With the profile size, this bounds what is collected and broadcast.
 MOST_LANGUAGES = 1000
+# Counting takes about a hundred bytes for each character.
+_COUNTED_BYTES = 1 << 20
 _SPACE = ord(" ")
 _BITS_PER_LETTER = 21
 _VERDICT = "lang_pred string, score double, fit double"
@@ -119,12 +120,9 @@ def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in pc.unique(batch["lang"]):
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for rows in chunks(texts, 1 << 20):
-                grams, counts = count_grams(" ".join(texts[rows].to_pylist()))
-                yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "occurrences": counts})
+    for language, documents in chunks_by_key(batches, "lang", "text", _COUNTED_BYTES):
+        grams, counts = count_grams(" ".join(documents["text"].to_pylist()))
+        yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "occurrences": counts})
 
 
 @cache

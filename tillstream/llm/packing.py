@@ -12,12 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import chunks, offsets_of, pack, ranges, unpack
-from tillstream.llm.columns import hash_block
+from tillstream.llm.batches import chunks_by_key, offsets_of, pack, ranges, unpack
+from tillstream.llm.blocks import hash_block
 from tillstream.llm.round_robin import RoundRobin
 from tillstream.llm.tokens import TokenEncoder
 from tillstream.operators.running import running_totals
@@ -111,11 +110,8 @@ def _queue_number(sources: list[str | None]) -> Column:
 def _cut_batches(
     schedule: RoundRobin, sequence_length: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for queue in pc.unique(batch["queue"]).to_pylist():
-            members = batch.filter(pc.equal(batch["queue"], queue))
-            for rows in chunks(members["ids"]):
-                yield _cut(members[rows], schedule, queue, sequence_length, dtype)
+    for queue, documents in chunks_by_key(batches, "queue", "ids"):
+        yield _cut(documents, schedule, queue.as_py(), sequence_length, dtype)
 
 
 def _cut(

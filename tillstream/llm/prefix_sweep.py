@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.columns import range_blocks
+from tillstream.llm.blocks import range_blocks
 
 # No UTF-8 text holds this byte, so a prefix followed by it lies above every key with that prefix.
 _PAST_ALL_TEXT = b"\xff"

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.columns import block_count, hash_block
+from tillstream.llm.blocks import block_count, hash_block
 from tillstream.operators.lookup import join_lookup
 from tillstream.operators.running import running_totals
 from tillstream.workspace import new_folder, store_and_measure

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import chunk_udf, chunks, offsets_of, pack, ship_library, struct, unpack
+from tillstream.llm.batches import chunk_udf, chunks_by_key, offsets_of, pack, ship_library, struct, unpack
 from tillstream.llm.ordinal import Examples, exceedance, fit_ordinal
 from tillstream.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from tillstream.workspace import scratch_folder, store
@@ -65,10 +65,10 @@ def fit_severity_model(
     found = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
     with scratch_folder(spark, "severity-sample") as folder:
         sample = store(found.groupBy("doc_id", "grade").agg(F.max("text").alias("text")), folder)
-        mean_grade = sample.agg(F.avg("grade")).first()[0]
-        if mean_grade is None:
-            return SeverityModel([], np.empty(0), np.zeros(1, np.int32), np.empty(0))
-        terms = _telling_terms(sample, mean_grade, most_terms)
+        sizes = dict(sample.groupBy("grade").count().collect())
+        if len(sizes) < 2:
+            return SeverityModel([], np.empty(0), np.array(list(sizes) or [0], np.int32), np.empty(0))
+        terms = _telling_terms(sample, sizes, most_terms)
         grades, examples = _examples(sample, terms)
     weights, thresholds = fit_ordinal(examples, len(terms), penalty)
     used = np.flatnonzero(weights)
@@ -86,12 +86,18 @@ def grade_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     return documents.withColumns({name: verdict[name] for name in ("expected_severity", "grade", "toxic")})
 
 
-def _telling_terms(sample: DataFrame, mean_grade: float, most_terms: int) -> list[bytes]:
-    """The terms whose documents lie furthest above the mean grade, in standard errors."""
-    counts = sample.mapInArrow(_count_terms, "term binary, documents long, grades double")
-    totals = counts.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("grades").alias("grades"))
-    excess = (F.col("grades") - mean_grade * F.col("documents")) / F.sqrt("documents")
-    telling = totals.where((F.col("documents") > 1) & (excess > 0)).orderBy(excess.desc(), "term")
+def _telling_terms(sample: DataFrame, sizes: dict[int, int], most_terms: int) -> list[bytes]:
+    """The terms whose documents pass some threshold most in excess of chance, in standard errors."""
+
+    def excess_above(grade: int) -> Column:
+        share = sum(size for other, size in sizes.items() if other > grade) / sum(sizes.values())
+        surplus = F.sum((F.col("grade") > grade).cast("int") * F.col("documents")) - share * F.sum("documents")
+        return surplus / F.sqrt(F.sum("documents") * share * (1 - share))
+
+    counts = sample.mapInArrow(_count_terms, "term binary, grade int, documents long")
+    excess = F.greatest(F.lit(0), *map(excess_above, sorted(sizes)[:-1]))
+    totals = counts.groupBy("term").agg(F.sum("documents").alias("documents"), excess.alias("excess"))
+    telling = totals.where("documents > 1 AND excess > 0").orderBy(F.desc("excess"), "term")
     return [bytes(row.term) for row in telling.take(most_terms)]
 
 
@@ -112,15 +118,12 @@ def _examples(sample: DataFrame, terms: list[bytes]) -> tuple[np.ndarray, Exampl
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in chunks(batch["text"]):
-            words = split_words(batch["text"][rows], NOT_ALPHANUMERIC)
-            encoded = _terms_of(words).dictionary_encode()
-            terms = encoded.dictionary.cast(pa.binary())
-            owners, numbers = _occurrences(words, encoded.indices)
-            documents = np.bincount(numbers, minlength=len(terms))
-            grades = np.bincount(numbers, batch["grade"][rows].to_numpy()[owners], len(terms))
-            yield pa.record_batch({"term": terms, "documents": documents, "grades": grades.astype(float)})
+    for grade, documents in chunks_by_key(batches, "grade", "text"):
+        words = split_words(documents["text"], NOT_ALPHANUMERIC)
+        encoded = _terms_of(words).dictionary_encode()
+        terms = encoded.dictionary.cast(pa.binary())
+        counts = np.bincount(_occurrences(words, encoded.indices)[1], minlength=len(terms))
+        yield pa.record_batch({"term": terms, "grade": pa.repeat(grade, len(terms)), "documents": counts})
 
 
 def _known_terms(texts: pa.Array, terms: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

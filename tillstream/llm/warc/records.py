@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstream.llm.columns import let
+from tillstream.functions.arrays import let
 
 RECORD_END = "\r\n\r\n"
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
