@@ -21,8 +21,14 @@ LEAST_LANGUAGE_FIT = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letters, or that are far from every language that the documents are labelled with."""
-    judged = identify_language(_beside_text(docs), learn_profiles(docs))
+    """Drop texts that have no letters, or that are far from every language that the documents are labelled with.
+
+    If no document is labelled, there is nothing to be far from.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles.grams:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_language(_beside_text(docs), profiles)
     return judged.where(F.col("fit") >= LEAST_LANGUAGE_FIT).select("document.*")
 
 
