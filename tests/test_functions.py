@@ -5,12 +5,16 @@ from __future__ import annotations
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.comparing import bag, rows_of
 from tillstream.functions.clock import hour_of_day, local_date, utc_date, utc_hour
-from tillstream.functions.payload import body_text
+from tillstream.functions.payload import body_text, decode
 from tillstream.jobs.cleansing import validate
+from tillstream.jobs.ingest import raw_rows
 from tillstream.messages import decode_purchases
+from tillstream.reports.drift import schema_drift
 from tillstream.session import literal_rows
 
 NOTHING = (None, None, None, None, None)
@@ -35,6 +39,19 @@ BODIES = [
     (b'{"Transaction":{%b}}' % WHOLE, NOTHING, "no_transaction"),
     (b'{"transaction":[{%b}]}' % WHOLE, NOTHING, "no_transaction"),
     (b'{"transaction":null}', NOTHING, "no_transaction"),
+    (b'{"transaction":{%b},"transaction":5}' % WHOLE, NOTHING, "no_transaction"),
+    (b'{"transaction":{%b},"transaction":"{}"}' % WHOLE, NOTHING, "no_transaction"),
+    (b'{"transaction":5,"transaction":{%b}}' % WHOLE, (1, 2, 3, "CA", 4.5), "accepted"),
+    (b'{"transaction":{%b,"itemid":[{"a":1,"a":2}]}}' % WHOLE, (1, 2, None, "CA", 4.5), "bad_itemid"),
+    (b'{"transaction":{"itemid":"","state":{"a":"\\""}}}', (*NOTHING[:3], '{"a":"\\""}', None), "bad_transactionid"),
+    (b'{"transaction":{%b}},"x":1' % WHOLE, NOTHING, "malformed_json"),
+    (b'{"transaction":{%b}},"complete":true} junk' % WHOLE, NOTHING, "malformed_json"),
+    (b'{"transaction":{%b}},{}' % WHOLE, NOTHING, "malformed_json"),
+    (b'{"transaction":{%b}},{}]} junk' % WHOLE, NOTHING, "malformed_json"),
+    (b'{"transaction":{%b}},{}],"x":[1' % WHOLE, NOTHING, "malformed_json"),
+    (b'{"transaction":{%b,"state":"a\\qb"}}' % WHOLE, NOTHING, "malformed_json"),
+    (b'{"transaction":{%b,"itemid":03}}' % WHOLE, NOTHING, "malformed_json"),
+    (b'"text"', NOTHING, "malformed_json"),
     (b'{"transaction":{%b}' % WHOLE, NOTHING, "malformed_json"),
     (b'{"transaction":{%b}}}' % WHOLE, NOTHING, "malformed_json"),
     (b'{"transaction":{%b}} trailing' % WHOLE, NOTHING, "malformed_json"),
@@ -66,6 +83,32 @@ def test_validation_gives_the_first_thing_wrong(bodies):
     assert rows_of(outcomes) == bag(*[(body, outcome) for body, _, outcome in BODIES])
 
 
+def test_drift_counts_a_message_whose_nested_object_repeats_a_name(spark):
+    body = b'{"transaction":{"itemid":"x","itemid":3,"meta":{"a":1,"a":2},"note":"{","gone":null,"on":false}}'
+    envelope = ["0 AS partitionid", "0 AS sequencenumber", "now() AS enqueuedtime"]
+    hub = literal_rows(spark, [(body,)], "body BINARY").selectExpr("body", *envelope)
+    samples = literal_rows(spark, [("transaction", '{"transaction":{"itemid":1}}')], "entity STRING, sampletext STRING")
+    assert rows_of(schema_drift({"transaction": hub}, samples).select("field_name", "json_type", "in_sample")) == bag(
+        ("itemid", "number", True),
+        ("meta", "object", False),
+        ("note", "string", False),
+        ("gone", "null", False),
+        ("on", "boolean", False),
+    )
+
+
+def test_the_raw_table_decodes_alike(bodies):
+    raw = raw_rows(bodies.withColumn("enqueuedtime", F.current_timestamp()))
+    assert rows_of(raw.select("body", "data.transaction.*")) == bag(*[(body, *fields) for body, fields, _ in BODIES])
+
+
+def test_lists_and_flags_of_a_wider_schema_survive_a_mistyped_field(spark):
+    schema = StructType.fromDDL("sale STRUCT<id BIGINT, tags ARRAY<STRING>, gift BOOLEAN>")
+    given = [(b'{"sale":{"id":"1","tags":["a"],"gift":true}}',), (b'{"sale":{"id":2,"tags":"a","gift":"true"}}',)]
+    decoded = decode(literal_rows(spark, given, "body BINARY"), "sale", schema).drop("body")
+    assert list(map(tuple, decoded.orderBy("id").collect())) == [(None, ["a"], True), (2, None, None)]
+
+
 def test_long_texts_are_decoded_whole(spark):
     state = "é🎁" * 100_000
     body = ('{"transaction":{"state":"%s","itemid":3}}' % state).encode()

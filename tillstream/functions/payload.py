@@ -2,18 +2,23 @@
 
 A body is meant to be one JSON document whose fields sit in an object named after the hub's entity.
 A field that is missing or of the wrong kind becomes null while the others stand, a malformed body
-makes all of them null, and the row itself always stays. A field given twice counts by its last value.
+makes all of them null, and the row itself always stays. A name given twice counts by its last value.
+A text field that holds another kind of value reads as that value's JSON, written in normal form.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructField, StructType
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"
+# A name that no sender can know, so that no body can close the frame around it by itself.
+_FRAME = f"frame_{secrets.token_hex(8)}"
+_STRING_REST = r'((?:[^"\\]++|\\.?)*+"?)'
 
 
 def body_text() -> Column:
@@ -24,12 +29,14 @@ def body_text() -> Column:
 def with_document(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add the parsed column ``text`` as the struct ``data``, null unless the text is one JSON object."""
     # The parser skips a mistyped value, which would leave an earlier one of the same name standing.
-    # The few documents that have one are parsed again, more slowly, with their numbers as variants.
-    exact = f"transform(array({_parsed(text, _loosened(schema))}), again -> {_tightened('again.document', schema)})[0]"
-    document = f"CASE WHEN once.complete IS NULL THEN NULL WHEN once.flawed IS NULL THEN once.document ELSE {exact} END"
+    # The few documents that have one are parsed again, more slowly, level by level as text.
+    members = _typed_members(f"again.{_FRAME}[0]", schema)
+    exact = _let("again", _framed(tagged(text), _as_texts(schema)), f"IF({_is_whole('again')}, {members}, NULL)")
+    direct = f"struct({', '.join(f'once.{_FRAME}[0].{name} AS {name}' for name in map(_quoted, schema.names))})"
+    document = f"CASE WHEN {_is_whole('once')} THEN {direct} WHEN once.flawed IS NOT NULL THEN {exact} END"
     # As a generator's output the document is parsed once. As a plain column it would be parsed
     # again by every filter that the optimizer pushes towards the source.
-    return rows.selectExpr("*", f"explode(transform(array({_parsed(text, schema)}), once -> {document})) AS data")
+    return rows.selectExpr("*", f"explode(transform(array({_framed(text, schema)}), once -> {document})) AS data")
 
 
 def decode(messages: DataFrame, entity: str, schema: StructType, fields: Sequence[str] = ()) -> DataFrame:
@@ -46,38 +53,82 @@ def decode(messages: DataFrame, entity: str, schema: StructType, fields: Sequenc
 
 def is_json_object(text: str) -> Column:
     """Whether the column ``text`` holds exactly one well-formed JSON object."""
-    opens_object = rf"string({text}) RLIKE r'^[ \t\r\n]*\{{'"
-    return F.expr(f"{opens_object} AND from_json({_framed(text)}, 'complete BOOLEAN', {_STRICT}).complete IS NOT NULL")
+    return F.expr(_let("parsed", _framed(text, StructType()), f"({_is_whole('parsed')}) IS TRUE"))
 
 
-def _parsed(text: str, schema: DataType) -> str:
-    frame = StructType().add("document", schema).add("complete", "boolean").add("flawed", "string")
-    literal = frame.json().replace("\\", "\\\\").replace("'", "\\'")
-    return f"from_json({_framed(text)}, '{literal}', {_STRICT})"
+def tagged(text: str) -> str:
+    """SQL for a JSON text with an ``s`` at the start of every string and name.
 
+    Spark can read any JSON value as text, but drops a string's quotes. After tagging, the first
+    character of that text still tells what kind of value it was.
+    """
+    return f"""regexp_replace(string({text}), r'(?s)"{_STRING_REST}', '"s$1')"""
 
-def _framed(text: str) -> str:
-    """The text inside an object whose last member is reached only if nothing trails the text.
 
-    Left to itself, ``from_json`` stops reading after the first value.
-    """
-    return f"""concat('{{"document":', string({text}), ',"complete":true}}')"""
+def tagged_members(value: str) -> str:
+    """SQL for the ``name`` and tagged ``value`` of each member of a tagged object, the last of each name."""
+    return last_of_each_name(f"map_entries(from_json({value}, 'MAP<STRING, STRING>'))")
 
 
-def _loosened(kind: DataType) -> DataType:
-    if isinstance(kind, StructType):
-        return StructType([StructField(member.name, _loosened(member.dataType)) for member in kind])
-    return VariantType() if isinstance(kind, LongType | DoubleType) else kind
+def last_of_each_name(entries: str) -> str:
+    """SQL that turns the ``key`` and ``value`` entries of a tagged object into members with a ``name``."""
+    is_last = "size(entries) - array_position(reverse(entries.key), entry.key) = place"
+    member = "named_struct('name', substr(entry.key, 2), 'value', entry.value)"
+    return _let("entries", entries, f"transform(filter(entries, (entry, place) -> {is_last}), entry -> {member})")
+
+
+def json_type(value: str) -> str:
+    """SQL for the JSON type of a tagged value."""
+    return f"""CASE coalesce(left({value}, 1), 'n')
+        WHEN 's' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+
+
+def _framed(text: str, schema: StructType) -> str:
+    """SQL that parses a text as the first of two list elements. Left alone, ``from_json`` ignores what trails it."""
+    element = StructType(list(schema)).add(_FRAME, "boolean")
+    frame = StructType().add(_FRAME, ArrayType(element)).add("flawed", "string")
+    return _from_json(f"""concat('{{"{_FRAME}":[', string({text}), ',{{"{_FRAME}":true}}]}}')""", frame, _STRICT)
+
+
+def _is_whole(parsed: str) -> str:
+    pair = f"{parsed}.{_FRAME}"
+    return f"{parsed}.flawed IS NULL AND size({pair}) = 2 AND get({pair}, 0) IS NOT NULL AND get({pair}, 1).{_FRAME}"
+
 
+def _as_texts(schema: StructType) -> StructType:
+    return StructType([StructField(f"s{member.name}", StringType()) for member in schema])
 
-def _tightened(value: str, kind: DataType) -> str:
-    """SQL that gives a loosely parsed value its real type, with null for whatever is no such number."""
+
+def _typed_members(texts: str, schema: StructType) -> str:
+    values = (_typed(f"{texts}.{_quoted('s' + member.name)}", member.dataType) for member in schema)
+    return f"struct({', '.join(f'{value} AS {_quoted(name)}' for value, name in zip(values, schema.names))})"
+
+
+def _typed(value: str, kind: DataType) -> str:
+    """SQL that gives a tagged value its type, or null if it is of another kind."""
     if isinstance(kind, StructType):
-        names = ["`" + member.name.replace("`", "``") + "`" for member in kind]
-        members = (f"{_tightened(f'{value}.{name}', member.dataType)} AS {name}" for name, member in zip(names, kind))
-        return f"IF({value} IS NULL, NULL, struct({', '.join(members)}))"
-    if isinstance(kind, LongType):
-        return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS BIGINT), NULL)"
-    if isinstance(kind, DoubleType):
-        return f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS DOUBLE))"
-    return value
+        members = _let("texts", _from_json(value, _as_texts(kind)), _typed_members("texts", kind))
+        return f"IF(startswith({value}, '{{'), {members}, NULL)"
+    if isinstance(kind, NumericType):
+        return f"try_cast({value} AS {kind.simpleString()})"
+    untagged = f"""regexp_replace({value}, r'(?s)"s{_STRING_REST}', '"$1')"""
+    if isinstance(kind, StringType):
+        return f"IF(startswith({value}, 's'), substr({value}, 2), {untagged})"
+    listed = f"concat('[', {untagged}, ']')"
+    return f"get({_from_json(listed, ArrayType(kind))}, 0)"
+
+
+def _from_json(text: str, kind: DataType, *options: str) -> str:
+    literal = kind.json().replace("\\", "\\\\").replace("'", "\\'")
+    arguments = ", ".join([text, f"'{literal}'", *options])
+    return f"from_json({arguments})"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for a ``value`` that is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -7,27 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
+from pyspark.sql.types import MapType, StringType
 
-from tillstream.functions.payload import with_document
+from tillstream.functions.payload import json_type, last_of_each_name, tagged, with_document
 from tillstream.messages import each_message_once, record
 
-# The first three letters of a variant's type tell its JSON type.
-_MEMBERS = """
-    zip_with(shape.names, shape.types, (name, type) -> named_struct(
-        'field_name', name,
-        'json_type', CASE type WHEN 'STR' THEN 'string' WHEN 'OBJ' THEN 'object' WHEN 'ARR' THEN 'array'
-                               WHEN 'BOO' THEN 'boolean' WHEN 'VOI' THEN 'null' ELSE 'number' END))
-"""
-_SHAPE = """
-    named_struct('names', map_keys(members),
-                 'types', transform(map_values(members), value -> left(schema_of_variant(value), 3)))
-"""
-_LAST_OF_EACH_NAME = """
-    filter(members, (member, place) ->
-        size(members) - array_position(reverse(members.field_name), member.field_name) = place)
-"""
-
 
 def schema_drift(hubs: Mapping[str, DataFrame], samples: DataFrame) -> DataFrame:
     """Every member of each entity's object by name and JSON type: how often, when, and if the sample has it."""
@@ -53,9 +37,10 @@ def _drift(entity: str, hub: DataFrame, samples: DataFrame) -> DataFrame:
 
 def _with_shape(rows: DataFrame, text: str, entity: str) -> DataFrame:
     """Add ``shape``, the names and types of the entity's members in the order of the text."""
-    parsed = with_document(rows, text, record(**{entity: MapType(StringType(), VariantType())}))
-    return parsed.withColumn("members", F.col("data")[entity]).withColumn("shape", F.expr(_SHAPE))
+    parsed = with_document(rows, tagged(text), record(**{f"s{entity}": MapType(StringType(), StringType())}))
+    typed = f"named_struct('key', entry.key, 'value', {json_type('entry.value')})"
+    return parsed.selectExpr("*", f"transform(map_entries(data.`s{entity}`), entry -> {typed}) AS shape")
 
 
 def _one_row_per_member(shaped: DataFrame) -> DataFrame:
-    return shaped.withColumn("members", F.expr(_MEMBERS)).selectExpr("*", f"inline({_LAST_OF_EACH_NAME})")
+    return shaped.selectExpr("*", f"inline({last_of_each_name('shape')}) AS (field_name, json_type)")

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
+from pyspark.sql.types import StructType
 
-from tillstream.functions.payload import is_json_object
+from tillstream.functions.payload import is_json_object, json_type, tagged, tagged_members
 
 
 def schema_of_sample_file(spark: SparkSession, path: str) -> StructType:
@@ -26,17 +24,25 @@ def schemas_of_samples(samples: DataFrame) -> dict[str, StructType]:
     return {entity: field.dataType for entity, field in zip(texts, parsed.schema)}
 
 
-def leaf_fields(schema: StructType, prefix: str = "") -> Iterator[tuple[str, str]]:
-    """The dotted path and the kind of every field that is not itself an object."""
-    for name, kind in {field.name: field.dataType for field in schema}.items():
-        if isinstance(kind, StructType):
-            yield from leaf_fields(kind, f"{prefix}{name}.")
-        else:
-            yield prefix + name, _kind_name(kind)
-
+def sample_fields(samples: DataFrame) -> DataFrame:
+    """The dotted ``field_path`` and the ``data_type`` of every value in each ``entity``'s sample that is no object.
 
-def _kind_name(kind: DataType) -> str:
-    if isinstance(kind, ArrayType):
-        return "array"
-    # Inference gives a decimal only for a whole number too long for 64 bits.
-    return "bigint" if isinstance(kind, DecimalType) else kind.simpleString()
+    Text and null count as ``string``. A sample that is no JSON object has no fields.
+    """
+    documents = samples.where(is_json_object("sampletext")).selectExpr("entity", f"{tagged('sampletext')} AS value")
+    values = samples.sparkSession.sql(
+        f"""
+        WITH RECURSIVE nested(entity, path, value) AS (
+            SELECT entity, '', value FROM {{documents}}
+            UNION ALL
+            SELECT entity, concat(path, '.', member.name), member.value
+            FROM nested LATERAL VIEW inline({tagged_members("nested.value")}) member
+        )
+        SELECT * FROM nested
+        """,
+        documents=documents,
+    )
+    leaves = values.withColumn("kind", F.expr(json_type("value"))).where("kind <> 'object'")
+    number = "IF(value RLIKE '^-?[0-9]+$', 'bigint', 'double')"
+    data_type = f"CASE kind WHEN 'number' THEN {number} WHEN 'null' THEN 'string' ELSE kind END"
+    return leaves.selectExpr("entity", "substr(path, 2) AS field_path", f"{data_type} AS data_type")
