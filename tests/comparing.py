@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillstream.plans import sql
+from tillstream.session import forced_settings
 from tillstream.sources.archive import TABLES
 
 
@@ -62,3 +63,16 @@ def rows_of(frame: DataFrame) -> Counter:
 
 def bag(*rows: tuple) -> Counter:
     return Counter(rows)
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the readers of files hand over when a frame is computed, after all that they can skip."""
+    with forced_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        (fresh := frame.select("*")).collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "FileScan" in scan.toString())

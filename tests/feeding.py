@@ -51,13 +51,13 @@ class HandFedHub:
         self._numbers, self._clock = itertools.count(), itertools.count(int(time.time()))
         folder.mkdir()
 
-    def send(self, *messages: dict) -> None:
+    def send(self, *messages: dict) -> Path:
         rows = [{"partitionid": 0, "sequencenumber": next(self._numbers), "huboffset": "0", **m} for m in messages]
         written = next(self._clock)
         draft = self.folder / "_draft"
         write_parquet(draft, rows, ENVELOPE)
         os.utime(draft, (written, written))
-        draft.rename(self.folder / f"{written}.parquet")
+        return draft.rename(self.folder / f"{written}.parquet")
 
     def open(self) -> DataFrame:
         return HubSource(self._entity, str(self.folder), max_events_per_trigger=1, events_per_file=1).open(self._spark)

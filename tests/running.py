@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from tillstream.plans.catalog import QUERIES, settings_of
+from tillstream.session import forced_settings
+from tillstream.streaming.runner import CLUSTER_SETTINGS
 
 # Cuts the awkward archive into several batches, some of them in the middle of a tie.
 SMALL_CAP = 300
@@ -24,11 +26,13 @@ def run_query(spark: SparkSession, name: str, folder: str, cap: int | None = Non
 def run_queries(
     spark: SparkSession, archives: dict[str, str], cases: Iterable[tuple[str, str]]
 ) -> dict[tuple[str, str], Future]:
-    """The finished result of each pair of query and archive name."""
-    with ThreadPoolExecutor(6) as pool:
+    """The finished result of each pair of query and archive name.
+
+    The awkward archive comes in small batches, and the typical one keeps its state as a cluster does.
+    """
+    ways = {"awkward": (spark, SMALL_CAP), "typical": (like_a_cluster := spark.newSession(), None)}
+    with forced_settings(like_a_cluster, CLUSTER_SETTINGS), ThreadPoolExecutor(6) as pool:
         return {
-            (name, archive): pool.submit(
-                run_query, spark, name, archives[archive], SMALL_CAP if archive == "awkward" else None
-            )
+            (name, archive): pool.submit(run_query, ways[archive][0], name, archives[archive], ways[archive][1])
             for name, archive in cases
         }

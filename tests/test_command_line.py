@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,10 @@ from tests.feeding import at, purchase, view, write_parquet
 from tillstream.cli import main
 from tillstream.deploy.kinds import KINDS
 from tillstream.deploy.settings import Deployment, SettingsError
+from tillstream.jobs import upserts
+from tillstream.session import literal_rows
 from tillstream.sources.archive import TABLES
-from tillstream.tables.keyed import open_table
+from tillstream.tables.names import open_table, read_output, register
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "store.toml"
 DAYS = 86_400
@@ -47,7 +50,18 @@ def test_every_kind_of_job_runs_from_a_settings_file(spark, archives, purchase_h
     (tmp_path / "store.toml").write_text("\n".join(sections))
 
     main(["run", str(tmp_path / "store.toml"), "--until-drained"])
-    assert [path for path in tables if open_table(spark, str(path)).read().isEmpty()] == []
+    assert [path for path in tables if read_output(spark, str(path)).isEmpty()] == []
+
+    def written(name: str, *columns: str) -> Counter:
+        return rows_of(read_output(spark, str(tmp_path / name)).select(*columns or "*"))
+
+    ids = [0, 1, 2, 3, 4, 1, 1]
+    assert written("raw_ingest/table", "sequencenumber", "data.transaction.transactionid") == bag(*enumerate(ids))
+    assert written("state_totals/table") == bag(("CA", 7))
+    assert written("territory_totals/table") == bag(("West", 7))
+    assert written("match_views/table") == bag(*[("West", 1, 1, 9, at(10), at(n)) for n in range(5)])
+    assert written("upsert/customers") == bag((1, at(9)), (2, at(9 * DAYS)))
+    assert written("upsert/transactions") == bag((1, 2, 1, at(9 * DAYS)), *[(n, 1, 1, at(n)) for n in (0, 2, 3, 4)])
     capsys.readouterr()
     main(["status", str(tmp_path / "progress")])
     shown = capsys.readouterr().out
@@ -88,6 +102,17 @@ def test_a_raw_table_is_backfilled_and_widened(spark, purchase_hub, tmp_path):
     assert rows_of(open_table(spark, raw).read().select("data.transaction.*")) == bag((5, 1), (6, 2))
 
 
+def test_customers_are_erased_from_a_named_table(spark, tmp_path, capsys):
+    columns, customers = TABLES["stored_last_transactions"], upserts.customer_table(spark, str(tmp_path / "customers"))
+    customers.create(literal_rows(spark, [(1, at(0)), (2, at(0))], columns))
+    (superseded,) = customers.snapshot().parts
+    register(customers, "erased.customers", str(tmp_path / "database"))
+    write_parquet(tmp_path / "requests", [{"customerid": 2}], columns)
+    main(["erase", str(tmp_path / "requests"), customers.folder])
+    assert rows_of(spark.table("erased.customers")) == bag((1, at(0)))
+    assert capsys.readouterr().out.split() == [customers.path(superseded)]
+
+
 def test_a_query_is_listed_and_stores_its_result(spark, data_dir, tmp_path, capsys):
     main(["list"])
     assert "keyed_tables_consistency: " in capsys.readouterr().out

@@ -11,10 +11,12 @@ from pyspark.sql.types import LongType
 
 from tests.comparing import bag, rows_of
 from tests.feeding import at, message, purchase, view, write_parquet
-from tillstream.jobs import alerts, cleansing, corrections, follow_ups, ingest, totals, upserts, windows
+from tillstream.files import Files
+from tillstream.jobs import alerts, cleansing, corrections, follow_ups, ingest, recency, totals, upserts, windows
+from tillstream.jobs.erasure import erase_customers
 from tillstream.messages import PAYLOADS, TRANSACTION, decode_purchases, decode_views
 from tillstream.operators.shards import NO_HOT_KEYS, HotKeys
-from tillstream.session import literal_rows
+from tillstream.session import forced_settings, literal_rows
 from tillstream.sources.archive import TABLES, Archive
 from tillstream.streaming.event_time import with_watermark
 from tillstream.streaming.faults import CrashDrill
@@ -124,11 +126,12 @@ def test_totals_are_published_whole_after_every_batch_and_survive_a_crash(purcha
     purchase_hub.send(purchase(0, state="CA", amount=2), message(1, b"broken on purpose"))
     purchase_hub.send(purchase(2, state="NY", amount=5))
     purchase_hub.send(purchase(3, state="CA", amount=-0.5))
-    drill = CrashDrill()
+    drill, published = CrashDrill(), []
+    table.after_commit(lambda _: published.append(table.read()))
     drill.crash_after(table, commits=2)
     drill.drain(publish_to(totals.by_state(decode_purchases(purchase_hub.open())), table), checkpoint)
     assert drill.crashes == 1 and table.read().columns == ["state", "total sales"]
-    assert [rows_of(table.read(table.version(n))) for n in range(table.version().number + 1)] == [
+    assert list(map(rows_of, published)) == [
         bag(("CA", 2), (None, None)),
         bag(("CA", 2), (None, None), ("NY", 5)),
         bag(("CA", 1.5), (None, None), ("NY", 5)),
@@ -139,9 +142,9 @@ def test_item_days_are_updated_by_changed_rows_alone(spark, purchase_hub, purcha
     days = totals.item_days_table(spark, str(tmp_path / "days"))
     purchase_hub.send(purchase(1, item=1), purchase(2, item=2))
     purchase_hub.send(purchase(3, item=2))
-    totals.keep_item_days(purchases, days).drain(checkpoint)
+    finish([totals.keep_item_days(purchases, days).start(checkpoint, until_drained=True)])
     assert rows_of(days.read().select("itemid", "purchases")) == bag((1, 1), (2, 2))
-    assert days.scan(days.version()).where("commit_no = 1").count() == 1
+    assert days.scan(days.snapshot(), days.snapshot().parts[1:]).count() == 1
 
 
 def test_a_preview_can_be_queried_by_name(spark, purchase_hub, territories, checkpoint):
@@ -191,9 +194,10 @@ def test_a_correction_is_booked_once_despite_a_crash_between_the_tables(spark, p
     assert rows_of(corrections.corrected_totals(ledger.read())) == bag(("CA", 1, 0.1), ("NY", 1, None), (None, 1, 1))
 
 
-def test_a_late_message_splits_a_stored_version(spark, purchase_hub, table, tmp_path, checkpoint):
+def test_a_late_message_splits_a_stored_version(spark, purchase_hub, tmp_path, checkpoint):
     history = corrections.history_table(spark, str(tmp_path / "history"))
-    job = corrections.keep_history(decode_purchases(purchase_hub.open()), table, history)
+    journal = corrections.journal_table(spark, str(tmp_path / "journal"))
+    job = corrections.keep_history(decode_purchases(purchase_hub.open()), journal, history)
 
     def versions():
         return rows_of(history.read().select("version_no", "itemid", "valid_from", "valid_to"))
@@ -203,7 +207,7 @@ def test_a_late_message_splits_a_stored_version(spark, purchase_hub, table, tmp_
     assert versions() == bag((1, 1, at(100), None))
     purchase_hub.send(purchase(200, item=2))
     drill = CrashDrill()
-    drill.crash_after(table)
+    drill.crash_after(journal)
     drill.drain(job, checkpoint)
     assert versions() == bag((1, 1, at(100), at(200)), (2, 2, at(200), at(300)), (3, 1, at(300), None))
 
@@ -264,6 +268,67 @@ def test_the_raw_table_can_be_backfilled_and_decoded_again(spark, purchase_hub,
     )
 
 
+@pytest.mark.parametrize("hot_customers", [NO_HOT_KEYS, HotKeys({}, {1: 2})])
+def test_a_view_gets_the_last_purchase_up_to_its_time_despite_a_crash(
+    spark, purchase_hub, view_hub, purchases, views, table, tmp_path, checkpoint, hot_customers
+):
+    times = recency.purchase_times_table(spark, str(tmp_path / "times"))
+    stored = [(1, at(-50)), (2, at(1000)), (None, at(0))]
+    recency.start_from(literal_rows(spark, stored, TABLES["stored_last_transactions"]), times)
+    purchase_hub.send(purchase(5, customer=2), purchase(5, customer=None))
+    view_hub.send(view(9), view(10), view(10, customer=None))
+    purchase_hub.send(purchase(10), purchase(11), purchase(500, customer=3))
+    view_hub.send(view(500, customer=4))
+    purchase_hub.send(purchase(HOUR))
+    view_hub.send(view(999), view(999, customer=2), view(1000, customer=2), view(HOUR))
+    drill = CrashDrill()
+    drill.crash_after(table, commits=3)
+    drill.drain(recency.label_views(purchases, views, times, table, hot_customers), checkpoint)
+    purchase_hub.send(purchase(HOUR))
+    view_hub.send(view(HOUR))
+    recency.label_views(purchases, views, times, table, hot_customers).drain(checkpoint)
+    expected = [(1, 9, -50), (1, 10, 10), (None, 10, None), (4, 500, None), (1, 999, 11), (2, 999, 5), (2, 1000, 1000)]
+    assert rows_of(table.read().select("customerid", "view_time", "last_purchase")) == bag(
+        *[(customer, at(viewed), bought and at(bought)) for customer, viewed, bought in expected]
+    )
+
+
+def test_an_erasure_rewrites_only_what_it_must_and_is_all_or_nothing(spark, purchase_hub, tmp_path, monkeypatch):
+    by_key = [message(1, b"broken on purpose") | {"partitionkey": key} for key in ("7", "07", None)]
+    purchase_hub.send(purchase(0, customer=7), purchase(0, customer=8), *by_key, purchase(48 * HOUR, customer=8))
+    raw = ingest.raw_table(spark, str(tmp_path / "raw"))
+    raw.create(ingest.raw_rows(purchase_hub.archived()))
+    affected, untouched = raw.snapshot().parts
+    requests = literal_rows(spark, [(7,), (7,), (None,)], "customerid LONG")
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Files, "publish", lambda *_: 1 / 0)
+        erase_customers(raw, requests)
+    assert raw.read().count() == 6
+    superseded = erase_customers(raw, requests)
+    assert rows_of(raw.read().select("sequencenumber")) == bag((1,), (3,), (4,), (5,))
+    assert raw.path(affected) in superseded and untouched in raw.snapshot().parts
+    erased = raw.snapshot()
+    assert erase_customers(raw, requests) == superseded and raw.snapshot() == erased
+
+
+def test_erasing_a_merged_row_does_not_bring_back_the_one_that_it_replaced(spark, tmp_path):
+    transactions, columns = upserts.transaction_table(spark, str(tmp_path)), TABLES["stored_transactions"]
+    transactions.create(literal_rows(spark, [(1, 8, 0, at(0)), (2, 7, 0, at(0)), (3, None, 0, at(0))], columns))
+    transactions.merge(literal_rows(spark, [(1, 7, 0, at(1)), (2, 8, 0, at(1))], columns))
+    erase_customers(transactions, literal_rows(spark, [(7,)], "customerid LONG"))
+    assert rows_of(transactions.scan(transactions.snapshot()).select(columns.names[:2])) == bag((2, 8), (3, None))
+
+
+def test_every_batch_is_recorded_however_few_the_session_remembers(spark, purchase_hub, table, tmp_path, checkpoint):
+    for seconds in range(7):
+        purchase_hub.send(purchase(seconds))
+    with forced_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"}):
+        progress = ProgressLog(spark, str(tmp_path / "progress"))
+        append_to(purchase_hub.open(), table).drain(checkpoint, progress)
+    assert rows_of(progress.read().select("batch_no", "input_rows")) == bag(*[(number, 1) for number in range(7)])
+
+
 def test_a_real_failure_is_raised_and_stops_the_jobs_beside_it(spark, purchase_hub, tmp_path):
     def fail(*_):
         raise OSError("made-up outage")

@@ -15,7 +15,7 @@ from tests.feeding import at
 from tillstream.operators.frequent import frequent_keys, update_summary
 from tillstream.operators.gaps import find_gaps
 from tillstream.operators.graph import connected_components, page_rank
-from tillstream.operators.intervals import join_following, settle_unmatched
+from tillstream.operators.intervals import count_following, join_following, settle_unmatched
 from tillstream.operators.itemsets import frequent_itemsets
 from tillstream.operators.lookup import join_lookup
 from tillstream.operators.multisets import repeat_rows, row_changes
@@ -48,6 +48,9 @@ def test_interval_join_finds_exactly_the_pairs_in_reach(spark, chance, how, hot_
     right = literal_rows(spark, following, "k BIGINT, u TIMESTAMP")
     joined = join_following(left, right, "k", ("t", "u"), within, how=how, hot_keys=hot_keys)
     assert rows_of(settle_unmatched(joined, "u")) == expected
+    if how == "inner":
+        counted = count_following(left, right, "k", ("t", "u"), within, hot_keys).groupBy("k").sum("pairs")
+        assert dict(counted.collect()) == Counter(key for key, _, _ in expected.elements())
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -142,14 +145,20 @@ def test_summary_stays_small_and_within_its_bound(spark, chance):
 
 def test_a_key_that_overfills_a_partition_is_spread_on_the_side_that_does_so(spark):
     sizes = {-1: (1, 899), -2: (500, 0), -3: (450, 450), -4: (40, 40), None: (0, 600)}
-    rows = [row for key, (lead, follow) in sizes.items() for row in [(key, 1, 0)] * lead + [(key, 0, 1)] * follow]
-    sample = literal_rows(spark, rows, "k BIGINT, leading INT, following INT")
-    at_once = sample.withColumn("slot", F.lit(0))
-    assert plan_shards(at_once, "k", 3000, partitions=30) == HotKeys({-2: 20, -3: 6}, {-1: 36, -3: 6})
-
-    over_time = sample.coalesce(1).withColumn("slot", F.monotonically_increasing_id() % 10)
-    assert plan_shards(over_time, "k", 3000, partitions=30) == NO_HOT_KEYS
-    assert plan_shards(over_time, "k", 3000, partitions=30, batch_rows=300).on_either_side() == [-3, -2, -1]
+    sizes |= dict.fromkeys(range(310), (1, 1))
+    rows = [row for key, (lead, follow) in sizes.items() for row in [(key, True)] * lead + [(key, False)] * follow]
+    events = literal_rows(spark, rows, "k BIGINT, leads BOOLEAN")
+    at_once = events.withColumn("slot", F.lit(0))
+    assert plan_shards(at_once, "k", partitions=30) == HotKeys({-2: 20, -3: 6}, {-1: 36, -3: 6})
+
+    over_time = events.coalesce(1).withColumn("slot", F.monotonically_increasing_id() % 10)
+    assert plan_shards(over_time, "k", partitions=30) == NO_HOT_KEYS
+    assert plan_shards(over_time, "k", partitions=30, batch_rows=300).on_either_side() == [-3, -2, -1]
+
+
+def test_a_key_that_is_hot_only_for_a_moment_is_spread(spark):
+    events = spark.range(30_000).selectExpr("IF(id < 300, -1, id) AS k", "id DIV 1000 AS slot", "false AS leads")
+    assert plan_shards(events, "k", partitions=10, batch_rows=1000).on_either_side() == [-1]
 
 
 def test_row_changes_count_copies_and_treat_nulls_as_equal(spark):

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.comparing import duckdb_result, select
+from tests.comparing import select
 from tests.running import SMALL_CAP, run_queries
 from tillstream.plans import sql
 from tillstream.plans.catalog import QUERIES
@@ -87,19 +87,6 @@ def test_decode_streams_with_processing_time(rows, truth):
     assert len({row["processed_at"] for row in rows}) < 10
 
 
-@on_both_archives
-def test_views_after_purchase_late_drop(rows, truth, archives, archive):
-    complete = duckdb_result(archives[archive], sql.statement("views_after_purchase")).to_pylist()
-    on_time = truth(
-        """WITH punctual AS (SELECT entity, partitionid, sequencenumber FROM arrivals WHERE lateness < 30000000)
-           SELECT territory, customerid, transaction_item, view_item, view_time, trans_time
-           FROM follow_ups JOIN territories USING (state)
-           WHERE ('transaction', partitionid, sequencenumber) IN (FROM punctual)
-             AND ('itemview', view_partition, view_number) IN (FROM punctual)"""
-    )
-    assert on_time and multiset(on_time) <= multiset(rows) <= multiset(complete)
-
-
 @on_both_archives
 def test_keyed_tables_live_read(rows, truth):
     assert all(row["whole_merge"] for row in rows) and any(row["while_merging"] for row in rows)

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import math
 import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of, rows_scanned
+from tillstream.jobs import corrections
 from tillstream.operators.lookup import per_key
 from tillstream.operators.shards import HotKeys
-from tillstream.plans import analytics, audits, matching, sql
+from tillstream.plans import analytics, audits, keyed_tables, matching, predictions, sql
+from tillstream.reports import items
 from tillstream.session import default_settings
 from tillstream.sources.archive import Archive
 from tillstream.workspace import materialize, shared_root
 
-LAZY_REPORTS = [
+REPORTS = [
     analytics.territory_state_rollup,
     analytics.top_items_by_territory,
     analytics.approx_sale_quantiles,
@@ -32,14 +34,16 @@ LAZY_REPORTS = [
     audits.territory_coverage_audit,
     audits.resent_transactions,
     audits.keyed_tables_consistency,
+    analytics.cross_sell_item_pairs,
+    analytics.items_bought_together,
+    analytics.item_groups,
+    predictions.follow_up_view_model,
+    keyed_tables.keyed_tables_sql_read,
+    keyed_tables.customer_cohort_retention,
 ]
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.mark.parametrize("report", LAZY_REPORTS)
+@pytest.mark.parametrize("report", REPORTS)
 def test_reports_stay_in_the_jvm_and_join_on_keys(spark, archives, report):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(report(spark, archives["typical"])))
 
@@ -81,6 +85,7 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark):
         matching.views_without_purchase,
         analytics.follow_up_window_sweep,
         analytics.purchase_view_attribution,
+        keyed_tables.views_with_last_purchase,
     ],
 )
 def test_shards_never_change_a_result(spark, archives, monkeypatch, query):
@@ -88,6 +93,39 @@ def test_shards_never_change_a_result(spark, archives, monkeypatch, query):
     assert_matches_sql(query(spark, archives["awkward"]), archives["awkward"], sql.statement(query.__name__))
 
 
+def test_keyed_tables_read_as_plain_scans_after_a_drain(spark, archives):
+    plan = plan_of(keyed_tables.two_table_upsert(spark, archives["awkward"], database="drained"))
+    assert "Exchange" not in plan and plan.count("FileScan") == 2
+
+
+@pytest.mark.parametrize("searched_table", [corrections.current_transactions_table, corrections.journal_table])
+def test_a_small_batch_reads_little_of_the_stored_table(spark, tmp_path, searched_table):
+    table, size = searched_table(spark, str(tmp_path)), 600_000
+    order = ["timestamp_seconds(id) AS enqueuedtime", "0L AS partitionid", "id AS sequencenumber"]
+    table.merge(spark.range(size).selectExpr(f"id * 7919 % {size} AS transactionid", *order))
+    found = table.lookup(spark.range(5, size, size // 3).toDF("transactionid"))
+    assert found.count() == 3 and rows_scanned(found) <= size / 8
+
+
+def test_a_customer_with_a_third_of_both_hubs_in_one_moment_is_counted_without_forming_the_pairs(spark):
+    """There are ten billion pairs, so forming them would not end within the patience of a test."""
+    hub = spark.range(300_000).selectExpr(
+        "0L AS partitionid", "id AS sequencenumber", "IF(id % 3 = 0, -1, id) AS customerid", "id % 5 AS itemid"
+    )
+    purchases = hub.selectExpr("*", "timestamp_micros(sequencenumber) AS enqueuedtime")
+    views = hub.selectExpr("*", "timestamp_micros(sequencenumber + 1000000) AS enqueuedtime")
+    pairs = items.cross_sell_pairs(purchases, views).select("customers", "pairs").collect()
+    assert pairs == [(1, 20_000**2)] * 20
+
+
+def test_a_very_large_basket_on_each_of_ten_days_is_not_paired_up(spark):
+    """A basket has 20,000 items, and so 200 million pairs. Only six items are in five baskets or more."""
+    purchases = spark.range(500_000).selectExpr("1L AS customerid", "id DIV 10 AS itemid", "id % 10 AS day")
+    purchases = purchases.where("itemid < 6 OR (itemid + day) % 10 < 4")
+    found = items.bought_together(purchases.selectExpr("*", "timestamp_seconds(day * 86400) AS enqueuedtime"))
+    assert found.select("baskets").collect() == [(10,)] * (math.comb(6, 2) + math.comb(6, 3))
+
+
 def test_an_archive_finds_its_hot_customer(spark, archives):
     assert Archive(spark, archives["awkward"]).hot_customers().on_either_side() == [0]
 

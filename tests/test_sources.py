@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 from contextlib import closing
 
 import pytest
@@ -15,7 +16,7 @@ from tillstream.messages import ENVELOPE, PAYLOADS, TRANSACTION
 from tillstream.session import literal_rows
 from tillstream.sources.hub import LATEST, HubSource, eventhubs_envelope, kafka_envelope
 from tillstream.sources.replay import Replay
-from tillstream.sources.samples import leaf_fields, schemas_of_samples
+from tillstream.sources.samples import sample_fields, schemas_of_samples
 from tillstream.sources.territories import parse_uploads, read_territory_file, read_uploads
 from tillstream.streaming.sinks import for_each_batch
 
@@ -26,11 +27,15 @@ def batches_of(stream, checkpoint) -> list[list]:
     return batches
 
 
-def test_a_file_hub_measures_its_files_to_keep_the_cap(spark, purchase_hub, checkpoint):
+@pytest.mark.parametrize(
+    ("settings", "sizes"),
+    [({"events_per_file": 3}, [6, 6, 3]), ({}, [3] * 5), ({"max_bytes_per_trigger": 1 << 20}, [15])],
+)
+def test_a_file_hub_keeps_its_cap(spark, purchase_hub, checkpoint, settings, sizes):
     for _ in range(5):
         purchase_hub.send(*[purchase(0)] * 3)
-    stream = HubSource(TRANSACTION, str(purchase_hub.folder), max_events_per_trigger=7).open(spark)
-    assert [len(batch) for batch in batches_of(stream, checkpoint)] == [6, 6, 3]
+    stream = HubSource(TRANSACTION, str(purchase_hub.folder), max_events_per_trigger=7, **settings).open(spark)
+    assert [len(batch) for batch in batches_of(stream, checkpoint)] == sizes
 
 
 def test_starting_at_the_end_skips_the_backlog_but_a_restart_skips_nothing(spark, purchase_hub, checkpoint):
@@ -39,10 +44,14 @@ def test_starting_at_the_end_skips_the_backlog_but_a_restart_skips_nothing(spark
         return sorted(row.sequencenumber for batch in batches_of(stream, checkpoint) for row in batch)
 
     purchase_hub.send(purchase(50), purchase(60))
+    # Made unreadable for the test: opening the backlog would fail.
+    (purchase_hub.folder / "backlog.parquet").write_text("no Parquet")
     assert read() == []
     purchase_hub.send(purchase(10))
     purchase_hub.send(purchase(70))
     assert read() == [2, 3]
+    os.utime(purchase_hub.send(purchase(80)), (1, 1))
+    assert read() == [4]
 
 
 def test_broker_settings_become_connector_options(monkeypatch):
@@ -68,12 +77,14 @@ def test_senseless_stream_settings_are_refused(settings):
 
 def test_both_brokers_give_the_same_envelope(spark):
     kafka = spark.sql(
-        """SELECT binary('k') AS key, binary('{}') AS value, 2 AS partition, 7L AS offset,
-                  timestamp_seconds(5) AS timestamp, array(named_struct('key', 'a', 'value', binary('b'))) AS headers"""
+        """SELECT binary('k') AS key, binary('{}') AS value, 2 AS partition, 7L AS offset, 't' AS topic,
+                  timestamp_seconds(5) AS timestamp, 1 AS timestampType,
+                  array(named_struct('key', 'publisher', 'value', binary('web-01'))) AS headers"""
     )
     hub = spark.sql(
         """SELECT 'k' AS partitionKey, binary('{}') AS body, '2' AS partition, '7' AS offset, 7L AS sequenceNumber,
-                  timestamp_seconds(5) AS enqueuedTime, string(NULL) AS publisher, map('a', 'b') AS properties"""
+                  timestamp_seconds(5) AS enqueuedTime, 'web-01' AS publisher, map('publisher', 'web-01') AS properties,
+                  map('topic', 't', 'timestampType', '1') AS systemProperties"""
     )
     one, other = kafka_envelope(kafka), eventhubs_envelope(hub)
     assert one.schema.simpleString() == other.schema.simpleString() == ENVELOPE.simpleString()
@@ -108,9 +119,12 @@ def test_the_cap_holds_when_one_message_has_most_of_the_rows(spark, checkpoint,
 def test_schemas_come_from_multi_line_samples(spark, tmp_path):
     nested = '{\n "a": {"Whole": 1, "long": 12345678901234567890, "real": 1.0, "power": 1e3,\n "b": {"yes": true}},'
     texts = [("nested", nested + ' "list": [1], "nothing": null}'), ("cut", '{"a": '), ("list", "[{}]")]
-    schemas = schemas_of_samples(literal_rows(spark, texts, "entity STRING, sampletext STRING"))
-    assert list(schemas) == ["nested"]
-    assert dict(leaf_fields(schemas["nested"])) == {
+    samples = literal_rows(spark, texts, "entity STRING, sampletext STRING")
+    assert {entity: schema.simpleString() for entity, schema in schemas_of_samples(samples).items()} == {
+        "nested": "struct<a:struct<Whole:bigint,b:struct<yes:boolean>,long:decimal(20,0),power:double,real:double>,"
+        "list:array<bigint>,nothing:string>"
+    }
+    assert dict(sample_fields(samples).drop("entity").collect()) == {
         "a.Whole": "bigint",
         "a.long": "bigint",
         "a.real": "double",
@@ -123,7 +137,7 @@ def test_schemas_come_from_multi_line_samples(spark, tmp_path):
     sample = tmp_path / "sample.json"
     sample.write_text(json.dumps(json.loads(purchase(0)["body"]), indent=2))
     inferred = HubSource(TRANSACTION, "unused", sample=str(sample)).payload_schema(spark)
-    assert dict(leaf_fields(inferred)) == dict(leaf_fields(PAYLOADS[TRANSACTION]))
+    assert set(inferred[TRANSACTION].dataType) == set(PAYLOADS[TRANSACTION][TRANSACTION].dataType)
 
 
 def test_an_uploaded_list_reads_like_the_same_file(spark, tmp_path):

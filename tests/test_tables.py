@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import random
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import bag, rows_of
 from tillstream.files import Files
 from tillstream.session import literal_rows
-from tillstream.streaming.sinks import append_batch, append_to
+from tillstream.streaming.sinks import append_batch
 from tillstream.tables.compaction import compact
-from tillstream.tables.keyed import KeyedTable, open_table
+from tillstream.tables.keyed import KeyedTable
+from tillstream.tables.names import adopt, open_table, register
 from tillstream.tables.rules import Accumulate, KeepLatest, Overwrite, UpdateOrInsert
 from tillstream.tables.table import Batch, CommitConflict, Table
 
@@ -32,7 +32,7 @@ def pairs(spark):
 
 
 def files_of(table: Table) -> int:
-    return sum(part.files for part in table.version().parts)
+    return sum(part.files for part in table.snapshot().parts)
 
 
 def test_a_batch_takes_effect_once_per_stream(spark, folder, pairs):
@@ -43,13 +43,13 @@ def test_a_batch_takes_effect_once_per_stream(spark, folder, pairs):
     assert rows_of(reopened.read()) == bag((1, 1), (2, 2))
 
 
-def test_a_failed_write_leaves_no_trace(spark, folder, pairs, tmp_path):
+def test_a_failed_write_leaves_no_trace(spark, folder, pairs):
     table = Table(spark, folder)
     table.create(pairs((1, 1)))
     with pytest.raises(PySparkException):
         table.replace(spark.range(8).selectExpr("id AS k", "IF(id = 7, raise_error('no'), id) AS v"), Batch("s", 0))
     assert rows_of(table.read()) == bag((1, 1)) and not table.holds(Batch("s", 0))
-    assert [path.name for path in tmp_path.glob("*/commit_no=*")] == ["commit_no=0"]
+    assert table.unused_paths() == []
 
 
 def test_a_task_that_is_lost_halfway_adds_its_rows_once(spark, folder):
@@ -63,49 +63,45 @@ def test_a_task_that_is_lost_halfway_adds_its_rows_once(spark, folder):
     assert rows_of(table.read()) == rows_of(rows)
 
 
-def test_a_reader_keeps_the_version_it_started_with(spark, folder, pairs):
+def test_a_reader_keeps_the_rows_it_started_with(spark, folder, pairs):
     table = Table(spark, folder)
     table.create(pairs((1, 1)))
     table.create(pairs((9, 9)))
     earlier = table.read()
     table.replace(earlier.withColumn("v", F.col("v") + 1))
     assert (rows_of(earlier), rows_of(table.read())) == (bag((1, 1)), bag((1, 2)))
-    assert rows_of(table.read(table.version(0))) == bag((1, 1))
 
 
-def test_writers_may_append_at_the_same_time(spark, folder, pairs):
-    with ThreadPoolExecutor(6) as pool:
-        list(pool.map(lambda n: Table(spark, folder).append(pairs((n, n))), range(12)))
-    assert rows_of(Table(spark, folder).read()) == bag(*[(n, n) for n in range(12)])
-
-
-def test_a_rewrite_of_rows_that_changed_meanwhile_is_refused(spark, folder, pairs):
-    table = Table(spark, folder)
+@pytest.mark.parametrize("changes", [1, 8])
+def test_a_second_writer_is_refused_however_far_behind(spark, folder, pairs, changes):
+    table, other = Table(spark, folder), Table(spark, folder)
     table.create(pairs((1, 1)))
-    stale = table.version()
-    Table(spark, folder).replace(pairs((2, 2)))
+    stale = table.snapshot()
+    for _ in range(changes):
+        other.replace(pairs((2, 2)))
     with pytest.raises(CommitConflict):
-        table.rewrite(stale.parts, pairs((3, 3)))
+        table.commit(stale, pairs((3, 3)), stale.parts)
     assert rows_of(table.read()) == bag((2, 2))
 
 
-def test_appends_may_add_columns_but_not_change_them(spark, folder, pairs):
-    table = Table(spark, folder)
+def test_columns_change_only_with_the_whole_table(spark, folder, pairs):
+    table, other_columns = Table(spark, folder), pairs((2, 2)).withColumn("v", F.lit("text"))
     table.append(pairs((1, 1)))
-    table.append(pairs((2, 2)).withColumn("w", F.lit("new")))
-    table.append(pairs((3, 3)))
     with pytest.raises(ValueError, match="do not fit"):
-        table.append(pairs((4, 4)).withColumn("v", F.lit("text")))
-    assert rows_of(table.read()) == bag((1, 1, None), (2, 2, "new"), (3, 3, None))
+        table.append(other_columns)
+    table.replace(other_columns)
+    assert rows_of(table.read()) == bag((2, "text"))
 
 
-def test_only_parts_that_the_same_run_rewrote_are_removed(spark, folder, pairs):
+def test_a_dashboards_folders_do_not_grow_and_those_of_other_runs_stay(spark, folder, pairs, tmp_path):
     Table(spark, folder).replace(pairs((0, 0)))
-    table = Table(spark, folder, keep_replaced=timedelta(0))
-    for n in (1, 2, 3):
-        table.replace(pairs((n, n)))
-    assert table.unused_paths() == [table.path(part) for part in table.version(0).parts]
-    assert rows_of(table.read()) == bag((3, 3))
+    table, entries = Table(spark, folder, keep_replaced=timedelta(0)), []
+    (of_other_run,) = table.snapshot().parts
+    for number in range(10):
+        table.replace(pairs((number, number)), Batch("s", number))
+        entries.append(len(list(tmp_path.rglob("*"))))
+    assert len(set(entries[5:])) == 1 and table.unused_paths() == [table.path(of_other_run)]
+    assert rows_of(open_table(spark, folder).read()) == bag((9, 9))
 
 
 @pytest.mark.parametrize("max_parts", [1, 3, 100])
@@ -120,10 +116,10 @@ def test_merges_equal_sql_merge_however_they_are_folded(spark, folder, pairs, ma
         inserted = [(key, value) for key, value in changes.items() if key not in dict(expected)]
         expected = [(key, changes.get(key, value)) for key, value in expected] + inserted + [(None, number)] * 2
     assert rows_of(table.read()) == bag(*expected)
-    assert len(table.version().parts) <= max_parts + 2
+    assert len(table.snapshot().parts) <= max_parts + 2
 
     compact(table)
-    (part,) = table.version().parts
+    (part,) = table.snapshot().parts
     assert rows_of(spark.read.parquet(table.path(part))) == bag(*expected)
 
 
@@ -141,21 +137,47 @@ def test_a_keyed_table_is_reopened_with_its_rule(spark, folder, pairs, rule, mer
 def test_small_batches_do_not_rewrite_a_large_table(spark, folder, pairs):
     table = KeyedTable(spark, folder, ["k"], max_parts=2)
     table.create(spark.range(50_000).selectExpr("id AS k", "xxhash64(id) AS v"))
+    (large,) = table.snapshot().parts
     for n in range(5):
         table.merge(pairs((n, 0)))
-    assert table.version().parts[0].commit == 0 and table.read().where("v = 0").count() == 5
+    assert table.snapshot().parts[0] == large and table.read().where("v = 0").count() == 5
 
 
 def test_a_registered_name_follows_the_merges(spark, folder, pairs, tmp_path):
     table = KeyedTable(spark, folder, ["k"], UpdateOrInsert(), max_parts=3)
     table.create(pairs((1, 1), (1, 2)))
-    table.register("registry.pairs", str(tmp_path / "database"))
-    table.register("registry.pairs")
+    register(table, "registry.pairs", str(tmp_path / "database"))
+    register(table, "registry.pairs")
     for n in range(4):
         table.merge(pairs((n, 9), (None, n)))
         assert rows_of(spark.sql("SELECT * FROM registry.pairs")) == rows_of(table.read())
 
 
+def test_a_name_follows_a_compaction_by_folder_unless_it_was_given_away(spark, pairs, tmp_path):
+    former, table = (KeyedTable(spark, str(tmp_path / name), ["k"]) for name in ("former", "table"))
+    for each, value in ((former, 1), (table, 2)):
+        each.create(pairs((1, 0)))
+        register(each, "maintained.pairs", str(tmp_path / "database"))
+        each.merge(pairs((1, value)))
+    for each in (table, former):
+        compact(open_table(spark, each.folder))
+    seen = spark.newSession().sql("SELECT * FROM maintained.pairs")
+    assert rows_of(seen) == bag((1, 2)) and sorted(seen.inputFiles()) == sorted(table.read().inputFiles())
+
+
+def test_an_ordinary_table_is_taken_over_and_kept(spark, folder, pairs, tmp_path):
+    spark.sql(f"CREATE DATABASE adopted LOCATION '{tmp_path}/database'")
+    pairs((1, 1), (2, 2)).write.saveAsTable("adopted.pairs")
+    reader, table = spark.newSession(), KeyedTable(spark, folder, ["k"])
+    assert rows_of(reader.table("adopted.pairs")) == bag((1, 1), (2, 2))
+    for value in (5, 6):
+        adopt(table, "adopted.pairs")
+        table.merge(pairs((2, value)))
+        assert rows_of(reader.table("adopted.pairs")) == bag((1, 1), (2, value))
+    (original,) = spark.catalog.listTables("adopted", "pairs_until_*")
+    assert rows_of(spark.table(f"adopted.{original.name}")) == bag((1, 1), (2, 2))
+
+
 @pytest.fixture
 def crowded(spark, folder):
     table = Table(spark, folder, partition_by="day")
@@ -168,10 +190,10 @@ def test_compaction_keeps_rows_and_sizes_files_by_partition(crowded):
     before = rows_of(crowded.read())
     compact(crowded, target_file_bytes=256 << 10)
     assert rows_of(crowded.read()) == before
-    assert {part.partition: part.files for part in crowded.version().parts} == {"0": 3, "1": 1}
-    compacted = crowded.version().number
+    assert {part.partition: part.files for part in crowded.snapshot().parts} == {"0": 3, "1": 1}
+    compacted = crowded.snapshot().number
     compact(crowded, target_file_bytes=256 << 10)
-    assert crowded.version().number == compacted
+    assert crowded.snapshot().number == compacted
 
 
 def test_an_interrupted_compaction_changes_nothing(crowded, monkeypatch):
@@ -185,10 +207,15 @@ def test_an_interrupted_compaction_changes_nothing(crowded, monkeypatch):
     assert (rows_of(crowded.read()), files_of(crowded)) == before
 
 
-def test_a_stream_of_appends_is_not_disturbed_by_compaction(spark, folder, pairs, tmp_path, checkpoint):
-    table, copy = Table(spark, folder), Table(spark, str(tmp_path / "copy"))
+def test_a_compacted_table_cannot_be_read_doubled(spark, crowded):
+    compact(crowded)
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(crowded.folder)
+
+
+def test_an_appending_job_compacts_and_clears_up_after_itself(spark, folder, pairs):
+    table = Table(spark, folder, keep_replaced=timedelta(0))
     for number in range(4):
         append_batch(table, pairs((number, 0)), Batch("s", number), compact_every=3)
-        append_to(table.read_appends(), copy).drain(checkpoint)
-    assert files_of(table) == 2
-    assert rows_of(copy.read()) == rows_of(table.read()) == bag(*[(n, 0) for n in range(4)])
+    assert files_of(table) == 2 and table.unused_paths() == []
+    assert rows_of(table.read()) == bag(*[(n, 0) for n in range(4)])

@@ -11,14 +11,14 @@ from pathlib import Path
 from tillstream.deploy.kinds import KINDS
 from tillstream.deploy.settings import Deployment, SettingsError
 from tillstream.functions.clock import STORE_ZONE
-from tillstream.jobs import ingest
+from tillstream.jobs import erasure, ingest
 from tillstream.messages import ENVELOPE
 from tillstream.plans.catalog import QUERIES, settings_of
 from tillstream.session import build_session
 from tillstream.sources.samples import schema_of_sample_file
 from tillstream.streaming.progress import latest_status, progress_report, read_progress
 from tillstream.tables.compaction import compact
-from tillstream.tables.keyed import open_table
+from tillstream.tables.names import open_table, read_output
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -59,7 +59,7 @@ def _query(options: argparse.Namespace) -> None:
 
 def _show(options: argparse.Namespace) -> None:
     """Show the first rows of a table that a job keeps."""
-    open_table(build_session(), options.table).read().show(options.rows, truncate=60)
+    read_output(build_session(), options.table).show(options.rows, truncate=60)
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -82,6 +82,13 @@ def _reparse(options: argparse.Namespace) -> None:
     ingest.reparse(ingest.raw_table(spark, options.table), schema_of_sample_file(spark, options.sample))
 
 
+def _erase(options: argparse.Namespace) -> None:
+    """Erase listed customers from raw and keyed tables, and list the replaced folders that may still hold them."""
+    spark = build_session()
+    for folder in options.tables:
+        print(*erasure.erase_customers(open_table(spark, folder), spark.read.parquet(options.requests)), sep="\n")
+
+
 def _status(options: argparse.Namespace) -> None:
     """Show each job's last batch from a progress folder."""
     latest_status(progress_report(read_progress(build_session(), options.progress))).show(1000, truncate=False)
@@ -140,6 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     reparse.add_argument("table", help="the raw table's folder")
     reparse.add_argument("sample", help="a JSON file with one message body")
 
+    erase = add(_erase)
+    erase.add_argument("requests", help="Parquet files with the column customerid")
+    erase.add_argument("tables", nargs="+", help="the tables' folders")
+
     add(_compact).add_argument("table", help="the table's folder")
     add(_status).add_argument("progress", help="the folder named by 'progress' in the settings")
     return parser

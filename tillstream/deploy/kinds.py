@@ -15,7 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.files import Files
 from tillstream.functions.clock import STORE_ZONE
 from tillstream.functions.payload import decode
-from tillstream.jobs import alerts, cleansing, corrections, follow_ups, ingest, sketches, totals, upserts, windows
+from tillstream.jobs import (
+    alerts,
+    cleansing,
+    corrections,
+    follow_ups,
+    ingest,
+    recency,
+    sketches,
+    totals,
+    upserts,
+    windows,
+)
 from tillstream.messages import IDS, ITEMVIEW, SALE, TRANSACTION
 from tillstream.models import follow_up
 from tillstream.models.outliers import UsualAmounts
@@ -26,7 +37,7 @@ from tillstream.sources.hub import HubSource, stream_pattern
 from tillstream.sources.territories import read_territory_file, read_uploads
 from tillstream.streaming.event_time import with_watermark
 from tillstream.streaming.runner import Job
-from tillstream.streaming.sinks import append_to, publish_to, to_files
+from tillstream.streaming.sinks import publish_to, to_files
 from tillstream.tables.table import Table
 
 # Numbers of shards by customer id, which as the key of a TOML table is text.
@@ -73,7 +84,7 @@ def raw_ingest(
     hub = inputs.hub(stream)
     schema = inputs.streams[stream].payload_schema(inputs.spark)
     if format:
-        return to_files(ingest.raw_rows(hub, schema, zone), table, ["datecolumn"], format)
+        return ingest.land(hub, table, schema, zone, format)
     return ingest.ingest(hub, ingest.raw_table(inputs.spark, table), schema, zone)
 
 
@@ -86,7 +97,7 @@ def quarantine(inputs: Inputs, accepted: str, set_aside: str) -> Job:
 @kind
 def drop_retries(inputs: Inputs, table: str) -> Job:
     """Append the purchases that are neither redeliveries nor retries."""
-    return append_to(cleansing.drop_retries(inputs.decoded(TRANSACTION, watermarked=True)), inputs.table(table))
+    return to_files(cleansing.drop_retries(inputs.decoded(TRANSACTION, watermarked=True)), table)
 
 
 @kind
@@ -178,18 +189,27 @@ def upsert(
     database: str | None = None,
     stored_customers: str | None = None,
     stored_transactions: str | None = None,
+    take_over: bool = False,
 ) -> Job:
-    """Merge purchases into both keyed tables. New tables start from the ``stored_`` Parquet paths, or empty."""
+    """Merge purchases into both keyed tables.
+
+    New tables start from the ``stored_`` Parquet paths, or empty, or ``take_over`` those in the ``database``.
+    """
+    if take_over and not database:
+        raise ValueError("take_over needs the database that holds the tables")
     spark = inputs.spark
 
     def first_rows(path: str | None, name: str) -> DataFrame:
         return spark.read.schema(TABLES[name]).parquet(path) if path else literal_rows(spark, [], TABLES[name])
 
     by_customer, by_id = upserts.customer_table(spark, customers), upserts.transaction_table(spark, transactions)
-    by_customer.create(first_rows(stored_customers, "stored_last_transactions"))
-    by_id.create(first_rows(stored_transactions, "stored_transactions"))
-    if database:
-        upserts.publish(by_customer, by_id, database)
+    if take_over:
+        upserts.take_over(by_customer, by_id, database)
+    else:
+        by_customer.create(first_rows(stored_customers, "stored_last_transactions"))
+        by_id.create(first_rows(stored_transactions, "stored_transactions"))
+        if database:
+            upserts.publish(by_customer, by_id, database)
     return upserts.upsert(inputs.decoded(TRANSACTION, "transactionid", *IDS), by_customer, by_id)
 
 
@@ -203,14 +223,25 @@ def customer_totals(inputs: Inputs, table: str) -> Job:
 @kind
 def transaction_history(inputs: Inputs, journal: str, table: str) -> Job:
     """Keep every version of each transaction."""
-    history = corrections.history_table(inputs.spark, table)
-    return corrections.keep_history(inputs.decoded(TRANSACTION), inputs.table(journal), history)
+    tables = corrections.journal_table(inputs.spark, journal), corrections.history_table(inputs.spark, table)
+    return corrections.keep_history(inputs.decoded(TRANSACTION), *tables)
+
+
+@kind
+def label_views(
+    inputs: Inputs, table: str, purchase_times: str, stored_customers: str, hot_viewers: Shards | None = None
+) -> Job:
+    """Append each view with its customer's last purchase time, starting from a Parquet export of those times."""
+    times = recency.purchase_times_table(inputs.spark, purchase_times)
+    recency.start_from(inputs.spark.read.schema(TABLES["stored_last_transactions"]).parquet(stored_customers), times)
+    hot_customers = _hot_customers(None, hot_viewers)
+    return recency.label_views(*inputs.both_watermarked(), times, inputs.table(table), hot_customers)
 
 
 @kind
 def hourly_sales(inputs: Inputs, table: str) -> Job:
     """Append each closed hour's sales per state."""
-    return append_to(windows.hourly_sales(inputs.decoded(TRANSACTION, *SALE, watermarked=True)), inputs.table(table))
+    return to_files(windows.hourly_sales(inputs.decoded(TRANSACTION, *SALE, watermarked=True)), table)
 
 
 @kind
@@ -223,7 +254,7 @@ def trending_items(inputs: Inputs, table: str, top: int = 5) -> Job:
 @kind
 def sessions(inputs: Inputs, table: str) -> Job:
     """Append each closed shopping session."""
-    return append_to(windows.shopping_sessions(*inputs.both_watermarked()), inputs.table(table))
+    return to_files(windows.shopping_sessions(*inputs.both_watermarked()), table)
 
 
 @kind
@@ -239,7 +270,7 @@ def lapse_alerts(inputs: Inputs, table: str, stored_customers: str) -> Job:
     stored = inputs.spark.readStream.schema(TABLES["stored_last_transactions"])
     stored = stored.parquet(stream_pattern(inputs.spark, stored_customers))
     lapses = alerts.lapsed_customers(inputs.decoded(TRANSACTION, "customerid"), stored, lateness=inputs.lateness)
-    return append_to(lapses, inputs.table(table))
+    return to_files(lapses, table)
 
 
 @kind
@@ -258,14 +289,14 @@ def hot_keys(inputs: Inputs, table: str) -> Job:
 @kind
 def score_follow_ups(inputs: Inputs, table: str, model: str) -> Job:
     """Append each purchase's chance of being followed by a view, by a saved model."""
-    return append_to(follow_up.score(inputs.decoded(TRANSACTION, *IDS), model), inputs.table(table))
+    return to_files(follow_up.score(inputs.decoded(TRANSACTION, *IDS), model), table)
 
 
 @kind
 def flag_outliers(inputs: Inputs, table: str, model: str) -> Job:
     """Append each purchase with its item's usual amount by a saved model, flagging those far above it."""
     purchases = inputs.decoded(TRANSACTION, "itemid", "totalsaleamount")
-    return append_to(UsualAmounts.load(inputs.spark, model).score(purchases), inputs.table(table))
+    return to_files(UsualAmounts.load(inputs.spark, model).score(purchases), table)
 
 
 def _hot_customers(buyers: Shards | None, viewers: Shards | None) -> HotKeys:

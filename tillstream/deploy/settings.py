@@ -16,7 +16,7 @@ from tillstream.deploy.kinds import KINDS, Inputs
 from tillstream.sources.hub import HubSource
 from tillstream.streaming.event_time import ALLOWED_LATENESS
 from tillstream.streaming.progress import ProgressLog
-from tillstream.streaming.runner import finish
+from tillstream.streaming.runner import Job, finish
 
 _OF_EVERY_JOB = ("kind", "checkpoint", "every", "lateness_seconds")
 
@@ -74,15 +74,22 @@ class Deployment:
         except (TypeError, ValueError) as error:
             raise SettingsError(f"[{place}] {error}") from error
 
-    def start(self, spark: SparkSession, name: str, until_drained: bool = False) -> StreamingQuery:
+    def job(self, spark: SparkSession, name: str) -> Job:
         settings = self.jobs[name]
         inputs = Inputs(spark, self.streams, settings.checkpoint, timedelta(seconds=settings.lateness_seconds))
-        job = KINDS[settings.kind](inputs, **settings.options)
-        return job.start(settings.checkpoint, name=name, until_drained=until_drained, every=settings.every)
+        return KINDS[settings.kind](inputs, **settings.options)
 
     def run(self, spark: SparkSession, names: Sequence[str] = (), until_drained: bool = False) -> None:
         """Run the named jobs, or all, side by side. If one fails, stop the others and raise its error."""
         if unknown := set(names) - set(self.jobs):
             raise SettingsError(f"No such job: {', '.join(sorted(unknown))}")
         progress = ProgressLog(spark, self.progress) if self.progress else None
-        finish((self.start(spark, name, until_drained) for name in names or self.jobs), progress)
+        jobs = {name: self.job(spark, name) for name in names or self.jobs}
+
+        def start(name: str) -> StreamingQuery:
+            settings = self.jobs[name]
+            return jobs[name].start(settings.checkpoint, name=name, until_drained=until_drained, every=settings.every)
+
+        finish(map(start, jobs), progress)
+        for job in jobs.values():
+            job.close()

@@ -99,6 +99,9 @@ class Files:
             draft = f"{folder}.draft-{uuid.uuid4().hex}"
             self.write_text(f"{draft}/value", first_value())
             self.publish(draft, folder)
+        return self.recall(folder)
+
+    def recall(self, folder: str) -> str:
         return self.read_text(f"{folder}/value")
 
     def remove(self, path: str) -> None:

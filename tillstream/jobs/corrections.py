@@ -1,6 +1,7 @@
 """Transactions that are sent again with other values.
 
 These jobs go by the hub's own order of messages, so it does not matter in which order they arrive.
+The tables that they search are stored in order of id, and a batch reads only the stretches with its ids.
 """
 
 from __future__ import annotations
@@ -8,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.messages import ENQUEUE_ORDER, TRANSACTION_VALUES, readable
+from tillstream.messages import ENQUEUE_ORDER, MESSAGE_KEY, TRANSACTION_VALUES, readable
 from tillstream.operators.lookup import per_key
 from tillstream.operators.ranking import latest_per_key
 from tillstream.operators.versions import to_versions
 from tillstream.streaming.runner import Job
-from tillstream.streaming.sinks import append_batch, for_each_batch, merge_into
+from tillstream.streaming.sinks import for_each_batch, merge_into
 from tillstream.tables.keyed import KeyedTable
 from tillstream.tables.rules import Accumulate, KeepLatest
-from tillstream.tables.table import Batch, Table
+from tillstream.tables.table import Batch
 from tillstream.workspace import cached
 
 # What one entry, with a sign of 1 or -1, adds to each column of its state's ledger row.
@@ -30,13 +31,17 @@ _LEDGER = {
 
 
 def current_transactions_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, ["transactionid"], KeepLatest(ENQUEUE_ORDER))
+    return KeyedTable(spark, folder, ["transactionid"], KeepLatest(ENQUEUE_ORDER), searched=True)
 
 
 def state_ledger_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, ["state"], Accumulate(dict.fromkeys(_LEDGER, "sum")))
 
 
+def journal_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, folder, ["transactionid", *MESSAGE_KEY], searched=True)
+
+
 def history_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, ["transactionid", "version_no"])
 
@@ -59,7 +64,7 @@ def keep_corrected_totals(purchases: DataFrame, current: KeyedTable, ledger: Key
             ledger.merge(_bookings(arrived, stored), batch)
             current.merge(arrived, batch)
 
-    return for_each_batch(_identified(purchases), apply)
+    return for_each_batch(_identified(purchases), apply).ending_with(ledger.consolidate)
 
 
 def corrected_totals(ledger: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def corrected_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def keep_history(purchases: DataFrame, journal: Table, history: KeyedTable) -> Job:
+def keep_history(purchases: DataFrame, journal: KeyedTable, history: KeyedTable) -> Job:
     """Keep every version of each transaction with its period of validity.
 
     A late message can split a version at a point that only a retry marks, so all messages are kept
@@ -79,12 +84,12 @@ def keep_history(purchases: DataFrame, journal: Table, history: KeyedTable) -> J
 
     def apply(frame: DataFrame, batch: Batch) -> None:
         with cached(frame.distinct()) as arrived:
-            append_batch(journal, arrived, batch)
+            journal.merge(arrived, batch)
             ids = per_key(arrived, ["transactionid"], "count(*) AS arrivals")
-            with cached(journal.read().join(ids, "transactionid", "semi")) as affected:
+            with cached(journal.lookup(ids.select("transactionid"))) as affected:
                 history.merge(to_versions(affected, "transactionid", ENQUEUE_ORDER, TRANSACTION_VALUES), batch)
 
-    return for_each_batch(_identified(purchases), apply)
+    return for_each_batch(_identified(purchases), apply).ending_with(history.consolidate)
 
 
 def _identified(purchases: DataFrame) -> DataFrame:

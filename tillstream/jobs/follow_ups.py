@@ -8,6 +8,7 @@ Streams given to these jobs must carry a watermark. All of them split a customer
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,11 @@ from tillstream.operators.shards import NO_HOT_KEYS, HotKeys, with_shards
 from tillstream.sources.territories import named_territories
 from tillstream.streaming.event_time import closed_slots, with_watermark
 from tillstream.streaming.runner import Job
-from tillstream.streaming.sinks import append_to, merge_into
+from tillstream.streaming.sinks import append_batch, append_to, commit_each, merge_into
 from tillstream.tables.keyed import KeyedTable
 from tillstream.tables.rules import Accumulate
-from tillstream.tables.table import Table
+from tillstream.tables.table import Batch, Table
+from tillstream.workspace import cached
 
 FOLLOW_UP_WINDOW = timedelta(seconds=30)
 REMINDER_DELAY = timedelta(minutes=30)
@@ -75,18 +77,23 @@ def record_matches(
     """Append each match once for every row that lists the purchase's state. Unlisted states give nothing."""
     matched = match_views(purchases, views, how, ["state"], window, hot_customers)
     listed = join_lookup(matched, territories.select("state", "territory"), "state")
-    job = append_to(listed, matches, lambda frame: settle_unmatched(frame, "view_time").selectExpr(*_MATCH))
+    job = _append_settled(listed, matches, _MATCH)
     return job.without_idle_batches() if how == "inner" else job
 
 
 def recover_matches(
-    purchases: DataFrame, views: DataFrame, territories: DataFrame, matches: Table, window: timedelta = FOLLOW_UP_WINDOW
+    purchases: DataFrame,
+    views: DataFrame,
+    territories: DataFrame,
+    matches: Table,
+    window: timedelta = FOLLOW_UP_WINDOW,
+    hot_customers: HotKeys = NO_HOT_KEYS,
 ) -> None:
     """Append the inner matches among archived messages that the stream gave up as late. A second call adds none.
 
-    While the stream is running, pass only messages that it is already past.
+    Stop the stream meanwhile, and pass only messages that it is already past.
     """
-    matched = match_views(purchases, views, keep=["state"], window=window)
+    matched = match_views(purchases, views, keep=["state"], window=window, hot_customers=hot_customers)
     complete = join_lookup(matched, territories.select("state", "territory"), "state").select(*_MATCH)
     matches.append(repeat_rows(row_changes(matches.read(), complete), "change"))
 
@@ -101,7 +108,7 @@ def record_verdicts(
     """
     bought, viewed = (with_watermark(readable(rows, *IDS)) for rows in (purchases, views))
     matched = match_views(bought, viewed, "left", MESSAGE_KEY, hot_customers=hot_customers)
-    return append_to(matched, verdicts, lambda frame: settle_unmatched(frame, "view_time"))
+    return _append_settled(matched, verdicts, ["*"])
 
 
 def purchase_status(purchases: DataFrame, emitted: DataFrame) -> DataFrame:
@@ -183,6 +190,14 @@ def feed_reminders(
     return append_to(closed_slots(events, delay, delay, shared="NOT is_view"), feed, unsettled_views)
 
 
+def _append_settled(matched: DataFrame, table: Table, columns: Sequence[str]) -> Job:
+    def append(frame: DataFrame, batch: Batch) -> None:
+        with cached(frame) if "shard" in frame.columns else nullcontext():
+            append_batch(table, settle_unmatched(frame, "view_time").select(*columns), batch)
+
+    return commit_each(matched, table, append, "append")
+
+
 def _interleave(
     purchases: DataFrame, views: DataFrame, of_purchases: Sequence[str] = (), of_views: Sequence[str] = ()
 ) -> DataFrame:

@@ -12,17 +12,17 @@ from tillstream.functions.clock import STORE_ZONE, utc_date
 from tillstream.functions.payload import body_text, decode, with_document
 from tillstream.messages import IDS, MESSAGE_KEY, PAYLOADS, TRANSACTION, record
 from tillstream.streaming.runner import Job
-from tillstream.streaming.sinks import append_to
-from tillstream.tables.table import Table, Version
+from tillstream.streaming.sinks import append_to, to_files
+from tillstream.tables.table import Snapshot, Table
 from tillstream.workspace import materialize
 
 # Columns whose values hardly repeat. Parquet would build a dictionary for each, only to discard it.
 _UNIQUE_VALUED = ("sequencenumber", "huboffset", "deliveredtime", "enqueuedtime", "enqueuedtime_utc", "body", "json")
+_WRITE_OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in _UNIQUE_VALUED}
 
 
 def raw_table(spark: SparkSession, folder: str) -> Table:
-    options = {f"parquet.enable.dictionary#{column}": "false" for column in _UNIQUE_VALUED}
-    return Table(spark, folder, partition_by="datecolumn", write_options=options)
+    return Table(spark, folder, partition_by="datecolumn", write_options=_WRITE_OPTIONS)
 
 
 def raw_rows(hub: DataFrame, schema: StructType = PAYLOADS[TRANSACTION], zone: str = STORE_ZONE) -> DataFrame:
@@ -42,8 +42,19 @@ def raw_rows(hub: DataFrame, schema: StructType = PAYLOADS[TRANSACTION], zone: s
     return with_document(shaped, "json", schema)
 
 
+def land(
+    hub: DataFrame,
+    folder: str,
+    schema: StructType = PAYLOADS[TRANSACTION],
+    zone: str = STORE_ZONE,
+    format: str = "parquet",
+) -> Job:
+    """Append every row of a hub, broken and repeated ones included, to a folder that any Spark job can read."""
+    return to_files(raw_rows(hub, schema, zone), folder, ["datecolumn"], format, **_WRITE_OPTIONS)
+
+
 def ingest(hub: DataFrame, table: Table, schema: StructType = PAYLOADS[TRANSACTION], zone: str = STORE_ZONE) -> Job:
-    """Append every row of a hub to a raw table, broken and repeated ones included."""
+    """Like ``land``, but into a table that can also be compacted, backfilled, reparsed and erased from."""
     return append_to(raw_rows(hub, schema, zone), table)
 
 
@@ -55,7 +66,7 @@ def landed_purchases(raw: DataFrame) -> DataFrame:
 def backfill(hub: DataFrame, table: Table, zone: str = STORE_ZONE) -> None:
     """Append those of the hub's rows whose message the raw table lacks. A second call adds nothing.
 
-    While an ingest is running, pass only rows that it is already past. The search compares keys
+    Stop the ingest meanwhile, and pass only rows that it is already past. The search compares keys
     alone; bodies are read just to copy what is missing.
     """
     landed = table.read()
@@ -66,8 +77,8 @@ def backfill(hub: DataFrame, table: Table, zone: str = STORE_ZONE) -> None:
         table.append(raw_rows(rows, landed.schema["data"].dataType, zone))
 
 
-def growth_since(table: Table, earlier: Version) -> DataFrame:
-    """Per date and hub partition, the rows that a raw table had at an earlier version and has now."""
+def growth_since(table: Table, earlier: Snapshot) -> DataFrame:
+    """Per date and hub partition, the rows that a raw table had in an earlier snapshot and has now."""
     then, now = table.read(earlier).withColumn("now", F.lit(False)), table.read().withColumn("now", F.lit(True))
     before, after = F.count_if(~F.col("now")), F.count_if("now")
     keys = ["datecolumn", "partitionid"]
@@ -84,11 +95,10 @@ def widen(schema: StructType, entity: str, fields: Mapping[str, DataType]) -> St
 def reparse(table: Table, schema: StructType) -> None:
     """Decode the raw table's stored text again with a wider schema. Only ``data`` changes.
 
-    An ingest may go on appending meanwhile; give it the wider schema first.
+    Stop the ingest meanwhile, and restart it with the wider schema.
     """
-    version = table.version()
-    rows = with_document(table.read(version).drop("data"), "json", schema)
-    table.rewrite(version.parts, rows)
+    snapshot = table.snapshot()
+    table.commit(snapshot, with_document(table.read(snapshot).drop("data"), "json", schema), snapshot.parts)
 
 
 def stamped_rows(hub: DataFrame, entity: str, schema: StructType) -> DataFrame:

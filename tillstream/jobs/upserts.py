@@ -14,6 +14,7 @@ from tillstream.operators.ranking import latest_per_key
 from tillstream.streaming.runner import Job
 from tillstream.streaming.sinks import append_batch, for_each_batch, merge_into
 from tillstream.tables.keyed import KeyedTable
+from tillstream.tables.names import adopt, register
 from tillstream.tables.rules import Accumulate, Overwrite, UpdateOrInsert
 from tillstream.tables.table import Batch, Table
 from tillstream.workspace import cached
@@ -47,8 +48,14 @@ def customer_totals_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def publish(customers: KeyedTable, transactions: KeyedTable, database: str, location: str | None = None) -> None:
     """Make both tables readable by SQL in a database, which is created at ``location`` if need be."""
-    customers.register(f"{database}.{LAST_TRANSACTIONS}", location)
-    transactions.register(f"{database}.{TRANSACTIONS}", location)
+    register(customers, f"{database}.{LAST_TRANSACTIONS}", location)
+    register(transactions, f"{database}.{TRANSACTIONS}", location)
+
+
+def take_over(customers: KeyedTable, transactions: KeyedTable, database: str) -> None:
+    """Start both tables from the ordinary SQL tables of a database, whose names they then keep current."""
+    adopt(customers, f"{database}.{LAST_TRANSACTIONS}")
+    adopt(transactions, f"{database}.{TRANSACTIONS}")
 
 
 def last_purchases(purchases: DataFrame) -> DataFrame:
@@ -67,7 +74,7 @@ def upsert(purchases: DataFrame, customers: KeyedTable | None = None, transactio
     """Merge every batch into the customer table and then into the transaction table, or into one of them.
 
     The two merges are not atomic together: after a crash between them the batch comes again, and the
-    table that already has it skips it.
+    table that already has it skips it. After a drain, each table reads as a plain scan.
     """
 
     def apply(frame: DataFrame, batch: Batch) -> None:
@@ -78,7 +85,8 @@ def upsert(purchases: DataFrame, customers: KeyedTable | None = None, transactio
                 transactions.merge(transaction_changes(frame), batch)
 
     needed = ["transactionid", *IDS, *ENQUEUE_ORDER] if transactions else ["customerid", "enqueuedtime"]
-    return for_each_batch(purchases.select(needed), apply)
+    job = for_each_batch(purchases.select(needed), apply)
+    return job.ending_with(*(table.consolidate for table in (customers, transactions) if table))
 
 
 def upsert_with_log(purchases: DataFrame, customers: KeyedTable, log: Table) -> Job:

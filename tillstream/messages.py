@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -36,6 +37,7 @@ ENVELOPE = record(
     publisher=StringType(),
     partitionkey=StringType(),
     userproperties=ArrayType(record(propkey=StringType(), propvalue=StringType())),
+    systemproperties=MapType(StringType(), StringType()),
     body=BinaryType(),
 )
 

@@ -14,26 +14,25 @@ from pyspark.sql import functions as F
 from tillstream.jobs.follow_ups import FOLLOW_UP_WINDOW, count_following_views
 from tillstream.messages import IDS, MESSAGE_KEY, readable
 from tillstream.operators.lookup import join_lookup
+from tillstream.operators.shards import HotKeys
 from tillstream.workspace import store
 
 # Publishers are named like web-03 or till-07, and people browse far less at a till than in the app.
 # Channels come last: they are few and large, so fitting them also sets the average right.
 _FACTORS = {
-    "overall": "0",
+    "overall": "'all'",
     "customer": "customerid",
     "item": "itemid",
-    "channel": "split_part(publisher, '-', 1)",
+    "channel": "split_part(coalesce(publisher, ''), '-', 1)",
 }
-# Values are hashed to this many levels, which bounds the model however many customers there are.
-_LEVELS = 1 << 19
 # Every level starts with the weight of two dozen purchases that go as expected, so rare ones have little effect.
 _PRIOR_WEIGHT = 6
 _PROBABILITY = "1 / (1 + exp(-log_odds))"
 
 
-def label_purchases(purchases: DataFrame, views: DataFrame) -> DataFrame:
+def label_purchases(purchases: DataFrame, views: DataFrame, hot_customers: HotKeys) -> DataFrame:
     """Each purchase message with both ids, and whether a view ``followed`` it."""
-    counted = count_following_views(purchases, views, {"views": FOLLOW_UP_WINDOW}, keep=["publisher"])
+    counted = count_following_views(purchases, views, {"views": FOLLOW_UP_WINDOW}, ["publisher"], hot_customers)
     return counted.selectExpr("* EXCEPT (views)", "views > 0 AS followed")
 
 
@@ -65,14 +64,14 @@ def _with_log_odds(purchases: DataFrame, folder: str, factors: Iterable[str]) ->
     """Add up the saved effects of the given factors. A level that training never saw has none."""
     rows = purchases.selectExpr("*", "0D AS log_odds")
     for factor in factors:
-        effects = rows.sparkSession.read.schema("level BIGINT, effect DOUBLE").parquet(f"{folder}/{factor}")
+        effects = rows.sparkSession.read.parquet(f"{folder}/{factor}")
         rows = join_lookup(rows.selectExpr("*", _level(factor)), effects, "level", "left")
         rows = rows.selectExpr(*purchases.columns, "log_odds + coalesce(effect, 0) AS log_odds")
     return rows
 
 
 def _level(factor: str) -> str:
-    return f"pmod(xxhash64({_FACTORS[factor]}), {_LEVELS}) AS level"
+    return f"{_FACTORS[factor]} AS level"
 
 
 def _logit(probability: str) -> str:

@@ -7,12 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import slot_start
+from tillstream.functions.clock import SECOND, slot_start
 from tillstream.messages import IDS, readable
 from tillstream.operators.lookup import join_lookup
+from tillstream.operators.multisets import numbered_copies
 from tillstream.operators.ranking import top_per_group
 from tillstream.operators.running import running_totals
 from tillstream.session import side_by_side
+from tillstream.sources.archive import hot_customers
 from tillstream.workspace import materialize
 
 NEIGHBOURS = 10
@@ -21,7 +23,7 @@ _OWN_WEIGHT = 0.2
 _POPULAR_WEIGHT = 0.5
 # Items with equally many buyers are ranked in this many separate groups.
 _RANKING_SPLITS = 256
-_VISIT = timedelta(minutes=10)
+_VISIT_PAUSE = timedelta(minutes=10)
 
 
 def recommend(purchases: DataFrame, views: DataFrame, top: int = 10, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -53,10 +55,9 @@ def recommend(purchases: DataFrame, views: DataFrame, top: int = 10, neighbours:
 def _similar_items(events: DataFrame, neighbours: int) -> DataFrame:
     """Each item's nearest neighbours: those that customers most often turn to just before or after it.
 
-    Only consecutive events of one customer's visit are paired, so the work is linear in the events.
+    Only a customer's consecutive events are paired, so the work is linear in the events.
     """
-    visit = Window.partitionBy("customerid", slot_start("enqueuedtime", _VISIT)).orderBy("enqueuedtime", "itemid")
-    steps = events.select("itemid", F.lead("itemid").over(visit).alias("next")).where("itemid <> next")
+    steps = _steps(events).where("itemid <> next")
     links = steps.selectExpr("stack(2, itemid, next, next, itemid) AS (itemid, neighbour)")
     counted = links.groupBy("itemid", "neighbour").count()
     nearest = top_per_group(counted, ["itemid"], "count DESC, neighbour", neighbours, "place")
@@ -64,6 +65,23 @@ def _similar_items(events: DataFrame, neighbours: int) -> DataFrame:
     return nearest.select("itemid", "neighbour", share.alias("share"))
 
 
+def _steps(events: DataFrame) -> DataFrame:
+    """The ``itemid`` of each event with the ``next`` one of its customer, unless a pause ends the visit.
+
+    A hot customer's events are ordered second by second, and only each second's ends meet in one task.
+    """
+    hot = hot_customers(events.where("bought"), events.where("NOT bought")).on_either_side()
+    slot = F.when(F.col("customerid").isin(hot), slot_start("enqueuedtime", SECOND)).alias("slot")
+    slotted = events.select("customerid", slot, F.struct("enqueuedtime", "itemid").alias("event"))
+    within = slotted.select("event", F.lead("event").over(Window.partitionBy("customerid", "slot").orderBy("event")))
+    ends = slotted.dropna().groupBy("customerid", "slot")
+    ends = ends.agg(F.min("event").alias("first"), F.max("event").alias("last"))
+    across = ends.select("last", F.lead("first").over(Window.partitionBy("customerid").orderBy("slot")))
+    steps = within.union(across).toDF("event", "next")
+    same_visit = steps.where(F.col("next.enqueuedtime") <= F.col("event.enqueuedtime") + F.lit(_VISIT_PAUSE))
+    return same_visit.selectExpr("event.itemid", "next.itemid AS next")
+
+
 def _popular_offers(interests: DataFrame, top: int) -> DataFrame:
     """For each customer the most bought items: ``top`` more than they have bought themselves."""
     customers = interests.groupBy("customerid").agg(
@@ -80,6 +98,6 @@ def _popular_offers(interests: DataFrame, top: int) -> DataFrame:
     all_buyers = interests.agg(F.greatest(F.count_if("bought"), F.lit(1))).scalar()
     needed = ranked.where(F.col("place") <= customers.agg(F.max("depth")).scalar())
     popular = materialize(needed.select("place", "itemid", (F.col("buyers") / all_buyers).alias("share")), "popular")
-    places = customers.selectExpr("customerid", "events", "explode(sequence(1, depth)) AS place")
+    places = numbered_copies(customers, "depth", "place")
     score = F.col("events") * F.col("share") * _POPULAR_WEIGHT
     return join_lookup(places, popular, "place").select("customerid", "itemid", score.alias("score"))

@@ -35,5 +35,5 @@ def segment_customers(activity: DataFrame, segments: int = 5, seed: int = 0) ->
     if not axes:
         return activity.withColumn("segment", F.lit(0))
     points = activity.withColumn("features", array_to_vector(F.array(*axes)))
-    model = KMeans(k=segments, seed=seed, tol=0.02, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

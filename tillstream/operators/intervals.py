@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.arrays import count_below, let, search_steps
 from tillstream.functions.clock import SECOND, duration, micros, slot_start
 from tillstream.operators.shards import NO_HOT_KEYS, HotKeys, shard_count, with_shards
 
@@ -65,19 +66,9 @@ def join_following(
     if how not in ("inner", "left"):
         raise ValueError(f"An interval join is 'inner' or 'left', not {how!r}")
     start, end = times
-    left = leading.withColumn("slot", slot_start(start, slot_width(within)))
-    right = following.where(f"{key} IS NOT NULL").withColumn("slot", F.explode(slots_in_reach(end, within)))
-    keys = [key, "slot"]
-    if hot_keys.leading:
-        left = with_shards(left, key, hot_keys.leading, copied="false", shard="own_shard")
-        right = with_shards(right, key, hot_keys.leading, copied="true", shard="own_shard")
-        keys.append("own_shard")
+    left, right, keys = _in_cells(leading, following, key, times, within, hot_keys)
     if hot_keys.following:
-        left = with_shards(left, key, hot_keys.following, copied="true")
         left = left.selectExpr("*", f"{shard_count(key, hot_keys.following)} AS shards")
-        right = with_shards(right, key, hot_keys.following, copied="false")
-        keys.append("shard")
-
     twins = {name: f"following_{name}" for name in keys}
     terms = [F.expr(f"{name} = {twin}") for name, twin in twins.items()]
     terms.append(F.expr(f"{end} >= {start} AND {end} <= {start} + INTERVAL {duration(within)}"))
@@ -86,14 +77,65 @@ def join_following(
     return joined if how == "left" and hot_keys.following else joined.drop(*_SHARD_COLUMNS)
 
 
+def count_following(
+    leading: DataFrame,
+    following: DataFrame,
+    key: str,
+    times: tuple[str, str],
+    within: timedelta,
+    hot_keys: HotKeys = NO_HOT_KEYS,
+) -> DataFrame:
+    """The columns but ``times`` of the pairs that ``join_following`` finds in two tables, with a number of ``pairs``.
+
+    No pair is formed. The rows of a slot that differ only in their time become one row with a sorted
+    list, in which the other side's times are looked up. A combination may so appear in several rows.
+    """
+    left, right, keys = _in_cells(leading, following, key, times, within, hot_keys)
+    left, right = (
+        side.groupBy(side.drop(time).columns).agg(F.sort_array(F.collect_list(F.unix_micros(time))).alias(time))
+        for side, time in zip((left, right), times, strict=True)
+    )
+    starts, ends = map(F.col, times)
+
+    def count(steps: Column) -> Column:
+        def add_followers(pairs: Column, start: Column) -> Column:
+            return pairs + count_below(ends, steps, start + micros(within) + 1) - count_below(ends, steps, start)
+
+        return F.aggregate(starts, F.lit(0).cast("long"), add_followers)
+
+    counted = left.join(right, keys).withColumn("pairs", F.explode(F.array(let(search_steps(ends), count))))
+    return counted.where("pairs > 0").drop("slot", *times, *_SHARD_COLUMNS)
+
+
 def settle_unmatched(joined: DataFrame, following_time: str) -> DataFrame:
     """Finish a sharded left join: a leading row is unmatched only if all shards that got a copy say so.
 
-    A stream emits these verdicts in one and the same batch, so no further state is needed.
+    A stream emits these verdicts in one and the same batch, so no further state is needed. Only they
+    are shuffled, for which ``joined`` is read twice.
     """
     if "shard" not in joined.columns:
         return joined
-    # Matches need no agreement and stay apart by shard.
-    group = ", ".join([*joined.drop("shard").columns, f"IF({following_time} IS NULL, 0, shard)"])
-    counted = joined.selectExpr("*", f"dense_rank() OVER (PARTITION BY {group} ORDER BY shard) AS agreeing")
-    return counted.where(f"{following_time} IS NOT NULL OR agreeing = shards").drop(*_SHARD_COLUMNS, "agreeing")
+    is_verdict = F.expr(f"{following_time} IS NULL AND shards > 1")
+    group = ", ".join(joined.drop("shard").columns)
+    votes = F.expr(f"dense_rank() OVER (PARTITION BY {group} ORDER BY shard)")
+    counted = joined.where(is_verdict).withColumn("votes", votes)
+    return joined.where(~is_verdict).union(counted.where("votes = shards").drop("votes")).drop(*_SHARD_COLUMNS)
+
+
+def _in_cells(
+    leading: DataFrame, following: DataFrame, key: str, times: tuple[str, str], within: timedelta, hot_keys: HotKeys
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with their slots and shards, and the columns on which every pair then meets exactly once."""
+    start, end = times
+    left = leading.withColumn("slot", slot_start(start, slot_width(within)))
+    right = following.where(f"{key} IS NOT NULL").withColumn("slot", F.explode(slots_in_reach(end, within)))
+    keys = [key, "slot"]
+    if hot_keys.leading:
+        left = with_shards(left, key, hot_keys.leading, copied="false", shard="own_shard")
+        right = with_shards(right, key, hot_keys.leading, copied="true", shard="own_shard")
+        keys.append("own_shard")
+    if hot_keys.following:
+        left = with_shards(left, key, hot_keys.following, copied="true")
+        right = with_shards(right, key, hot_keys.following, copied="false")
+        keys.append("shard")
+    return left, right, keys

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,7 +34,8 @@ def join_lookup(
     salts = MAX_SALTS if size is None else budget // size
     if salts < 2:
         return rows.join(lookup, on, how)
-    salted = rows.withColumn("salt", F.expr(f"pmod(bigint(hash(*)) + spark_partition_id(), {salts})"))
+    hashable = ", ".join(f"`{name}`" for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind))
+    salted = rows.withColumn("salt", F.expr(f"pmod(bigint(hash({hashable})) + spark_partition_id(), {salts})"))
     copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return salted.join(copies, [on, "salt"], how).drop("salt")
 

@@ -15,7 +15,12 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Each row as often as its column ``count`` says. Two steps keep the arrays small however often that is."""
-    steps = rows.where(f"{count} > 0").selectExpr("*", f"explode(sequence({count}, 1, -{_COPIES_PER_STEP})) AS to_go")
-    repeated = steps.selectExpr("*", f"explode(sequence(1, least(to_go, {_COPIES_PER_STEP}))) AS copy_no")
-    return repeated.drop(count, "to_go", "copy_no")
+    """Each row as often as its column ``count`` says."""
+    return numbered_copies(rows, count, "copy_no").drop("copy_no")
+
+
+def numbered_copies(rows: DataFrame, count: str, number: str) -> DataFrame:
+    """Each row with every ``number`` from 1 to its ``count``. Two steps keep the arrays small however large that is."""
+    steps = rows.where(f"{count} > 0").selectExpr("*", f"explode(sequence(1, {count}, {_COPIES_PER_STEP})) AS first_no")
+    numbers = f"explode(sequence(first_no, least(first_no + {_COPIES_PER_STEP - 1}, {count}))) AS {number}"
+    return steps.selectExpr("*", numbers).drop(count, "first_no")

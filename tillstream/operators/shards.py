@@ -9,7 +9,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FEWEST_SIGHTINGS = 20
+from tillstream.workspace import cached
+
+# A key with fewer rows than this in a slot is never split, and one with more always is.
+_FEWEST_ROWS, _MOST_ROWS = 20, 1_000_000
+_MOST_HOT_KEYS = 1000
 # Shards fall into partitions by chance, so each is planned well below a partition's fair share.
 _SHARDS_PER_SHARE = 4
 
@@ -32,25 +36,23 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
-def plan_shards(
-    sample: DataFrame, key: str, total_rows: float, partitions: int, batch_rows: float = math.inf
-) -> HotKeys:
+def plan_shards(rows: DataFrame, key: str, partitions: int, batch_rows: float = math.inf) -> HotKeys:
     """Shards for the keys whose busiest ``slot`` would overfill one of a batch's ``partitions``.
 
-    A sampled row says in ``leading`` and ``following`` for how many of the ``total_rows`` it stands. Only keys
-    with more than one partition's share of those are looked at, so fewer than ``partitions`` are collected.
-    The plan steers where rows are processed, never the result.
+    All ``rows`` are counted; ``leads`` tells a row's side. The plan names the thousand busiest keys at
+    most. It steers where rows are processed, never the result.
     """
-    fair_share = min(total_rows, batch_rows) / partitions
-    slots = sample.where(f"{key} IS NOT NULL").groupBy(key, "slot")
-    slots = slots.agg(F.sum("leading").alias("lead"), F.sum("following").alias("follow"), F.count("*").alias("seen"))
-    keys = slots.groupBy(key).agg(
-        F.expr("sum(lead + follow) AS size"), F.expr("max_by(struct(lead, follow, seen), lead + follow) AS peak")
-    )
-    large = keys.where(f"size > {total_rows / partitions}").select(key, "peak.*")
+    slots = rows.where(f"{key} IS NOT NULL").groupBy(key, "slot")
+    slots = slots.agg(F.count("*").alias("size"), F.count_if("leads").alias("lead"))
+    keys = slots.groupBy(key).agg(F.sum("size").alias("total"), F.max(F.struct("size", "lead")).alias("peak"))
+    with cached(keys):
+        total_rows = keys.agg(F.sum("total")).first()[0] or 0
+        fair_share = min(min(total_rows, batch_rows) / partitions, _MOST_ROWS)
+        peaks = keys.selectExpr(key, "peak.*", "peak.size - peak.lead AS follow")
+        hot = peaks.where(F.col("size") > max(fair_share, _FEWEST_ROWS)).orderBy(F.desc("size")).take(_MOST_HOT_KEYS)
     leading, following = {}, {}
-    for row in large.where(f"lead + follow > {fair_share} AND seen >= {_FEWEST_SIGHTINGS}").collect():
-        cells = math.ceil(_SHARDS_PER_SHARE * min(partitions, (row.lead + row.follow) / fair_share))
+    for row in hot:
+        cells = math.ceil(_SHARDS_PER_SHARE * max(min(partitions, row.size / fair_share), row.size / _MOST_ROWS))
         # The grid that copies the fewest rows has its sides in the proportion of the two sides' rows.
         across = min(cells, max(1, round(math.sqrt(cells * row.follow / max(row.lead, 1)))))
         for side, shards in ((following, across), (leading, round(cells / across))):

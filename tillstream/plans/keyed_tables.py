@@ -11,16 +11,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.jobs import corrections, upserts
+from tillstream.jobs import corrections, recency, upserts
 from tillstream.jobs.upserts import LAST_TRANSACTIONS, TRANSACTIONS
 from tillstream.messages import DELIVERY_ORDER, ENQUEUE_ORDER, IDS, TRANSACTION, decode_purchases, readable
 from tillstream.operators.multisets import row_changes
-from tillstream.plans.run import CATCH_UP_BATCHES, RUSH_PEAK, Run
+from tillstream.plans.run import RUSH_PEAK, Run
+from tillstream.reports.customers import cohort_retention
 from tillstream.reports.transactions import corrected_times
 from tillstream.session import side_by_side
 from tillstream.streaming.faults import CrashDrill
 from tillstream.streaming.runner import stopping
 from tillstream.tables.keyed import KeyedTable
+from tillstream.tables.table import Snapshot
 
 DATABASE = "test"
 
@@ -68,7 +70,7 @@ def transaction_change_feed(spark: SparkSession, folder: str, **settings: Any) -
     """
     with Run(spark, folder, **settings) as run:
         purchases, transactions = _prepare(run, _purchases, _stored_transactions)
-        before = transactions.version()
+        before = transactions.snapshot()
         run.drain(upserts.upsert(purchases, transactions=transactions))
     return row_changes(transactions.read(before), transactions.read())
 
@@ -124,9 +126,9 @@ def transaction_upsert_lost_checkpoint(
 def last_transaction_batch_log(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Log what each day's batch does to the customer table, showing where late messages move a time back."""
     with Run(spark, folder, work_dir) as run:
-        hub, log = run.daily_hub(TRANSACTION), run.table("log")
-        purchases = decode_purchases(hub.source.open(spark), ["customerid"])
-        run.drain_by_day(upserts.upsert_with_log(purchases, _stored_customers(run), log), hub)
+        hub, log = run.timed_hubs([TRANSACTION]), run.table("log")
+        purchases = decode_purchases(hub.source(TRANSACTION).open(spark), ["customerid"])
+        run.drain_by_span(upserts.upsert_with_log(purchases, _stored_customers(run), log), hub)
     return log.read()
 
 
@@ -145,8 +147,8 @@ def transaction_history_upsert(spark: SparkSession, folder: str, **settings: Any
     """Keep every version of each transaction with its period of validity, in true order of arrival."""
     with Run(spark, folder, **settings) as run:
         history = corrections.history_table(spark, run.folder("history"))
-        purchases = decode_purchases(run.replay(TRANSACTION, DELIVERY_ORDER, max_batches=CATCH_UP_BATCHES))
-        run.drain(corrections.keep_history(purchases, run.table("journal"), history))
+        purchases = decode_purchases(run.replay(TRANSACTION, DELIVERY_ORDER))
+        run.drain(corrections.keep_history(purchases, corrections.journal_table(spark, run.folder("journal")), history))
     return history.read()
 
 
@@ -182,37 +184,60 @@ def keyed_tables_live_read(
     """
     with Run(spark, folder, **settings) as run:
         hub, published = _prepare(run, _ordered_hub, partial(_published_tables, database=database))
-        tables, reads, candidates = dict(zip((LAST_TRANSACTIONS, TRANSACTIONS), published)), run.table("reads"), set()
+        tables, reads = dict(zip((LAST_TRANSACTIONS, TRANSACTIONS), published)), run.table("reads")
+        snapshots, committed = {name: _snapshots_to_come(table) for name, table in tables.items()}, run.table("commits")
         job = upserts.upsert(decode_purchases(hub, _MERGED_FIELDS), *published)
         with stopping([job.start(run.checkpoint(), until_drained=True)]) as (query,):
             for read_no in itertools.count():
                 merging = not query.awaitTermination(pause_seconds * 2**read_no)
-                seen, versions = _read_by_name(tables, database)
-                reads.append(seen.selectExpr(f"{read_no} AS read_no", f"{merging} AS while_merging", "*"))
-                candidates |= versions
+                for name, table in tables.items():
+                    seen, candidates = _read_by_name(table, database, name, snapshots[name])
+                    reads.append(seen.selectExpr(f"{read_no} AS read_no", f"{merging} AS while_merging", "*"))
+                    committed.append(candidates)
                 if not merging:
                     break
 
-    committed = reduce(DataFrame.union, (_fingerprint_at(name, tables[name], number) for name, number in candidates))
     same_rows = ["table_name", "row_count", "checksum"]
-    seen = reads.read().join(committed.groupBy(*same_rows).agg(F.min("version").alias("version")), same_rows, "left")
+    versions = committed.read().groupBy(*same_rows).agg(F.min("version").alias("version"))
+    seen = reads.read().join(versions, same_rows, "left")
     return seen.selectExpr("read_no", "while_merging", *same_rows, "version", "version IS NOT NULL AS whole_merge")
 
 
-def _read_by_name(tables: dict[str, KeyedTable], database: str) -> tuple[DataFrame, set[tuple[str, int]]]:
-    """The tables' fingerprints as SQL shows them now, and the versions that it can be showing."""
-    seen, versions = [], set()
-    for name, table in tables.items():
-        # A name is pointed at a commit just after that commit, so it may still be one behind.
-        oldest = max(0, table.version().number - 1)
-        seen.append(table.spark.sql(f"SELECT '{name}' AS table_name, {', '.join(_FINGERPRINT)} FROM {database}.{name}"))
-        versions |= {(name, number) for number in range(oldest, table.version().number + 1)}
-    return reduce(DataFrame.union, seen), versions
+def customer_cohort_retention(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
+    """Merge the stream into the transaction table, and report how many of each week's new buyers buy again."""
+    return cohort_retention(transaction_upsert(spark, folder, **settings))
 
 
-def _fingerprint_at(name: str, table: KeyedTable, number: int) -> DataFrame:
-    rows = table.read(table.version(number))
-    return rows.selectExpr(f"'{name}' AS table_name", f"{number} AS version", *_FINGERPRINT)
+def views_with_last_purchase(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
+    """Label every streamed view with its customer's last purchase time as of that moment."""
+    with Run(spark, folder, **settings) as run:
+        times, labelled = recency.purchase_times_table(spark, run.folder("times")), run.table("labelled")
+        streams, hot_customers, _ = side_by_side(
+            spark,
+            partial(run.purchases_and_views, "customerid"),
+            partial(run.hot_customers, None),
+            partial(recency.start_from, run.archive.table("stored_last_transactions"), times),
+        )
+        run.drain(recency.label_views(*streams, times, labelled, hot_customers))
+    return labelled.read()
+
+
+def _snapshots_to_come(table: KeyedTable) -> list[Snapshot]:
+    """A list that holds the table's snapshot, and gets each later one once the table's name points at it."""
+    snapshots = [table.snapshot()]
+    table.after_commit(lambda _: snapshots.append(table.snapshot()))
+    return snapshots
+
+
+def _read_by_name(
+    table: KeyedTable, database: str, name: str, snapshots: list[Snapshot]
+) -> tuple[DataFrame, DataFrame]:
+    """A table's fingerprint as SQL shows it now, and those of the commits that it can be showing."""
+    oldest, fingerprint = len(snapshots) - 1, [f"'{name}' AS table_name", *_FINGERPRINT]
+    seen = table.spark.sql(f"SELECT {', '.join(fingerprint)} FROM {database}.{name}")
+    shown = {snapshot.number: snapshot for snapshot in (table.snapshot(), *snapshots[oldest:])}
+    candidates = (table.read(shown[number]).selectExpr(f"{number} AS version", *fingerprint) for number in shown)
+    return seen, reduce(DataFrame.union, candidates)
 
 
 def _prepare(run: Run, *inputs: Callable[[Run], Any]) -> list[Any]:

@@ -10,10 +10,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from tillstream.jobs import cleansing, corrections, ingest
-from tillstream.messages import MESSAGE_KEY, TRANSACTION, TRANSACTION_VALUES, decode_purchases
+from tillstream.messages import MESSAGE_KEY, PAYLOADS, TRANSACTION, TRANSACTION_VALUES, decode_purchases
 from tillstream.plans.run import BOTH_HUBS, RUSH_PEAK, Run
 from tillstream.reports import sales
 from tillstream.sources.archive import Archive
@@ -23,7 +23,7 @@ from tillstream.streaming.faults import CrashDrill
 from tillstream.streaming.runner import finish
 from tillstream.streaming.sinks import append_numbered
 from tillstream.tables.compaction import compact
-from tillstream.tables.table import Table, Version
+from tillstream.tables.table import Snapshot
 
 # Fields that senders added after the sample document was taken.
 LATER_FIELDS = {"quantity": LongType(), "coupon": StringType(), "giftnote": StringType()}
@@ -33,11 +33,10 @@ MAINTENANCE_DAY = datetime(2024, 11, 4, tzinfo=UTC)
 def bronze_ingest(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Land every purchase message, raw and decoded, in an append-only table partitioned by date."""
     with Run(spark, folder, **settings) as run:
-        table = ingest.raw_table(spark, run.folder("raw"))
-        run.drain(ingest.ingest(run.stream(TRANSACTION), table, run.sample_schema(TRANSACTION)))
+        landed = _landed(run, run.stream(TRANSACTION), run.sample_schema(TRANSACTION))
     envelope = ["sequencenumber", "partitionid", "huboffset", "publisher", "partitionkey"]
     payload = _fields("transactionid", *TRANSACTION_VALUES)
-    return table.read().select(*envelope, "json", "enqueuedtime", "datecolumn", *payload)
+    return landed.select(*envelope, "json", "enqueuedtime", "datecolumn", *payload)
 
 
 def bronze_ingest_two_tables(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
@@ -45,12 +44,10 @@ def bronze_ingest_two_tables(spark: SparkSession, folder: str, **settings: Any)
     with Run(spark, folder, **settings) as run:
         hub, schema = run.stream(TRANSACTION), run.sample_schema(TRANSACTION)
         names = ("transactions_basic", "transactions_basic2")
-        tables = {name: ingest.raw_table(spark, run.folder(name)) for name in names}
-        finish(
-            ingest.ingest(hub, table, schema).start(run.checkpoint(name), until_drained=True)
-            for name, table in tables.items()
-        )
-    landed = [table.read().withColumn("table_name", F.lit(name)) for name, table in tables.items()]
+        jobs = {name: ingest.land(hub, run.folder(name), schema) for name in names}
+        finish(job.start(run.checkpoint(name), until_drained=True) for name, job in jobs.items())
+    reader = spark.read.schema(ingest.raw_rows(hub, schema).schema)
+    landed = [reader.parquet(run.folder(name)).withColumn("table_name", F.lit(name)) for name in names]
     dates = reduce(DataFrame.union, landed).groupBy("table_name", "datecolumn")
     return dates.agg(
         F.count("*").alias("row_count"),
@@ -92,12 +89,12 @@ def ingest_from_stream_end(
     """
     with Run(spark, folder, **settings) as run:
         hub, messages = run.empty_hubs([TRANSACTION]), run.archive.hubs(TRANSACTION)
-        table, source = ingest.raw_table(spark, run.folder("raw")), hub.source(TRANSACTION, start=LATEST)
+        source = hub.source(TRANSACTION, start=LATEST)
         started, stopped = (F.col("enqueuedtime") >= F.lit(time) for time in (first_start, stop_at))
         for entering in (~started, started & ~stopped, stopped):
             hub.deliver(messages.where(entering))
-            run.drain(ingest.ingest(source.open(spark, run.checkpoint()), table))
-    return table.read().select(*MESSAGE_KEY, "datecolumn", *_fields("transactionid", "totalsaleamount"))
+            landed = _landed(run, source.open(spark, run.checkpoint("raw")))
+    return landed.select(*MESSAGE_KEY, "datecolumn", *_fields("transactionid", "totalsaleamount"))
 
 
 def rate_capped_catch_up(
@@ -131,31 +128,32 @@ def bronze_compaction(spark: SparkSession, folder: str, **settings: Any) -> Data
         table = ingest.raw_table(spark, run.folder("raw"))
         # Partition by partition, as a catch-up reads it, every batch leaves files in every date.
         run.drain(ingest.ingest(run.replay(TRANSACTION, MESSAGE_KEY, messages=run.archive.hubs(TRANSACTION)), table))
-    before = table.version()
+    before = table.snapshot()
     compact(table)
     dates = table.read().groupBy("datecolumn")
     return dates.agg(
         F.count("*").alias("row_count"),
         F.count_distinct(*MESSAGE_KEY).alias("messages"),
         F.coalesce(F.sum(F.length("body")), F.lit(0)).alias("body_bytes"),
-    ).withColumns({"files_before": _files_of_date(before), "files_after": _files_of_date(table.version())})
+    ).withColumns({"files_before": _files_of_date(before), "files_after": _files_of_date(table.snapshot())})
 
 
 def local_hour_sales_from_bronze(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Land the hub, then report sales by store day and hour from the raw table."""
     with Run(spark, folder, **settings) as run:
-        return sales.local_hour_sales(_landed(run).read())
+        return sales.local_hour_sales(_landed(run, run.stream(TRANSACTION)))
 
 
 def daily_territory_sales_layers(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Carry purchases through the raw table and a table of current transactions to daily territory sales."""
     with Run(spark, folder, **settings) as run:
-        raw, daily = _landed(run), run.table("daily")
-        appends = raw.read_appends(maxBytesPerTrigger=run.bytes_per_trigger)
+        raw, daily = _landed(run, run.stream(TRANSACTION)), run.table("daily")
+        reader = spark.readStream.schema(raw.schema).option("maxBytesPerTrigger", run.bytes_per_trigger)
+        appends = reader.parquet(run.folder("raw"))
         current = corrections.current_transactions_table(spark, run.folder("current"))
         run.drain(corrections.keep_current(ingest.landed_purchases(appends), current), "current")
         # A raw table without rows has no files, and so gives no batch that would have created this one.
-        current.create(ingest.landed_purchases(raw.read().limit(0)))
+        current.create(ingest.landed_purchases(raw.limit(0)))
         daily.replace(sales.daily_territory_sales(current.read(), run.archive.table("territories_with_gaps")))
     return daily.read()
 
@@ -184,19 +182,19 @@ def drop_producer_retries(spark: SparkSession, folder: str, **settings: Any) ->
         return run.drain_to_files(cleansing.drop_retries(purchases), "kept")
 
 
-def _landed(run: Run) -> Table:
-    table = ingest.raw_table(run.spark, run.folder("raw"))
-    run.drain(ingest.ingest(run.stream(TRANSACTION), table), "raw")
-    return table
+def _landed(run: Run, hub: DataFrame, schema: StructType = PAYLOADS[TRANSACTION]) -> DataFrame:
+    """Drain a hub into the run's raw folder, and read that back."""
+    run.drain(ingest.land(hub, run.folder("raw"), schema), "raw")
+    return run.spark.read.schema(ingest.raw_rows(hub, schema).schema).parquet(run.folder("raw"))
 
 
 def _fields(*names: str) -> list[str]:
     return [f"data.transaction.{name}" for name in names]
 
 
-def _files_of_date(version: Version) -> Column:
+def _files_of_date(snapshot: Snapshot) -> Column:
     files = Counter()
-    for part in version.parts:
+    for part in snapshot.parts:
         files[part.partition] += part.files
     by_date = F.create_map(*[F.lit(entry) for pair in files.items() for entry in pair]).cast("map<string, bigint>")
     return by_date[F.col("datecolumn").cast("string")]

@@ -12,26 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.jobs import follow_ups
-from tillstream.messages import (
-    DELIVERY_ORDER,
-    ENQUEUE_ORDER,
-    IDS,
-    ITEMVIEW,
-    TRANSACTION,
-    decode_purchases,
-    decode_views,
-)
+from tillstream.messages import ENQUEUE_ORDER, IDS, ITEMVIEW, TRANSACTION, decode_purchases, decode_views
+from tillstream.operators.lookup import join_lookup
 from tillstream.plans.run import BOTH_HUBS, RUSH_PEAK, Run
-from tillstream.session import side_by_side
+from tillstream.session import literal_rows, side_by_side
 from tillstream.streaming.event_time import with_watermark
-from tillstream.streaming.progress import ProgressLog
 from tillstream.streaming.runner import Job, finish
+from tillstream.workspace import store, store_and_measure
 
 logger = logging.getLogger(__name__)
 
 _JOIN_OF_KIND = {"inner": "inner", "outer": "left"}
-# Spark drops a late row by the watermark of two batches before, so fewer than this would never drop any.
-_BATCHES_TO_SHOW_LATENESS = 3
 
 
 def views_after_purchase(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
@@ -62,26 +53,30 @@ def both_joins_fan_out(spark: SparkSession, folder: str, **settings: Any) -> Dat
     )
 
 
-def views_after_purchase_late_drop(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
+def views_after_purchase_late_drop(
+    spark: SparkSession, folder: str, batch_hours: float = 24, work_dir: str | None = None
+) -> DataFrame:
     """Match in true order of arrival, giving up messages that come too late.
 
-    How many were given up is logged, and recorded per batch in the run's ``progress`` folder. A view
-    near the edge of a time slot enters the join twice, and so can count twice.
+    A batch holds ``batch_hours`` of deliveries, and a row is late if the watermark had passed it when its
+    batch came. Those rows are listed, each once, in the run's ``late`` folder, and their number is logged.
     """
-    with Run(spark, folder, **settings) as run:
-        progress = ProgressLog(spark, run.folder("progress"))
-        _match_as_delivered(run).drain(run.checkpoint(), progress)
-    dropped = progress.read().agg(F.sum("late_rows")).first()[0]
+    with Run(spark, folder, work_dir) as run:
+        late = _match_as_delivered(run, timedelta(hours=batch_hours))
+    _, (dropped,) = store_and_measure(late, run.folder("late"), "count(*)")
     logger.warning("The purchase-to-view match dropped %s rows as late", dropped)
     return run.table("inner").read()
 
 
-def views_after_purchase_late_repair(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
+def views_after_purchase_late_repair(
+    spark: SparkSession, folder: str, batch_hours: float = 24, work_dir: str | None = None
+) -> DataFrame:
     """Match in true order of arrival, then append from the archive the matches that lateness cost."""
-    with Run(spark, folder, **settings) as run:
-        run.drain(_match_as_delivered(run))
+    with Run(spark, folder, work_dir) as run:
+        _match_as_delivered(run, timedelta(hours=batch_hours))
     archive, matches = run.archive, run.table("inner")
-    follow_ups.recover_matches(archive.purchases(*IDS, "state"), archive.views(), archive.table("territories"), matches)
+    inputs = archive.purchases(*IDS, "state"), archive.views(), archive.table("territories")
+    follow_ups.recover_matches(*inputs, matches, hot_customers=archive.hot_customers(follow_ups.FOLLOW_UP_SLOT))
     return matches.read()
 
 
@@ -126,9 +121,15 @@ def _streams_and_hot_customers(run: Run, fields: Sequence[str], slot: timedelta)
     return side_by_side(run.spark, partial(run.purchases_and_views, *fields), partial(run.hot_customers, slot))
 
 
-def _match_as_delivered(run: Run) -> Job:
-    as_delivered = partial(run.replay_together, order=DELIVERY_ORDER, min_batches=_BATCHES_TO_SHOW_LATENESS)
-    return _match_jobs(run, as_delivered, ["inner"])[0]
+def _match_as_delivered(run: Run, span: timedelta) -> DataFrame:
+    """Run the inner match with one batch per ``span`` of deliveries, and return the rows that came too late."""
+    hubs = run.timed_hubs(BOTH_HUBS, span)
+    (job,) = _match_jobs(run, lambda: [hubs.source(entity).open(run.spark) for entity in BOTH_HUBS], ["inner"])
+    watermarks = run.drain_by_span(job.with_idle_batches(), hubs)
+    watermarks = literal_rows(run.spark, list(watermarks.items()), "span BIGINT, watermark TIMESTAMP")
+    arrivals = run.messages(*BOTH_HUBS).drop("body").withColumn("span", hubs.span_start)
+    judged = join_lookup(arrivals, store(watermarks, run.folder("watermarks")), "span")
+    return judged.where("enqueuedtime <= watermark").drop("span")
 
 
 def _match_jobs(run: Run, open_hubs: Callable[[], Sequence[DataFrame]], kinds: Sequence[str]) -> list[Job]:

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.jobs.follow_ups import FOLLOW_UP_SLOT
 from tillstream.messages import IDS, MESSAGE_KEY, TRANSACTION, decode_purchases
 from tillstream.models import demand, follow_up, recommendations, segments
 from tillstream.models.outliers import UsualAmounts
@@ -23,7 +24,8 @@ def follow_up_view_model(
 ) -> DataFrame:
     """Score each later purchase's chance of being followed by a view, beside what really happened."""
     with Run(spark, folder, **settings) as run:
-        labelled = follow_up.label_purchases(run.archive.purchases(*IDS), run.archive.views())
+        hot_customers = run.archive.hot_customers(FOLLOW_UP_SLOT)
+        labelled = follow_up.label_purchases(run.archive.purchases(*IDS), run.archive.views(), hot_customers)
         labelled = store(labelled, run.folder("labels"))
         follow_up.train(labelled.where(_before(training_end)), run.folder("model"))
         later = decode_purchases(run.stream(TRANSACTION).where(~_before(training_end)), IDS)
@@ -44,14 +46,21 @@ def sale_amount_outliers(
 
 
 def item_recommendations(
-    spark: SparkSession, folder: str, training_end: datetime = TRAINING_END, work_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    training_end: datetime = TRAINING_END,
+    neighbours: int = recommendations.NEIGHBOURS,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """The ten items to offer each customer next, learned from earlier views and purchases."""
+    """The ten items to offer each customer next, learned from earlier views and purchases.
+
+    ``neighbours`` is the k of the k-nearest-neighbour model: how many similar items each item votes for.
+    """
     with Run(spark, folder, work_dir) as run:
         purchases = run.archive.purchases(*IDS).where(_before(training_end))
         views = run.archive.views(*IDS).where(_before(training_end))
         offers = run.table("recommendations")
-        offers.replace(recommendations.recommend(purchases, views))
+        offers.replace(recommendations.recommend(purchases, views, neighbours=neighbours))
     return offers.read()
 
 

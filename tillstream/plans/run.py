@@ -10,12 +10,13 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstream.functions.clock import DAY
 from tillstream.messages import ENQUEUE_ORDER, ITEMVIEW, TRANSACTION, decode_purchases, decode_views
 from tillstream.operators.shards import HotKeys
 from tillstream.session import total_cores
 from tillstream.sources.archive import Archive
 from tillstream.sources.hub import HubSource
-from tillstream.sources.replay import DailyReplay, Replay, events_per_core
+from tillstream.sources.replay import Replay, TimedReplay, events_per_core
 from tillstream.sources.territories import read_territory_file, write_territory_file
 from tillstream.streaming.event_time import with_watermark
 from tillstream.streaming.runner import Job, stopping
@@ -26,8 +27,6 @@ from tillstream.workspace import new_folder
 BOTH_HUBS = (TRANSACTION, ITEMVIEW)
 # Where the restart drills interrupt a job unless told otherwise: the peak of the November sales rush.
 RUSH_PEAK = datetime(2024, 11, 2, tzinfo=UTC)
-# A job that searches its own tables in every batch catches up in this many, or its work would grow quadratically.
-CATCH_UP_BATCHES = 8
 
 _BYTES_PER_CORE = 128 << 20
 
@@ -77,19 +76,12 @@ class Run:
         """The archived rows of hubs, without the envelope columns that only the raw table keeps."""
         return self.archive.hubs(*entities).selectExpr("entity", *ENQUEUE_ORDER, "deliveredtime", "body")
 
-    def stream(self, entity: str, several_batches: bool = False) -> DataFrame:
-        """A hub for a job that takes any order.
-
-        It is read in place, unless it has to be cut into smaller files: for a cap, or because it would
-        fit into one batch and ``several_batches`` are asked for.
-        """
+    def stream(self, entity: str) -> DataFrame:
+        """A hub for a job that takes any order. It is read in place, unless a cap calls for smaller files."""
         if self._cap:
             return self.replay(entity, order=(), messages=self.archive.hubs(entity))
-        if several_batches and self.archive.hub_bytes(entity) <= self.bytes_per_trigger:
-            return self.replay(entity, order=())
-        options = {"maxBytesPerTrigger": str(self.bytes_per_trigger)}
-        source = HubSource(entity, self.archive.path(f"{entity}_hub"), max_events_per_trigger=None, options=options)
-        return self.archive.on_all_cores(source.open(self.spark), entity)
+        source = HubSource(entity, self.archive.path(f"{entity}_hub"), max_bytes_per_trigger=self.bytes_per_trigger)
+        return source.open(self.spark)
 
     def replay(self, entity: str, order: Sequence[str] = ENQUEUE_ORDER, **how: Any) -> DataFrame:
         """One hub in the given order; see ``replay_together``."""
@@ -102,16 +94,12 @@ class Run:
         *,
         last: bool = False,
         messages: DataFrame | None = None,
-        **batches: int,
     ) -> list[DataFrame]:
-        """Hubs, or ``messages`` from them, in step and in the given order.
-
-        With ``last``, their end closes every window. ``batches`` are the bounds that ``Replay`` takes.
-        """
+        """Hubs, or ``messages`` from them, in step and in the given order. A ``last`` one closes every window."""
         if messages is None:
             messages = self.messages(*entities)
         rows = messages.count()
-        hubs = self._replays.enter_context(closing(Replay(self.spark, entities, rows, self._cap, **batches)))
+        hubs = self._replays.enter_context(closing(Replay(self.spark, entities, rows, self._cap)))
         hubs.deliver(messages, order, last=last, rows=rows)
         return [hubs.source(entity).open(self.spark) for entity in entities]
 
@@ -125,21 +113,27 @@ class Run:
         hubs = Replay(self.spark, entities, self.archive.hubs(*entities).count(), self._cap, min_batches=1)
         return self._replays.enter_context(closing(hubs))
 
-    def daily_hub(self, entity: str) -> DailyReplay:
-        return self._replays.enter_context(closing(DailyReplay(self.spark, entity)))
+    def timed_hubs(self, entities: Sequence[str], span: timedelta = DAY) -> TimedReplay:
+        return self._replays.enter_context(closing(TimedReplay(self.spark, entities, span)))
 
-    def hot_customers(self, slot: timedelta) -> HotKeys:
+    def hot_customers(self, slot: timedelta | None) -> HotKeys:
         """The customers of whom one ``slot`` would overload a task in a batch of the replayed hubs."""
         return self.archive.hot_customers(slot, self._cap or total_cores(self.spark) * events_per_core(self.spark))
 
     def drain(self, job: Job, name: str = "job") -> None:
         job.drain(self.checkpoint(name))
 
-    def drain_by_day(self, job: Job, hub: DailyReplay) -> None:
-        """Run a job that reads ``hub``, giving it one batch per UTC day of delivery."""
+    def drain_by_span(self, job: Job, hubs: TimedReplay) -> dict[int, datetime]:
+        """Run a job that reads ``hubs`` with one batch per span. Return the watermark that each span arrived to."""
+        watermarks, watermark = {}, None
         with stopping([job.start(self.checkpoint())]) as (query,):
-            for _ in hub.deliveries(self.messages(*hub.entities).drop("entity")):
+            for start in hubs.deliveries(self.messages(*hubs.entities)):
+                if watermark:
+                    watermarks[start] = datetime.fromisoformat(watermark)
                 query.processAllAvailable()
+                watermark = query.lastProgress.eventTime.get("watermark")
+        job.close()
+        return watermarks
 
     def drain_to_files(self, rows: DataFrame, name: str) -> DataFrame:
         """Append a stream to a Parquet folder until it ends, and read the folder back."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.jobs import corrections, sketches, totals
 from tillstream.messages import DELIVERY_ORDER, ITEMVIEW, SALE, TRANSACTION, decode_purchases, decode_views
-from tillstream.plans.run import CATCH_UP_BATCHES, RUSH_PEAK, Run
+from tillstream.plans.run import RUSH_PEAK, Run
 from tillstream.session import side_by_side
 from tillstream.streaming.event_time import with_watermark
 from tillstream.streaming.sinks import publish_to
@@ -53,8 +53,9 @@ def sales_by_state_restart(
 def sales_by_state_snapshots(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """The whole table of running state totals as it stood after each day's batch."""
     with Run(spark, folder, work_dir) as run:
-        hub, snapshots = run.daily_hub(TRANSACTION), run.table("snapshots")
-        run.drain_by_day(totals.keep_state_snapshots(decode_purchases(hub.source.open(spark), SALE), snapshots), hub)
+        hub, snapshots = run.timed_hubs([TRANSACTION]), run.table("snapshots")
+        purchases = decode_purchases(hub.source(TRANSACTION).open(spark), SALE)
+        run.drain_by_span(totals.keep_state_snapshots(purchases, snapshots), hub)
     return totals.dated_snapshots(snapshots.read())
 
 
@@ -62,7 +63,7 @@ def sales_by_territory_refreshed_list(spark: SparkSession, folder: str, **settin
     """Keep territory totals while new lists are uploaded, crediting each sale by the list of its time."""
     with Run(spark, folder, **settings) as run:
         credited = totals.credited_sales_table(spark, run.folder("credited"))
-        purchases = decode_purchases(run.stream(TRANSACTION, several_batches=True), SALE)
+        purchases = decode_purchases(run.stream(TRANSACTION), SALE)
         run.drain(totals.credit_by_list_in_force(purchases, lambda: run.archive.table("territory_files"), credited))
     return credited.read()
 
@@ -80,7 +81,7 @@ def corrected_sales_by_state(spark: SparkSession, folder: str, **settings: Any)
     with Run(spark, folder, **settings) as run:
         current = corrections.current_transactions_table(spark, run.folder("current"))
         ledger = corrections.state_ledger_table(spark, run.folder("ledger"))
-        purchases = decode_purchases(run.replay(TRANSACTION, DELIVERY_ORDER, max_batches=CATCH_UP_BATCHES))
+        purchases = decode_purchases(run.replay(TRANSACTION, DELIVERY_ORDER))
         run.drain(corrections.keep_corrected_totals(purchases, current, ledger))
     return corrections.corrected_totals(ledger.read())
 
@@ -88,7 +89,7 @@ def corrected_sales_by_state(spark: SparkSession, folder: str, **settings: Any)
 def approx_customers_by_territory(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     """Estimate distinct buyers per territory, daily and overall, without remembering every customer."""
     with Run(spark, folder, **settings) as run:
-        purchases = decode_purchases(run.stream(TRANSACTION, several_batches=True), ["customerid", "state"])
+        purchases = decode_purchases(run.stream(TRANSACTION), ["customerid", "state"])
         estimates = run.table("buyers")
         run.drain(sketches.estimate_buyers(purchases, run.archive.table("territories"), estimates))
     return estimates.read()
@@ -98,7 +99,7 @@ def approx_hot_keys(spark: SparkSession, folder: str, **settings: Any) -> DataFr
     """Find the customers and items that account for a hundredth of the view stream or more."""
     with Run(spark, folder, **settings) as run:
         summary = run.table("summary")
-        run.drain(sketches.summarise_hot_keys(decode_views(run.stream(ITEMVIEW, several_batches=True)), summary))
+        run.drain(sketches.summarise_hot_keys(decode_views(run.stream(ITEMVIEW)), summary))
     return sketches.hot_keys(summary.read())
 
 

@@ -94,6 +94,19 @@ arrivals AS (
     SELECT *, greatest(epoch_us(frontier) - epoch_us(enqueuedtime), 0) AS lateness
     FROM hub_messages JOIN frontiers USING (entity, deliveredtime)
 ),
+-- With one batch per day of delivery, the rows that come when both hubs are already 30 seconds past them.
+rows_behind_daily_watermark AS (
+    WITH newest AS (
+        SELECT today.delivery_date, max(earlier.enqueuedtime) AS newest
+        FROM (SELECT DISTINCT delivery_date FROM hub_rows) today
+        JOIN hub_rows earlier ON earlier.delivery_date < today.delivery_date
+        GROUP BY today.delivery_date, entity
+    )
+    SELECT entity, partitionid, sequencenumber
+    FROM hub_rows
+    JOIN (SELECT delivery_date, min(newest) AS clock FROM newest GROUP BY ALL HAVING count(*) = 2) USING (delivery_date)
+    WHERE enqueuedtime <= clock - INTERVAL 30 SECONDS
+),
 named_territories AS (SELECT DISTINCT state, territory FROM territories WHERE territory IS NOT NULL),
 upload_lines AS (
     SELECT filename, nullif(fields.quoted_state || fields.state, '') AS state,

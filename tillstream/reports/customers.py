@@ -33,6 +33,20 @@ def new_and_returning(purchases: DataFrame, last_transactions: DataFrame) -> Dat
     return kinds.agg(F.count("*").alias("customers"), *added_up())
 
 
+def cohort_retention(transactions: DataFrame) -> DataFrame:
+    """For the customers who first bought in each store week, the share that buys in that and each later week."""
+    day = local_date("transactiontime")
+    weeks = readable(transactions, "customerid").select("customerid", F.date_sub(day, F.weekday(day)).alias("week"))
+    customers = weeks.groupBy("customerid").agg(F.collect_set("week").alias("weeks"))
+    active = customers.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    counted = active.groupBy("cohort_week", F.expr("int(date_diff(week, cohort_week) DIV 7) AS weeks_since")).count()
+    # Every customer is active in their first week, so that is a cohort's greatest count.
+    size = F.max("count").over(Window.partitionBy("cohort_week"))
+    return counted.withColumn("cohort_size", size).selectExpr(
+        "cohort_week", "weeks_since", "cohort_size", "count AS active_customers", "count / cohort_size AS retention"
+    )
+
+
 def window_sweep(
     purchases: DataFrame,
     views: DataFrame,

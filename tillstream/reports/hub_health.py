@@ -16,10 +16,12 @@ from tillstream.messages import MESSAGE_KEY, each_message_once
 from tillstream.operators.gaps import find_gaps
 from tillstream.operators.running import running_totals
 from tillstream.streaming.event_time import ALLOWED_LATENESS
+from tillstream.workspace import materialize
 
 SWEEP_SECONDS = (0, 5, 30, 300, 3600, 14400)
 
 _DELIVERY_SLOT = timedelta(seconds=15)
+_PROPERTIES = "ARRAY<STRUCT<origin STRING, propkey STRING, propvalue STRING>>"
 
 
 def sequence_gaps(hubs: DataFrame) -> DataFrame:
@@ -72,6 +74,21 @@ def allowance_sweep(hubs: DataFrame, seconds: Sequence[int] = SWEEP_SECONDS) ->
     return per_allowance.selectExpr("*", "late / messages AS late_share")
 
 
+def property_shares(raw: DataFrame) -> DataFrame:
+    """From raw tables' rows, how many of each day's messages carry each user or system property, such as a release."""
+    user = "transform(array_compact(userproperties), pair -> struct('user' AS origin, pair.propkey, pair.propvalue))"
+    system = "transform(map_entries(systemproperties), pair -> struct('system', pair.key, pair.value))"
+    # An entry without an origin stands for the message itself, so the same pass counts all messages.
+    lists = ", ".join(f"CAST({each} AS {_PROPERTIES})" for each in (user, system, "array(NULL)"))
+    listed = raw.selectExpr("*", f"array_distinct(flatten(array_compact(array({lists})))) AS properties")
+    carried = each_message_once(listed, "entity", "datecolumn", "properties").select("*", F.inline("properties"))
+    groups = carried.groupBy("entity", "datecolumn", "origin", "propkey", "propvalue")
+    counted = materialize(groups.agg(F.count("*").alias("messages")), "property-counts")
+    days = counted.where("origin IS NULL").selectExpr("entity", "datecolumn", "messages AS all_messages")
+    shared = counted.where("origin IS NOT NULL").join(days, ["entity", "datecolumn"])
+    return shared.selectExpr("* EXCEPT (all_messages)", "messages / all_messages AS share")
+
+
 def _with_lateness(hubs: DataFrame) -> DataFrame:
     """Each message with the microseconds by which it trails the newest that its hub delivered before it."""
     messages = each_message_once(hubs, "entity", "enqueuedtime", "deliveredtime")

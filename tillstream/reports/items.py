@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_date
-from tillstream.jobs.follow_ups import match_views
+from tillstream.jobs.follow_ups import FOLLOW_UP_SLOT, FOLLOW_UP_WINDOW
 from tillstream.messages import IDS, each_message_once, readable
 from tillstream.operators.graph import connected_components, page_rank
+from tillstream.operators.intervals import count_following
 from tillstream.operators.itemsets import frequent_itemsets
 from tillstream.operators.lookup import per_key
 from tillstream.operators.ranking import top_per_group
 from tillstream.session import side_by_side
+from tillstream.sources.archive import hot_customers
 from tillstream.workspace import materialize
 
 
 def cross_sell_pairs(purchases: DataFrame, views: DataFrame, top: int = 5) -> DataFrame:
     """For each purchased item, the other items that most customers look at right afterwards."""
-    matches = match_views(_messages(purchases), _messages(views))
-    links = matches.groupBy("transaction_item", "view_item").agg(
-        F.count_distinct("customerid").alias("customers"), F.count("*").alias("pairs")
-    )
+    links = _follow_ups(*_stored_messages(purchases, views)).groupBy("transaction_item", "view_item")
+    links = links.agg(F.count_distinct("customerid").alias("customers"), F.sum("pairs").alias("pairs"))
     links = materialize(links, "cross-sell-links")
     totals = links.groupBy("transaction_item").agg(F.sum("pairs").alias("all_pairs"))
     leaders = top_per_group(links, ["transaction_item"], "customers DESC, pairs DESC, view_item", top, "pair_rank")
@@ -32,7 +32,7 @@ def cross_sell_pairs(purchases: DataFrame, views: DataFrame, top: int = 5) -> Da
 
 def rank_items(purchases: DataFrame, views: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the links from a purchased item to those viewed after it, weighted by customers."""
-    matches = match_views(_messages(purchases), _messages(views))
+    matches = _follow_ups(*_stored_messages(purchases, views))
     links = matches.groupBy(F.col("transaction_item").alias("source"), F.col("view_item").alias("target"))
     edges = links.agg(F.count_distinct("customerid").alias("weight"))
     return page_rank(edges, iterations, damping).withColumnRenamed("node", "itemid")
@@ -40,13 +40,9 @@ def rank_items(purchases: DataFrame, views: DataFrame, iterations: int = 20, dam
 
 def group_items(purchases: DataFrame, views: DataFrame, min_customers: int = 2) -> DataFrame:
     """Every item's family: the items joined to it by chains of links that several customers have made."""
-    purchases, views = side_by_side(
-        purchases.sparkSession,
-        lambda: materialize(_messages(purchases), "purchases"),
-        lambda: materialize(_messages(views), "views"),
-    )
+    purchases, views = _stored_messages(purchases, views)
     ends = ["transaction_item", "view_item"]
-    links = match_views(purchases, views).groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+    links = _follow_ups(purchases, views).groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
     links = links.agg(F.count_distinct("customerid").alias("customers"))
     components = connected_components(links.where(F.col("customers") >= min_customers))
     families = per_key(components, ["component"], "min(node) AS least", "count(*) AS size")
@@ -70,5 +66,24 @@ def bought_together(purchases: DataFrame, min_baskets: int = 5) -> DataFrame:
     )
 
 
-def _messages(rows: DataFrame) -> DataFrame:
-    return each_message_once(readable(rows, *IDS), *IDS, "enqueuedtime").select(*IDS, "enqueuedtime")
+def _stored_messages(purchases: DataFrame, views: DataFrame) -> list[DataFrame]:
+    """Each hub's messages with both ids, decoded once for the passes that follow."""
+
+    def stored(rows: DataFrame) -> DataFrame:
+        messages = each_message_once(readable(rows, *IDS), *IDS, "enqueuedtime")
+        return materialize(messages.select(*IDS, "enqueuedtime"), "messages")
+
+    return side_by_side(purchases.sparkSession, lambda: stored(purchases), lambda: stored(views))
+
+
+def _follow_ups(purchases: DataFrame, views: DataFrame) -> DataFrame:
+    """In ``pairs``, how often a customer's purchase of one item is followed by a view of another."""
+    counted = count_following(
+        purchases.toDF("customerid", "transaction_item", "trans_time"),
+        views.toDF("customerid", "view_item", "view_time"),
+        "customerid",
+        ("trans_time", "view_time"),
+        FOLLOW_UP_WINDOW,
+        hot_customers(purchases, views, FOLLOW_UP_SLOT),
+    )
+    return counted.where("transaction_item <> view_item")

@@ -10,21 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from tillstream.files import Files, input_paths
 from tillstream.functions.clock import slot_start
 from tillstream.functions.payload import decode
-from tillstream.messages import ENVELOPE, ITEMVIEW, MESSAGE_KEY, PAYLOADS, TRANSACTION, record
+from tillstream.messages import ENVELOPE, ITEMVIEW, PAYLOADS, TRANSACTION, record
 from tillstream.operators.shards import HotKeys, plan_shards
-from tillstream.session import shuffle_partitions, side_by_side, total_cores
+from tillstream.session import shuffle_partitions
 from tillstream.sources.hub import stream_pattern
 from tillstream.sources.samples import schemas_of_samples
 
-# Bodies compress so well that this much Parquet is already worth a task of its own.
-_WORTH_A_TASK_BYTES = 384 << 10
-# Spark cuts no file into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_SAMPLE_FILES = 200
-_SAMPLE_ROWS_PER_PARTITION = 1000
 _TERRITORY_LIST = record(state=StringType(), territory=StringType())
 
 TABLES = {
@@ -61,9 +54,6 @@ class Archive:
     def hub(self, entity: str) -> DataFrame:
         return self.table(f"{entity}_hub")
 
-    def hub_bytes(self, entity: str) -> int:
-        return Files(self.spark, self.folder).usage(self.path(f"{entity}_hub"))[1]
-
     def hubs(self, *entities: str) -> DataFrame:
         """The envelopes of the named hubs, or of both, told apart by ``entity``."""
         named = (self.hub(name).withColumn("entity", F.lit(name)) for name in entities or (TRANSACTION, ITEMVIEW))
@@ -71,45 +61,27 @@ class Archive:
 
     def purchases(self, *fields: str) -> DataFrame:
         """The purchase hub with the named payload fields decoded, or with all of them."""
-        return decode(self.hub_on_all_cores(TRANSACTION), TRANSACTION, PAYLOADS[TRANSACTION], fields)
+        return decode(self.hub(TRANSACTION), TRANSACTION, PAYLOADS[TRANSACTION], fields)
 
     def views(self, *fields: str) -> DataFrame:
         """The view hub with the named payload fields decoded, or with all of them."""
-        return decode(self.hub_on_all_cores(ITEMVIEW), ITEMVIEW, PAYLOADS[ITEMVIEW], fields)
-
-    def hub_on_all_cores(self, entity: str) -> DataFrame:
-        return self.on_all_cores(self.hub(entity), entity)
-
-    def on_all_cores(self, envelopes: DataFrame, entity: str) -> DataFrame:
-        """Spread out the rows of a hub that is too small for Spark to split. A large one is left as it is."""
-        size = self.hub_bytes(entity)
-        wanted = min(total_cores(self.spark), size // _WORTH_A_TASK_BYTES)
-        splits = size // _SMALLEST_SPLIT_BYTES + 1
-        return envelopes.repartition(wanted, *MESSAGE_KEY) if wanted > 2 * splits else envelopes
+        return decode(self.hub(ITEMVIEW), ITEMVIEW, PAYLOADS[ITEMVIEW], fields)
 
     def hot_customers(self, slot: timedelta | None = None, batch_rows: float = math.inf) -> HotKeys:
         """The customers who would overload one task, even if their rows are split into slots of that width."""
-        (purchases, bought), (views, viewed) = side_by_side(
-            self.spark, lambda: self._customer_sample(TRANSACTION), lambda: self._customer_sample(ITEMVIEW)
-        )
-        sample = purchases.selectExpr("*", "weight AS leading", "0 AS following")
-        sample = sample.union(views.selectExpr("*", "0 AS leading", "weight AS following"))
-        sample = sample.withColumn("slot", slot_start("enqueuedtime", slot) if slot else F.lit(0))
-        return plan_shards(sample, "customerid", bought + viewed, shuffle_partitions(self.spark), batch_rows)
+        return hot_customers(self.purchases("customerid"), self.views("customerid"), slot, batch_rows)
 
     @cached_property
     def payload_schemas(self) -> dict[str, StructType]:
         """Each hub's payload schema according to its sample document."""
         return schemas_of_samples(self.table("message_samples"))
 
-    def _customer_sample(self, entity: str) -> tuple[DataFrame, float]:
-        """Some rows of some files, each with the ``weight`` of those it stands for, and the sum of the weights."""
-        rows = self.hub(entity)
-        paths = input_paths(rows)
-        step = max(1, math.ceil(len(paths) / _SAMPLE_FILES))
-        if step > 1:
-            rows = self.spark.read.schema(ENVELOPE).parquet(*paths[::step])
-        size = rows.count()
-        share = min(1.0, shuffle_partitions(self.spark) * _SAMPLE_ROWS_PER_PARTITION / max(size, 1))
-        sample = rows.select("enqueuedtime", "body", F.lit(step / share).alias("weight")).sample(share, seed=0)
-        return decode(sample, entity, PAYLOADS[entity], ["customerid"]), size * step
+
+def hot_customers(
+    purchases: DataFrame, views: DataFrame, slot: timedelta | None = None, batch_rows: float = math.inf
+) -> HotKeys:
+    """Count every customer's rows in every ``slot`` of time, or in all, and plan shards for those with too many."""
+    events = purchases.selectExpr("customerid", "enqueuedtime", "true AS leads")
+    events = events.union(views.selectExpr("customerid", "enqueuedtime", "false AS leads"))
+    slotted = events.withColumn("slot", slot_start("enqueuedtime", slot) if slot else F.lit(0))
+    return plan_shards(slotted, "customerid", shuffle_partitions(purchases.sparkSession), batch_rows)

@@ -18,6 +18,8 @@ EARLIEST = "earliest"
 LATEST = "latest"
 DEFAULT_EVENTS_PER_TRIGGER = 100
 
+_FILE_ID = "xxhash64(_metadata.file_path)"
+_FOR_EVER = "100000d"
 # How the eventhubs connector spells the two ends of a stream.
 _HUB_POSITIONS = {
     EARLIEST: '{"offset": "-1", "seqNo": -1, "enqueuedTime": null, "isInclusive": true}',
@@ -35,9 +37,9 @@ class HubSource:
     ``sample`` is a file with one typical body, from which the payload's schema is inferred.
 
     ``start`` only matters to a new checkpoint; a restart continues where it stopped. Files arrive in
-    the order of their modification times. One is never split between triggers, so for files the cap
-    holds down to the size of one file. ``events_per_file`` is the most that a file holds, and is
-    measured if it is not given.
+    the order of their modification times, and none is too old to be read. A trigger takes as many whole
+    files as fit its cap if each holds ``events_per_file``, or one file if that is not known.
+    ``max_bytes_per_trigger`` caps the files by their size instead.
     """
 
     entity: str
@@ -47,6 +49,7 @@ class HubSource:
     start: str = EARLIEST
     max_events_per_trigger: int | None = DEFAULT_EVENTS_PER_TRIGGER
     events_per_file: int | None = None
+    max_bytes_per_trigger: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     secrets: Mapping[str, str] = field(default_factory=dict)
 
@@ -64,18 +67,15 @@ class HubSource:
             records = spark.readStream.format(self.format).options(**self.connector_options()).load()
             return _ENVELOPE_OF[self.format](records)
         reader = spark.readStream.format(self.format).schema(ENVELOPE).options(**self._file_options())
-        if self.max_events_per_trigger:
-            events_per_file = self.events_per_file or self._fullest_file(spark)
-            reader = reader.option("maxFilesPerTrigger", max(1, self.max_events_per_trigger // events_per_file))
         envelopes = reader.load(stream_pattern(spark, self.path))
         if self.start == EARLIEST:
             return envelopes
         if checkpoint is None:
             raise ValueError("Starting at the end of a folder needs a checkpoint to remember it in")
-        saved = f"{checkpoint}/start-of-{self.entity}"
-        backlog_end = int(Files(spark, checkpoint).remember(saved, lambda: str(self._newest_file_millis(spark))))
+        saved = f"{checkpoint}/backlog-of-{self.entity}"
+        backlog = Files(spark, checkpoint).remember(saved, lambda: self._present_files(spark))
         # A condition on file metadata is applied to the listing, so the backlog is never opened.
-        return envelopes.where(f"unix_millis(_metadata.file_modification_time) > {backlog_end}")
+        return envelopes.where(f"{_FILE_ID} NOT IN ({backlog})") if backlog else envelopes
 
     def payload_schema(self, spark: SparkSession) -> StructType:
         return schema_of_sample_file(spark, self.sample) if self.sample else PAYLOADS[self.entity]
@@ -93,17 +93,18 @@ class HubSource:
         secrets = {option: os.environ[variable] for option, variable in self.secrets.items()}
         return {**options, **self.options, **secrets}
 
-    def _file_options(self) -> dict[str, str]:
-        return {"recursiveFileLookup": "true", **self.options}
-
-    def _fullest_file(self, spark: SparkSession) -> int:
-        rows = spark.read.load(self.path, self.format, ENVELOPE, **self._file_options())
-        most = rows.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
-        return most or self.max_events_per_trigger
+    def _file_options(self) -> dict[str, object]:
+        options = {"recursiveFileLookup": "true", "maxFileAge": _FOR_EVER}
+        if self.max_bytes_per_trigger:
+            options["maxBytesPerTrigger"] = self.max_bytes_per_trigger
+        elif cap := self.max_events_per_trigger:
+            options["maxFilesPerTrigger"] = max(1, cap // (self.events_per_file or cap))
+        return {**options, **self.options}
 
-    def _newest_file_millis(self, spark: SparkSession) -> int:
+    def _present_files(self, spark: SparkSession) -> str:
+        """One number for each file in the folder, from the listing that Spark's file source holds as well."""
         listing = spark.read.load(self.path, "binaryFile", recursiveFileLookup="true")
-        return listing.selectExpr("coalesce(unix_millis(max(modificationTime)), -1)").first()[0]
+        return ",".join(f"{number}L" for (number,) in listing.selectExpr(_FILE_ID).collect())
 
 
 def stream_pattern(spark: SparkSession, path: str) -> str:
@@ -127,15 +128,18 @@ def _envelope(records: DataFrame, **columns: Column) -> DataFrame:
 
 
 def kafka_envelope(records: DataFrame) -> DataFrame:
+    """Kafka knows no publisher, so it is taken from a header of that name."""
+    headers = _properties(records["headers"])
     return _envelope(
         records,
         sequencenumber=records["offset"],
         partitionid=records["partition"],
         huboffset=records["offset"],
         enqueuedtime=records["timestamp"],
-        publisher=F.lit(None),
+        publisher=F.get(F.filter(headers, lambda header: header["propkey"] == "publisher"), 0)["propvalue"],
         partitionkey=records["key"],
-        userproperties=_properties(records["headers"]),
+        userproperties=headers,
+        systemproperties=F.expr("map('topic', topic, 'timestampType', string(timestampType))"),
         body=records["value"],
     )
 
@@ -150,6 +154,7 @@ def eventhubs_envelope(records: DataFrame) -> DataFrame:
         publisher=records["publisher"],
         partitionkey=records["partitionKey"],
         userproperties=_properties(F.map_entries("properties")),
+        systemproperties=records["systemProperties"],
         body=records["body"],
     )
 

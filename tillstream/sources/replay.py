@@ -12,12 +12,13 @@ import math
 import re
 import time
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.files import Files
-from tillstream.functions.clock import utc_date
+from tillstream.functions.clock import slot_start
 from tillstream.session import runs_on_one_machine, total_cores
 from tillstream.sources.hub import EARLIEST, HubSource
 from tillstream.streaming.event_time import END_OF_STREAM
@@ -34,7 +35,7 @@ _SMALLEST_WORTHWHILE_FILE = 10_000
 # Sort ranges come from a sample, so batches are planned below their cap.
 _FILL = 0.85
 _UNLIMITED = 0
-# A day may land in a single file, which several tasks can share only if its row groups are small.
+# A span may land in a single file, which several tasks can share only if its row groups are small.
 _SPLITTABLE = {"parquet.block.size": str(4 << 20)}
 
 
@@ -43,27 +44,22 @@ def events_per_core(spark: SparkSession) -> int:
 
 
 class _Inboxes:
-    """One folder per hub inside a working folder of its own, which is removed on closing."""
+    """Hubs inside a working folder of their own, which is removed on closing."""
 
     def __init__(self, spark: SparkSession, entities: Sequence[str]):
         self.entities = tuple(entities)
         self._folder = new_folder(spark, "replay")
         self._files = Files(spark, self._folder)
-        for entity in entities:
-            self._files.make_folder(self._inbox(entity))
 
     def close(self) -> None:
         self._files.remove(self._folder)
 
-    def _inbox(self, entity: str) -> str:
-        return f"{self._folder}/{entity}"
-
 
 class Replay(_Inboxes):
     """Hubs to which about ``expected_rows`` messages in all will be delivered.
 
-    No trigger reads more than ``max_events_per_trigger`` from a hub. Without that cap, ``max_batches``
-    makes batches larger for a job that keeps no state but reads its own tables in every batch.
+    No trigger reads more than ``max_events_per_trigger`` from a hub. Without that cap the size of a
+    batch follows the cluster, so this is for jobs whose result does not depend on where batches end.
 
     Several hubs are cut into files at the same points of the order, so that neither runs ahead and
     piles up in the state of a join.
@@ -76,12 +72,13 @@ class Replay(_Inboxes):
         expected_rows: int,
         max_events_per_trigger: int | None = None,
         min_batches: int = MIN_BATCHES,
-        max_batches: float = math.inf,
     ):
         super().__init__(spark, entities)
+        for entity in entities:
+            self._files.make_folder(self._inbox(entity))
         cores, per_core = total_cores(spark), events_per_core(spark)
         self._cap = max_events_per_trigger
-        largest_batch = self._cap * _FILL if self._cap else max(cores * per_core, expected_rows / max_batches)
+        largest_batch = self._cap * _FILL if self._cap else cores * per_core
         self._batch_rows = max(1, math.ceil(min(largest_batch, expected_rows / min_batches)))
         worthwhile_files = round(self._batch_rows / len(entities) / _SMALLEST_WORTHWHILE_FILE)
         self._files_per_trigger = max(min(cores, worthwhile_files), math.ceil(self._batch_rows / per_core))
@@ -124,6 +121,9 @@ class Replay(_Inboxes):
             self._files.publish(written, f"{self._inbox(entity)}/delivery-{self._deliveries}")
         self._deliveries += 1
 
+    def _inbox(self, entity: str) -> str:
+        return f"{self._folder}/{entity}"
+
     def _with_end_marks(self, messages: DataFrame) -> DataFrame:
         end = F.lit(END_OF_STREAM)
         marks = messages.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(self.entities))), end, end)
@@ -135,25 +135,29 @@ class Replay(_Inboxes):
         self._files.set_modified({f"{folder}/{name}": next(self._clock_seconds) * 1000 for name in names})
 
 
-class DailyReplay(_Inboxes):
-    """A hub that receives all messages of one UTC day of delivery at a time."""
-
-    def __init__(self, spark: SparkSession, entity: str):
-        super().__init__(spark, [entity])
-        self.source = HubSource(entity, self._inbox(entity), max_events_per_trigger=None)
-
-    def deliveries(self, messages: DataFrame) -> Iterator[None]:
-        """Deliver the next day at every step. An empty archive gives one empty delivery."""
-        waiting = f"{self._folder}/_waiting"
-        dated = messages.withColumn("day", utc_date("deliveredtime"))
-        dated.write.options(**QUICK_PARQUET, **_SPLITTABLE).parquet(waiting, partitionBy="day")
-        days = self._files.names(waiting)
-        for number, day in enumerate(days):
-            self._files.publish(f"{waiting}/{day}", f"{self.source.path}/delivery-{number}")
-            yield
-        if not days:
-            messages.write.parquet(f"{self.source.path}/delivery-0")
-            yield
+class TimedReplay(_Inboxes):
+    """Hubs that receive together all messages of one ``span`` of delivery time, however many those are."""
+
+    def __init__(self, spark: SparkSession, entities: Sequence[str], span: timedelta):
+        super().__init__(spark, entities)
+        self.span_start = slot_start("deliveredtime", span)
+
+    def source(self, entity: str) -> HubSource:
+        return HubSource(entity, f"{self._folder}/delivery-*/entity={entity}", max_events_per_trigger=None)
+
+    def deliveries(self, messages: DataFrame) -> Iterator[int]:
+        """Deliver the next span at every step, and yield its ``span_start``. No messages make one empty delivery."""
+        waiting, dated = f"{self._folder}/_waiting", messages.withColumn("span", self.span_start)
+        dated.write.options(**QUICK_PARQUET, **_SPLITTABLE).parquet(waiting, partitionBy=["span", "entity"])
+        starts = sorted(int(name.removeprefix("span=")) for name in self._files.names(waiting))
+        for start in starts:
+            self._files.publish(f"{waiting}/span={start}", f"{self._folder}/delivery-{start}")
+            yield start
+        if not starts:
+            for entity in self.entities:
+                messages.drop("entity").write.parquet(f"{waiting}/entity={entity}")
+            self._files.publish(waiting, f"{self._folder}/delivery-0")
+            yield 0
 
 
 def _in_ranges(messages: DataFrame, order: Sequence[str], ranges: int) -> DataFrame:

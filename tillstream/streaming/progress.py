@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,12 +19,19 @@ BATCH_RECORD = (
     "job STRING, batch_no BIGINT, started_at TIMESTAMP, duration_ms BIGINT, input_rows BIGINT, "
     "state_rows BIGINT, state_bytes BIGINT, late_rows BIGINT, backlog_rows BIGINT"
 )
+_REPORTS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
+# Far more batches than can finish in the few seconds between two records: each writes two checkpoint files.
+_ENOUGH_REPORTS = 2000
 
 
 class ProgressLog:
-    """Keeps one record per batch in ``folder``, for the queries that it is shown."""
+    """Keeps one record per batch in ``folder``, for the queries that it is shown.
+
+    So that none is missed, it raises the number of reports that the session's queries remember.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        spark.conf.set(_REPORTS_KEPT, max(int(spark.conf.get(_REPORTS_KEPT)), _ENOUGH_REPORTS))
         self._spark = spark
         self._folder = folder
         self._files = Files(spark, folder)
@@ -31,11 +39,13 @@ class ProgressLog:
         self._last_recorded: dict[str, int] = {}
 
     def record(self, query: StreamingQuery) -> None:
-        """Store the batches that a query has finished since the last call. Spark remembers its last hundred."""
+        """Store the batches that a query has finished since the last call."""
         known = self._last_recorded.get(query.runId, -1)
-        reports = [json.loads(progress.json) for progress in query.recentProgress]
+        # PySpark's own list would convert all the thousands of reports that a job remembers.
+        latest_first = (json.loads(progress.json()) for progress in reversed(query._jsq.recentProgress()))
+        unrecorded = takewhile(lambda report: report["batchId"] > known, latest_first)
         # An idle trigger also reports progress, but adds no batch.
-        new = [report for report in reports if "addBatch" in report["durationMs"] and report["batchId"] > known]
+        new = [report for report in unrecorded if "addBatch" in report["durationMs"]][::-1]
         if new:
             lines = (json.dumps(_batch_record(report)) for report in new)
             self._files.write_text(f"{self._folder}/{query.runId}-{new[0]['batchId']}.json", "\n".join(lines))

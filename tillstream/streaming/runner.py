@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.files import Files
-from tillstream.session import default_settings, runs_on_one_machine, shuffle_partitions
+from tillstream.session import default_settings, forced_settings, runs_on_one_machine, shuffle_partitions, side_by_side
 from tillstream.streaming.progress import ProgressLog
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -21,7 +21,8 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_RECORD_EVERY_SECONDS = 15
+_RECORD_EVERY_SECONDS = 5
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _starting = threading.Lock()
 
 
@@ -32,10 +33,23 @@ class Job:
     spark: SparkSession
     writer: DataStreamWriter
     settings: Mapping[str, str] = field(default_factory=dict)
+    closing_steps: Sequence[Callable[[], None]] = ()
 
     def without_idle_batches(self) -> Job:
         """For a job that emits nothing when time alone passes: let the next real batch clear its state."""
-        return replace(self, settings={**self.settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+        return replace(self, settings={**self.settings, _IDLE_BATCHES: "false"})
+
+    def with_idle_batches(self) -> Job:
+        """Let a pause in the input bring the watermark into force, so that the next batch is judged by it."""
+        return replace(self, settings={**self.settings, _IDLE_BATCHES: "true"})
+
+    def ending_with(self, *steps: Callable[[], None]) -> Job:
+        """Add steps that run side by side once the job has drained its sources."""
+        return replace(self, closing_steps=(*self.closing_steps, *steps))
+
+    def close(self) -> None:
+        if self.closing_steps:
+            side_by_side(self.spark, *self.closing_steps)
 
     def start(
         self, checkpoint: str, *, name: str | None = None, until_drained: bool = False, every: str = "0 seconds"
@@ -50,13 +64,18 @@ class Job:
         if name:
             writer = writer.queryName(name)
         # A query copies the session's settings as it starts, so the caller's session stays as it is.
-        with _starting, default_settings(self.spark, {**_stream_settings(self.spark, checkpoint), **self.settings}):
+        with (
+            _starting,
+            default_settings(self.spark, _stream_settings(self.spark, checkpoint)),
+            forced_settings(self.spark, self.settings),
+        ):
             return writer.start()
 
     def drain(self, checkpoint: str, progress: ProgressLog | None = None) -> StreamingQuery:
         """Process everything that the sources hold now and return the finished query."""
         query = self.start(checkpoint, until_drained=True)
         finish([query], progress)
+        self.close()
         return query
 
 

@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
 from tillstream.streaming.runner import Job
 from tillstream.tables.compaction import compact
 from tillstream.tables.keyed import KeyedTable
-from tillstream.tables.table import Batch, CommitConflict, Table
+from tillstream.tables.table import Batch, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
 COMPACT_EVERY = 100
 
 
-def to_files(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), format: str = "parquet") -> Job:
-    """Append to a folder with Spark's own file sink, or with the sink of another ``format``."""
-    writer = rows.writeStream.format(format).outputMode("append").option("path", folder)
+def to_files(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), format: str = "parquet", **options: str
+) -> Job:
+    """Append to a folder with Spark's own file sink, or with the sink of another ``format``.
+
+    This is the sink for rows that are only ever appended as the stream emits them.
+    """
+    writer = rows.writeStream.format(format).outputMode("append").options(path=folder, **options)
     return Job(rows.sparkSession, writer.partitionBy(*partition_by) if partition_by else writer)
 
 
@@ -40,29 +44,28 @@ def append_batch(table: Table, rows: DataFrame, batch: Batch, compact_every: int
     """Append one batch. Every so many, combine the small files that a long-running job leaves."""
     table.append(rows, batch)
     if (batch.number + 1) % compact_every == 0:
-        # A conflict means that someone else has just compacted it.
-        with suppress(CommitConflict):
-            compact(table)
+        compact(table)
 
 
 def append_to(rows: DataFrame, table: Table, finish: Transform = lambda frame: frame) -> Job:
     """Append every batch to a table, after ``finish`` has done what a stream cannot do itself."""
-    return _commit_each(rows, table, lambda frame, batch: append_batch(table, finish(frame), batch), "append")
+    return commit_each(rows, table, lambda frame, batch: append_batch(table, finish(frame), batch), "append")
 
 
 def publish_to(totals: DataFrame, table: Table, finish: Transform = lambda frame: frame) -> Job:
     """Replace a table's rows with the full current result of an aggregate after every batch."""
-    return _commit_each(totals, table, lambda frame, batch: table.replace(finish(frame), batch), "complete")
+    return commit_each(totals, table, lambda frame, batch: table.replace(finish(frame), batch), "complete")
 
 
 def update_in(totals: DataFrame, table: KeyedTable) -> Job:
     """Merge only the rows of an aggregate that a batch has changed, for results too large to publish whole."""
-    return _commit_each(totals, table, table.merge, "update")
+    return commit_each(totals, table, table.merge, "update").ending_with(table.consolidate)
 
 
 def merge_into(rows: DataFrame, table: KeyedTable, changes: Transform) -> Job:
     """Merge the ``changes`` that each batch makes into a keyed table."""
-    return _commit_each(rows, table, lambda frame, batch: table.merge(changes(frame), batch), "append")
+    job = commit_each(rows, table, lambda frame, batch: table.merge(changes(frame), batch), "append")
+    return job.ending_with(table.consolidate)
 
 
 def append_numbered(rows: DataFrame, table: Table, mode: str = "append") -> Job:
@@ -71,7 +74,7 @@ def append_numbered(rows: DataFrame, table: Table, mode: str = "append") -> Job:
     def append(frame: DataFrame, batch: Batch) -> None:
         append_batch(table, frame.selectExpr("*", f"{batch.number}L AS batch_no"), batch)
 
-    return _commit_each(rows, table, append, mode)
+    return commit_each(rows, table, append, mode)
 
 
 def preview(rows: DataFrame, name: str, mode: str = "append") -> Job:
@@ -79,7 +82,9 @@ def preview(rows: DataFrame, name: str, mode: str = "append") -> Job:
     return Job(rows.sparkSession, rows.writeStream.format("memory").queryName(name).outputMode(mode))
 
 
-def _commit_each(rows: DataFrame, table: Table, commit: Callable[[DataFrame, Batch], None], mode: str) -> Job:
+def commit_each(rows: DataFrame, table: Table, commit: Callable[[DataFrame, Batch], None], mode: str) -> Job:
+    """Call ``commit`` with each batch that ``table``, the last one that it writes to, does not hold yet."""
+
     def apply(frame: DataFrame, batch: Batch) -> None:
         if table.holds(batch):
             # The table has this batch, but the stream's own state advances only if it is computed.

@@ -8,7 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tillstream.tables.keyed import KeyedTable
-from tillstream.tables.table import COMMIT_NO, Table
+from tillstream.tables.table import PART_NAME, Table
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -17,15 +17,15 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each partition's small files into as few as their size calls for.
 
     Files of half the target or more are left alone, so repeated compactions do not rewrite a large
-    partition again and again. It is one commit: an interrupted compaction changes nothing, and a stream
-    may go on appending meanwhile. Every new file gets a task of its own, however unequal the partitions.
+    partition again and again. It is one commit: an interrupted compaction changes nothing. Every new
+    file gets a task of its own, however unequal the partitions.
     """
     if isinstance(table, KeyedTable):
         table.consolidate()
         return
-    version = table.version()
+    snapshot = table.snapshot()
     small = defaultdict(list)
-    for part in version.parts:
+    for part in snapshot.parts:
         if part.size < part.files * target_file_bytes / 2:
             small[part.partition].append(part)
 
@@ -42,5 +42,5 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     partition = F.col(table.partition_by).cast("string") if table.partition_by else F.lit("")
     place = F.create_map(*layout)[partition]
     task = place["first_task"] + F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), place["files"])
-    rows = table.scan(version, crowded).withColumn("task", task)
-    table.rewrite(crowded, rows.repartitionById(tasks, "task").drop("task", COMMIT_NO))
+    rows = table.scan(snapshot, crowded).withColumn("task", task)
+    table.commit(snapshot, rows.repartitionById(tasks, "task").drop("task", PART_NAME), crowded)

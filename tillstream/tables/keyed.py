@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import suppress
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstream.functions.arrays import count_below, search_steps
 from tillstream.tables.rules import MergeRule, Overwrite
-from tillstream.tables.table import COMMIT_NO, Batch, CommitConflict, Part, Table, Version
+from tillstream.tables.table import PART_NAME, Batch, Part, Snapshot, Table
+
+_LOOKUP_RANGES = 32
 
 
 class KeyedTable(Table):
     """A table with a key and a rule for rows that share it.
 
-    Keys such as customer ids are too scattered for a batch to touch only a few files, and rewriting a
-    large table for every batch would not scale. So a merge writes just its changes, and reading
-    applies the rule. Beyond ``max_parts`` the newest parts are folded into one, together with any
-    older one that they have outgrown, so a row is rewritten only logarithmically often.
+    Rewriting a large table for every batch would not scale, so a merge writes just its changes and
+    reading applies the rule. Beyond ``max_parts`` the newest parts are folded into one, together with
+    any older one that they have outgrown. A table that is ``searched`` keeps its parts in key order.
     """
 
     def __init__(
@@ -28,92 +30,89 @@ class KeyedTable(Table):
         keys: Sequence[str],
         rule: MergeRule = Overwrite(),
         max_parts: int = 8,
+        searched: bool = False,
         **settings: Any,
     ):
         super().__init__(spark, folder, **settings)
         self.keys = list(keys)
         self._rule = rule
         self._max_parts = max_parts
+        self._searched = searched
 
     def layout(self) -> dict[str, Any]:
-        return {"keys": self.keys, "rule": self._rule.to_json()}
+        return {"keys": self.keys, "rule": self._rule.to_json(), "searched": self._searched}
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        version = version or self.version()
-        return self._merged(self.scan(version), version.parts)
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        snapshot = snapshot or self.snapshot()
+        return self._merged(self.scan(snapshot), snapshot.parts)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, whose columns are all part of the key."""
-        version = self.version()
-        stored = self.scan(version)
-        return self._merged(stored.join(wanted, wanted.columns, "semi").select(stored.columns), version.parts)
+        """The current rows whose first key column, a whole number, is in the one column of ``wanted``.
+
+        The scan is given ranges that cover those numbers, so in a ``searched`` table Parquet skips the
+        files and pages between them. ``wanted`` is read three times.
+        """
+        snapshot = self.snapshot()
+        stored = self.scan(snapshot).where(_covering_ranges(wanted) if self._searched else "true")
+        return self._merged(stored.join(wanted, self.keys[0], "semi").select(stored.columns), snapshot.parts)
 
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Merge rows into the table, all or nothing. No key may stand twice in ``changes``."""
-        if schema := self.version().schema:
-            changes = changes.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()})" for f in schema])
-        self.rewrite((), changes, batch)
-        version = self.version()
-        if len(version.parts) > self._max_parts:
-            # If another writer gets in first, a later merge folds instead.
-            with suppress(CommitConflict):
-                self._fold(version, _outgrown(version.parts))
+        last = self.snapshot()
+        if last.schema:
+            changes = changes.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()})" for f in last.schema])
+        self.commit(last, changes, batch=batch)
+        if len(last.parts) >= self._max_parts:
+            snapshot = self.snapshot()
+            self._fold(snapshot, _outgrown(snapshot.parts))
 
     def consolidate(self) -> None:
-        """Fold the whole table into one plain Parquet folder, which reads without any merging."""
-        version = self.version()
-        self._fold(version, version.parts)
-
-    def register(self, name: str, database_folder: str | None = None) -> None:
-        """Make the table readable by SQL as ``database.table``, now and after each later merge."""
-        location = f"LOCATION '{database_folder}'" if database_folder else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]} {location}")
+        """Fold the whole table into one part, so that reading it is a plain scan."""
+        snapshot = self.snapshot()
+        self._fold(snapshot, snapshot.parts)
 
-        def repoint(_: Batch | None = None) -> None:
-            # CREATE OR REPLACE would drop the view first, and a reader could find it missing.
-            statement = "ALTER VIEW" if self.spark.catalog.tableExists(name) else "CREATE VIEW"
-            self.spark.sql(f"{statement} {name} AS {self._view_text()}")
+    def as_sql(self) -> str:
+        """A query that gives the table's present rows in any session."""
+        snapshot = self.snapshot()
+        rows = " UNION ALL ".join(
+            f"SELECT *, '{part.name}' AS {PART_NAME} FROM parquet.`{self.path(part)}`" for part in snapshot.parts
+        )
+        return f"WITH parts AS ({rows}) {self._merge_text('parts', snapshot.schema.names, snapshot.parts)}"
 
-        repoint()
-        self.after_commit(repoint)
+    def _write(self, rows: DataFrame, name: str) -> list[Part]:
+        return super()._write(rows.orderBy(*self.keys) if self._searched else rows, name)
 
-    def _fold(self, version: Version, parts: Sequence[Part]) -> None:
+    def _fold(self, snapshot: Snapshot, parts: Sequence[Part]) -> None:
         if len(parts) > 1:
-            self.rewrite(parts, self._merged(self.scan(version, parts), parts), based_on=version)
+            self.commit(snapshot, self._merged(self.scan(snapshot, parts), parts), parts)
 
     def _merged(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
-        columns = [name for name in rows.columns if name != COMMIT_NO]
+        columns = [name for name in rows.columns if name != PART_NAME]
         if len(parts) < 2:
             return rows.select(columns)
         return rows.sparkSession.sql(self._merge_text("{rows}", columns, parts), rows=rows)
 
-    def _view_text(self) -> str:
-        version = self.version()
-        rows = " UNION ALL ".join(
-            f"SELECT *, {part.commit} AS {COMMIT_NO} FROM parquet.`{self.path(part)}`" for part in version.parts
-        )
-        return f"WITH parts AS ({rows}) {self._merge_text('parts', version.schema.names, version.parts)}"
-
     def _merge_text(self, rows: str, columns: Sequence[str], parts: Sequence[Part]) -> str:
         if len(parts) > 1:
             values = [name for name in columns if name not in self.keys]
-            rows = f"({self._rule.query(rows, self.keys, values, [part.commit for part in parts])})"
+            rows = f"({self._rule.query(rows, self.keys, values, [part.name for part in parts])})"
         return f"SELECT {', '.join(columns)} FROM {rows}"
 
 
-def open_table(spark: SparkSession, folder: str) -> Table:
-    """The table in a folder, keyed or not, laid out the way its writer left it."""
-    version = Table(spark, folder).version()
-    if version.schema is None:
-        raise FileNotFoundError(f"There is no table in {folder}")
-    if "keys" in version.layout:
-        return KeyedTable(spark, folder, version.layout["keys"], MergeRule.from_json(version.layout["rule"]))
-    return Table(spark, folder, **version.layout)
-
-
 def _outgrown(parts: Sequence[Part]) -> Sequence[Part]:
     """The parts from the first one that is no larger than all later ones together."""
     for position, part in enumerate(parts):
         if part.size <= sum(later.size for later in parts[position + 1 :]):
             return parts[position:]
     return ()
+
+
+def _covering_ranges(wanted: DataFrame) -> Column:
+    """A condition of a few ranges, each holding about as many of the wanted numbers, that all of them meet."""
+    (key,) = wanted.columns
+    shares = [step / _LOOKUP_RANGES for step in range(1, _LOOKUP_RANGES)]
+    if not (quantiles := wanted.agg(F.percentile_approx(key, shares)).first()[0]):
+        return F.lit(False)
+    cuts = F.lit(quantiles)
+    ranges = wanted.dropna().groupBy(count_below(cuts, search_steps(cuts), F.col(key))).agg(F.min(key), F.max(key))
+    return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in ranges.collect()))

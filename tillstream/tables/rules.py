@@ -7,14 +7,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from tillstream.tables.table import COMMIT_NO
+from tillstream.tables.table import PART_NAME
 
 
 @dataclass(frozen=True)
 class MergeRule(ABC):
     @abstractmethod
-    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], commits: Sequence[int]) -> str:
-        """SQL that merges the relation ``rows``, whose ``commit_no`` takes the rising ``commits``.
+    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], parts: Sequence[str]) -> str:
+        """SQL that merges the relation ``rows``, whose ``part_name`` takes the rising ``parts``.
 
         Rules are SQL so that a catalog view can state the same merge as a DataFrame.
         """
@@ -32,7 +32,7 @@ class MergeRule(ABC):
 class Overwrite(MergeRule):
     """Keep one row per key, with the values that were merged last."""
 
-    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], commits: Sequence[int]) -> str:
+    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], parts: Sequence[str]) -> str:
         key = ", ".join(keys)
         return f"SELECT {key}, {_newest(values)} FROM {rows} GROUP BY {key}"
 
@@ -45,16 +45,16 @@ class UpdateOrInsert(MergeRule):
     A null key matches nothing. Such rows bypass the joins, where they would all meet in one task.
     """
 
-    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], commits: Sequence[int]) -> str:
+    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], parts: Sequence[str]) -> str:
         key, columns = ", ".join(keys), ", ".join([*keys, *values])
         has_key = " AND ".join(f"{name} IS NOT NULL" for name in keys)
-        changes = f"SELECT * FROM {rows} WHERE {COMMIT_NO} > {commits[0]} AND {has_key}"
-        if len(commits) > 2:
+        changes = f"SELECT * FROM {rows} WHERE {PART_NAME} > '{parts[0]}' AND {has_key}"
+        if len(parts) > 2:
             # With the hash in the grouping the join shuffles both sides, and so can split a much stored key.
             changes = f"SELECT {key}, {_newest(values)} FROM ({changes}) GROUP BY {key}, hash({key})"
         updates = ", ".join(f"IF(changes.{keys[0]} IS NULL, stored.{v}, changes.{v}) AS {v}" for v in values)
         return f"""
-            WITH stored AS (SELECT * FROM {rows} WHERE {COMMIT_NO} = {commits[0]} AND {has_key}),
+            WITH stored AS (SELECT * FROM {rows} WHERE {PART_NAME} = '{parts[0]}' AND {has_key}),
                  changes AS ({changes})
             SELECT {key}, {updates} FROM stored LEFT JOIN changes USING ({key})
             UNION ALL
@@ -70,7 +70,7 @@ class KeepLatest(MergeRule):
 
     order: Sequence[str]
 
-    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], commits: Sequence[int]) -> str:
+    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], parts: Sequence[str]) -> str:
         key = ", ".join(keys)
         latest = f"max_by(struct({', '.join(values)}), struct({', '.join(self.order)}))"
         return f"SELECT {key}, latest.* FROM (SELECT {key}, {latest} AS latest FROM {rows} GROUP BY {key})"
@@ -82,11 +82,11 @@ class Accumulate(MergeRule):
 
     functions: Mapping[str, str]
 
-    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], commits: Sequence[int]) -> str:
+    def query(self, rows: str, keys: Sequence[str], values: Sequence[str], parts: Sequence[str]) -> str:
         key = ", ".join(keys)
         combined = ", ".join(f"{self.functions[name]}({name}) AS {name}" for name in values)
         return f"SELECT {key}, {combined} FROM {rows} GROUP BY {key}"
 
 
 def _newest(values: Sequence[str]) -> str:
-    return ", ".join(f"max_by({name}, {COMMIT_NO}) AS {name}" for name in values)
+    return ", ".join(f"max_by({name}, {PART_NAME}) AS {name}" for name in values)

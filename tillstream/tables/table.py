@@ -1,9 +1,8 @@
-"""A Parquet table that changes in whole commits.
+"""A Parquet table that takes each batch whole and only once.
 
-Spark writes each change to a hidden draft folder, which one rename turns into ``commit_no=<n>``.
-That folder also lists the parts that now make up the table and the last batch taken from each
-stream. Readers so see a change entirely or not at all, and a replayed batch is recognised. As for
-streaming checkpoints, the file system has to rename atomically.
+Spark writes a change as a new *part*. One rename then publishes a small *snapshot* that names the
+table's parts and the last batch taken from each stream. Parts are hidden, so a reader who mistakes the
+table for a plain Parquet folder gets an error and not replaced rows. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ import time
 import uuid
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from typing import Any
 
@@ -23,13 +22,13 @@ from pyspark.sql.types import StructType
 from tillstream.files import Files
 from tillstream.session import literal_rows
 
-COMMIT_NO = "commit_no"
-_ADDED = "commit_kind=added"
-_REWRITTEN = "commit_kind=rewritten"
+# The column that tells a stored row's part. Later parts have greater names.
+PART_NAME = "part_name"
+_SNAPSHOTS_KEPT = 5
 
 
 class CommitConflict(RuntimeError):
-    """Another writer changed the rows from which a commit was computed."""
+    """Another writer has changed the table. Nothing of this change was published."""
 
 
 @dataclass(frozen=True)
@@ -44,15 +43,14 @@ class Batch:
 class Part:
     """The files that one commit wrote, for one value of the partition column if there is one."""
 
-    commit: int
-    subfolder: str
+    name: str
     partition: str | None
     files: int
     size: int
 
 
 @dataclass(frozen=True)
-class Version:
+class Snapshot:
     """The table as one commit left it."""
 
     number: int = -1
@@ -68,9 +66,8 @@ class Version:
 class Table:
     """A table in ``folder``. Every write that names its ``batch`` takes effect only once.
 
-    A part that this object rewrote and later replaced is removed after ``keep_replaced``, which
-    gives running queries time to finish. Appended rows and the parts of other runs are never removed;
-    ``unused_paths`` lists them once they are replaced.
+    Parts that this object wrote are removed ``keep_replaced`` after they were replaced, which gives
+    running queries time to finish. Those of other runs are only listed, by ``unused_paths``.
     """
 
     def __init__(
@@ -78,7 +75,7 @@ class Table:
         spark: SparkSession,
         folder: str,
         partition_by: str | None = None,
-        keep_replaced: timedelta = timedelta(hours=6),
+        keep_replaced: timedelta = timedelta(hours=1),
         write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
@@ -87,170 +84,125 @@ class Table:
         self.folder = self._files.absolute(folder)
         self._keep_replaced = keep_replaced
         self._write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", **(write_options or {})}
-        self._newest = Version()
+        self._newest = Snapshot()
         self._listeners: list[Callable[[Batch | None], None]] = []
-        self._own_parts: set[Part] = set()
-        self._replaced: deque[tuple[float, Part]] = deque()
+        self._own_snapshots: deque[int] = deque()
+        self._own_parts: set[str] = set()
+        self._replaced: deque[tuple[float, str]] = deque()
 
     def layout(self) -> dict[str, Any]:
-        """What a reader has to know besides the schema. It is stored with every commit and never changes."""
+        """What a reader has to know besides the schema. It is stored with every snapshot and never changes."""
         return {"partition_by": self.partition_by}
 
-    def version(self, number: int | None = None) -> Version:
-        """The newest version, or an earlier one."""
-        known = self._newest
-        if number is None:
-            self._newest = known = self.version(self._last_commit(known.number))
-            return known
-        if number == known.number:
-            return known
-        saved = json.loads(self._files.read_text(f"{self._commit_folder(number)}/_version.json"))
-        parts = [Part(**part) for part in saved["parts"]]
-        return Version(number, StructType.fromJson(saved["schema"]), parts, saved["batches"], saved["layout"])
+    def snapshot(self) -> Snapshot:
+        """The table as it is now."""
+        folder, newest = f"{self.folder}/_snapshots", self._newest
+        names = self._files.names(folder) if self._files.exists(folder) else []
+        number = max(map(int, filter(str.isdigit, names)), default=-1)
+        if number != newest.number:
+            saved = json.loads(self._files.recall(f"{folder}/{number}"))
+            saved["schema"] = StructType.fromJson(saved["schema"])
+            saved["parts"] = [Part(**part) for part in saved["parts"]]
+            self._newest = newest = Snapshot(**saved)
+        return newest
 
     def exists(self) -> bool:
-        return self.version().number >= 0
+        return self.snapshot().number >= 0
 
     def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self.version().holds(batch)
+        return self.snapshot().holds(batch)
 
     def path(self, part: Part) -> str:
-        return f"{self._commit_folder(part.commit)}/{part.subfolder}"
+        return self._part_folder(part.name, part.partition)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The table's rows as they are now, or at a ``version``. Later commits do not change the result."""
-        return self.scan(version or self.version()).drop(COMMIT_NO)
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The table's rows as they are now, or in a recent ``snapshot``. Later commits do not change the result."""
+        return self.scan(snapshot or self.snapshot()).drop(PART_NAME)
 
-    def scan(self, version: Version, parts: Sequence[Part] | None = None) -> DataFrame:
-        """The rows stored in a version, or in some of its parts, each with its ``commit_no``."""
-        if version.schema is None:
+    def scan(self, snapshot: Snapshot, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The rows stored in a snapshot, or in some of its parts, each with its ``part_name``."""
+        if snapshot.schema is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.folder}")
-        self._checked_layout(version)
-        schema = StructType(list(version.schema)).add(COMMIT_NO, "long")
-        paths = [self.path(part) for part in (version.parts if parts is None else parts)]
+        self._checked_layout(snapshot)
+        schema = StructType(list(snapshot.schema)).add(PART_NAME, "string")
+        paths = [self.path(part) for part in (snapshot.parts if parts is None else parts)]
         if not paths:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).select(schema.names)
-
-    def read_appends(self, **options: object) -> DataFrame:
-        """The appended rows as a stream. Rewritten parts do not come through it again."""
-        schema = self.read().schema
-        reader = self.spark.readStream.schema(schema).options(basePath=self.folder, **options)
-        return reader.parquet(f"{self.folder}/{COMMIT_NO}=*/{_ADDED}").select(schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/_parts")
+        return reader.parquet(*paths).select(schema.names)
 
     def unused_paths(self) -> list[str]:
-        """The folders of replaced parts. They can go once no query or stream reads an earlier version."""
-        pattern = f"{self.folder}/{COMMIT_NO}=*/commit_kind=*"
-        stored = self._files.matching(f"{pattern}/{self.partition_by}=*" if self.partition_by else pattern)
-        return sorted(set(stored) - {self.path(part) for part in self.version().parts})
+        """The folders of replaced or unfinished parts. They can go once no query reads them and no job writes."""
+        stored = self._files.matching(self._part_folder("*", "*" if self.partition_by else None))
+        return sorted(set(stored) - {self.path(part) for part in self.snapshot().parts})
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it exists."""
         if not self.exists():
-            self._commit(rows, _ADDED, None, (), based_on=Version())
+            self.commit(Snapshot(), rows)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. They may lack some of the table's fields or bring further ones, but not both."""
-        self._commit(rows, _ADDED, batch, ())
+        self.commit(self.snapshot(), rows, batch=batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
-        version = self.version()
-        self.rewrite(version.parts, rows, batch, based_on=version)
-
-    def rewrite(
-        self, parts: Sequence[Part], rows: DataFrame, batch: Batch | None = None, based_on: Version | None = None
-    ) -> None:
-        """Put rows in place of some parts. Other writers may append meanwhile, unless ``based_on`` is given."""
-        self._commit(rows, _REWRITTEN, batch, parts, based_on)
-
-    def after_commit(self, listener: Callable[[Batch | None], None]) -> None:
-        self._listeners.append(listener)
+        snapshot = self.snapshot()
+        self.commit(snapshot, rows, snapshot.parts, batch)
 
-    def _commit(
-        self, rows: DataFrame, kind: str, batch: Batch | None, old: Sequence[Part], based_on: Version | None = None
+    def commit(
+        self, last: Snapshot, rows: DataFrame, replacing: Sequence[Part] = (), batch: Batch | None = None
     ) -> None:
-        last = self.version()
-        layout = self._checked_layout(last)
+        """Add rows to the ``last`` snapshot in place of some parts. Columns can change only with all parts."""
+        layout, replaced = self._checked_layout(last), set(replacing)
         if last.holds(batch):
             return
-        draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
+        kept = [part for part in last.parts if part not in replaced]
+        if kept and dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in last.schema}:
+            raise ValueError(f"Rows of {rows.schema.simpleString()} do not fit a table of {last.schema.simpleString()}")
+        name = f"{last.number + 1:012}-{uuid.uuid4().hex[:8]}"
         try:
-            written = self._write(rows, draft, kind)
-            while True:
-                last = self.version()
-                overtaken = based_on is not None and last.number != based_on.number
-                if overtaken or last.holds(batch) or not set(old) <= set(last.parts):
-                    raise CommitConflict(f"{self.folder} was changed by another writer")
-                kept = sorted(set(last.parts) - set(old), key=lambda part: (part.commit, part.subfolder))
-                new = [replace(part, commit=last.number + 1) for part in written]
-                schema = _wider(last.schema, rows.schema) if kept else rows.schema
-                batches = {**last.batches, batch.stream: batch.number} if batch else last.batches
-                if self._publish(draft, Version(last.number + 1, schema, kept + new, batches, layout)):
-                    break
+            parts = kept + self._write(rows, name)
         except Exception:
-            self._files.remove(draft)
+            self._files.remove(self._part_folder(name))
             raise
+        batches = {**last.batches, batch.stream: batch.number} if batch else last.batches
+        self._publish(Snapshot(last.number + 1, last.schema if kept else rows.schema, parts, batches, layout))
         for listener in self._listeners:
             listener(batch)
-        self._retire(old, new if kind == _REWRITTEN else ())
+        self._tidy({*self._own_parts, name}, {part.name for part in parts})
 
-    def _checked_layout(self, version: Version) -> dict[str, Any]:
+    def after_commit(self, listener: Callable[[Batch | None], None]) -> None:
+        self._listeners.append(listener)
+
+    def _checked_layout(self, snapshot: Snapshot) -> dict[str, Any]:
         layout = json.loads(json.dumps(self.layout()))
-        if version.layout and version.layout != layout:
-            raise ValueError(f"{self.folder} is laid out as {version.layout}, not as {layout}")
+        if snapshot.layout and snapshot.layout != layout:
+            raise ValueError(f"{self.folder} is laid out as {snapshot.layout}, not as {layout}")
         return layout
 
-    def _write(self, rows: DataFrame, draft: str, kind: str) -> list[Part]:
-        rows.write.options(**self._write_options).parquet(f"{draft}/{kind}", partitionBy=self.partition_by)
-        partitions = {kind: None}
-        if self.partition_by:
-            partitions = {f"{kind}/{name}": name.split("=")[1] for name in self._files.names(f"{draft}/{kind}")}
-        return [Part(-1, sub, value, *self._files.usage(f"{draft}/{sub}")) for sub, value in partitions.items()]
-
-    def _publish(self, draft: str, version: Version) -> bool:
-        saved = {**asdict(version), "schema": version.schema.jsonValue()}
-        self._files.write_text(f"{draft}/_version.json", json.dumps(saved))
-        if self._files.publish(draft, self._commit_folder(version.number)):
-            self._newest = version
-            return True
-        self._files.remove(f"{draft}/_version.json")
-        return False
-
-    def _retire(self, old: Sequence[Part], new: Sequence[Part]) -> None:
+    def _write(self, rows: DataFrame, name: str) -> list[Part]:
+        folder = self._part_folder(name)
+        rows.write.options(**self._write_options).parquet(folder, partitionBy=self.partition_by)
+        values = [entry.split("=")[1] for entry in self._files.names(folder)] if self.partition_by else [None]
+        return [Part(name, value, *self._files.usage(self._part_folder(name, value))) for value in values]
+
+    def _publish(self, snapshot: Snapshot) -> None:
+        text = json.dumps({**asdict(snapshot), "schema": snapshot.schema.jsonValue()})
+        overtaken = self.snapshot().number >= snapshot.number
+        if overtaken or self._files.remember(f"{self.folder}/_snapshots/{snapshot.number}", lambda: text) != text:
+            raise CommitConflict(f"{self.folder} was changed by another writer")
+        self._newest = snapshot
+        self._own_snapshots.append(snapshot.number)
+
+    def _tidy(self, written: set[str], in_use: set[str]) -> None:
         now = time.monotonic()
-        self._replaced.extend((now, part) for part in old if part in self._own_parts)
-        self._own_parts = self._own_parts.difference(old).union(new)
+        self._own_parts = written & in_use
+        self._replaced.extend((now, name) for name in written - in_use)
         while self._replaced and now - self._replaced[0][0] >= self._keep_replaced.total_seconds():
-            self._files.remove(self.path(self._replaced.popleft()[1]))
-
-    def _commit_folder(self, number: int) -> str:
-        return f"{self.folder}/{COMMIT_NO}={number}"
-
-    def _last_commit(self, known: int) -> int:
-        """Commits are numbered without gaps, so doubling steps find the last without a listing."""
-        step = 1
-        while step:
-            if self._files.exists(self._commit_folder(known + step)):
-                known, step = known + step, step * 2
-            else:
-                step //= 2
-        return known
-
-
-def _wider(stored: StructType, offered: StructType) -> StructType:
-    """Of two schemas the one that has all fields of the other, so that it can read the files of both."""
-    if _leaves(offered) <= _leaves(stored):
-        return stored
-    if _leaves(stored) <= _leaves(offered):
-        return offered
-    raise ValueError(f"Rows of {offered.simpleString()} do not fit a table of {stored.simpleString()}")
-
-
-def _leaves(schema: StructType) -> set[str]:
-    found = set()
-    for member in schema:
-        kind = member.dataType
-        below = _leaves(kind) if isinstance(kind, StructType) else {kind.simpleString()}
-        found |= {f"{member.name}:{leaf}" for leaf in below}
-    return found
+            self._files.remove(self._part_folder(self._replaced.popleft()[1]))
+        while len(self._own_snapshots) > _SNAPSHOTS_KEPT:
+            self._files.remove(f"{self.folder}/_snapshots/{self._own_snapshots.popleft()}")
+
+    def _part_folder(self, name: str, partition: str | None = None) -> str:
+        folder = f"{self.folder}/_parts/{PART_NAME}={name}"
+        return folder if partition is None else f"{folder}/{self.partition_by}={partition}"
