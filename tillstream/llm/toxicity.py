@@ -23,7 +23,7 @@ from tillstream.workspace import scratch_folder, store
 
 SAMPLE_ROWS = 30_000
 MOST_TERMS = 2_000
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 9)
 
 
 @dataclass(frozen=True)
