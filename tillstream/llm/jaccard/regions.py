@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import offsets_of
@@ -29,6 +29,7 @@ BLOCK_SHINGLES = 1 << 19
 # Each set weighs this many shingles more, which bounds the rows of a block as well.
 _ROW_WEIGHT = 256
 _DEEPEST_LEVEL = 8
+_ROUNDING = 0.01
 _MEMBER = ("region", "set_id", "size", "oddness")
 _MEASURED = (
     "region long, set_id long, size int, oddness double, doc_id long, "
@@ -50,13 +51,13 @@ class RegionJoin:
         for level in range(_DEEPEST_LEVEL + 1):
             here = f"{folder}/level-{level}"
             members = store(members.select(*_MEMBER), f"{here}/members")
-            large = members.groupBy("region").agg(F.expr(f"{self._blocks()} AS blocks")).where("blocks > 2")
-            large, (count,) = store_and_measure(large, f"{here}/large", "count(*)")
+            large = members.groupBy("region").agg(F.expr(f"{self._blocks()} AS blocks"), F.min("size").alias("least"))
+            large, (count,) = store_and_measure(large.where("blocks > 2"), f"{here}/large", "count(*)")
             sized = join_lookup(members, large, "region", "left")
             leaves.append(sized.where("blocks IS NULL").select("region", "set_id", "oddness"))
             if not count:
                 break
-            measured = store(self._measured(sized.where("blocks IS NOT NULL"), sets, here), f"{here}/measured")
+            measured = store(self._measured(sized.where(self._may_link()), sets, here), f"{here}/measured")
             links.append(measured.selectExpr("doc_id AS source", "explode(partners) AS target"))
             members, tiles = self._divided(measured.where("size(cells) > 0"), level < _DEEPEST_LEVEL, here)
             leaves.append(tiles)
@@ -70,6 +71,14 @@ class RegionJoin:
         weight = f"least(size + {_ROW_WEIGHT}, {self.block_shingles})"
         return f"ceil(sum(IF({condition}, {weight}, 0)) / {self.block_shingles})"
 
+    def _may_link(self) -> Column:
+        """Whether a member of a large region has enough in common with others to be linked with even the smallest.
+
+        This spares a huge group the comparison of all its members with those that have just too many edits.
+        """
+        threshold, in_common = float(self.similarity.ratio), F.col("size") * (1 - F.col("oddness")) + _ROUNDING
+        return in_common * (1 + threshold) >= threshold * (F.col("size") + F.col("least"))
+
     def _measured(self, members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
         """Each member with the pivots that are its ``partners``, and its ``cells``. Pivots have no cells."""
         # The most typical member of each of a few random parts is a pivot.
