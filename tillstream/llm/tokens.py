@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from tillstream.llm.batches import chunk_udf, offsets_of, pack, unpack
 from tillstream.llm.words import split_words
 
-# A worker's memory of words takes about 150 bytes for each.
-_REMEMBERED_WORDS = 1_000_000
+# A worker's memory of words takes about 40 bytes for each.
+_REMEMBERED_WORDS = 2_000_000
 _TEXTS_PER_CALL = 256
 _WHITE_SPACE_PROBE = " One  two,\tthree\r\n\n4\x0bit's\x0cé. "
 
@@ -50,7 +52,7 @@ class _RememberingTokenizer:
         self._tokenizer, self._dtype = Tokenizer.from_str(definition), dtype
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids_of_word: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
         self._by_word = self._ignores_white_space()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,13 +64,18 @@ class _RememberingTokenizer:
         return ids, word_offsets[words.offsets]
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        if len(self._ids_of_word) > _REMEMBERED_WORDS:
-            self._ids_of_word.clear()
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._ids_of_word]
-        encoded = pack(*self._encode_each([word.decode(errors="replace") for word in new]))
-        self._ids_of_word.update(zip(new, encoded.to_numpy(zero_copy_only=False), strict=True))
-        return pa.array(map(self._ids_of_word.get, words), pa.large_binary(), size=len(words))
+        """The packed ids of each of these distinct words."""
+        if len(self._words) > _REMEMBERED_WORDS:
+            # Common words are met early, so the older half is the one to keep.
+            self._words, self._ids = self._words[: _REMEMBERED_WORDS // 2], self._ids[: _REMEMBERED_WORDS // 2]
+        places, rows = pc.index_in(self._words, vocabulary), np.full(len(vocabulary), -1)
+        rows[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        new = vocabulary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        encoded = self._encode_each([word.decode(errors="replace") for word in new.to_numpy(zero_copy_only=False)])
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, pack(*encoded).cast(pa.large_binary())])
+        return self._ids.take(rows)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode, starts = self._tokenizer.encode_batch_fast, range(0, len(texts), _TEXTS_PER_CALL)
@@ -85,5 +92,6 @@ class _RememberingTokenizer:
 
 @lru_cache(maxsize=1)
 def _worker_tokenizer(definition: str, dtype: np.dtype) -> _RememberingTokenizer:
-    """One tokenizer for all the tasks that a Python worker runs."""
+    """One tokenizer for all the tasks that a Python worker runs. It gets one thread, as a task has one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _RememberingTokenizer(definition, dtype)
