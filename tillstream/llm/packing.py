@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import chunks_by_key, offsets_of, pack, ranges, unpack
+from tillstream.llm.batches import chunk_udf, chunks_by_key, offsets_of, pack, ranges, unpack
 from tillstream.llm.blocks import hash_block
 from tillstream.llm.round_robin import RoundRobin
 from tillstream.llm.tokens import TokenEncoder
@@ -54,8 +54,8 @@ def pack_documents(
     if sequence_length < 1 or any(not 0 <= weight < np.inf for weight in (mixture or {}).values()):
         raise ValueError("The sequence length must be positive, and weights finite and not negative")
     spark = documents.sparkSession
-    ids = encoder.encode(F.col("text")).alias("ids")
-    encoded = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), ids)
+    ids = chunk_udf(spark, lambda texts: pack(*encoder.encode(texts)), "binary")(F.col("text").cast("string"))
+    encoded = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), ids.alias("ids"))
     encoded = encoded.withColumns(
         {
             "doc_tokens": F.expr(f"length(ids) DIV {encoder.dtype.itemsize}"),

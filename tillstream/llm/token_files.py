@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import chunks, unpack
+from tillstream.llm.batches import chunks
 from tillstream.llm.tokens import TokenEncoder
 from tillstream.operators.lookup import join_lookup
 
@@ -38,7 +38,7 @@ def write_token_files(
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = texts.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
-    encoded = ordered.select("doc_id", F.spark_partition_id().alias("part"), encoder.encode(F.col("text")).alias("ids"))
+    encoded = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(partial(_encode_part, encoder), _TOKENS)
     options = {
         "compression": "zstd",
         "orc.write.format": "0.12",
@@ -48,7 +48,7 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    encoded.mapInArrow(partial(_number_tokens, encoder.dtype), _TOKENS).write.options(**options).orc(f"{folder}/tokens")
+    encoded.write.options(**options).orc(f"{folder}/tokens")
 
     sizes = _read_tokens(documents.sparkSession, folder).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     part_start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
@@ -69,11 +69,11 @@ def _read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_TOKENS).orc(f"{folder}/tokens")
 
 
-def _number_tokens(dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_part(encoder: TokenEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     before = 0
     for batch in batches:
-        for rows in chunks(batch["ids"]):
-            ids, offsets = unpack(batch["ids"][rows], dtype)
+        for rows in chunks(batch["text"]):
+            ids, offsets = encoder.encode(batch["text"][rows])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows],

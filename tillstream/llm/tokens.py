@@ -10,10 +10,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillstream.llm.batches import chunk_udf, offsets_of, pack, unpack
+from tillstream.llm.batches import offsets_of, pack, ship_library, unpack
 from tillstream.llm.words import split_words
 
 # A worker's memory of words takes about 40 bytes for each.
@@ -32,17 +32,13 @@ class TokenEncoder:
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if highest_id < 1 << 16 else "<u4")
-        self._spark, self._end_id, self._definition = spark, end_id, spark.sparkContext.broadcast(definition)
+        self._end_id, self._definition = end_id, spark.sparkContext.broadcast(definition)
+        ship_library(spark)
 
-    def encode(self, text: Column) -> Column:
-        """The ids as one binary value of ``dtype`` numbers."""
-        definition, dtype, end_id = self._definition, self.dtype, self._end_id
-
-        def encode_chunk(texts: pa.Array) -> pa.Array:
-            ids, offsets = _worker_tokenizer(definition.value, dtype).encode(texts)
-            return pack(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
-
-        return chunk_udf(self._spark, encode_chunk, "binary")(text.cast("string"))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Within a task, all these texts' ids as ``dtype`` numbers, and the offsets of each text in them."""
+        ids, offsets = _worker_tokenizer(self._definition.value, self.dtype).encode(texts)
+        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
 
 class _RememberingTokenizer:
