@@ -13,7 +13,7 @@ from tillstream.session import shuffle_partitions
 
 # Blocks reach partitions by their hash, so each partition needs several for the load to even out.
 _BLOCKS_PER_PARTITION = 16
-_MOST_BLOCKS = 1 << 20
+_MOST_BLOCKS = 1 << 17
 
 
 def block_count(spark: SparkSession) -> int:
@@ -26,14 +26,19 @@ def hash_block(spark: SparkSession, hashed: Column) -> Column:
     return F.shiftright(hashed, 64 - (block_count(spark) - 1).bit_length())
 
 
+def about_so_many(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """The rows whose hash lies in a share of all hashes that holds ``size`` of them on average."""
+    return rows.where(F.pmod(hashed, F.lit(max(rows.count(), 1))) < size)
+
+
 def range_blocks(keys: DataFrame) -> Callable[[Column], Column]:
     """A function that numbers blocks in the order of the one column of ``keys``, which should hold short values.
 
-    A sample of ``block_count`` keys gives the bounds. It decides the balance of tasks and no result.
+    A sample of about ``block_count`` keys gives the bounds. It decides the balance of tasks and no result.
     """
     key = keys.schema[0]
-    sample = keys.orderBy(F.xxhash64(key.name)).limit(block_count(keys.sparkSession))
-    listed = sample.agg(F.to_json(F.sort_array(F.collect_set(key.name))), F.count("*")).first()
+    sample = about_so_many(keys, F.xxhash64(key.name), block_count(keys.sparkSession)).distinct()
+    listed = sample.agg(F.to_json(F.sort_array(F.collect_list(key.name))), F.count("*")).first()
     bounds = F.from_json(F.lit(listed[0]), ArrayType(key.dataType))
     steps = F.lit([1 << power for power in range(listed[1].bit_length(), -1, -1)])
     return lambda value: count_below(bounds, steps, value)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import chunk_udf, chunks_by_key, offsets_of, pack, ship_library, struct, unpack
+from tillstream.llm.blocks import about_so_many
 from tillstream.llm.ordinal import Examples, exceedance, fit_ordinal
 from tillstream.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from tillstream.workspace import scratch_folder, store
@@ -60,8 +61,9 @@ def fit_severity_model(
     """
     spark = documents.sparkSession
     ship_library(spark)
-    graded = labels.select("doc_id", F.col("grade").cast("int")).dropna().groupBy("doc_id").agg(F.max("grade"))
-    chosen = graded.toDF("doc_id", "grade").orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(sample_rows)
+    graded, draw = labels.select("doc_id", F.col("grade").cast("int")).dropna(), F.xxhash64(F.lit(seed), "doc_id")
+    drawn = about_so_many(graded, draw, 2 * sample_rows).groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    chosen = drawn.orderBy(draw).limit(sample_rows)
     found = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
     with scratch_folder(spark, "severity-sample") as folder:
         sample = store(found.groupBy("doc_id", "grade").agg(F.max("text").alias("text")), folder)
