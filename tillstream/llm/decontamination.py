@@ -53,15 +53,15 @@ def find_contamination(
     return scanned.select(row.withField("item_ids", F.col("found.item_ids")).alias("row")).select("row.*")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The documents in which ``find_contamination`` finds nothing, with their columns unchanged."""
-    scanned = _scan(documents, benchmark, window_words, BROADCAST_TEXT_BYTES)
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
+    """The documents in which ``find_contamination``, with these settings, finds nothing. Columns are unchanged."""
+    scanned = _scan(documents, benchmark, **settings)
     return scanned.where("size(found.spans) = 0").select("row.*")
 
 
-def cut_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def cut_contamination(documents: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
     """All documents, with each span of ``find_contamination`` replaced by a line break and all else unchanged."""
-    scanned = _scan(documents, benchmark, window_words, BROADCAST_TEXT_BYTES)
+    scanned = _scan(documents, benchmark, **settings)
     text = chunk_udf(documents.sparkSession, _without_spans, "string")("row.text", "found.spans")
     return scanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -127,7 +127,12 @@ class _BenchmarkIndex:
                 yield group, np.unique(windows.items[alike][is_equal])
 
 
-def _scan(documents: DataFrame, benchmark: DataFrame, window_words: int, broadcast_text_bytes: int) -> DataFrame:
+def _scan(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    broadcast_text_bytes: int = BROADCAST_TEXT_BYTES,
+) -> DataFrame:
     """Each document as ``row``, with what was ``found`` in it."""
     if window_words < 1:
         raise ValueError("A window needs at least one word")

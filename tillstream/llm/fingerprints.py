@@ -48,7 +48,7 @@ class OrderMinHash:
         A text of fewer than ``k`` units is one k-mer, and one of fewer than ``tuple_size`` k-mers uses
         them all. Null, empty and blank texts have one and the same fingerprint.
         """
-        units = F.array_remove(F.split(F.coalesce(text, F.lit("")), self.separator), "")
+        units = F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), self.separator), "")
         by_hash = F.sort_array(let(units, self._kmers))
         ring = F.sort_array(let(by_hash, _numbered))
         return let(ring, self._entries)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tillstream.workspace import store_and_measure
 
-BROADCAST_ROWS = 3_000_000
+BROADCAST_VALUES = 4_000_000
 
 
 def join_side(rows: DataFrame, folder: str) -> DataFrame:
-    """Store rows of a few numbers for a join: broadcast if they count ``BROADCAST_ROWS`` at most, else shuffled."""
+    """Store rows of numbers for a join: broadcast if they hold ``BROADCAST_VALUES`` at most, else shuffled."""
     stored, (count,) = store_and_measure(rows, folder, "count(*)")
-    return F.broadcast(stored) if count <= BROADCAST_ROWS else stored
+    return F.broadcast(stored) if count * len(rows.columns) <= BROADCAST_VALUES else stored
 
 
 def keep_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def learn_profiles(documents: DataFrame, size: int = PROFILE_SIZE) -> LanguagePr
     Equally frequent n-grams rank by their code points. An empty table gives no profiles.
     """
     ship_library(documents.sparkSession)
-    labelled = documents.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    labelled = documents.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
     counts = labelled.mapInArrow(_count_by_language, "lang string, gram long, occurrences long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("occurrences").alias("occurrences"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("occurrences"), "gram"))
@@ -104,7 +104,7 @@ def identify_language(documents: DataFrame, profiles: LanguageProfiles) -> DataF
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(profiles)
-    verdict = chunk_udf(spark, lambda texts: shared.value.classify(texts), _VERDICT)(F.col("text").cast("string"))
+    verdict = chunk_udf(spark, lambda texts: shared.value.classify(texts), _VERDICT)(F.make_valid_utf8("text"))
     return documents.withColumns({name: verdict[name] for name in ("lang_pred", "score", "fit")})
 
 

@@ -32,8 +32,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     ``rule`` is null and the verdict is ``default``. A rule's null path is empty; a rule without a host or
     a verdict is ignored. Every page stays, repeated or not, and either table may be empty.
     """
-    host = _lower_ascii(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, 1)).alias("host")
-    path = F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, 2).alias("path")
+    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    host = _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host")
+    path = F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path")
     parsed = pages.select(F.struct("*").alias("page"), host, path)
     with scratch_folder(pages.sparkSession, "url-sweeps") as folder:
         addresses = store(parsed.select("host", "path").distinct(), f"{folder}/addresses")
