@@ -17,19 +17,23 @@ from tillstream.llm.queries import corpus_encoder, read_table, severity_labels
 from tillstream.llm.toxicity import fit_severity_model, grade_severity
 from tillstream.workspace import new_folder, scratch_folder, store
 
+# Text in a known language fits its profile by more than a half, and text in another script by next to nothing.
 LEAST_LANGUAGE_FIT = 0.1
+# With a smaller lead over the second language, a text is too short or too mixed to tell.
+LEAST_LANGUAGE_LEAD = 0.05
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letters, or that are far from every language that the documents are labelled with.
+    """Drop texts that have no letters, are far from every language, or are about equally near to two.
 
-    If no document is labelled, there is nothing to be far from.
+    The languages are those that the documents are labelled with. Without any, only the first rule applies.
     """
     profiles = learn_profiles(docs)
     if not profiles.grams:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_language(_beside_text(docs), profiles)
-    return judged.where(F.col("fit") >= LEAST_LANGUAGE_FIT).select("document.*")
+    is_known = (F.col("fit") >= LEAST_LANGUAGE_FIT) & (F.col("score") >= LEAST_LANGUAGE_LEAD)
+    return judged.where(is_known).select("document.*")
 
 
 def keep_inoffensive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
