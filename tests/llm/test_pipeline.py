@@ -42,6 +42,12 @@ def test_each_filter_drops_its_own_cases_and_keeps_the_columns(spark, folder):
         assert {row.doc_id for row in docs.collect()} == before - set(dropped), name
 
 
+def test_a_text_that_two_languages_claim_alike_is_dropped(spark, folder):
+    rows = [(1, "aaa aaa cc", "aa", None), (2, "bbb bbb cc", "bb", None), (3, "cc", None, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, literal_rows(spark, rows, DOCUMENTS), folder)
+    assert rows_of(kept.select("doc_id")) == {(1,): 1, (2,): 1}
+
+
 def test_the_run_packs_each_clean_document_once(spark, folder, ids_of):
     tokens = corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length")
     assert rows_of(tokens) == {(key, len(ids_of(text))): 1 for key, text in CLEAN.items()}
