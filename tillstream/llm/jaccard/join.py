@@ -95,11 +95,11 @@ def _join(documents: DataFrame, join: RegionJoin, folder: str) -> tuple[DataFram
     sets = texts.select("doc_id", whole_set("text").alias("set"))
     sets = store(sets.select("doc_id", "set.*", F.monotonically_increasing_id().alias("set_id")), f"{folder}/sets")
     firsts = sets.groupBy("digest").agg(F.expr("min(doc_id) AS class_id"), F.expr("min_by(set_id, doc_id) AS first"))
-    firsts = store(firsts, f"{folder}/classes")
+    firsts = store(firsts, f"{folder}/digests")
+    # Stored by itself, this is a join in which Spark can split a huge class.
+    classes = store(sets.join(firsts, "digest").select("doc_id", "class_id"), f"{folder}/classes")
     distinct = keep_listed(sets.drop("digest"), join_side(firsts.selectExpr("first AS set_id"), f"{folder}/firsts"))
-
-    links = join.links(islands(distinct, similarity, folder), sets.drop("digest"), folder)
-    return sizes, sets.join(firsts, "digest").select("doc_id", "class_id"), links
+    return sizes, classes, join.links(islands(distinct, similarity, folder), sets.drop("digest"), folder)
 
 
 def _whole_sets(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
