@@ -84,6 +84,17 @@ def test_links_and_classes_agree_with_comparing_all_pairs(spark):
     assert sorted(links.collect()) == sorted(pair for pair in plain_links(sets, 0.9) if set(pair) <= set(classes))
 
 
+def test_a_huge_group_keeps_the_links_that_rest_on_equal_edits(spark):
+    chance, words, texts = random.Random(0), prose(0, 120).split(), []
+    edits = [(chance.randrange(120), f"edit{number}") for number in range(50)]
+    for _ in range(500):
+        own = dict(chance.sample(edits, chance.randint(2, 5)))
+        texts.append(" ".join(own.get(place, word) for place, word in enumerate(words)))
+    components = plain_components(len(texts), plain_links(plain_sets(texts, 3), 0.9))
+    found = near_duplicate_groups(documents(spark, texts), Similarity(3, 0.9), block_shingles=20_000)
+    assert [row.component_id for row in sorted(found.collect())] == components and 100 < len(set(components)) < 400
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     words = prose(0, 200).split()
     texts = [" ".join(part) for part in (words[:100], words[:90], words[100:], words[100:189])]

@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from tillstream.llm.batches import chunk_udf, offsets_of, ranges, struct
 from tillstream.llm.jaccard.shingles import Similarity, shingle_sets
 from tillstream.operators.graph import connected_components
-from tillstream.operators.lookup import per_key
+from tillstream.operators.lookup import join_lookup, per_key
 from tillstream.workspace import store
 
+# A circle is small if it has at most this share of an island. Small ones share regions, to keep those few.
+_SMALL_CIRCLE = 0.1
+_MEMBERS_PER_REGION = 50
+
 
 def front_of(spark: SparkSession, text: Column, similarity: Similarity) -> Column:
     """A text's ``n_shingles``, its longest shingles as ``front``, and the ``allowance`` for ``not_alone``."""
@@ -40,25 +44,39 @@ def not_alone(fronts: DataFrame) -> DataFrame:
     return tallies.agg(goes_on.alias("goes_on")).where("goes_on AND doc_id IS NOT NULL").select("doc_id")
 
 
-def islands(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
-    """The ``region`` of every set (``set_id``, ``shingles``) that may have a link, its ``size`` and its ``oddness``.
+def islands(sets: DataFrame, similarity: Similarity, huge: int, folder: str) -> DataFrame:
+    """Every set (``set_id``, ``shingles``) that may have a link, with its ``size``, a ``region`` and its ``oddness``.
 
     Shingles are now ordered by how few sets hold them, so a passage that many documents share joins only
-    those that consist of little else. ``oddness`` is the share of a set that no other set has.
+    those that consist of little else. ``oddness`` is the share of a set that is rarer than what ties it to
+    the region. A set has one region, unless its island has more than ``huge`` members.
     """
     held = sets.select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = per_key(held, ["shingle"], "count(*) AS holders", "bit_xor(xxhash64(set_id)) AS circle")
     # Shingles with the same holders, a circle, stand side by side in the order and can be taken as one.
     circles = held.join(shared.where("holders > 1"), "shingle").groupBy("set_id", "size", "holders", "circle").count()
     onward = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("circle"))
+    reaching = circles.select("set_id", "size", "holders", "circle", F.sum("count").over(onward).alias("onward"))
     ratio = similarity.ratio
-    enough = F.col("onward") * ratio.denominator >= F.col("size").cast("long") * ratio.numerator
-    rarest = circles.select("set_id", "size", "circle", F.sum("count").over(onward).alias("onward")).where(enough)
-    rarest = store(rarest, f"{folder}/rarest")
+    rarest = store(reaching.where(f"onward * {ratio.denominator} >= size * {ratio.numerator}L"), f"{folder}/rarest")
 
     labels = connected_components(rarest.selectExpr("set_id AS source", "circle AS target")).toDF("set_id", "region")
-    members = rarest.groupBy("set_id", "size").agg(F.expr("1 - max(onward) / size AS oddness"))
-    return members.join(labels, "set_id")
+    ties = _loosened(store(rarest.join(labels, "set_id"), f"{folder}/ties"), similarity, huge, folder)
+    return ties.groupBy("region", "set_id", "size").agg(F.expr("1 - max(onward) / size AS oddness"))
+
+
+def _loosened(ties: DataFrame, similarity: Similarity, huge: int, folder: str) -> DataFrame:
+    """Break up huge islands, which chance ties hold together, such as equal edits in a huge group of near copies.
+
+    Two linked sets need only meet in the region of the rarest circle that they share. Small circles get
+    regions of their own, and a tie goes if too little follows it for a link with even the smallest member.
+    """
+    extents = ties.groupBy("region").agg(F.count_distinct("set_id").alias("members"), F.min("size").alias("least"))
+    ties = join_lookup(ties, store(extents.where(F.col("members") > huge), f"{folder}/huge-islands"), "region", "left")
+    numerator, denominator = similarity.ratio.as_integer_ratio()
+    needed = ties.where(f"members IS NULL OR onward * {numerator + denominator} >= (size + least) * {numerator}L")
+    own_region = f"xxhash64(region, pmod(circle, ceil(members / {_MEMBERS_PER_REGION})))"
+    return needed.withColumn("region", F.expr(f"IF(holders <= members * {_SMALL_CIRCLE}, {own_region}, region)"))
 
 
 def _fronts(similarity: Similarity, texts: pa.Array) -> pa.StructArray:

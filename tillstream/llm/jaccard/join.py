@@ -99,7 +99,8 @@ def _join(documents: DataFrame, join: RegionJoin, folder: str) -> tuple[DataFram
     # Stored by itself, this is a join in which Spark can split a huge class.
     classes = store(sets.join(firsts, "digest").select("doc_id", "class_id"), f"{folder}/classes")
     distinct = keep_listed(sets.drop("digest"), join_side(firsts.selectExpr("first AS set_id"), f"{folder}/firsts"))
-    return sizes, classes, join.links(islands(distinct, similarity, folder), sets.drop("digest"), folder)
+    members = islands(distinct, similarity, join.huge_region, folder)
+    return sizes, classes, join.links(members, sets.drop("digest"), folder)
 
 
 def _whole_sets(similarity: Similarity, texts: pa.Array) -> pa.StructArray:

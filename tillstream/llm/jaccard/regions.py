@@ -4,8 +4,8 @@ Such a region's members are measured against its pivots in blocks, and its Voron
 regions of the next level (Silva and Reed, "Exploiting MapReduce-based similarity joins", 2012). One that
 pivots cannot tell apart is covered exactly by tiles of two blocks. Only ids move from level to level.
 
-When only the groups are wanted, members that are connected to the first pivot are *settled* and are not
-compared with each other. A huge group of near copies then costs about one pass.
+When only the groups are wanted, members that are linked to the largest group of pivots are *settled* and
+are not compared with each other. A huge group of near copies then costs about one pass.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import offsets_of
@@ -29,7 +29,6 @@ BLOCK_SHINGLES = 1 << 19
 # Each set weighs this many shingles more, which bounds the rows of a block as well.
 _ROW_WEIGHT = 256
 _DEEPEST_LEVEL = 8
-_ROUNDING = 0.01
 _MEMBER = ("region", "set_id", "size", "oddness")
 _MEASURED = (
     "region long, set_id long, size int, oddness double, doc_id long, "
@@ -45,19 +44,24 @@ class RegionJoin:
     every_link: bool
     block_shingles: int = BLOCK_SHINGLES
 
+    @property
+    def huge_region(self) -> int:
+        """The number of members beyond which even the smallest sets would need tiles."""
+        return 2 * self.block_shingles // _ROW_WEIGHT
+
     def links(self, members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
         """Links as ``source`` and ``target``, by the ``doc_id`` of ``sets``. Working tables go to ``folder``."""
         links, leaves = [], []
         for level in range(_DEEPEST_LEVEL + 1):
             here = f"{folder}/level-{level}"
             members = store(members.select(*_MEMBER), f"{here}/members")
-            large = members.groupBy("region").agg(F.expr(f"{self._blocks()} AS blocks"), F.min("size").alias("least"))
+            large = members.groupBy("region").agg(F.expr(f"{self._blocks()} AS blocks"), F.max("size").alias("most"))
             large, (count,) = store_and_measure(large.where("blocks > 2"), f"{here}/large", "count(*)")
             sized = join_lookup(members, large, "region", "left")
             leaves.append(sized.where("blocks IS NULL").select("region", "set_id", "oddness"))
             if not count:
                 break
-            measured = store(self._measured(sized.where(self._may_link()), sets, here), f"{here}/measured")
+            measured = store(self._measured(sized.where("blocks IS NOT NULL"), sets, here), f"{here}/measured")
             links.append(measured.selectExpr("doc_id AS source", "explode(partners) AS target"))
             members, tiles = self._divided(measured.where("size(cells) > 0"), level < _DEEPEST_LEVEL, here)
             leaves.append(tiles)
@@ -71,18 +75,11 @@ class RegionJoin:
         weight = f"least(size + {_ROW_WEIGHT}, {self.block_shingles})"
         return f"ceil(sum(IF({condition}, {weight}, 0)) / {self.block_shingles})"
 
-    def _may_link(self) -> Column:
-        """Whether a member of a large region has enough in common with others to be linked with even the smallest.
-
-        This spares a huge group the comparison of all its members with those that have just too many edits.
-        """
-        threshold, in_common = float(self.similarity.ratio), F.col("size") * (1 - F.col("oddness")) + _ROUNDING
-        return in_common * (1 + threshold) >= threshold * (F.col("size") + F.col("least"))
-
     def _measured(self, members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
         """Each member with the pivots that are its ``partners``, and its ``cells``. Pivots have no cells."""
-        # The most typical member of each of a few random parts is a pivot.
-        parts = members.groupBy("region", "blocks", F.expr(f"pmod(xxhash64(region, set_id), {voronoi.PIVOTS})"))
+        # The most typical member of each random part is a pivot. Together they fill about half a block.
+        count = f"greatest({voronoi.PIVOTS}, {self.block_shingles // 2} DIV (most + {_ROW_WEIGHT}))"
+        parts = members.groupBy("region", "blocks", F.expr(f"pmod(xxhash64(region, set_id), {count})"))
         pivots = parts.agg(F.expr("min(struct(oddness, set_id, size)) AS pivot"))
         pivots = pivots.selectExpr("region", "pivot.*", "explode(sequence(0, blocks - 1)) AS block", "true AS is_pivot")
         dealt = members.selectExpr(*_MEMBER, "pmod(xxhash64(set_id), blocks) AS block", "false AS is_pivot")
@@ -123,10 +120,11 @@ class RegionJoin:
         distances, linked = space.measure(np.arange(len(block)), np.arange(count))
         cells = voronoi.cells(distances[count:], distances[:count], self.similarity.radius)
         cells[np.isin(set_ids[count:], set_ids[:count])] = False
+        partners, settled = (linked, np.zeros(len(block), bool)) if self.every_link else _by_group_of_pivots(linked)
         measured = {name: block[name][count:] for name in (*_MEMBER, "doc_id")}
-        measured["partners"] = _chosen(block["doc_id"].to_numpy(), linked[count:])
+        measured["partners"] = _chosen(block["doc_id"].to_numpy(), partners[count:])
         measured["cells"] = _chosen(np.arange(cells.shape[1]), cells)
-        measured["settled"] = linked[count:, linked[0]].any(axis=1) & (not self.every_link)
+        measured["settled"] = settled[count:]
         return pa.table(measured)
 
     def _join(self, region: pa.Table) -> pa.Table:
@@ -136,6 +134,15 @@ class RegionJoin:
         return pa.table({"source": region["doc_id"].take(ones), "target": region["doc_id"].take(others)})
 
 
+def _by_group_of_pivots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links to pivots as one link to the first pivot of each connected group, and who has one to the largest group."""
+    roots = np.arange(linked.shape[1])
+    voronoi.connect(roots, *np.nonzero(linked[: len(roots)]))
+    reached, (members, pivots) = np.zeros_like(linked), np.nonzero(linked)
+    reached[members, roots[pivots]] = True
+    return reached, reached[:, np.bincount(roots).argmax()]
+
+
 def _chosen(values: np.ndarray, choices: np.ndarray) -> pa.ListArray:
     """For each row of a boolean matrix, the values of its true columns."""
     return pa.ListArray.from_arrays(offsets_of(choices.sum(axis=1)), values[np.nonzero(choices)[1]])

@@ -82,15 +82,20 @@ def spanning_links(space: Space) -> tuple[np.ndarray, np.ndarray]:
     """Each set with the first set that links connect it to. Cells that are already connected are left out."""
     roots = np.arange(len(space.sizes))
     for ones, others in _join(space, lambda members: not np.ptp(roots[members])):
-        while (apart := roots[ones] != roots[others]).any():
-            ones, others = roots[ones[apart]], roots[others[apart]]
-            np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
-            while (roots[roots] != roots).any():
-                roots[:] = roots[roots]
+        connect(roots, ones, others)
     joined = np.flatnonzero(roots != np.arange(len(roots)))
     return joined, roots[joined]
 
 
+def connect(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
+    """Add links to ``roots``, which gives for each set the first set of its group."""
+    while (apart := roots[ones] != roots[others]).any():
+        ones, others = roots[ones[apart]], roots[others[apart]]
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]
+
+
 def _join(space: Space, is_done: Callable[[np.ndarray], bool]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     regions = [(np.arange(len(space.sizes)), PIVOTS)]
     while regions:
