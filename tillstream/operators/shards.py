@@ -6,11 +6,9 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillstream.workspace import cached
-
 # A key with fewer rows than this in a slot is never split, and one with more always is.
 _FEWEST_ROWS, _MOST_ROWS = 20, 1_000_000
 _MOST_HOT_KEYS = 1000
@@ -45,13 +43,15 @@ def plan_shards(rows: DataFrame, key: str, partitions: int, batch_rows: float =
     slots = rows.where(f"{key} IS NOT NULL").groupBy(key, "slot")
     slots = slots.agg(F.count("*").alias("size"), F.count_if("leads").alias("lead"))
     keys = slots.groupBy(key).agg(F.sum("size").alias("total"), F.max(F.struct("size", "lead")).alias("peak"))
-    with cached(keys):
-        total_rows = keys.agg(F.sum("total")).first()[0] or 0
-        fair_share = min(min(total_rows, batch_rows) / partitions, _MOST_ROWS)
-        peaks = keys.selectExpr(key, "peak.*", "peak.size - peak.lead AS follow")
-        hot = peaks.where(F.col("size") > max(fair_share, _FEWEST_ROWS)).orderBy(F.desc("size")).take(_MOST_HOT_KEYS)
+    observation = Observation()
+    keys = keys.observe(observation, F.expr("coalesce(sum(total), 0) AS rows"))
+    peaks = keys.selectExpr(key, "peak.*", "peak.size - peak.lead AS follow").orderBy(F.desc("size"))
+    busiest = peaks.take(_MOST_HOT_KEYS)
+    if not busiest:
+        return NO_HOT_KEYS
+    fair_share = min(min(observation.get["rows"], batch_rows) / partitions, _MOST_ROWS)
     leading, following = {}, {}
-    for row in hot:
+    for row in (row for row in busiest if row.size > max(fair_share, _FEWEST_ROWS)):
         cells = math.ceil(_SHARDS_PER_SHARE * max(min(partitions, row.size / fair_share), row.size / _MOST_ROWS))
         # The grid that copies the fewest rows has its sides in the proportion of the two sides' rows.
         across = min(cells, max(1, round(math.sqrt(cells * row.follow / max(row.lead, 1)))))
