@@ -24,7 +24,7 @@ def test_ids_are_those_of_the_library(spark, monkeypatch, file, end_id, remember
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", remembered_words)
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
     encoder, tokenizer = TokenEncoder(spark, path, end_id), Tokenizer.from_file(path)
-    for texts in (ODD_TEXTS, [prose(1, 3000), *ODD_TEXTS], [], [None], [prose(1, 30)]):
+    for texts in (ODD_TEXTS, [prose(1, 3000), *ODD_TEXTS], [], [None], [prose(1, 30)], ["a \x01 b\x01"]):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
         expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected

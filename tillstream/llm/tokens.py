@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,6 +20,8 @@ from tillstream.llm.words import split_words
 # A worker's memory of words takes about 40 bytes for each.
 _REMEMBERED_WORDS = 2_000_000
 _TEXTS_PER_CALL = 256
+_WORDS_PER_TEXT = 20
+_MARK = b" \x01 "
 _WHITE_SPACE_PROBE = " One  two,\tthree\r\n\n4\x0bit's\x0cé. "
 
 
@@ -41,6 +44,36 @@ class TokenEncoder:
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
 
+class _WordMemory:
+    """The ids of the words met so far, found by the two halves of each word's 128-bit hash."""
+
+    def __init__(self, encode: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
+        self._encode, self._packed = encode, pa.array([], pa.binary())
+        # One column per word, in order of the first row: its two halves, and its place among the packed ids.
+        self._index = np.empty((3, 0), np.int64)
+
+    def ids_of(self, vocabulary: pa.Array) -> pa.Array:
+        """The packed ids of each of these distinct words. New ones are encoded and remembered."""
+        if len(self._packed) > _REMEMBERED_WORDS:
+            # Common words are met early, so the older half is the one to keep.
+            self._packed = self._packed[: len(self._packed) // 2]
+            self._index = self._index[:, self._index[2] < len(self._packed)]
+        words = vocabulary.to_numpy(zero_copy_only=False)
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.int64).reshape(-1, 2).T
+        order = np.argsort(hashes[0])
+        words, hashes = words[order], hashes[:, order]
+        columns = np.searchsorted(self._index[0], hashes[0])
+        new = columns == self._index.shape[1]
+        new[~new] = (self._index[:2, columns[~new]] != hashes[:, ~new]).any(axis=0)
+
+        places = len(self._packed) + np.cumsum(new) - 1
+        places[~new] = self._index[2, columns[~new]]
+        self._packed = pa.concat_arrays([self._packed, pack(*self._encode(words[new]))])
+        entries = zip(self._index, (*hashes, places), strict=True)
+        self._index = np.stack([np.insert(row, columns[new], values[new]) for row, values in entries])
+        return self._packed.take(places[np.argsort(order)])
+
+
 class _RememberingTokenizer:
     """Looks up words that it has seen before, if the vocabulary gives a word the same ids in any context."""
 
@@ -48,7 +81,7 @@ class _RememberingTokenizer:
         self._tokenizer, self._dtype = Tokenizer.from_str(definition), dtype
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._memory = _WordMemory(self._encode_words)
         self._by_word = self._ignores_white_space()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,22 +89,18 @@ class _RememberingTokenizer:
         if not self._by_word:
             return self._encode_each(texts.fill_null("").to_pylist())
         words = split_words(texts, lower=False)
-        ids, word_offsets = unpack(self._look_up(words.vocabulary).take(words.ids), self._dtype)
+        ids, word_offsets = unpack(self._memory.ids_of(words.vocabulary).take(words.ids), self._dtype)
         return ids, word_offsets[words.offsets]
 
-    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        """The packed ids of each of these distinct words."""
-        if len(self._words) > _REMEMBERED_WORDS:
-            # Common words are met early, so the older half is the one to keep.
-            self._words, self._ids = self._words[: _REMEMBERED_WORDS // 2], self._ids[: _REMEMBERED_WORDS // 2]
-        places, rows = pc.index_in(self._words, vocabulary), np.full(len(vocabulary), -1)
-        rows[places.drop_null()] = pc.indices_nonzero(places.is_valid())
-        new = vocabulary.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        encoded = self._encode_each([word.decode(errors="replace") for word in new.to_numpy(zero_copy_only=False)])
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, pack(*encoded).cast(pa.large_binary())])
-        return self._ids.take(rows)
+    def _encode_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Many words as one text encode faster. A mark after each parts them, unless a word has the mark's id too."""
+        mark, _ = self._encode_each([_MARK.decode()])
+        runs = (words[start : start + _WORDS_PER_TEXT] for start in range(0, len(words), _WORDS_PER_TEXT))
+        ids, _ = self._encode_each([_MARK.join([*run, b""]).decode(errors="replace") for run in runs])
+        is_mark = np.isin(ids, mark)
+        if len(mark) != 1 or is_mark.sum() != len(words):
+            return self._encode_each([word.decode(errors="replace") for word in words])
+        return ids[~is_mark], np.append(0, np.flatnonzero(is_mark) - np.arange(len(words)))
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode, starts = self._tokenizer.encode_batch_fast, range(0, len(texts), _TEXTS_PER_CALL)
