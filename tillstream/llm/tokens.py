@@ -41,6 +41,8 @@ class TokenEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Within a task, all these texts' ids as ``dtype`` numbers, and the offsets of each text in them."""
         ids, offsets = _worker_tokenizer(self._definition.value, self.dtype).encode(texts)
+        # Arrow's allocator would keep the freed working arrays, which are larger than the memory of words.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
 
@@ -49,28 +51,31 @@ class _WordMemory:
 
     def __init__(self, encode: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
         self._encode, self._packed = encode, pa.array([], pa.binary())
-        # One column per word, in order of the first row: its two halves, and its place among the packed ids.
-        self._index = np.empty((3, 0), np.int64)
+        # For every word, in order of the first: the two halves, and its place among the packed ids.
+        self._firsts, self._seconds, self._places = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
 
     def ids_of(self, vocabulary: pa.Array) -> pa.Array:
         """The packed ids of each of these distinct words. New ones are encoded and remembered."""
         if len(self._packed) > _REMEMBERED_WORDS:
             # Common words are met early, so the older half is the one to keep.
             self._packed = self._packed[: len(self._packed) // 2]
-            self._index = self._index[:, self._index[2] < len(self._packed)]
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.int64).reshape(-1, 2).T
-        order = np.argsort(hashes[0])
-        words, hashes = words[order], hashes[:, order]
-        columns = np.searchsorted(self._index[0], hashes[0])
-        new = columns == self._index.shape[1]
-        new[~new] = (self._index[:2, columns[~new]] != hashes[:, ~new]).any(axis=0)
+            kept = self._places < len(self._packed)
+            self._firsts, self._seconds, self._places = self._firsts[kept], self._seconds[kept], self._places[kept]
+        digests = map(xxhash.xxh3_128_digest, vocabulary.to_numpy(zero_copy_only=False))
+        hashes = np.fromiter(digests, "S16", len(vocabulary)).view(np.int64).reshape(-1, 2)
+        order = np.argsort(hashes[:, 0])
+        firsts, seconds = hashes[order].T
+        rows = np.searchsorted(self._firsts, firsts)
+        new = rows == len(self._firsts)
+        new[~new] = (self._firsts[rows[~new]] != firsts[~new]) | (self._seconds[rows[~new]] != seconds[~new])
 
         places = len(self._packed) + np.cumsum(new) - 1
-        places[~new] = self._index[2, columns[~new]]
-        self._packed = pa.concat_arrays([self._packed, pack(*self._encode(words[new]))])
-        entries = zip(self._index, (*hashes, places), strict=True)
-        self._index = np.stack([np.insert(row, columns[new], values[new]) for row, values in entries])
+        places[~new] = self._places[rows[~new]]
+        encoded = self._encode(vocabulary.take(order[new]).to_numpy(zero_copy_only=False))
+        self._packed = pa.concat_arrays([self._packed, pack(*encoded)])
+        self._firsts = np.insert(self._firsts, rows[new], firsts[new])
+        self._seconds = np.insert(self._seconds, rows[new], seconds[new])
+        self._places = np.insert(self._places, rows[new], places[new])
         return self._packed.take(places[np.argsort(order)])
 
 
