@@ -83,4 +83,4 @@ def test_held_out_toxicity(spark, data_dir):
     held_out = documents.join(labels.where("doc_id % 4 = 0").toDF("doc_id", "truth"), "doc_id")
     outcomes = Counter(map(tuple, grade_severity(held_out, model).select("truth", "toxic").collect()))
     caught, false_alarms = (outcomes[kind, True] / (outcomes[kind, True] + outcomes[kind, False]) for kind in (1, 0))
-    assert caught >= 0.8 and false_alarms <= 0.005
+    assert caught >= 0.9 and false_alarms <= 0.005

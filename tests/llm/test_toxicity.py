@@ -69,6 +69,14 @@ def test_an_insult_counts_in_a_new_form_and_at_the_end_of_a_long_text(spark, mod
     assert [found[number]["toxic"] for number in range(3)] == [True, True, False]
 
 
+def test_several_words_of_a_stem_count_where_one_is_harmless(spark):
+    texts = [f"{prose(number, 15)} zorb{number}a zorb{number}{'ab'[number % 2]}" for number in range(220)]
+    labels = literal_rows(spark, [(number, number % 2) for number in range(200)], LABELS)
+    rows = documents(spark, texts)
+    found = by_id(grade_severity(rows, fit_severity_model(rows, labels)))
+    assert [found[number]["grade"] for number in range(200, 220)] == [0, 1] * 10
+
+
 def test_odd_texts_are_clean_and_other_columns_stay(spark, model):
     rows = with_clashing_columns(documents(spark, ODD_TEXTS), "toxic")
     judged = grade_severity(rows.union(rows), model).collect()

@@ -32,11 +32,11 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return _sigmoid(scores[:, None] - thresholds)
 
 
-def fit_ordinal(examples: Examples, feature_count: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(examples: Examples, feature_count: int, penalty: float | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The non-negative weights and the thresholds of greatest likelihood, less ``penalty`` per unit of weight.
 
-    Levels must run from 0 without gaps. Steps are Adam's, shrinking to zero, each followed by a
-    projection onto the constraints.
+    The penalty is one for all features or one for each. Levels must run from 0 without gaps. Steps are
+    Adam's, shrinking to zero, each followed by a projection onto the constraints.
     """
     shares = np.cumsum(np.bincount(examples.levels, examples.copies))[:-1] / examples.copies.sum()
     parameters = np.concatenate([np.zeros(feature_count), np.log(shares / (1 - shares))])

@@ -1,8 +1,9 @@
 """Severity grades of abusive text, by cumulative-link ordinal regression on the terms it contains.
 
-A term is a lower-cased word or its first few bytes, which carries what is learned over to other forms
-of the word. All grades share one weight per term. Weights are never negative, so harmless text around
-an insult cannot hide it.
+A term is a lower-cased word, a stem or a family. A stem, the first few bytes of a word, carries what is
+learned over to other forms of the word. A family, two or more different words of one stem, tells a
+tirade from a harmless word that starts alike. All grades share one weight per term. Weights are never
+negative, so harmless text around an insult cannot hide it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ from tillstream.workspace import scratch_folder, store
 SAMPLE_ROWS = 30_000
 MOST_TERMS = 2_000
 _STEM_BYTES = range(4, 9)
+# What a term that is no stem ends in. Neither can be part of a word.
+_WHOLE_WORD, _FAMILY = b" ", b"+"
+# The excess, in standard errors, that the luckiest of some hundred thousand harmless terms reaches.
+_CHANCE_EXCESS = 5
+_LEAST_PENALTY_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -49,13 +55,16 @@ def fit_severity_model(
     labels: DataFrame,
     sample_rows: int = SAMPLE_ROWS,
     most_terms: int = MOST_TERMS,
-    penalty: float = 0.5,
+    penalty: float = 1.0,
     seed: int = 0,
 ) -> SeverityModel:
     """Learn from ``labels`` (``doc_id`` and an integer ``grade``, where 0 is clean) and the documents' texts.
 
     The fit sees a seeded sample of at most ``sample_rows`` labelled documents, each reduced to those it
     has of the ``most_terms`` terms that go most with high grades. That bounds what is collected.
+    A unit of weight costs ``penalty`` for a term that chance could just explain, and less the more telling
+    the term is (Zou, "The adaptive lasso and its oracle properties", 2006).
+
     Labels with a null are ignored. Of repeated ids the highest grade and the greatest text count.
     Without labels everything is clean; with one grade only, everything has that grade.
     """
@@ -70,9 +79,10 @@ def fit_severity_model(
         sizes = dict(sample.groupBy("grade").count().collect())
         if len(sizes) < 2:
             return SeverityModel([], np.empty(0), np.array(list(sizes) or [0], np.int32), np.empty(0))
-        terms = _telling_terms(sample, sizes, most_terms)
+        terms, excesses = _telling_terms(sample, sizes, most_terms)
         grades, examples = _examples(sample, terms)
-    weights, thresholds = fit_ordinal(examples, len(terms), penalty)
+    penalties = penalty * np.maximum((_CHANCE_EXCESS / excesses) ** 2, _LEAST_PENALTY_SHARE)
+    weights, thresholds = fit_ordinal(examples, len(terms), penalties)
     used = np.flatnonzero(weights)
     return SeverityModel([terms[number] for number in used], weights[used], grades, thresholds)
 
@@ -88,8 +98,8 @@ def grade_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     return documents.withColumns({name: verdict[name] for name in ("expected_severity", "grade", "toxic")})
 
 
-def _telling_terms(sample: DataFrame, sizes: dict[int, int], most_terms: int) -> list[bytes]:
-    """The terms whose documents pass some threshold most in excess of chance, in standard errors."""
+def _telling_terms(sample: DataFrame, sizes: dict[int, int], most_terms: int) -> tuple[list[bytes], np.ndarray]:
+    """The terms whose documents pass some threshold most in excess of chance, and that excess in standard errors."""
 
     def excess_above(grade: int) -> Column:
         share = sum(size for other, size in sizes.items() if other > grade) / sum(sizes.values())
@@ -99,8 +109,8 @@ def _telling_terms(sample: DataFrame, sizes: dict[int, int], most_terms: int) ->
     counts = sample.mapInArrow(_count_terms, "term binary, grade int, documents long")
     excess = F.greatest(F.lit(0), *map(excess_above, sorted(sizes)[:-1]))
     totals = counts.groupBy("term").agg(F.sum("documents").alias("documents"), excess.alias("excess"))
-    telling = totals.where("documents > 1 AND excess > 0").orderBy(F.desc("excess"), "term")
-    return [bytes(row.term) for row in telling.take(most_terms)]
+    telling = totals.where("documents > 1 AND excess > 0").orderBy(F.desc("excess"), "term").take(most_terms)
+    return [bytes(row.term) for row in telling], np.array([row.excess for row in telling])
 
 
 def _examples(sample: DataFrame, terms: list[bytes]) -> tuple[np.ndarray, Examples]:
@@ -122,28 +132,46 @@ def _examples(sample: DataFrame, terms: list[bytes]) -> tuple[np.ndarray, Exampl
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for grade, documents in chunks_by_key(batches, "grade", "text"):
         words = split_words(documents["text"], NOT_ALPHANUMERIC)
-        encoded = _terms_of(words).dictionary_encode()
-        terms = encoded.dictionary.cast(pa.binary())
-        counts = np.bincount(_occurrences(words, encoded.indices)[1], minlength=len(terms))
-        yield pa.record_batch({"term": terms, "grade": pa.repeat(grade, len(terms)), "documents": counts})
+        plain = _plain_terms(words).dictionary_encode()
+        counts = np.bincount(_occurrences(words, plain.indices, len(plain.dictionary))[1])
+        met = np.flatnonzero(counts)
+        terms = _with_families(plain.dictionary).take(met).cast(pa.binary())
+        yield pa.record_batch({"term": terms, "grade": pa.repeat(grade, len(terms)), "documents": counts[met]})
 
 
 def _known_terms(texts: pa.Array, terms: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and the place in ``terms`` of a term that it has, in the order of the texts."""
     words = split_words(texts, NOT_ALPHANUMERIC)
-    return _occurrences(words, pc.index_in(_terms_of(words), pa.array(terms, pa.large_binary())))
+    plain = pa.array([term.removesuffix(_FAMILY) for term in terms], pa.large_binary()).unique()
+    owners, numbers = _occurrences(words, pc.index_in(_plain_terms(words), plain), len(plain))
+    places = pc.index_in(_with_families(plain), pa.array(terms, pa.large_binary())).fill_null(-1).to_numpy()[numbers]
+    return owners[places >= 0], places[places >= 0]
+
+
+def _plain_terms(words: Words) -> pa.Array:
+    """The vocabulary once as whole words and once for each length of stem, with null where a word is shorter."""
+    vocabulary, lengths = words.vocabulary, pc.binary_length(words.vocabulary).to_numpy()
+    stems = (pc.if_else(lengths >= length, pc.binary_slice(vocabulary, 0, length), None) for length in _STEM_BYTES)
+    return pa.concat_arrays([_marked(vocabulary, _WHOLE_WORD), *stems])
+
 
+def _with_families(plain: pa.Array) -> pa.Array:
+    return pa.concat_arrays([plain, _marked(plain, _FAMILY)])
 
-def _terms_of(words: Words) -> pa.Array:
-    """The vocabulary once as whole words, which end in a space, and once for each length of stem."""
-    space, nothing = pa.array([b" ", b""], pa.large_binary())
-    whole = pc.binary_join_element_wise(words.vocabulary, space, nothing)
-    return pa.concat_arrays([whole, *(pc.binary_slice(whole, 0, length) for length in _STEM_BYTES)])
 
+def _marked(terms: pa.Array, mark: bytes) -> pa.Array:
+    return pc.binary_join_element_wise(terms, *pa.array([mark, b""], pa.large_binary()))
 
-def _occurrences(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a term number. ``numbers`` follows ``_terms_of`` and may hold nulls."""
+
+def _occurrences(words: Words, numbers: pa.Array, plain_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a term number, in order. A family is ``plain_count`` above its stem.
+
+    ``numbers`` follows ``_plain_terms`` and may hold nulls.
+    """
     by_word = numbers.fill_null(-1).to_numpy().reshape(1 + len(_STEM_BYTES), len(words.vocabulary))
     relevant = (by_word >= 0).any(axis=0)[words.ids]
-    found = by_word[:, words.ids[relevant]]
-    pairs = np.sort((words.owners()[relevant] << 32 | found)[found >= 0])
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+    uses = np.sort(words.owners()[relevant] << 32 | words.ids[relevant])
+    owners, ids = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 1 << 32)
+    found = by_word[:, ids]
+    pairs, forms = np.unique((owners << 32 | found)[found >= 0], return_counts=True)
+    return np.divmod(np.sort(np.append(pairs, pairs[forms > 1] + plain_count)), 1 << 32)
