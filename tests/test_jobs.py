@@ -79,6 +79,18 @@ def test_the_outer_match_waits_for_both_streams_and_then_forgets(
         assert state_rows(query) == 1
 
 
+def test_a_purchase_of_an_unlisted_state_moves_the_clock_but_is_not_held(
+    purchase_hub, view_hub, purchases, views, territories, table, checkpoint
+):
+    job = follow_ups.record_matches(purchases, views, territories, table, "left")
+    purchase_hub.send(purchase(100, 1), purchase(900, 2, state="ZZ"), purchase(900, 3, state=None))
+    view_hub.send(message(900, b"heartbeat"))
+    with stopping([job.start(checkpoint)]) as (query,):
+        query.processAllAvailable()
+        assert state_rows(query) == 0
+    assert rows_of(table.read().select("customerid", "view_item")) == bag((1, None))
+
+
 def test_after_a_restart_verdicts_wait_until_each_stream_has_delivered_again(
     purchase_hub, view_hub, purchases, views, territories, table, checkpoint
 ):

@@ -75,8 +75,7 @@ def record_matches(
     hot_customers: HotKeys = NO_HOT_KEYS,
 ) -> Job:
     """Append each match once for every row that lists the purchase's state. Unlisted states give nothing."""
-    matched = match_views(purchases, views, how, ["state"], window, hot_customers)
-    listed = join_lookup(matched, territories.select("state", "territory"), "state")
+    listed = _match_in_territories(purchases, views, territories, how, window, hot_customers)
     job = _append_settled(listed, matches, _MATCH)
     return job.without_idle_batches() if how == "inner" else job
 
@@ -93,8 +92,7 @@ def recover_matches(
 
     Stop the stream meanwhile, and pass only messages that it is already past.
     """
-    matched = match_views(purchases, views, keep=["state"], window=window, hot_customers=hot_customers)
-    complete = join_lookup(matched, territories.select("state", "territory"), "state").select(*_MATCH)
+    complete = _match_in_territories(purchases, views, territories, "inner", window, hot_customers).select(*_MATCH)
     matches.append(repeat_rows(row_changes(matches.read(), complete), "change"))
 
 
@@ -190,6 +188,15 @@ def feed_reminders(
     return append_to(closed_slots(events, delay, delay, shared="NOT is_view"), feed, unsettled_views)
 
 
+def _match_in_territories(
+    purchases: DataFrame, views: DataFrame, territories: DataFrame, how: str, window: timedelta, hot_customers: HotKeys
+) -> DataFrame:
+    """Matches with their ``territory``. Purchases of unlisted states move the clock but never enter the join."""
+    listed = join_lookup(purchases, territories.select("state"), "state", "semi")
+    matched = match_views(listed, views, how, ["state"], window, hot_customers)
+    return join_lookup(matched, territories.select("state", "territory"), "state")
+
+
 def _append_settled(matched: DataFrame, table: Table, columns: Sequence[str]) -> Job:
     def append(frame: DataFrame, batch: Batch) -> None:
         with cached(frame) if "shard" in frame.columns else nullcontext():

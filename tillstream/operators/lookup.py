@@ -18,15 +18,15 @@ MAX_SALTS = 64
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """An inner or left join that stays balanced when one key dominates ``rows``.
+    """An inner, left or semi join that stays balanced when one key dominates ``rows``.
 
     The way is chosen by the size of the files that ``lookup`` is read from. A small table is
     broadcast. A middling one, or one of unknown size, is copied to several tasks per key, over which
     the rows that look for it are spread. One too large to copy is shuffled as it is, which leaves
     hot keys to Spark's adaptive skew join.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
+    if how not in ("inner", "left", "semi"):
+        raise ValueError(f"A lookup join is 'inner', 'left' or 'semi', not {how!r}")
     budget = broadcast_bytes * MAX_SALTS
     size = _stored_bytes(lookup, up_to=budget)
     if size is not None and size <= broadcast_bytes:
