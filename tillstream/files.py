@@ -51,6 +51,10 @@ class Files:
         summary = self._system.getContentSummary(self._path(path))
         return summary.getFileCount(), summary.getLength()
 
+    def modified(self, path: str) -> int:
+        """A path's modification time in epoch milliseconds."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -77,7 +81,7 @@ class Files:
         with ThreadPoolExecutor(min(_MOST_THREADS, 1 + len(epoch_millis) // _PATHS_PER_THREAD)) as pool:
             list(pool.map(lambda path: self._system.setTimes(self._path(path), epoch_millis[path], -1), epoch_millis))
         path = min(epoch_millis)
-        if self._system.getFileStatus(self._path(path)).getModificationTime() != epoch_millis[path]:
+        if self.modified(path) != epoch_millis[path]:
             raise OSError(f"The file system does not keep modification times: {path}")
 
     def publish(self, draft: str, target: str) -> bool:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import ExitStack, closing
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,17 +37,24 @@ class Run:
 
     ``work_dir`` must be new and defaults to one under ``spark.checkpoint.dir``. Without
     ``max_events_per_trigger`` the size of a batch follows the size of the cluster. Replayed copies of
-    the hubs are removed when the ``with`` block ends; all that the jobs wrote stays.
+    the hubs are removed when the ``with`` block ends; all that the jobs wrote stays. With ``keep_replays``
+    the sorted copies of whole hubs stay too, and later runs with that setting read them instead of sorting.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, work_dir: str | None = None, max_events_per_trigger: int | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        work_dir: str | None = None,
+        max_events_per_trigger: int | None = None,
+        keep_replays: bool = False,
     ):
         self.spark = spark
         self.archive = Archive(spark, folder)
         self.bytes_per_trigger = total_cores(spark) * _BYTES_PER_CORE
         self._work_dir = work_dir or new_folder(spark, "run")
         self._cap = max_events_per_trigger
+        self._keep_replays = keep_replays
         self._replays = ExitStack()
 
     def __enter__(self) -> Self:
@@ -96,11 +104,16 @@ class Run:
         messages: DataFrame | None = None,
     ) -> list[DataFrame]:
         """Hubs, or ``messages`` from them, in step and in the given order. A ``last`` one closes every window."""
-        if messages is None:
+        whole_hubs = messages is None
+        if whole_hubs:
             messages = self.messages(*entities)
         rows = messages.count()
         hubs = self._replays.enter_context(closing(Replay(self.spark, entities, rows, self._cap)))
-        hubs.deliver(messages, order, last=last, rows=rows)
+        fill = partial(hubs.deliver, messages, order, last=last, rows=rows)
+        if whole_hubs and self._keep_replays:
+            hubs.reuse(([self.archive.edition(f"{entity}_hub") for entity in entities], list(order), last), fill)
+        else:
+            fill()
         return [hubs.source(entity).open(self.spark) for entity in entities]
 
     def purchases_and_views(self, *purchase_fields: str) -> tuple[DataFrame, DataFrame]:

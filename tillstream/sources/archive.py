@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
+from tillstream.files import Files, input_paths
 from tillstream.functions.clock import slot_start
 from tillstream.functions.payload import decode
 from tillstream.messages import ENVELOPE, ITEMVIEW, PAYLOADS, TRANSACTION, record
@@ -47,6 +48,12 @@ class Archive:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
+    def edition(self, name: str) -> tuple:
+        """A value that changes when a table is replaced, or gains or loses a file."""
+        path = self.path(name)
+        files = Files(self.spark, path)
+        return input_paths(self.table(name)), files.usage(path), files.modified(path)
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream that brings all of it in the first batch."""
         return self.spark.readStream.schema(TABLES[name]).parquet(stream_pattern(self.spark, self.path(name)))

@@ -7,11 +7,12 @@ a time, oldest first.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 import re
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from tillstream.functions.clock import slot_start
 from tillstream.session import runs_on_one_machine, total_cores
 from tillstream.sources.hub import EARLIEST, HubSource
 from tillstream.streaming.event_time import END_OF_STREAM
-from tillstream.workspace import QUICK_PARQUET, new_folder
+from tillstream.workspace import QUICK_PARQUET, new_folder, shared_root
 
 # Without a cap of its own, a trigger takes up to about this many messages per core. That bounds the
 # state which a batch adds to a partition: on the heap of one machine, or on the disks of a cluster.
@@ -74,6 +75,7 @@ class Replay(_Inboxes):
         min_batches: int = MIN_BATCHES,
     ):
         super().__init__(spark, entities)
+        self._inboxes, self._kept = self._folder, f"{shared_root(spark)}/kept-replays"
         for entity in entities:
             self._files.make_folder(self._inbox(entity))
         cores, per_core = total_cores(spark), events_per_core(spark)
@@ -121,8 +123,22 @@ class Replay(_Inboxes):
             self._files.publish(written, f"{self._inbox(entity)}/delivery-{self._deliveries}")
         self._deliveries += 1
 
+    def reuse(self, content: object, fill: Callable[[], None]) -> None:
+        """Serve the kept hubs of this ``content`` and batch size. If there are none, ``fill`` these and keep them.
+
+        ``content`` must describe all that ``fill`` delivers. Closing leaves kept hubs alone, and nothing
+        more may be delivered to them.
+        """
+        described = repr((content, self.entities, self._cap, self._batch_rows, self._files_per_trigger))
+        kept = f"{self._kept}/{hashlib.sha256(described.encode()).hexdigest()}"
+        if not self._files.exists(kept):
+            fill()
+            self._files.make_folder(self._kept)
+            self._files.publish(self._folder, kept)
+        self._inboxes = kept
+
     def _inbox(self, entity: str) -> str:
-        return f"{self._folder}/{entity}"
+        return f"{self._inboxes}/{entity}"
 
     def _with_end_marks(self, messages: DataFrame) -> DataFrame:
         end = F.lit(END_OF_STREAM)
