@@ -121,10 +121,16 @@ def test_odd_records(spark):
         (zlib.compress(b"packed"), "text/plain", "deflate", "packed"),
         (b"stored decoded", "text/plain", "chunked,gzip", "stored decoded"),
         (b"\x1f\x8b broken", "text/plain", "gzip", None),
+        (zlib.compress(b"packed", wbits=-15), "text/plain", "deflate", "packed"),
+        (b"never deflated", "text/plain", "deflate", None),
+        (pa.compress(b"packed", "brotli", asbytes=True), "text/plain", "br", "packed"),
+        (pa.compress(b"packed" * 20_000, "zstd", asbytes=True), "text/plain", "zstd", "packed" * 20_000),
         (b"\x0b\x01", "text/plain", "br", None),
+        (b"no frame", "text/plain", "zstd", None),
+        (b"\x1f\x9d\x90", "text/plain", "compress", None),
         (b"&#" + b"9" * 5000 + b"; &#xD800;", "text/html", "", "� �"),
     ],
-    ids=range(10),
+    ids=range(16),
 )
 def test_character_sets_and_codings(body, content_type, codings, text):
     assert text_of(body, content_type, codings) == text
@@ -137,6 +143,7 @@ def test_hostile_pages_take_bounded_time_and_memory(monkeypatch):
     assert time.process_time() - started < 10
     monkeypatch.setattr(pages, "MOST_INFLATED_BYTES", 1000)
     assert text_of(gzip.compress(b"x" * 100_000), codings="gzip") is None
+    assert text_of(pa.compress(b"x" * 100_000, "brotli", asbytes=True), codings="br") is None
 
 
 def test_long_pages_repeated_rows_other_columns_and_empty_tables(spark):
@@ -151,12 +158,31 @@ def test_long_pages_repeated_rows_other_columns_and_empty_tables(spark):
 
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_files_give_back_their_records(spark, tmp_path, compression):
-    records = [record(bytes(range(256)) + b"\r\n\r\n" + record(b"nested")), record(b""), record(b"x" * (5 << 20))]
+    records = [record(bytes(range(256)) + b"\r\n\r\n" + record(b"nested")), record(b""), record(b"x" * (17 << 20))]
     write_warc(table(spark, [*records, None]), str(tmp_path / "crawl"), compression)
     assert rows_of(read_warc(spark, str(tmp_path / "crawl")).select("record")) == Counter(zip(records))
 
 
-def test_files_compressed_record_by_record_are_read(spark, tmp_path):
+def test_each_written_record_can_be_inflated_by_itself(spark, tmp_path):
+    records, members = [record(str(number).encode() * number) for number in range(7)], []
+    write_warc(table(spark, records), str(tmp_path / "crawl"), records_per_file=3)
+    for path in tmp_path.glob("crawl/part-*.warc.gz"):
+        rest = path.read_bytes()
+        while rest:
+            inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            members.append(inflater.decompress(rest))
+            rest = inflater.unused_data
+    assert sorted(members) == sorted(records)
+
+
+def test_an_empty_table_is_an_empty_archive(spark, tmp_path):
+    write_warc(table(spark, []), str(tmp_path / "crawl"))
+    assert read_warc(spark, str(tmp_path / "crawl")).collect() == []
+
+
+@pytest.mark.parametrize("as_a_whole", [False, True])
+def test_files_compressed_elsewhere_are_read(spark, tmp_path, as_a_whole):
     records = [record(b"first"), record(b"second")]
-    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    members = [b"".join(records)] if as_a_whole else records
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
     assert [row.record for row in read_warc(spark, str(tmp_path)).collect()] == records

@@ -13,10 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import CHUNK_BYTES, ship_library
+from tillstream.files import Files
+from tillstream.llm.batches import CHUNK_BYTES, chunk_udf, ship_library
 from tillstream.llm.warc.records import RECORD_END
 
 _LENGTH = re.compile(rb"^content-length[ \t]*:[ \t]*([0-9]+)", re.IGNORECASE | re.MULTILINE)
+# For each compression, the suffix of a file and the bytes that every stored record ends in.
+_FORMATS = {"gzip": (".warc.gz", "\0"), "none": (".warc", RECORD_END)}
+_GZIP_LEVEL = 6
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -31,10 +35,30 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str, compression: str = "gzip", records_per_file: int = 50_000) -> None:
-    """Write the column ``record`` to a new folder. A file is compressed as a whole, not record by record."""
-    unended = F.substring("record", 1, F.length("record") - len(RECORD_END)).cast("string")
-    writer = records.where("record IS NOT NULL").select(unended).write.option("maxRecordsPerFile", records_per_file)
-    writer.text(folder, compression=compression, lineSep=RECORD_END)
+    """Write the column ``record`` as ``.warc.gz`` or, without compression, ``.warc`` files in a new folder.
+
+    Each record is a gzip member of its own, so that archive tools can index it and read it from its
+    offset. Nulls are left out, and a repeated row is written each time.
+    """
+    if compression not in _FORMATS:
+        raise ValueError(f"The compression is 'gzip' or 'none', not {compression!r}")
+    spark, (suffix, ending) = records.sparkSession, _FORMATS[compression]
+    stored = records.select("record").dropna()
+    if compression == "gzip":
+        stored = stored.withColumn("record", chunk_udf(spark, _as_members, "binary")("record"))
+    # The text writer must end each row with something, so it is left to write the record's own ending.
+    unended = stored.select(F.substring("record", 1, F.length("record") - len(ending)).cast("string"))
+    unended.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep=ending)
+    files = Files(spark, folder)
+    for name in files.names(folder):
+        files.publish(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
+
+
+def _as_members(records: pa.Array) -> pa.Array:
+    """Gzipped records that end in a zero byte. The last byte is the top of the size, so from 16 MB on it is not."""
+    members = (gzip.compress(record.as_buffer(), _GZIP_LEVEL, mtime=0) for record in records)
+    empty = gzip.compress(b"", mtime=0)
+    return pa.array([member + empty if member[-1] else member for member in members], pa.binary())
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

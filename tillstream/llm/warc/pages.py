@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import io
 import re
 import zlib
 from contextlib import suppress
@@ -13,6 +14,8 @@ PAGE = "text string, title string, links array<string>"
 _ARROW_PAGE = pa.struct({"text": pa.string(), "title": pa.string(), "links": pa.list_(pa.string())})
 # A body that would inflate beyond this is taken for a decompression bomb and counts as unreadable.
 MOST_INFLATED_BYTES = 128 << 20
+# The HTTP content codings that zlib cannot undo, with Arrow's names for them.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
 
 # The HTML elements whose content is not shown, and those that start a new line.
 _HIDDEN_ELEMENTS = "noscript|script|style|template|title"
@@ -74,12 +77,30 @@ def _decoded(body: bytes, codings: str) -> bytes | None:
             parts.append(body[head.end() : position])
         body = b"".join(parts)
     if "deflate" in codings or "gzip" in codings and body.startswith(b"\x1f\x8b"):
+        return _inflated(body)
+    if other := re.search(r"\b(br|compress|zstd)\b", codings):
+        return _decompressed(body, _ARROW_CODECS[other[1]]) if other[1] in _ARROW_CODECS else None
+    return body
+
+
+def _inflated(body: bytes) -> bytes | None:
+    """A body with a gzip or zlib header, or with none, as some servers send it."""
+    for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
         with suppress(zlib.error):
-            inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            body = inflater.decompress(body, MOST_INFLATED_BYTES)
-            return None if inflater.unconsumed_tail else body
-        return None
-    return None if re.search(r"\b(br|compress|zstd)\b", codings) else body
+            inflater = zlib.decompressobj(framing)
+            content = inflater.decompress(body, MOST_INFLATED_BYTES)
+            # Without a header, only a proper end shows that the bytes were compressed at all.
+            return None if inflater.unconsumed_tail or framing < 0 and not inflater.eof else content
+    return None
+
+
+def _decompressed(body: bytes, codec: str) -> bytes | None:
+    with suppress(OSError), pa.CompressedInputStream(pa.BufferReader(body), codec) as stream:
+        content = io.BytesIO()
+        while content.tell() <= MOST_INFLATED_BYTES:
+            if not content.write(stream.read(1 << 16)):
+                return content.getvalue()
+    return None
 
 
 def _as_text(content: bytes, content_type: str) -> str:
