@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import statistics
 import struct
 from collections import Counter
 
@@ -29,9 +30,14 @@ def tuples_by_definition(text: str, settings: OrderMinHash) -> list[list[int]]:
         kmer = upper_hash(struct.pack("<i", settings.seed), *words[start : start + settings.k])
         numbered.append(upper_hash(struct.pack("<Q", kmer << 32), struct.pack("<i", seen[kmer])))
         seen[kmer] += 1
-    origins = [(entry << 32) // settings.entries + 2**31 for entry in range(settings.entries)]
-    least = (sorted(numbered, key=lambda code: (code - origin) % 2**32)[: settings.tuple_size] for origin in origins)
-    return [sorted(chosen, key=numbered.index) for chosen in least]
+    rotations, tuples = settings.entries // settings.rings, []
+    origins = [(entry << 32) // rotations + 2**31 for entry in range(rotations)]
+    for ring in range(settings.rings):
+        redrawn = [upper_hash(struct.pack("<Q", code << 32), struct.pack("<i", ring)) for code in numbered]
+        codes = redrawn if ring else numbered
+        least = (sorted(codes, key=lambda code: (code - origin) % 2**32)[: settings.tuple_size] for origin in origins)
+        tuples += [sorted(chosen, key=codes.index) for chosen in least]
+    return tuples
 
 
 def likenesses(spark, settings: OrderMinHash, text: str, *others: str) -> list[float]:
@@ -39,7 +45,10 @@ def likenesses(spark, settings: OrderMinHash, text: str, *others: str) -> list[f
     return [row[0] for row in pairs.select(likeness(settings.of(F.col("one")), settings.of(F.col("other")))).collect()]
 
 
-@pytest.mark.parametrize("settings", [OrderMinHash(), OrderMinHash(k=3, tuple_size=4, entries=10, seed=5)])
+@pytest.mark.parametrize(
+    "settings",
+    [OrderMinHash(), OrderMinHash(k=3, tuple_size=4, entries=10, seed=5, rings=1), OrderMinHash(entries=8, rings=8)],
+)
 def test_fingerprints_follow_the_definition(spark, settings):
     repetitive = " ".join(random.Random(0).choices("abc", k=500))
     texts = [*ODD_TEXTS, repetitive, "a " * 300, *(prose(size, size) for size in (2, 3, 4, 64, 65, 1000))]
@@ -57,6 +66,19 @@ def test_likeness_falls_with_edit_distance(spark):
     assert found == sorted(set(found), reverse=True) and found[0] == 1 and found[-1] == 0
 
 
+def test_more_rings_sharpen_the_likeness_of_short_texts(spark):
+    """Each pair shares 10 of its 30 words, so both least words are shared with a chance of 10/30 * 9/29."""
+    texts = [[f"{prose(seed, 10)} {prose(seed + end, 10)}" for end in (1000, 2000)] for seed in range(200)]
+    pairs, spreads = literal_rows(spark, texts, "one string, other string").repartition(2), []
+    for settings in (OrderMinHash(k=1, rings=rings) for rings in (1, 4, 64)):
+        alike = likeness(settings.of(F.col("one")), settings.of(F.col("other")))
+        found = [row[0] for row in pairs.select(alike).collect()]
+        assert statistics.mean(found) == pytest.approx(3 / 29, abs=0.015)
+        spreads.append(statistics.stdev(found))
+    assert spreads == sorted(spreads, reverse=True)
+    assert spreads[-1] == pytest.approx((3 / 29 * 26 / 29 / 64) ** 0.5, rel=0.2)
+
+
 def test_order_and_repetition_count(spark):
     lines = [prose(seed, 100) for seed in range(30)]
     text, backwards = " ".join(lines), " ".join(reversed(lines))

@@ -5,8 +5,8 @@ the few least numbered k-mers under a random order and hashes them in the order
 MinHash, that notices moved and repeated passages, and so follows edit distance (Marçais, DeBlasio, Pandey
 and Kingsford, "Locality-sensitive hashing for the edit distance", 2019).
 
-The random orders are rotations of one ring of hash values. A text is therefore sorted once for all
-entries, each of which is a binary search. Everything is a column expression: no shuffle and no Python.
+The random orders are rotations of independent rings of hash values. A text is therefore sorted once per
+ring, and each entry is a binary search. Everything is a column expression: no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ class OrderMinHash:
 
     ``separator`` is the regular expression between units: ``WORDS``, or ``CHARACTERS`` for scripts
     without spaces. Only fingerprints made with equal settings can be compared.
+
+    The entries are shared out among ``rings``. Those of one ring tend to repeat each other in a text with
+    fewer k-mers than twice their number, so more rings sharpen the likeness of short texts, at one sort
+    each. With as many rings as entries, all orders are independent.
     """
 
     k: int = 2
@@ -37,10 +41,11 @@ class OrderMinHash:
     entries: int = 64
     separator: str = WORDS
     seed: int = 0
+    rings: int = 4
 
     def __post_init__(self) -> None:
-        if min(self.k, self.tuple_size, self.entries) < 1:
-            raise ValueError("k, tuple_size and entries must be positive")
+        if min(self.k, self.tuple_size, self.entries, self.rings) < 1 or self.entries % self.rings:
+            raise ValueError("k, tuple_size, entries and rings must be positive, and rings must divide entries")
 
     def of(self, text: Column) -> Column:
         """The fingerprint of a whole text, as an array of integers.
@@ -50,8 +55,7 @@ class OrderMinHash:
         """
         units = F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), self.separator), "")
         by_hash = F.sort_array(let(units, self._kmers))
-        ring = F.sort_array(let(by_hash, _numbered))
-        return let(ring, self._entries)
+        return let(let(by_hash, _numbered), self._on_every_ring)
 
     def _kmers(self, units: Column) -> Column:
         def kmer_at(position: Column) -> Column:
@@ -60,6 +64,13 @@ class OrderMinHash:
 
         return F.transform(F.sequence(F.lit(0), F.greatest(F.size(units) - self.k, F.lit(0))), kmer_at)
 
+    def _on_every_ring(self, numbered: Column) -> Column:
+        def on_ring(number: Column) -> Column:
+            redrawn = F.transform(numbered, lambda kmer: _rehashed(kmer, number))
+            return let(F.sort_array(F.when(number > 0, redrawn).otherwise(numbered)), self._entries)
+
+        return F.flatten(F.transform(F.lit(list(range(self.rings))), on_ring))
+
     def _entries(self, ring: Column) -> Column:
         def hash_tuple(first: Column) -> Column:
             places = F.sequence(first, first + F.least(F.size(ring), F.lit(self.tuple_size)) - 1)
@@ -70,7 +81,8 @@ class OrderMinHash:
         def search(steps: Column) -> Column:
             return F.transform(F.lit(origins), lambda origin: count_below(ring, steps, origin))
 
-        origins = [((entry << 32) // self.entries << 32) - (1 << 63) for entry in range(self.entries)]
+        rotations = self.entries // self.rings
+        origins = [((entry << 32) // rotations << 32) - (1 << 63) for entry in range(rotations)]
         return F.transform(let(search_steps(ring), search), hash_tuple)
 
 
@@ -99,12 +111,18 @@ def _numbered(by_hash: Column) -> Column:
             content = kmer.bitwiseAND(_UPPER_HALF)
             is_repeat = F.get(by_hash, place - 1) >= content
             occurrence = F.when(is_repeat, place - count_below(by_hash, steps, content)).otherwise(0)
-            return F.xxhash64(content, occurrence).bitwiseAND(_UPPER_HALF).bitwiseOR(kmer.bitwiseAND(_LOWER_HALF))
+            return _rehashed(kmer, occurrence)
 
         return F.transform(by_hash, number)
 
     return let(search_steps(by_hash), number_all)
 
 
+def _rehashed(kmer: Column, number: Column) -> Column:
+    """A k-mer at the same position, with a hash of its hash and the number."""
+    mixed = F.xxhash64(kmer.bitwiseAND(_UPPER_HALF), number)
+    return mixed.bitwiseAND(_UPPER_HALF).bitwiseOR(kmer.bitwiseAND(_LOWER_HALF))
+
+
 def _position_first(kmer: Column) -> Column:
     return F.shiftleft(kmer, 32).bitwiseOR(F.shiftrightunsigned(kmer, 32))
