@@ -6,15 +6,20 @@ labels and benchmark lie. All but the last return the columns that they were giv
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.decontamination import drop_contaminated
 from tillstream.llm.jaccard.join import drop_near_duplicates
 from tillstream.llm.language import identify_language, learn_profiles
-from tillstream.llm.packing import pack_documents
+from tillstream.llm.packing import assemble_sequences, pack_documents
 from tillstream.llm.queries import corpus_encoder, read_table, severity_labels
 from tillstream.llm.toxicity import fit_severity_model, grade_severity
+from tillstream.session import build_session
 from tillstream.workspace import new_folder, scratch_folder, store
 
 # Text in a known language fits its profile by more than a half, and text in another script by next to nothing.
@@ -67,15 +72,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read from there."""
+    """Apply the stages to the folder's documents. Each result is written to shared storage and read from there.
+
+    A stage's result is removed as soon as the next one is written, so at most two are stored at a time.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (last_name, last_stage) = STAGES
-    with scratch_folder(spark, "corpus-stages") as folder:
+    with ExitStack() as latest:
         for name, stage in filters:
-            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            with latest.pop_all():
+                folder = latest.enter_context(scratch_folder(spark, f"stage-{name}"))
+                docs = store(stage(spark, docs, sf_dir), folder)
         return store(last_stage(spark, docs, sf_dir), new_folder(spark, last_name))
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus folder into padded training sequences.")
+    parser.add_argument("corpus", help="folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session("corpus-pipeline"), options.corpus)).write.parquet(options.output)
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """The ``text`` and the whole ``document``, so that an operator's output replaces none of its columns."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
