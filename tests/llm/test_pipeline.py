@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from pathlib import Path
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -7,7 +10,7 @@ from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing_columns
 from tillstream.llm.queries import read_table
 from tillstream.session import literal_rows
-from tillstream.workspace import store
+from tillstream.workspace import shared_root, store
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 CLEAN = {number: prose(number, 100) for number in range(120)}
@@ -53,6 +56,32 @@ def test_the_run_packs_each_clean_document_once(spark, folder, ids_of):
     assert rows_of(tokens) == {(key, len(ids_of(text))): 1 for key, text in CLEAN.items()}
 
 
+def test_the_command_writes_sequences_that_give_back_the_clean_documents(spark, folder, tmp_path, ids_of):
+    corpus_pipeline.main([folder, str(tmp_path / "sequences")])
+    found = {}
+    for sequence in spark.read.parquet(str(tmp_path / "sequences")).orderBy("sequence_id").collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == 2048
+        for piece in sequence.pieces:
+            found.setdefault(piece.doc_id, []).extend(ids[piece.offset : piece.offset + piece.length])
+    assert found == {key: ids_of(text) for key, text in CLEAN.items()}
+
+
+def test_a_stage_finds_only_its_own_input_stored(spark, folder, monkeypatch):
+    seen = []
+
+    def stored_stages() -> list[str]:
+        return [path.name.split("-")[1] for path in Path(shared_root(spark)).glob("stage-*")]
+
+    def keep_all(spark, docs, folder):
+        seen.append(stored_stages())
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, keep_all) for name in "abcd"])
+    assert corpus_pipeline.run(spark, folder).count() == read_table(spark, folder, "documents").count()
+    assert seen == [[], ["a"], ["b"], ["c"]] and stored_stages() == []
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_empty_and_odd_tables(spark, folder, name, stage):
     assert stage(spark, literal_rows(spark, [], DOCUMENTS), folder).collect() == []
