@@ -14,8 +14,9 @@ from tillstream.operators.lookup import per_key
 from tillstream.operators.shards import HotKeys
 from tillstream.plans import analytics, audits, keyed_tables, matching, predictions, sql
 from tillstream.reports import items
-from tillstream.session import default_settings
+from tillstream.session import default_settings, literal_rows
 from tillstream.sources.archive import Archive
+from tillstream.tables.keyed import KeyedTable
 from tillstream.workspace import materialize, shared_root
 
 REPORTS = [
@@ -107,6 +108,23 @@ def test_a_small_batch_reads_little_of_the_stored_table(spark, tmp_path, searche
     assert found.count() == 3 and rows_scanned(found) <= size / 8
 
 
+def test_a_few_corrections_among_many_new_ids_read_little_of_the_stored_table(spark, tmp_path):
+    table, size = KeyedTable(spark, str(tmp_path), ["id"], searched=True), 600_000
+    table.merge(spark.range(size).selectExpr("id", "-id AS value"))
+    found = table.lookup(spark.range(5, size, size // 3).union(spark.range(size, 2 * size, 7)))
+    assert found.count() == 3 and rows_scanned(found) <= size / 8
+
+
+@pytest.mark.parametrize(
+    "wanted", [[], [None], [4], [-(2**63), 2**63 - 1, None, 7, 7], [number**2 % 5003 - 9 for number in range(700)]]
+)
+def test_the_ranges_of_a_search_lose_no_row(spark, tmp_path, wanted):
+    table, stored = KeyedTable(spark, str(tmp_path), ["id"], searched=True), [-(2**63), *range(4000), 2**63 - 1]
+    table.merge(literal_rows(spark, list(zip(stored)), "id long"))
+    found = table.lookup(literal_rows(spark, list(zip(wanted)), "id long"))
+    assert sorted(row.id for row in found.collect()) == sorted(set(stored) & set(wanted))
+
+
 def test_a_customer_with_a_third_of_both_hubs_in_one_moment_is_counted_without_forming_the_pairs(spark):
     """There are ten billion pairs, so forming them would not end within the patience of a test."""
     hub = spark.range(300_000).selectExpr(

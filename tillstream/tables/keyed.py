@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.arrays import count_below, search_steps
+from tillstream.session import shuffle_partitions
 from tillstream.tables.rules import MergeRule, Overwrite
 from tillstream.tables.table import PART_NAME, Batch, Part, Snapshot, Table
 
-_LOOKUP_RANGES = 32
+_LOOKUP_RANGES = 64
+# The wanted numbers are sorted in blocks, whose bounds become part of the plan.
+_MOST_BLOCKS = 1000
 
 
 class KeyedTable(Table):
@@ -50,7 +54,7 @@ class KeyedTable(Table):
         """The current rows whose first key column, a whole number, is in the one column of ``wanted``.
 
         The scan is given ranges that cover those numbers, so in a ``searched`` table Parquet skips the
-        files and pages between them. ``wanted`` is read three times.
+        files and pages between them. ``wanted`` should be distinct, and is read three times.
         """
         snapshot = self.snapshot()
         stored = self.scan(snapshot).where(_covering_ranges(wanted) if self._searched else "true")
@@ -108,11 +112,21 @@ def _outgrown(parts: Sequence[Part]) -> Sequence[Part]:
 
 
 def _covering_ranges(wanted: DataFrame) -> Column:
-    """A condition of a few ranges, each holding about as many of the wanted numbers, that all of them meet."""
-    (key,) = wanted.columns
-    shares = [step / _LOOKUP_RANGES for step in range(1, _LOOKUP_RANGES)]
-    if not (quantiles := wanted.agg(F.percentile_approx(key, shares)).first()[0]):
+    """A condition of a few ranges that all wanted numbers meet. It leaves out the widest gaps between them.
+
+    Many new ids so share one range, and a few scattered corrections get one each.
+    """
+    numbers, blocks = wanted.toDF("number").dropna(), min(shuffle_partitions(wanted.sparkSession), _MOST_BLOCKS)
+    shares = [step / blocks for step in range(1, blocks + 1)]
+    extent = numbers.agg(F.min("number"), F.max("number"), F.percentile_approx("number", shares))
+    least, most, quantiles = extent.first()
+    if least is None:
         return F.lit(False)
     cuts = F.lit(quantiles)
-    ranges = wanted.dropna().groupBy(count_below(cuts, search_steps(cuts), F.col(key))).agg(F.min(key), F.max(key))
-    return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in ranges.collect()))
+    blocked = numbers.withColumn("block", count_below(cuts, search_steps(cuts), F.col("number")))
+    # Each quantile is one of the numbers, and so the one just before the next block.
+    before = F.lag("number").over(Window.partitionBy("block").orderBy("number"))
+    gaps = blocked.select(F.coalesce(before, F.get(cuts, F.col("block") - 1)).alias("before"), "number")
+    widest = gaps.where("before < number").orderBy(F.expr("double(before) - number")).take(_LOOKUP_RANGES - 1)
+    ends, (key,) = [least, *chain.from_iterable(sorted(widest)), most], wanted.columns
+    return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in zip(ends[::2], ends[1::2])))
