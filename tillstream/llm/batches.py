@@ -6,6 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 import tillstream
 from tillstream.files import Files
+from tillstream.session import default_settings
 from tillstream.workspace import new_folder
 
 # Working arrays are some tens of times the size of the text they are made from.
@@ -40,6 +42,11 @@ def ship_library(spark: SparkSession) -> None:
     _CONTEXTS_WITH_LIBRARY.add(spark.sparkContext)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark sends Python a chunk at a time. Its buffers for that lie outside the heap."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)})
+
+
 def chunk_udf(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """An Arrow UDF that hands ``function`` a few megabytes of its first column at a time. No value is ever cut."""
     ship_library(spark)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm.batches import small_batches
 from tillstream.llm.decontamination import find_contamination
 from tillstream.llm.jaccard.join import near_duplicate_groups
 from tillstream.llm.jaccard.shingles import Similarity
@@ -20,7 +21,7 @@ from tillstream.llm.tokens import TokenEncoder
 from tillstream.llm.toxicity import fit_severity_model, grade_severity
 from tillstream.llm.urls import ALLOW, BLOCK, RULES, judge_urls
 from tillstream.session import literal_rows
-from tillstream.workspace import new_folder
+from tillstream.workspace import materialize, new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -74,7 +75,9 @@ def token_file_contents(spark: SparkSession, folder: str, tokenizer_dir: str | N
     target = new_folder(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), target, corpus_encoder(spark, tokenizer_dir))
     checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
-    return read_token_files(spark, target).select("doc_id", "start", "n_tokens", checksum)
+    contents = read_token_files(spark, target).select("doc_id", "start", "n_tokens", checksum)
+    with small_batches(spark):
+        return materialize(contents, "token-file-contents")
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:

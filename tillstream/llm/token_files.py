@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import chunks
+from tillstream.llm.batches import chunks, small_batches
 from tillstream.llm.tokens import TokenEncoder
 from tillstream.operators.lookup import join_lookup
 
@@ -48,7 +48,8 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    encoded.write.options(**options).orc(f"{folder}/tokens")
+    with small_batches(documents.sparkSession):
+        encoded.write.options(**options).orc(f"{folder}/tokens")
 
     sizes = _read_tokens(documents.sparkSession, folder).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     part_start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
