@@ -59,9 +59,9 @@ def match_views(
         "customerid",
         ("trans_time", "view_time"),
         window,
-        condition="transaction_item <> view_item",
         how=how,
         hot_keys=hot_customers,
+        differing=("transaction_item", "view_item"),
     )
 
 

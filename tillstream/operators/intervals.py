@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.arrays import count_below, let, search_steps
 from tillstream.functions.clock import SECOND, duration, micros, slot_start
+from tillstream.operators.bundles import join_in_bundles
 from tillstream.operators.shards import NO_HOT_KEYS, HotKeys, shard_count, with_shards
 
 # With slots this many time limits wide, one following row in four is copied.
@@ -52,13 +53,17 @@ def join_following(
     key: str,
     times: tuple[str, str],
     within: timedelta,
-    condition: Column | str = "true",
+    condition: Column | str | None = None,
     how: str = "inner",
     hot_keys: HotKeys = NO_HOT_KEYS,
+    differing: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Pair rows of equal ``key`` whose two ``times`` are 0 to ``within`` apart, both ends included.
 
-    The sides may be tables or watermarked streams, and share no column name but ``key``.
+    The sides may be tables or watermarked streams, and share no column name but ``key``. A pair must also
+    meet ``condition``, and have unequal values in the two ``differing`` columns, the leading side's first.
+    Two streams keep their waiting rows in bundles. A ``condition`` makes them keep each row by itself,
+    which is several times slower.
 
     A live stream has only one or two slots open, so ``hot_keys`` can split keys further. It must not
     change for the life of a checkpoint, and a left join with it has to go through ``settle_unmatched``.
@@ -69,11 +74,17 @@ def join_following(
     left, right, keys = _in_cells(leading, following, key, times, within, hot_keys)
     if hot_keys.following:
         left = left.selectExpr("*", f"{shard_count(key, hot_keys.following)} AS shards")
-    twins = {name: f"following_{name}" for name in keys}
-    terms = [F.expr(f"{name} = {twin}") for name, twin in twins.items()]
-    terms.append(F.expr(f"{end} >= {start} AND {end} <= {start} + INTERVAL {duration(within)}"))
-    terms.append(F.expr(condition) if isinstance(condition, str) else condition)
-    joined = left.join(right.withColumnsRenamed(twins), terms, how).drop("slot", *twins.values())
+    if left.isStreaming and right.isStreaming and condition is None:
+        joined = join_in_bundles(left, right, keys, times, within, differing, how, hot_keys.bundles).drop("slot")
+    else:
+        twins = {name: f"following_{name}" for name in keys}
+        terms = [F.expr(f"{name} = {twin}") for name, twin in twins.items()]
+        terms.append(F.expr(f"{end} >= {start} AND {end} <= {start} + INTERVAL {duration(within)}"))
+        if differing:
+            terms.append(F.expr(" <> ".join(differing)))
+        if condition is not None:
+            terms.append(F.expr(condition) if isinstance(condition, str) else condition)
+        joined = left.join(right.withColumnsRenamed(twins), terms, how).drop("slot", *twins.values())
     return joined if how == "left" and hot_keys.following else joined.drop(*_SHARD_COLUMNS)
 
 

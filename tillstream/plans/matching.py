@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstream.jobs import follow_ups
 from tillstream.messages import ENQUEUE_ORDER, IDS, ITEMVIEW, TRANSACTION, decode_purchases, decode_views
 from tillstream.operators.lookup import join_lookup
+from tillstream.operators.shards import HotKeys
 from tillstream.plans.run import BOTH_HUBS, RUSH_PEAK, Run
 from tillstream.session import literal_rows, side_by_side
 from tillstream.streaming.event_time import with_watermark
@@ -73,10 +74,11 @@ def views_after_purchase_late_repair(
 ) -> DataFrame:
     """Match in true order of arrival, then append from the archive the matches that lateness cost."""
     with Run(spark, folder, work_dir) as run:
-        _match_as_delivered(run, timedelta(hours=batch_hours))
+        hot_customers = run.hot_customers(follow_ups.FOLLOW_UP_SLOT)
+        _match_as_delivered(run, timedelta(hours=batch_hours), hot_customers)
     archive, matches = run.archive, run.table("inner")
     inputs = archive.purchases(*IDS, "state"), archive.views(), archive.table("territories")
-    follow_ups.recover_matches(*inputs, matches, hot_customers=archive.hot_customers(follow_ups.FOLLOW_UP_SLOT))
+    follow_ups.recover_matches(*inputs, matches, hot_customers=hot_customers)
     return matches.read()
 
 
@@ -121,10 +123,11 @@ def _streams_and_hot_customers(run: Run, fields: Sequence[str], slot: timedelta)
     return side_by_side(run.spark, partial(run.purchases_and_views, *fields), partial(run.hot_customers, slot))
 
 
-def _match_as_delivered(run: Run, span: timedelta) -> DataFrame:
+def _match_as_delivered(run: Run, span: timedelta, hot_customers: HotKeys | None = None) -> DataFrame:
     """Run the inner match with one batch per ``span`` of deliveries, and return the rows that came too late."""
     hubs = run.timed_hubs(BOTH_HUBS, span)
-    (job,) = _match_jobs(run, lambda: [hubs.source(entity).open(run.spark) for entity in BOTH_HUBS], ["inner"])
+    sources = [hubs.source(entity) for entity in BOTH_HUBS]
+    (job,) = _match_jobs(run, lambda: [source.open(run.spark) for source in sources], ["inner"], hot_customers)
     watermarks = run.drain_by_span(job.with_idle_batches(), hubs)
     watermarks = literal_rows(run.spark, list(watermarks.items()), "span BIGINT, watermark TIMESTAMP")
     arrivals = run.messages(*BOTH_HUBS).drop("body").withColumn("span", hubs.span_start)
@@ -132,13 +135,15 @@ def _match_as_delivered(run: Run, span: timedelta) -> DataFrame:
     return judged.where("enqueuedtime <= watermark").drop("span")
 
 
-def _match_jobs(run: Run, open_hubs: Callable[[], Sequence[DataFrame]], kinds: Sequence[str]) -> list[Job]:
+def _match_jobs(
+    run: Run, open_hubs: Callable[[], Sequence[DataFrame]], kinds: Sequence[str], planned: HotKeys | None = None
+) -> list[Job]:
     """One job per kind of match, ``inner`` or ``outer``, each writing to the run's table of that name."""
     (purchase_hub, view_hub), territories, hot_customers, schemas = side_by_side(
         run.spark,
         open_hubs,
         partial(run.territory_file, "territories"),
-        partial(run.hot_customers, follow_ups.FOLLOW_UP_SLOT),
+        lambda: planned or run.hot_customers(follow_ups.FOLLOW_UP_SLOT),
         lambda: run.archive.payload_schemas,
     )
     purchases = decode_purchases(with_watermark(purchase_hub), [*IDS, "state"], schemas[TRANSACTION])
