@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
 from tests.comparing import rows_of
 from tests.feeding import at, message, purchase, view
+from tillstream.functions.clock import MINUTE
 from tillstream.jobs import follow_ups
 from tillstream.messages import decode_purchases, decode_views
-from tillstream.streaming.event_time import with_watermark
+from tillstream.streaming.event_time import closed_slots, with_watermark
 from tillstream.streaming.sinks import append_to
 from tillstream.tables.table import Table
 
@@ -47,3 +49,16 @@ def test_a_stream_join_holds_many_rows_in_few_entries(spark, purchase_hub, view_
         expected.update((customer, item, at(time), *seen) for seen in following or unmatched)
     assert rows_of(table.read()) == expected
     assert most_state_entries(query) <= (len(bought) + len(viewed)) / 10
+
+
+def test_open_slots_hold_many_events_in_few_entries(spark, view_hub, tmp_path, checkpoint):
+    sent = [(number % 120, number % 97 or None) for number in range(1000)] + [(5, 1)] * 3
+    for _ in range(2):
+        view_hub.send(*[view(*row) for row in sent])
+    view_hub.send(view(9000))
+    views = decode_views(with_watermark(view_hub.open(), 5 * MINUTE)).select("enqueuedtime", "customerid")
+    table = Table(spark, str(tmp_path / "table"))
+    query = append_to(closed_slots(views, MINUTE, timedelta(0)), table).drain(checkpoint)
+    assert most_state_entries(query) <= len(sent) / 10
+    released = table.read().selectExpr("timestamp_micros(slot)", "timestamp_micros(instant)", "customerid")
+    assert rows_of(released) == Counter((at(time - time % 60), at(time), customer) for time, customer in sent * 2)

@@ -31,7 +31,7 @@ def alert_on_bursts(
     """
 
     def bursts(slots: DataFrame) -> DataFrame:
-        counted = _distinct_in_window(_entries_and_exits(slots, window), window)
+        counted = _distinct_in_window(_entries_and_exits(slots.distinct(), window), window)
         # The first half of a slot is there only to be looked back on.
         raised = counted.where(f"instant >= slot + {micros(window)} AND transactions >= {threshold}")
         return raised.selectExpr(

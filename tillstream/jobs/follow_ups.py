@@ -154,7 +154,7 @@ def track_follow_ups(
     counts = [F.expr("count(*) AS purchases"), F.expr("count_if(itemid IS NOT NULL AND views > 0) AS followed")]
 
     def daily_figures(slots: DataFrame) -> DataFrame:
-        judged = join_lookup(_with_view_counts(slots, {"views": window}, hot_customers), listed, "state")
+        judged = join_lookup(_with_view_counts(slots.distinct(), {"views": window}, hot_customers), listed, "state")
         return judged.groupBy("territory", utc_date("timestamp_micros(instant)").alias("sale_date")).agg(*counts)
 
     events = _interleave(readable(purchases, "state"), readable(views, *IDS), of_purchases=[*MESSAGE_KEY, "state"])
@@ -181,7 +181,7 @@ def feed_reminders(
 
     def unsettled_views(slots: DataFrame) -> DataFrame:
         sharded = with_shards(slots, "customerid", hot_customers.following, copied="NOT is_view")
-        unsettled = repeat_rows(sharded.withColumn("bought", bought).where("is_view AND bought = 0"), "copies")
+        unsettled = sharded.withColumn("bought", bought).where("is_view AND bought = 0")
         return unsettled.selectExpr(*MESSAGE_KEY, *IDS, "timestamp_micros(instant) AS view_time")
 
     events = _interleave(readable(purchases, *IDS), readable(views, *IDS), of_views=MESSAGE_KEY)

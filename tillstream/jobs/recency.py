@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import MINUTE, SECOND, slot_start
 from tillstream.messages import IDS, MESSAGE_KEY, readable
-from tillstream.operators.multisets import repeat_rows
 from tillstream.operators.running import running_totals
 from tillstream.operators.shards import NO_HOT_KEYS, HotKeys
 from tillstream.streaming.event_time import closed_slots
@@ -45,12 +44,15 @@ def label_views(
     label = ["timestamp_micros(instant) AS view_time", "timestamp_micros(bought) AS last_purchase"]
 
     def commit(frame: DataFrame, batch: Batch) -> None:
-        with cached(frame.drop("slot")) as events:
-            earlier = times.lookup(events.where("is_view").select("customerid").distinct()).drop("streamed")
+        with (
+            cached(frame.drop("slot")) as events,
+            cached(events.where("is_view").select("customerid").distinct()) as viewers,
+        ):
+            earlier = times.lookup(viewers).drop("streamed")
             known = events.unionByName(earlier.withColumn("is_view", F.lit(False)), allowMissingColumns=True)
             known = known.withColumn("bought", F.expr("IF(is_view, NULL, instant)"))
             running = running_totals(known, ["customerid"], slot, ["instant", "is_view"], {"bought": F.max})
-            rows = repeat_rows(running.where("is_view"), "copies").selectExpr(*MESSAGE_KEY, *IDS, *label)
+            rows = running.where("is_view").selectExpr(*MESSAGE_KEY, *IDS, *label)
             # The labels go first: they need the times that the merge is about to overtake.
             append_batch(labelled, rows, batch)
             latest = events.where("NOT is_view").groupBy("customerid").agg(F.max("instant").alias("instant"))

@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import duration
+from tillstream.functions.clock import MINUTE, duration, slot_start
 
 ALLOWED_LATENESS = timedelta(seconds=30)
 
@@ -15,6 +15,8 @@ ALLOWED_LATENESS = timedelta(seconds=30)
 # watermark past every open window, which would otherwise wait for ever.
 END_OF_STREAM = datetime(9000, 1, 1, tzinfo=UTC)
 
+_LISTS_PER_MINUTE = 8
+
 
 def with_watermark(messages: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """Let ``enqueuedtime`` drive the stream's clock, and drop the end-of-stream mark behind it.
@@ -33,13 +35,18 @@ def closed_slots(events: DataFrame, width: timedelta, overlap: timedelta, shared
     both slots if the SQL condition ``shared`` holds for it, else only in the later one. The batch that
     releases a slot so holds all that a window function needs to look ``overlap`` ahead or back.
 
-    State is keyed by whole rows, which spreads it evenly however hot a customer is. Equal rows are
-    released once, with their number in ``copies``. ``enqueuedtime`` is replaced by ``instant`` and
-    the slot's start is added as ``slot``, both in epoch microseconds.
+    A state store charges by the entry, so events wait in lists. A list has a share of what one task of one
+    batch read of one minute. No hot customer can so swell it, and no later batch rewrites it. Equal rows
+    are all released. ``enqueuedtime`` is replaced by ``instant`` and the slot's start is added as ``slot``,
+    both in epoch microseconds.
     """
     columns = [name for name in events.columns if name != "enqueuedtime"]
     spans = events.withColumn("span", F.window("enqueuedtime", duration(width + overlap), duration(width)))
     spans = spans.where(f"({shared}) OR enqueuedtime < span.start + INTERVAL {duration(width)}")
-    held = spans.groupBy("span", F.expr("unix_micros(enqueuedtime) AS instant"), *columns)
-    released = held.agg(F.expr("count(*) AS copies"))
-    return released.selectExpr("unix_micros(span.start) AS slot", "instant", *columns, "copies")
+    event = F.struct(F.expr("unix_micros(enqueuedtime) AS instant"), *columns)
+    # In a stream the current time is that of the batch, also when the batch is replayed.
+    origin = F.current_timestamp(), F.spark_partition_id(), slot_start("enqueuedtime", MINUTE)
+    lot = F.xxhash64(*origin, F.pmod(F.hash(event), F.lit(_LISTS_PER_MINUTE)))
+    held = spans.select("span", lot.alias("lot"), event.alias("event")).groupBy("span", "lot")
+    released = held.agg(F.collect_list("event").alias("events"))
+    return released.selectExpr("unix_micros(span.start) AS slot", "inline(events)")
