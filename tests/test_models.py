@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.feeding import at
 from tillstream.models import demand, follow_up, recommendations, segments
 from tillstream.models.outliers import UsualAmounts
@@ -63,6 +65,22 @@ def test_a_customer_is_offered_what_others_turned_to_next_but_nothing_they_bough
     assert best[50] == 2 and 99 not in best and 98 not in best
 
 
+def test_more_offers_are_scored_by_more_tasks_with_the_same_scores(spark, monkeypatch):
+    """Made-up events, a third of them by one customer."""
+
+    def tasks_and_scores(count: int) -> tuple[int, list[float]]:
+        columns = "IF(id % 3 = 0, -1, id DIV 20) AS customerid", "pmod(xxhash64(id), 90) AS itemid"
+        events = messages(spark, count, *columns, "timestamp_seconds(id) AS enqueuedtime")
+        offers = recommendations.recommend(events.where("sequencenumber % 11 = 0"), events)
+        tasks = max(map(int, re.findall(r"hashpartitioning\(customerid#[^)]*, (\d+)\)", plan_of(offers))))
+        return tasks, [row.score for row in sorted(offers.collect())]
+
+    _, scores = tasks_and_scores(1200)
+    monkeypatch.setattr(recommendations, "_ROWS_PER_TASK", 1000)
+    (few, _), (many, spread_scores) = tasks_and_scores(400), tasks_and_scores(1200)
+    assert many >= 2 * few and spread_scores == pytest.approx(scores)
+
+
 @pytest.mark.parametrize("kinds", [1, 2])
 def test_equal_customers_share_a_segment(spark, kinds):
     activity = spark.range(40).selectExpr(f"id % {kinds} AS purchases", "3L AS views", "0D AS spend")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import SECOND, slot_start
@@ -13,9 +15,9 @@ from tillstream.operators.lookup import join_lookup
 from tillstream.operators.multisets import numbered_copies
 from tillstream.operators.ranking import top_per_group
 from tillstream.operators.running import running_totals
-from tillstream.session import side_by_side
+from tillstream.session import shuffle_partitions, side_by_side
 from tillstream.sources.archive import hot_customers
-from tillstream.workspace import materialize
+from tillstream.workspace import materialize, new_folder, store_and_measure
 
 NEIGHBOURS = 10
 # The weights of a customer's own views and of plain popularity, beside 1 for the neighbours.
@@ -24,6 +26,7 @@ _POPULAR_WEIGHT = 0.5
 # Items with equally many buyers are ranked in this many separate groups.
 _RANKING_SPLITS = 256
 _VISIT_PAUSE = timedelta(minutes=10)
+_ROWS_PER_TASK = 1_000_000
 
 
 def recommend(purchases: DataFrame, views: DataFrame, top: int = 10, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -35,29 +38,54 @@ def recommend(purchases: DataFrame, views: DataFrame, top: int = 10, neighbours:
     events = purchases.selectExpr("customerid", "itemid", "enqueuedtime", "true AS bought").union(
         views.selectExpr("customerid", "itemid", "enqueuedtime", "false")
     )
-    events = materialize(readable(events, *IDS).distinct(), "interactions")
-    interests = events.groupBy(*IDS).agg(F.count("*").alias("events"), F.max("bought").alias("bought"))
-    interests, similar = side_by_side(
-        events.sparkSession,
-        lambda: materialize(interests, "interests"),
-        lambda: materialize(_similar_items(events, neighbours), "similar-items"),
+    spark, events = events.sparkSession, readable(events, *IDS).distinct()
+    events, (event_count,) = store_and_measure(events, new_folder(spark, "interactions"), "count(*)")
+    hot = hot_customers(events.where("bought"), events.where("NOT bought")).on_either_side()
+    (interests, (interest_count,)), similar = side_by_side(
+        spark,
+        lambda: store_and_measure(_interests(events, event_count, hot), new_folder(spark, "interests"), "count(*)"),
+        lambda: materialize(_similar_items(events, event_count, hot, neighbours), "similar-items"),
     )
 
     related = interests.join(similar, "itemid")
-    related = related.selectExpr("customerid", "neighbour AS itemid", "events * share AS score")
-    own = interests.select("customerid", "itemid", (F.col("events") * _OWN_WEIGHT).alias("score"), "bought")
-    offers = own.unionByName(related.unionByName(_popular_offers(interests, top)), allowMissingColumns=True)
-    scored = offers.groupBy("customerid", "itemid").agg(F.sum("score").alias("score"), F.max("bought").alias("bought"))
+    related = related.selectExpr("customerid", "neighbour AS itemid", "events * share AS related")
+    own = interests.select("customerid", "itemid", (F.col("events") * _OWN_WEIGHT).alias("own"), "bought")
+    offers = own.unionByName(related, allowMissingColumns=True)
+    offers = offers.unionByName(_popular_offers(interests, top), allowMissingColumns=True)
+    # An ordinary customer's offers meet in one task, which passes on only the best. A hot one's are spread by item.
+    offers = offers.withColumn("split", F.when(F.col("customerid").isin(hot), F.col("itemid")))
+    offers = _in_tasks(offers, interest_count * (neighbours + 2), "customerid", "split").groupBy(*IDS, "split")
+    score = " + ".join(f"coalesce(sum({part}), 0)" for part in ("own", "related", "popular"))
+    scored = offers.agg(F.expr(score).alias("score"), F.max("bought").alias("bought"))
     best = top_per_group(scored.where("bought IS NOT TRUE"), ["customerid"], "score DESC, itemid", top, "item_rank")
     return best.select("customerid", "item_rank", "itemid", "score")
 
 
-def _similar_items(events: DataFrame, neighbours: int) -> DataFrame:
+def _in_tasks(rows: DataFrame, expected: int, *keys: str) -> DataFrame:
+    """Deal out about ``expected`` rows by ``keys``, to more tasks as there are more rows.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that grouping or sorting needs.
+    """
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), math.ceil(expected / _ROWS_PER_TASK)), *keys)
+
+
+def _hot_slot(hot: Sequence[int]) -> Column:
+    """The second of a hot customer's event, and null for all others."""
+    return F.when(F.col("customerid").isin(hot), slot_start("enqueuedtime", SECOND)).alias("slot")
+
+
+def _interests(events: DataFrame, event_count: int, hot: Sequence[int]) -> DataFrame:
+    """How often each customer turned to an item, and whether they bought it."""
+    dealt = _in_tasks(events.select(*IDS, "bought", _hot_slot(hot)), event_count, "customerid", "slot")
+    return dealt.groupBy(*IDS).agg(F.count("*").alias("events"), F.max("bought").alias("bought"))
+
+
+def _similar_items(events: DataFrame, event_count: int, hot: Sequence[int], neighbours: int) -> DataFrame:
     """Each item's nearest neighbours: those that customers most often turn to just before or after it.
 
     Only a customer's consecutive events are paired, so the work is linear in the events.
     """
-    steps = _steps(events).where("itemid <> next")
+    steps = _steps(events, event_count, hot).where("itemid <> next")
     links = steps.selectExpr("stack(2, itemid, next, next, itemid) AS (itemid, neighbour)")
     counted = links.groupBy("itemid", "neighbour").count()
     nearest = top_per_group(counted, ["itemid"], "count DESC, neighbour", neighbours, "place")
@@ -65,15 +93,14 @@ def _similar_items(events: DataFrame, neighbours: int) -> DataFrame:
     return nearest.select("itemid", "neighbour", share.alias("share"))
 
 
-def _steps(events: DataFrame) -> DataFrame:
+def _steps(events: DataFrame, event_count: int, hot: Sequence[int]) -> DataFrame:
     """The ``itemid`` of each event with the ``next`` one of its customer, unless a pause ends the visit.
 
     A hot customer's events are ordered second by second, and only each second's ends meet in one task.
     """
-    hot = hot_customers(events.where("bought"), events.where("NOT bought")).on_either_side()
-    slot = F.when(F.col("customerid").isin(hot), slot_start("enqueuedtime", SECOND)).alias("slot")
-    slotted = events.select("customerid", slot, F.struct("enqueuedtime", "itemid").alias("event"))
-    within = slotted.select("event", F.lead("event").over(Window.partitionBy("customerid", "slot").orderBy("event")))
+    slotted = events.select("customerid", _hot_slot(hot), F.struct("enqueuedtime", "itemid").alias("event"))
+    dealt = _in_tasks(slotted, event_count, "customerid", "slot")
+    within = dealt.select("event", F.lead("event").over(Window.partitionBy("customerid", "slot").orderBy("event")))
     ends = slotted.dropna().groupBy("customerid", "slot")
     ends = ends.agg(F.min("event").alias("first"), F.max("event").alias("last"))
     across = ends.select("last", F.lead("first").over(Window.partitionBy("customerid").orderBy("slot")))
@@ -100,4 +127,4 @@ def _popular_offers(interests: DataFrame, top: int) -> DataFrame:
     popular = materialize(needed.select("place", "itemid", (F.col("buyers") / all_buyers).alias("share")), "popular")
     places = numbered_copies(customers, "depth", "place")
     score = F.col("events") * F.col("share") * _POPULAR_WEIGHT
-    return join_lookup(places, popular, "place").select("customerid", "itemid", score.alias("score"))
+    return join_lookup(places, popular, "place").select("customerid", "itemid", score.alias("popular"))
