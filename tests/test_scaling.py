@@ -148,6 +148,15 @@ def test_an_archive_finds_its_hot_customer(spark, archives):
     assert Archive(spark, archives["awkward"]).hot_customers().on_either_side() == [0]
 
 
+def test_shards_are_planned_from_every_row_without_decoding_the_bodies(spark, archives, monkeypatch):
+    archive = Archive(spark, archives["awkward"])
+    monkeypatch.setattr("tillstream.sources.archive.plan_shards", lambda rows, *_: rows)
+    counted = archive.hot_customers()
+    assert counted.count() == archive.hubs().count()
+    plan = plan_of(counted.where("customerid IS NOT NULL"))
+    assert "from_json" not in plan and plan.count("get_json_object") == 2
+
+
 def test_working_tables_go_to_the_sessions_shared_folder(spark):
     (path,) = materialize(spark.range(1).coalesce(1), "test").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
